@@ -80,12 +80,12 @@ def _play_until_stable(dataset: Dataset, edits: DataFrame) -> DataFrame:
 def _opening_ledger(dataset: Dataset, edits: DataFrame, questions: DataFrame) -> DataFrame:
     """How many stored rows hold (``holders``) and need (``needers``) each token in question.
 
-    A stop that no edit names is never played. Its need is booked under its route as ``owner``, to
-    be released if that route is deleted.
+    The need of a stop that no edit can reach is booked under its route as ``owner``, to be released
+    if that route is deleted.
     """
     deletes = questions.where("role = 'key'")
     holders = stored_holders(dataset, ALL_TABLES, questions.where("role != 'key'"))
-    played_keys = edits.selectExpr("key", "true AS played").distinct()
+    played_keys = edits.where("NOT start.ambiguous").selectExpr("key", "true AS played").distinct()
     doomed = deletes.selectExpr("token AS owner", "true AS doomed").distinct()
     needers = lookup(stored_blockers(dataset, ALL_TABLES, deletes), played_keys, "key")
     needers = needers.groupBy("token", F.expr("IF(played, NULL, owner) AS owner")).count()
@@ -102,8 +102,9 @@ def _opening_ledger(dataset: Dataset, edits: DataFrame, questions: DataFrame) ->
 def _answers(questions: DataFrame, opening: DataFrame, played: DataFrame) -> DataFrame:
     """The findings that follow from the edits as they were played."""
     applied = f"IF({APPLIED}, 1, 0)"
-    before = mentions(played, ALL_TABLES, ["edit_id", f"-{applied} AS step", "1 AS own"], "before.")
-    after = mentions(played, ALL_TABLES, ["edit_id", f"{applied} AS step", "0 AS own"], "after.")
+    single = played.where("NOT before.ambiguous")
+    before = mentions(single, ALL_TABLES, ["edit_id", f"-{applied} AS step", "1 AS own"], "before.")
+    after = mentions(single, ALL_TABLES, ["edit_id", f"{applied} AS step", "0 AS own"], "after.")
     movements = before.union(after).selectExpr(
         "token",
         "edit_id",
@@ -154,8 +155,8 @@ def _cascades(played: DataFrame) -> DataFrame:
 
 
 def _cascade_events(edits: DataFrame, cascades: DataFrame) -> DataFrame:
-    """Each cascade as a delete of the stop, at the moment its route is deleted."""
+    """Each cascade as an event of the stop, at the moment its route is deleted."""
     starts = edits.where("table_name = 'route_data'").select("table_name", "key", "start").distinct()
     return lookup(cascades, starts, "key", "inner").selectExpr(
-        "edit_id", "table_name", "key", "start", "'delete' AS op"
+        "edit_id", "table_name", "key", "start", "'cascade' AS op"
     )

@@ -26,24 +26,23 @@ from switchyard.sources.scratch import materialize, materialize_measured
 def with_stored_rows(dataset: Dataset, edits: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     """Add the stored row of each edit's ``key`` as ``start``.
 
-    ``refusal`` is set for edits that cannot be played at all: ``bad_key``, ``unreadable``, or
-    ``ambiguous`` if different stored rows share the key.
+    ``refusal`` is ``bad_key`` or ``unreadable`` for the edits that cannot be played at all.
     """
     stored = union_all(
         dataset[spec.name].selectExpr(f"{key_token(spec)} AS key", "*") for spec in specs
     )
-    row = F.expr(_state(specs, "true", "CAST(array() AS array<string>)", "{name}"))
+    row = F.struct(*column_types(specs))
     versions = (
         lookup(stored, edits.select("key").distinct(), "key", "left_semi")
         .groupBy("key")
         .agg(F.min(row).alias("one"), F.max(row).alias("other"))
     )
+    start = _state(specs, "one.{name}", present="one IS NOT NULL", ambiguous="NOT one <=> other")
     return lookup(edits, versions, "key").selectExpr(
         *edits.columns,
-        f"coalesce(one, {_absent(specs)}) AS start",
+        f"{start} AS start",
         """CASE WHEN key IS NULL THEN 'bad_key'
-                WHEN op != 'delete' AND size(unreadable) > 0 THEN 'unreadable'
-                WHEN one != other THEN 'ambiguous' END AS refusal""",
+                WHEN op != 'delete' AND size(unreadable) > 0 THEN 'unreadable' END AS refusal""",
     )
 
 
@@ -127,19 +126,20 @@ def _lasting_moves(applied: DataFrame) -> DataFrame:
 
 
 def _step(specs: Sequence[TableSpec]) -> dict[str, str]:
-    """What one edit does to a row. Blank fields of an update keep their value."""
+    """What one edit does to a row. The op ``cascade`` is a delete that nothing can stop."""
     key_size = by_table(specs, lambda spec: spec.key_size)
+    still_missing = "IF(event.op = 'insert', array(), array_except(before.missing, event.given))"
     return {
         "table_name": "event.table_name",
         "candidate": _state(
             specs,
-            "true",
-            "concat(event.missing,"
-            " IF(event.op = 'insert', array(), array_except(before.missing, event.given)))",
             "IF(event.op = 'insert', event.{name}, coalesce(event.{name}, before.{name}))",
+            missing=f"concat(event.missing, {still_missing})",
         ),
         "outcome": f"""CASE
             WHEN event.op != 'insert' AND NOT before.present THEN 'not_found'
+            WHEN event.op = 'cascade' THEN 'deleted'
+            WHEN before.ambiguous THEN 'ambiguous'
             WHEN event.op = 'delete' THEN IF(event.needed, 'refused', 'deleted')
             WHEN event.op = 'update' AND size(event.given) = {key_size} THEN 'empty'
             ELSE coalesce({first_broken_rule(specs, "candidate.")}, CASE
@@ -148,20 +148,27 @@ def _step(specs: Sequence[TableSpec]) -> dict[str, str]:
                 WHEN event.op = 'insert' THEN 'inserted'
                 ELSE 'updated' END) END""",
         "after": f"""CASE
-            WHEN outcome = 'deleted' THEN {_absent(specs)}
+            WHEN outcome = 'deleted' THEN {_state(specs, "CAST(NULL AS {type})", present="false")}
             WHEN {APPLIED} THEN candidate
             ELSE before END""",
     }
 
 
-def _state(specs: Sequence[TableSpec], present: str, missing: str, value: str) -> str:
-    """SQL for a key's state: if it has a row, the columns whose parent is missing, its values."""
+def _state(
+    specs: Sequence[TableSpec],
+    value: str,
+    present: str = "true",
+    ambiguous: str = "false",
+    missing: str = "CAST(array() AS array<string>)",
+) -> str:
+    """SQL for a key's state, with the template ``value`` filled in for each column.
+
+    The key is ``present`` if it has a row, and ``ambiguous`` if it has several different ones.
+    ``missing`` lists the row's columns that are known to point nowhere.
+    """
+    flags = f"{present} AS present, {ambiguous} AS ambiguous, {missing} AS missing"
     values = (
         f"{value.format(name=name, type=kind)} AS {name}"
         for name, kind in column_types(specs).items()
     )
-    return f"struct({present} AS present, {missing} AS missing, {', '.join(values)})"
-
-
-def _absent(specs: Sequence[TableSpec]) -> str:
-    return _state(specs, "false", "CAST(array() AS array<string>)", "CAST(NULL AS {type})")
+    return f"struct({flags}, {', '.join(values)})"

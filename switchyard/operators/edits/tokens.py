@@ -48,14 +48,19 @@ def mentions(
 ) -> DataFrame:
     """One row per token in an edit: the ``keep`` columns, ``column_name``, ``token`` and ``role``.
 
-    The role is ``key``, ``unique`` or ``parent``.
+    The role is ``key``, ``unique`` or ``parent``. ``row`` is put before each column name.
     """
 
+    def needed(spec: TableSpec, column: ColumnSpec) -> str:
+        token = parent_token(column, row)
+        # An update only finds its row by the key, so it does not set a parent that is part of it.
+        return f"IF(op = 'update', NULL, {token})" if column.name in spec.key else token
+
     def of_table(spec: TableSpec) -> str:
         found = [
             ("key", spec.key[0], key_token(spec, row)),
             *(("unique", each.name, value_token(spec, each, row)) for each in spec.unique_columns),
-            *(("parent", each.name, parent_token(each, row)) for each in spec.foreign_keys),
+            *(("parent", each.name, needed(spec, each)) for each in spec.foreign_keys),
         ]
         structs = (
             f"struct('{role}' AS role, '{column}' AS column_name, {token} AS token)"

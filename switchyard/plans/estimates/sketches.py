@@ -75,11 +75,14 @@ def frequent_stop_stations(
     tracked = math.ceil(35 / min_share)
     threshold = 0.8 * min_share
     stops = open_dataset(spark, source)["route_data"].select("station_id").dropna()
-    partial = stops.groupBy(F.expr(f"pmod(xxhash64(station_id), {_MERGE_GROUPS})")).agg(
-        F.expr(f"approx_top_k_accumulate(station_id, {tracked}) AS sketch"), F.expr("count(*) stops")
+    partial = (
+        stops.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("merge_group")
+        .agg(F.expr(f"approx_top_k_accumulate(station_id, {tracked}) AS sketch"), F.expr("count(*) stops"))
     )
-    merged = partial.selectExpr(
-        f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(stops) AS all_stops"
+    # Sketches cannot be combined from nothing; grouping by a constant gives no row for no stops.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(stops) all_stops")
     )
     leaders = f"approx_top_k_estimate(sketch, {math.ceil(2 / threshold)})"
     return (

@@ -32,6 +32,10 @@ from switchyard.sources.scratch import new_folder
 _VERSIONS = "_versions"
 
 
+class MissingTable(LookupError):
+    """A job needs a table that its source does not have."""
+
+
 @dataclass(frozen=True)
 class Table:
     """Rows in stored Parquet ``paths``, followed by ``pending`` rows that are not written yet."""
@@ -78,7 +82,7 @@ class Dataset:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self.tables:
-            raise KeyError(f"{self.folder or 'the dataset'} has no table {name!r}")
+            raise MissingTable(f"{self.folder or 'the dataset'} has no table {name!r}")
         return self.tables[name].read(self.spark)
 
     def __contains__(self, name: str) -> bool:

@@ -104,7 +104,8 @@ def awkward_tables(seed: int, edits: int = 900) -> Tables:
     tables["stations"] += [{"station_id": n, "name": f"Тупик {n}"} for n in range(40, 44)]
     tables["routes"] = dice.with_copies(tables["routes"])
     tables["staff"] = dice.with_copies([dice.row("staff") for _ in range(40)])
-    tables["route_data"] = dice.with_copies([dice.row("route_data") for _ in range(200)])
+    stops = [dice.row("route_data") for _ in range(200)]
+    tables["route_data"] = dice.with_copies([stop for stop in stops if stop["route_id"]])
     tables["staff_changes"] = dice.with_copies([_change(dice, n) for n in range(1, 150)])
     tables["station_forms"] = [_form(dice, n) for n in dice.sample(range(1, 200), 80)]
     tables["form_edits"] = [_edit(dice, n) for n in dice.sample(range(1, 2 * edits), edits)]

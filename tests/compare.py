@@ -35,6 +35,15 @@ def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def tuples_of(frame: DataFrame) -> list[tuple]:
+    """The rows as tuples, in the order in which they are delivered."""
+    return [tuple(row.values()) for row in rows_of(frame)]
+
+
+def physical_plan(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
     """The rows, as dicts or tuples, are equal as multisets, floats up to rounding."""
     left, right = (

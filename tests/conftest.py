@@ -1,7 +1,8 @@
 from __future__ import annotations
 
 import os
-from contextlib import contextmanager
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, nullcontext
 
 import pytest
 
@@ -18,6 +19,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.retainedExecutions": "10",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with clock changes shows up any time that is passed through it by mistake.
             "spark.sql.session.timeZone": "America/New_York",
@@ -59,18 +61,36 @@ def output(tmp_path) -> str:
 
 
 @contextmanager
-def settings(spark, values):
-    for name, value in values.items():
+def treated_as_large(spark):
+    """Sends tiny inputs the way of huge ones: nothing is broadcast and hot keys are split."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", SLICE_ROWS_SETTING: "12"}
+    for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in values:
+        for name in settings:
             spark.conf.unset(name)
 
 
 @pytest.fixture
 def as_if_large(spark):
-    """Sends tiny inputs the way of huge ones: nothing is broadcast and hot keys are split."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", SLICE_ROWS_SETTING: "8"}):
+    with treated_as_large(spark):
         yield
+
+
+@pytest.fixture(scope="module", params=["small", "awkward", "awkward as if large", "empty"])
+def run_checks(request, spark):
+    """Runs ``check(job, folder)`` for many jobs side by side, on each kind of dataset in turn.
+
+    On tiny data a job mostly waits for Spark, so this saves most of the time. It returns a future
+    per job, whose ``result()`` raises what the check raised.
+    """
+    folder = request.getfixturevalue(f"{request.param.split()[0]}_export")
+
+    def run(check, jobs):
+        sizing = treated_as_large(spark) if "large" in request.param else nullcontext()
+        with sizing, ThreadPoolExecutor(6) as pool:
+            return {job: pool.submit(check, job, folder) for job in jobs}
+
+    return run

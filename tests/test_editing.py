@@ -19,7 +19,6 @@ JOBS = {
     updates.replay_form_edits: Database.replay,
     deletes.delete_by_key: Database.delete_each,
 }
-each_job = pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 
 
 def assert_tables_match(spark, output, database):
@@ -29,25 +28,21 @@ def assert_tables_match(spark, output, database):
         assert_same_rows(distinct, database.rows[name])
 
 
-def check(spark, job, folder, output):
-    database = Database(folder)
-    assert_same_rows(job(spark, folder, output), JOBS[job](database))
-    assert_tables_match(spark, output, database)
-
-
-@each_job
-def test_on_an_ordinary_log(spark, job, small_export, output):
-    check(spark, job, small_export, output)
+@pytest.fixture(scope="module")
+def checked(spark, run_checks, tmp_path_factory):
+    outputs = tmp_path_factory.mktemp("edited")
 
+    def check(job, folder):
+        database, output = Database(folder), str(outputs / job.__name__)
+        assert_same_rows(job(spark, folder, output), JOBS[job](database))
+        assert_tables_match(spark, output, database)
 
-@each_job
-def test_on_a_log_full_of_collisions(spark, job, awkward_export, output):
-    check(spark, job, awkward_export, output)
+    return run_checks(check, JOBS)
 
 
-@each_job
-def test_with_hot_keys_split(spark, job, awkward_export, output, as_if_large):
-    check(spark, job, awkward_export, output)
+@pytest.mark.parametrize("job", JOBS)
+def test_outcomes_and_tables(checked, job):
+    checked[job].result()
 
 
 def test_route_updates_are_tallied_per_route(spark, awkward_export, output):
