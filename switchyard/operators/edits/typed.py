@@ -62,8 +62,8 @@ def read_edits(
         if limited:
             limit = by_table(limited, lambda spec, name=name: spec.column(name).max_length)
             values[name] = cut_padding(F.col(name), F.expr(f"coalesce({limit}, length({name}))"))
-    flags = ", ".join(f"IF({name} IS NULL, '', '{name}')" for name in types)
-    non_null = f"array_remove(array({flags}), '')"
+    flags = ", ".join(f"IF({name} IS NULL, NULL, '{name}')" for name in types)
+    non_null = f"array_compact(array({flags}))"
     return (
         filled_fields(form_edits, specs, operations)
         .selectExpr("*", f"{non_null} AS given")

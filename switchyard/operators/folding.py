@@ -66,28 +66,44 @@ def _states(entry: str, step: Mapping[str, str]) -> Column:
 def _settle(chunks: DataFrame, key: str, step: Mapping[str, str]) -> DataFrame:
     """Refold chunks until each one starts where the previous one ended.
 
-    Each field of the entry state is taken from the last earlier chunk that changed it, so a value
-    reaches all later chunks in one pass instead of creeping forward a chunk at a time.
+    Each field of the entry state is taken from the last earlier chunk that has ever been seen to
+    write it, so a value reaches all later chunks in one pass instead of one chunk per pass.
     """
     fields = chunks.schema["start"].dataType.fieldNames()
-    changes = {
-        f"_{name}": Nearest(f"IF(entry.{name} <=> exit.{name}, NULL, struct(exit.{name} AS value))")
+    writes = ", ".join(
+        f"IF(exists(states, state -> NOT state.{name} <=> states[0].{name}), '{name}', NULL)"
+        for name in fields
+    )
+    last_written = {
+        f"_{name}": Nearest(f"IF(array_contains(writes, '{name}'), struct(exit.{name} AS value), NULL)")
         for name in fields
     }
     entry = ", ".join(f"IF(_{name} IS NULL, start.{name}, _{name}.value) AS {name}" for name in fields)
-    while True:
-        ends = chunks.selectExpr(
-            key, "chunk", "start", "states[0] AS entry", "element_at(states, -1) AS exit"
+
+    def ends_of(folded: DataFrame, known_writes: str) -> DataFrame:
+        return folded.selectExpr(
+            key,
+            "chunk",
+            "start",
+            "states[0] AS entry",
+            "element_at(states, -1) AS exit",
+            f"array_union({known_writes}, array({writes})) AS writes",
         )
-        entries = ordered_groups(ends, [key], ["chunk"]).before(**changes).rows
-        wrong, measured = materialize_measured(
-            entries.selectExpr(key, "chunk", "entry AS used", f"struct({entry}) AS entry")
-            .where("used != entry")
-            .drop("used"),
-            chunks=F.count("*"),
+
+    def refolded(entries: DataFrame) -> DataFrame:
+        paired = chunks.select(key, "chunk", "events").join(entries, [key, "chunk"])
+        return paired.withColumn("states", _states("entry", step))
+
+    ends = materialize(ends_of(chunks, "array()"))
+    while True:
+        checked, measured = materialize_measured(
+            ordered_groups(ends, [key], ["chunk"])
+            .before(**last_written)
+            .rows.withColumns({"used": F.col("entry"), "entry": F.expr(f"struct({entry})")})
+            .selectExpr(*ends.columns, "used != entry AS wrong"),
+            wrong=F.count_if("wrong"),
         )
-        if not measured["chunks"]:
-            return chunks
-        states = F.when(F.col("entry").isNull(), F.col("states")).otherwise(_states("entry", step))
-        refolded = chunks.join(wrong, [key, "chunk"], "left").withColumn("states", states)
-        chunks = materialize(refolded.drop("entry"))
+        if not measured["wrong"]:
+            return refolded(ends).select(*chunks.columns)
+        corrected = ends_of(refolded(checked.where("wrong")), "writes")
+        ends = materialize(checked.where("NOT wrong").drop("wrong").union(corrected))

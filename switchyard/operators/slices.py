@@ -71,20 +71,22 @@ class Cuts:
         points = ",".join(f'{{"_group":{group},"_order":{order}}}' for group, order in self.points)
         point_type = keyed.select("_group", "_order").schema.simpleString()
         cuts = F.from_json(F.lit(f"[{points}]"), f"array<{point_type}>", _JSON_OPTIONS)
-        steps = [1 << bit for bit in reversed(range(max(1, len(self.points).bit_length())))]
-        cut = "get(_cuts, passed + step - 1)"
+        searched = keyed.withColumns({"_cuts": cuts, "_passed": F.lit(0)})
         is_past_cut = (
-            f"IF({cut}._group = _group, {cut}._order <= _order,"
-            f" {cut}._group {'>' if self.descending else '<'} _group)"
+            "IF(_cut._group = _group, _cut._order <= _order,"
+            f" _cut._group {'>' if self.descending else '<'} _group)"
         )
-        # One fold rather than a column per step, which filter pushdown would expand exponentially.
-        search = f"""aggregate(
-            array({", ".join(map(str, steps))}), 0,
-            (passed, step) -> IF({is_past_cut}, passed + step, passed),
-            passed -> 3 * passed + CASE WHEN _group = get(_cuts, passed - 1)._group THEN {CONTINUED}
-                                        WHEN _group = get(_cuts, passed)._group THEN {BEGUN}
-                                        ELSE {WHOLE} END)"""
-        return keyed.withColumn("_cuts", cuts).selectExpr(*rows.columns, f"{search} AS {SLICE}")
+        for step in (1 << bit for bit in reversed(range(len(self.points).bit_length()))):
+            searched = searched.withColumn("_cut", F.expr(f"get(_cuts, _passed + {step - 1})"))
+            searched = searched.withColumn("_passed", F.expr(f"_passed + IF({is_past_cut}, {step}, 0)"))
+        kind = (
+            f"CASE WHEN _group = get(_cuts, _passed - 1)._group THEN {CONTINUED}"
+            f" WHEN _group = get(_cuts, _passed)._group THEN {BEGUN} ELSE {WHOLE} END"
+        )
+        # A filter on the slice is not pushed below a generator. Pushed down, it would have every
+        # step of the search inlined into the next and grow exponentially.
+        numbered = searched.selectExpr(*rows.columns, f"3 * _passed + {kind} AS {SLICE}")
+        return numbered.withColumn(SLICE, F.explode(F.array(SLICE)))
 
     def _with_sort_key(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({"_group": F.struct(*self.group), "_order": F.struct(*self.order)})

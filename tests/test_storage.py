@@ -95,8 +95,9 @@ def test_a_copy_has_the_same_rows_in_files_of_its_own(spark, awkward_export, out
 
 
 def files_read(frame) -> int:
-    frame.collect()
-    scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
+    fresh = frame.select("*")
+    fresh.collect()
+    scan = fresh._jdf.queryExecution().executedPlan().collectLeaves().head()
     return scan.metrics().apply("numFiles").value()
 
 
