@@ -38,9 +38,9 @@ def departures(routes: DataFrame, stops: DataFrame) -> DataFrame:
 
 def known_calls(stations: DataFrame, routes: DataFrame, stops: DataFrame) -> DataFrame:
     """The calls of existing routes at existing stations, with their ``position`` in the route."""
-    routed = lookup(stops, routes.select("route_id").distinct(), "route_id", "left_semi")
+    routed = lookup(stops, routes.select("route_id").distinct(), "route_id", "semi")
     calls = _end_calls(routes).unionByName(_stop_calls(routed))
-    return lookup(calls, stations.select("station_id"), "station_id", "left_semi", keys_from=stops)
+    return lookup(calls, stations.select("station_id"), "station_id", "semi", keys_from=stops)
 
 
 def legs(routes: DataFrame, stops: DataFrame) -> DataFrame:

@@ -11,22 +11,12 @@ from switchyard.operators.edits.tokens import stored_blockers, stored_holders, w
 from switchyard.operators.edits.typed import Change, read_edits
 from switchyard.operators.head_counts import move_staff
 from switchyard.operators.ids import record_last_ids
-from switchyard.operators.skew import lookup
+from switchyard.operators.skew import lookup, rows_with_keys, rows_without_keys
 from switchyard.schema import ALL_TABLES, STAFF, TABLES, TableSpec, with_dependents
 from switchyard.sources.dataset import Dataset
 from switchyard.sources.scratch import materialize, materialize_measured
 
 
-def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that equal one of ``keys`` in all its columns. A null matches nothing."""
-    return lookup(rows, keys.distinct(), keys.columns, "left_semi").select(*rows.columns)
-
-
-def rows_without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that ``rows_with_keys`` leaves."""
-    return lookup(rows, keys.distinct(), keys.columns, "left_anti").select(*rows.columns)
-
-
 def delete_each(
     dataset: Dataset, form_edits: DataFrame, specs: Sequence[TableSpec] = ALL_TABLES
 ) -> Change:

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from switchyard.operators.edits.tokens import mentions, stored_holders, with_parents
+from switchyard.operators.edits.tokens import mentions, stored_holders
 from switchyard.operators.edits.typed import (
     Change,
     by_table,
@@ -22,7 +22,7 @@ from switchyard.operators.ids import last_ids, record_last_ids
 from switchyard.operators.rules import RowRule, broken_rows, row_rules
 from switchyard.operators.skew import lookup
 from switchyard.operators.windows import Total, ordered_groups
-from switchyard.schema import ALL_TABLES, TableSpec, load_levels
+from switchyard.schema import ALL_TABLES, TableSpec, load_levels, parents_of
 from switchyard.sources.dataset import Dataset
 from switchyard.sources.scratch import materialize
 
@@ -55,16 +55,15 @@ def insert_each(
     """
     edits = materialize(read_inserts(form_edits, specs))
     tokens = _mark_stored(dataset, specs, edits.where("fault IS NULL"), ["edit_id", "table_name"])
-    new_keys = tokens.select("token").limit(0)
-    refusals = []
+    verdicts = tokens.selectExpr("edit_id", "token AS refusal", "token").limit(0)
     for level in load_levels():
         if names := [spec.name for spec in level if spec in specs]:
+            new_keys = verdicts.where("refusal IS NULL").select("token").dropna()
             of_level = tokens.where(F.col("table_name").isin(names))
-            refusals.append(materialize(_refusals(of_level, new_keys)))
-            typed_keys = of_level.where("role = 'key'").join(refusals[-1], "edit_id", "left_anti")
-            new_keys = new_keys.union(typed_keys.select("token"))
+            verdicts = verdicts.union(materialize(_verdicts(of_level, new_keys)))
 
-    judged = edits.join(union_all(refusals), "edit_id", "left").selectExpr(
+    refusals = verdicts.select("edit_id", "refusal").dropna()
+    judged = edits.join(refusals, "edit_id", "left").selectExpr(
         *edits.columns, "coalesce(fault, refusal, 'inserted') AS outcome"
     )
     changed, inserted = _append(dataset, judged.where("outcome = 'inserted'"), specs)
@@ -93,7 +92,7 @@ def insert_batches(
     found = [
         edits.selectExpr("*", "'unreadable' AS rule", "explode(unreadable) AS column_name"),
         broken_rows(edits, rules).where("NOT array_contains(unreadable, column_name)"),
-        lookup(unmet, own_keys, own_keys.columns, "left_anti").selectExpr("*", "'foreign_key' rule"),
+        lookup(unmet, own_keys, own_keys.columns, "anti").selectExpr("*", "'foreign_key' rule"),
         _repeats(tokens).selectExpr("*", "IF(role = 'key', 'primary_key', 'unique') AS rule"),
     ]
     columns = ["edit_id", "batch_id", "table_name", "rule", "column_name"]
@@ -106,7 +105,7 @@ def insert_batches(
         .join(bad_edits, "edit_id", "left")
         .selectExpr(*edits.columns, "coalesce(own_fate, batch_fate, 'inserted') AS outcome")
     )
-    changed, _ = _append(dataset, lookup(edits, bad_batches, "batch_id", "left_anti"), specs)
+    changed, _ = _append(dataset, lookup(edits, bad_batches, "batch_id", "anti"), specs)
     return Change(changed, judged.select("edit_id", "batch_id", "table_name", "outcome")), violations
 
 
@@ -145,17 +144,26 @@ def _mark_stored(
 ) -> DataFrame:
     """The edits' tokens, each with whether it is ``stored`` already."""
     tokens = mentions(edits, specs, keep)
-    held = stored_holders(dataset, with_parents(specs), tokens)
+    held = stored_holders(dataset, list(dict.fromkeys([*specs, *parents_of(specs)])), tokens)
     marks = held.selectExpr("token", "true AS stored").distinct()
     return materialize(lookup(tokens, marks, "token").fillna(False, ["stored"]))
 
 
-def _refusals(tokens: DataFrame, new_keys: DataFrame) -> DataFrame:
-    """The edits that lack a parent, and of the rest those that repeat a key or unique value."""
-    unmet = lookup(tokens.where("role = 'parent' AND NOT stored"), new_keys, "token", "left_anti")
+def _verdicts(tokens: DataFrame, new_keys: DataFrame) -> DataFrame:
+    """Each edit's ``refusal``, if any, and the ``token`` of its typed key.
+
+    An edit that lacks a parent is refused before it can claim a key or a unique value.
+    """
+    unmet = lookup(tokens.where("role = 'parent' AND NOT stored"), new_keys, "token", "anti")
     orphaned = unmet.selectExpr("edit_id", "'foreign_key' AS refusal")
-    repeats = _repeats(tokens.join(orphaned, "edit_id", "left_anti"))
-    return orphaned.union(repeats.selectExpr("edit_id", "'duplicate'")).distinct()
+    repeats = _repeats(tokens.join(orphaned, "edit_id", "anti"))
+    findings = [
+        orphaned,
+        repeats.selectExpr("edit_id", "'duplicate' AS refusal"),
+        tokens.where("role = 'key'").select("edit_id", "token"),
+    ]
+    per_edit = union_all(findings).groupBy("edit_id")
+    return per_edit.agg(F.max("refusal").alias("refusal"), F.max("token").alias("token"))
 
 
 def _repeats(tokens: DataFrame) -> DataFrame:

@@ -1,19 +1,21 @@
 """Replaying a whole log of edits with the result of applying them one at a time.
 
 An edit depends on the earlier edits of its own key, and through the rules on those of other keys:
-its parent may have just been added, its unique value freed, or its last child deleted. The keys are
-played in parallel on a guess of those findings. A ledger of who holds and who needs each token at
-every moment then gives better findings, and this repeats until they stop changing. Since an edit
-depends only on earlier ones, that fixed point is unique and is the one-at-a-time result. The number
-of passes is the longest chain of edits that each overturn the next, not the length of the log.
+its parent may have just been added, its unique value freed, or its last child deleted. All keys are
+first played side by side as if none of that stood in the way. A ledger of who holds and who needs
+each token at every moment then shows what did, and only the keys whose findings changed are played
+again, until none change. Since an edit depends only on earlier ones, that fixed point is unique and
+is the one-at-a-time result. The number of passes is the longest chain of edits that each overturn
+the next, not the length of the log.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from switchyard.operators.edits.deletes import rows_without_keys
 from switchyard.operators.edits.inserts import assign_ids, read_inserts
 from switchyard.operators.edits.sequence import apply_played, play, with_stored_rows
 from switchyard.operators.edits.tokens import (
@@ -26,55 +28,75 @@ from switchyard.operators.edits.tokens import (
 from switchyard.operators.edits.typed import APPLIED, Change, read_edits
 from switchyard.operators.frames import union_all
 from switchyard.operators.ids import record_last_ids
-from switchyard.operators.skew import lookup
+from switchyard.operators.skew import lookup, rows_with_keys, rows_without_keys
 from switchyard.operators.windows import Nearest, Total, ordered_groups
 from switchyard.schema import ALL_TABLES, STOPS
 from switchyard.sources.dataset import Dataset
 from switchyard.sources.scratch import materialize, materialize_measured
 
 _FINDING = ["edit_id", "key", "role", "column_name"]
+_ROUTE_DELETED = "table_name = 'routes' AND outcome = 'deleted'"
 
 
 def replay_edits(dataset: Dataset, form_edits: DataFrame) -> Change:
     """Apply all inserts, updates and deletes in ``edit_id`` order under every rule.
 
     Like a database sequence, serial keys are drawn before the rules that span rows are checked, so
-    a refused insert leaves a gap. They start above every stored key and every key typed in the log.
+    a refused insert leaves a gap. They start above every stored key and every key that is inserted.
     """
     inserts = materialize(read_inserts(form_edits, ALL_TABLES))
     numbered = assign_ids(dataset, inserts.where("fault IS NULL"), ALL_TABLES)
     others = read_edits(form_edits, ALL_TABLES, ["update", "delete"])
     typed = with_key(others.union(numbered.rows.select(*others.columns)), ALL_TABLES)
-    edits = materialize(with_stored_rows(dataset, materialize(typed), ALL_TABLES))
+    edits = with_stored_rows(dataset, typed, ALL_TABLES)
     played = _play_until_stable(dataset, edits.where("refusal IS NULL"))
 
-    gone_routes = played.where("table_name = 'routes' AND outcome = 'deleted'")
-    stops = rows_without_keys(dataset["route_data"], gone_routes.select("before.route_id"))
-    start = record_last_ids(dataset.replace(route_data=stops), numbered.last_ids)
-    change = apply_played(start, edits, played, ALL_TABLES)
-    logged = change.outcomes.join(edits, ["edit_id", "table_name"], "left_semi")
+    gone_routes = played.where(_ROUTE_DELETED).select("before.route_id")
+    start = dataset.replace(route_data=rows_without_keys(dataset["route_data"], gone_routes))
+    change = apply_played(record_last_ids(start, numbered.last_ids), edits, played, ALL_TABLES)
     faulty = with_key(inserts.where("fault IS NOT NULL"), ALL_TABLES)
-    faulty = faulty.withColumnRenamed("fault", "outcome").select(*logged.columns)
-    return Change(change.dataset, logged.union(faulty))
+    faulty = faulty.withColumnRenamed("fault", "outcome").select(*change.outcomes.columns)
+    return Change(change.dataset, change.outcomes.where("op != 'cascade'").union(faulty))
 
 
 def _play_until_stable(dataset: Dataset, edits: DataFrame) -> DataFrame:
-    questions = mentions(edits, ALL_TABLES, ["edit_id", "key", "op"])
-    questions = materialize(questions.where("(op = 'delete') = (role = 'key')").drop("op"))
+    # A delete asks whether its key is still needed; other edits ask about parents and unique values.
+    asked = mentions(edits, ALL_TABLES, ["edit_id", "key", "op"])
+    questions = materialize(asked.where("(op = 'delete') = (role = 'key')").drop("op"))
     opening = materialize(_opening_ledger(dataset, edits, questions))
-    findings = questions.select(*_FINDING).limit(0)
+
+    findings, events = questions.select(*_FINDING).limit(0), edits
+    plays: list[DataFrame] = []
+    movements: list[DataFrame] = []
     while True:
-        events = union_all([edits, _cascade_events(edits, findings.where("role = 'cascade'"))])
-        played = play(events, findings.where("role != 'cascade'"), ALL_TABLES)
-        found = _answers(questions, opening, played).union(_cascades(played))
+        plays.append(play(events, findings.where("role != 'cascade'"), ALL_TABLES))
+        movements.append(materialize(_movements(plays[-1], questions)))
+        played = _latest(plays, plays)
+        found = _answers(questions, opening, _latest(movements, plays)).union(_cascades(played))
+
         both = found.selectExpr("*", "true AS new").union(findings.selectExpr("*", "false"))
         compared, measured = materialize_measured(
-            both.groupBy(*_FINDING).agg(F.expr("max(new) AS holds"), F.expr("NOT min(new) AS held")),
-            changed=F.expr("count_if(holds != held)"),
+            both.groupBy(*_FINDING).agg(
+                F.expr("max(new) AS holds"), F.expr("max(new) = min(new) AS changed")
+            ),
+            changed=F.count_if("changed"),
         )
         if not measured["changed"]:
             return played
         findings = compared.where("holds").select(*_FINDING)
+        affected = rows_with_keys(edits, compared.where("changed").select("key"))
+        events = union_all([affected, _cascade_events(affected, findings)])
+
+
+def _latest(parts: Sequence[DataFrame], plays: Sequence[DataFrame]) -> DataFrame:
+    """Of one part per pass, each key's rows from the last pass that played it."""
+
+    def numbered(frames: Sequence[DataFrame]) -> DataFrame:
+        return union_all(frame.withColumn("pass", F.lit(n)) for n, frame in enumerate(frames))
+
+    again = numbered(plays).where("pass > 0").groupBy("key").agg(F.max("pass").alias("last_pass"))
+    current = lookup(numbered(parts), again, "key").where("pass = coalesce(last_pass, 0)")
+    return current.drop("pass", "last_pass")
 
 
 def _opening_ledger(dataset: Dataset, edits: DataFrame, questions: DataFrame) -> DataFrame:
@@ -85,11 +107,15 @@ def _opening_ledger(dataset: Dataset, edits: DataFrame, questions: DataFrame) ->
     """
     deletes = questions.where("role = 'key'")
     holders = stored_holders(dataset, ALL_TABLES, questions.where("role != 'key'"))
-    played_keys = edits.where("NOT start.ambiguous").selectExpr("key", "true AS played").distinct()
+    reachable = edits.where("NOT start.ambiguous").selectExpr("key", "true AS reachable").distinct()
     doomed = deletes.selectExpr("token AS owner", "true AS doomed").distinct()
-    needers = lookup(stored_blockers(dataset, ALL_TABLES, deletes), played_keys, "key")
-    needers = needers.groupBy("token", F.expr("IF(played, NULL, owner) AS owner")).count()
-    needers = lookup(needers, doomed, "owner").selectExpr(
+    blockers = materialize(stored_blockers(dataset, ALL_TABLES, deletes))
+    per_owner = (
+        lookup(blockers, reachable, "key")
+        .groupBy("token", F.expr("IF(reachable, NULL, owner) AS owner"))
+        .count()
+    )
+    needers = lookup(per_owner, doomed, "owner", keys_from=blockers).selectExpr(
         "token", "IF(doomed, owner, NULL) AS owner", "count AS needers"
     )
     return (
@@ -99,21 +125,37 @@ def _opening_ledger(dataset: Dataset, edits: DataFrame, questions: DataFrame) ->
     )
 
 
-def _answers(questions: DataFrame, opening: DataFrame, played: DataFrame) -> DataFrame:
-    """The findings that follow from the edits as they were played."""
-    applied = f"IF({APPLIED}, 1, 0)"
-    single = played.where("NOT before.ambiguous")
-    before = mentions(single, ALL_TABLES, ["edit_id", f"-{applied} AS step", "1 AS own"], "before.")
-    after = mentions(single, ALL_TABLES, ["edit_id", f"{applied} AS step", "0 AS own"], "after.")
-    movements = before.union(after).selectExpr(
-        "token",
-        "edit_id",
-        "IF(role = 'parent', 0, step) AS holders",
-        f"IF(role = 'parent' AND column_name != '{STOPS.key[0]}', step, 0) AS needers",
-        "own",
+def _movements(played: DataFrame, questions: DataFrame) -> DataFrame:
+    """How each edit changed the ``holders`` and ``needers`` of the tokens in question.
+
+    ``own`` is 1 for a unique value that the edited row held already, and so does not clash with.
+    """
+    single, applied = played.where("NOT before.ambiguous"), f"IF({APPLIED}, 1, 0)"
+    edit = ["key", "edit_id"]
+    before = mentions(single, ALL_TABLES, [*edit, f"-{applied} AS step", "1 AS own"], "before.")
+    after = mentions(single, ALL_TABLES, [*edit, f"{applied} AS step", "0 AS own"], "after.")
+    # A stop's need of its route never blocks a delete.
+    blocking = "role = 'parent' AND column_name != 'route_id'"
+    return (
+        rows_with_keys(before.union(after), questions.select("token"))
+        .groupBy(*edit, "token")
+        .agg(
+            F.expr("sum(IF(role = 'parent', 0, step)) AS holders"),
+            F.expr(f"sum(IF({blocking}, step, 0)) AS needers"),
+            F.expr("sum(IF(role = 'unique', own, 0)) AS own"),
+        )
+        .where("holders != 0 OR needers != 0 OR own != 0")
+    )
+
+
+def _answers(questions: DataFrame, opening: DataFrame, movements: DataFrame) -> DataFrame:
+    """The questions whose answer, by the ledger just before their edit, stands in its way."""
+    first_deleted = (
+        movements.where("token = key AND holders < 0")
+        .groupBy(F.col("key").alias("owner"))
+        .agg(F.min("edit_id").alias("edit_id"))
     )
-    deleted = played.where("outcome = 'deleted'").groupBy(F.col("key").alias("owner"))
-    released = lookup(opening, deleted.agg(F.min("edit_id").alias("edit_id")), "owner", "inner")
+    released = lookup(opening.where("owner IS NOT NULL"), first_deleted, "owner", "inner")
     entries = union_all(
         [
             opening.drop("owner"),
@@ -126,37 +168,36 @@ def _answers(questions: DataFrame, opening: DataFrame, played: DataFrame) -> Dat
         *(F.sum(name).alias(name) for name in ("holders", "needers", "own")),
         F.max("asked").alias("asked"),
     )
-    balances = ordered_groups(ledger, ["token"], ["edit_id"]).before(
+    balances = ordered_groups(ledger, ["token"], ["edit_id"], keys_from=questions).before(
         held_by=Total("holders"), needed_by=Total("needers")
     )
+    in_the_way = """CASE role WHEN 'parent' THEN held_by <= 0
+                              WHEN 'unique' THEN held_by > coalesce(own, 0)
+                              ELSE needed_by > 0 END"""
     answered = questions.join(balances.rows.where("asked"), ["token", "edit_id"])
-    return answered.where(
-        """CASE role WHEN 'parent' THEN held_by <= 0
-                     WHEN 'unique' THEN held_by > coalesce(own, 0)
-                     ELSE needed_by > 0 END"""
-    ).select(*_FINDING)
+    return answered.where(in_the_way).select(*_FINDING)
 
 
 def _cascades(played: DataFrame) -> DataFrame:
-    """For each played stop, the deletion of its route that next follows each of its states."""
+    """For each state of each played stop, the deletion of its route that follows next."""
     stops = played.where("table_name = 'route_data'")
-    states = [
-        stops.where("before.present").selectExpr("key", f"{owner_token(STOPS, 'before.')} AS owner"),
-        stops.where("after.present").selectExpr(
-            "key", f"{owner_token(STOPS, 'after.')} AS owner", "edit_id"
-        ),
-        played.where("table_name = 'routes' AND outcome = 'deleted'").selectExpr(
-            "key AS owner", "edit_id", "edit_id AS deletion"
-        ),
+    moments = [
+        stops.selectExpr("key", f"{owner_token(STOPS, 'before.')} AS owner"),
+        stops.selectExpr("key", f"{owner_token(STOPS, 'after.')} AS owner", "edit_id"),
+        played.where(_ROUTE_DELETED).selectExpr("key AS owner", "edit_id", "edit_id AS deletion"),
     ]
-    timeline = ordered_groups(union_all(states).distinct(), ["owner"], ["edit_id", "key"])
-    hit = timeline.after(next_deletion=Nearest("deletion")).rows.dropna(subset=["key", "next_deletion"])
-    return hit.selectExpr("next_deletion AS edit_id", "key", "'cascade' AS role", "'' AS column_name")
+    timeline = union_all(moments).where("owner IS NOT NULL").distinct()
+    return (
+        ordered_groups(timeline, ["owner"], ["edit_id", "key"])
+        .after(next_deletion=Nearest("deletion"))
+        .rows.dropna(subset=["key", "next_deletion"])
+        .selectExpr("next_deletion AS edit_id", "key", "'cascade' AS role", "'' AS column_name")
+    )
 
 
-def _cascade_events(edits: DataFrame, cascades: DataFrame) -> DataFrame:
+def _cascade_events(edits: DataFrame, findings: DataFrame) -> DataFrame:
     """Each cascade as an event of the stop, at the moment its route is deleted."""
-    starts = edits.where("table_name = 'route_data'").select("table_name", "key", "start").distinct()
-    return lookup(cascades, starts, "key", "inner").selectExpr(
+    stops = edits.where("table_name = 'route_data'").select("table_name", "key", "start").distinct()
+    return lookup(findings.where("role = 'cascade'"), stops, "key", "inner").selectExpr(
         "edit_id", "table_name", "key", "start", "'cascade' AS op"
     )

@@ -17,7 +17,7 @@ from switchyard.operators.edits.typed import APPLIED, Change, by_table, first_br
 from switchyard.operators.folding import fold_in_order
 from switchyard.operators.frames import union_all
 from switchyard.operators.head_counts import move_staff, station_moves
-from switchyard.operators.skew import lookup
+from switchyard.operators.skew import lookup, rows_with_keys
 from switchyard.schema import TableSpec, column_types
 from switchyard.sources.dataset import Dataset
 from switchyard.sources.scratch import materialize, materialize_measured
@@ -28,22 +28,21 @@ def with_stored_rows(dataset: Dataset, edits: DataFrame, specs: Sequence[TableSp
 
     ``refusal`` is ``bad_key`` or ``unreadable`` for the edits that cannot be played at all.
     """
+    edits = materialize(edits)
     stored = union_all(
         dataset[spec.name].selectExpr(f"{key_token(spec)} AS key", "*") for spec in specs
     )
     row = F.struct(*column_types(specs))
     versions = (
-        lookup(stored, edits.select("key").distinct(), "key", "left_semi")
+        rows_with_keys(stored, edits.select("key"))
         .groupBy("key")
         .agg(F.min(row).alias("one"), F.max(row).alias("other"))
     )
     start = _state(specs, "one.{name}", present="one IS NOT NULL", ambiguous="NOT one <=> other")
-    return lookup(edits, versions, "key").selectExpr(
-        *edits.columns,
-        f"{start} AS start",
-        """CASE WHEN key IS NULL THEN 'bad_key'
-                WHEN op != 'delete' AND size(unreadable) > 0 THEN 'unreadable' END AS refusal""",
-    )
+    refusal = """CASE WHEN key IS NULL THEN 'bad_key'
+                      WHEN op != 'delete' AND size(unreadable) > 0 THEN 'unreadable' END"""
+    matched = lookup(edits, versions, "key")
+    return materialize(matched.selectExpr(*edits.columns, f"{start} AS start", f"{refusal} AS refusal"))
 
 
 def play(edits: DataFrame, findings: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
@@ -91,7 +90,7 @@ def apply_played(
             stored = dataset[spec.name]
             edited = last.where(f"table_name = '{spec.name}'")
             keys = edited.select("row.*").select(*spec.key)
-            untouched = lookup(stored.distinct(), keys, spec.key, "left_anti", keys_from=stored)
+            untouched = lookup(stored.distinct(), keys, spec.key, "anti", keys_from=stored)
             current = edited.where("present").select("row.*").select(*spec.names)
             dataset = dataset.replace(**{spec.name: current.unionByName(untouched)})
     if "staff" in measured["tables"]:

@@ -7,16 +7,19 @@ those of its parents, so every rule that spans rows becomes a question about tok
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
 from switchyard.operators.edits.typed import by_table
 from switchyard.operators.frames import union_all
-from switchyard.operators.skew import lookup
+from switchyard.operators.skew import rows_with_keys
 from switchyard.schema import ALL_TABLES, ColumnSpec, TableSpec
 from switchyard.sources.dataset import Dataset
 
+# SQL for an edit's ``key`` token without the name of its table.
+KEY_TEXT = "substr(key, length(table_name) + 2)"
+
 
 def key_token(spec: TableSpec, row: str = "") -> str:
     """SQL for the token of a row's key; null if a part of the key is."""
@@ -81,7 +84,7 @@ def stored_holders(dataset: Dataset, specs: Sequence[TableSpec], wanted: DataFra
             f"explode(array({', '.join(tokens)})) AS token", f"{key_token(spec)} AS key"
         )
 
-    return _only_wanted(union_all(map(held, specs)), wanted)
+    return _only_wanted(map(held, specs), wanted).drop("owner")
 
 
 def stored_blockers(dataset: Dataset, specs: Sequence[TableSpec], wanted: DataFrame) -> DataFrame:
@@ -90,7 +93,7 @@ def stored_blockers(dataset: Dataset, specs: Sequence[TableSpec], wanted: DataFr
     It has that ``token``, and the ``key`` and ``owner`` of the row that is in the way.
     """
     parents = {spec.name for spec in specs}
-    frames = [wanted.selectExpr("token", "token AS key", "token AS owner").limit(0)]
+    frames = []
     for child in ALL_TABLES:
         columns = [key for key in child.foreign_keys if key.parent in parents and not key.cascade]
         if columns:
@@ -103,15 +106,10 @@ def stored_blockers(dataset: Dataset, specs: Sequence[TableSpec], wanted: DataFr
                     "*",
                 )
             )
-    return _only_wanted(union_all(frames), wanted).select("token", "key", "owner")
-
-
-def with_parents(specs: Sequence[TableSpec]) -> list[TableSpec]:
-    """The tables and those that they point to."""
-    parents = {column.parent for spec in specs for column in spec.foreign_keys}
-    return [*specs, *(spec for spec in ALL_TABLES if spec.name in parents and spec not in specs)]
+    return _only_wanted(frames, wanted).select("token", "key", "owner")
 
 
-def _only_wanted(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+def _only_wanted(tables: Iterable[DataFrame], wanted: DataFrame) -> DataFrame:
     """Filter first: while the edits are few, the stored tables are scanned but never shuffled."""
-    return lookup(stored, wanted.select("token").distinct(), "token", "left_semi").distinct()
+    no_rows = wanted.selectExpr("token", "token AS key", "token AS owner").limit(0)
+    return rows_with_keys(union_all([no_rows, *tables]), wanted.select("token")).distinct()

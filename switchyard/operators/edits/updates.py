@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from switchyard.operators.edits.sequence import apply_played, play, staff_moves, with_stored_rows
-from switchyard.operators.edits.tokens import mentions, stored_holders, with_key, with_parents
+from switchyard.operators.edits.tokens import mentions, stored_holders, with_key
 from switchyard.operators.edits.typed import OPERATIONS, Change, read_edits
 from switchyard.operators.frames import union_all
 from switchyard.operators.skew import lookup
-from switchyard.schema import ALL_TABLES, STAFF, TableSpec
+from switchyard.schema import ALL_TABLES, STAFF, TableSpec, parents_of
 from switchyard.sources.dataset import Dataset
 from switchyard.sources.scratch import materialize
 
@@ -27,13 +27,11 @@ def update_each(
     """
     edits = _prepare(dataset, form_edits, specs, ["update"])
     tokens = mentions(edits.where("key IS NOT NULL"), specs, ["edit_id", "key"])
-    tokens = tokens.where("role != 'key'")
-    held = stored_holders(dataset, _token_sources(specs), tokens)
-    findings = [_missing_parents(tokens, held)]
-    if any(spec.unique_columns for spec in specs):
-        held = materialize(held)
-        findings = [_missing_parents(tokens, held), _taken_values(tokens, held)]
-    return apply_played(dataset, edits, play(edits, union_all(findings), specs), specs)
+    tokens = materialize(tokens.where("role != 'key'"))
+    findings = materialize(
+        union_all([_missing_parents(dataset, specs, tokens), _taken_values(dataset, specs, tokens)])
+    )
+    return apply_played(dataset, edits, play(edits, findings, specs), specs)
 
 
 def edit_staff(dataset: Dataset, form_edits: DataFrame) -> tuple[Change, DataFrame]:
@@ -46,9 +44,7 @@ def edit_staff(dataset: Dataset, form_edits: DataFrame) -> tuple[Change, DataFra
     edits = _prepare(dataset, form_edits, specs, OPERATIONS)
     typed = mentions(edits, specs, ["edit_id"])
     stored = mentions(edits, specs, ["key"], row="start.")
-    tokens = union_all([typed, stored]).where("role = 'parent'")
-    held = stored_holders(dataset, _token_sources(specs), tokens)
-    missing = materialize(_missing_parents(tokens, held))
+    missing = materialize(_missing_parents(dataset, specs, union_all([typed, stored])))
 
     already_missing = missing.where("key IS NOT NULL").groupBy("key").agg(
         F.sort_array(F.collect_set("column_name")).alias("already_missing")
@@ -62,32 +58,29 @@ def edit_staff(dataset: Dataset, form_edits: DataFrame) -> tuple[Change, DataFra
 def _prepare(
     dataset: Dataset, form_edits: DataFrame, specs: Sequence[TableSpec], operations: Sequence[str]
 ) -> DataFrame:
-    edits = materialize(with_key(read_edits(form_edits, specs, operations), specs))
-    return materialize(with_stored_rows(dataset, edits, specs))
-
-
-def _token_sources(specs: Sequence[TableSpec]) -> list[TableSpec]:
-    """The tables that hold a parent key or unique value which edits of ``specs`` can name."""
-    parents = {column.parent for spec in specs for column in spec.foreign_keys}
-    return [spec for spec in with_parents(specs) if spec.name in parents or spec.unique_columns]
+    typed = with_key(read_edits(form_edits, specs, operations), specs)
+    return with_stored_rows(dataset, typed, specs)
 
 
-def _missing_parents(tokens: DataFrame, held: DataFrame) -> DataFrame:
-    keys = held.where("token = key").select("token")
-    return lookup(tokens.where("role = 'parent'"), keys, "token", "left_anti")
+def _missing_parents(dataset: Dataset, specs: Sequence[TableSpec], tokens: DataFrame) -> DataFrame:
+    needed = tokens.where("role = 'parent'")
+    found = stored_holders(dataset, parents_of(specs), needed)
+    return lookup(needed, found.select("token"), "token", "anti")
 
 
-def _taken_values(tokens: DataFrame, held: DataFrame) -> DataFrame:
+def _taken_values(dataset: Dataset, specs: Sequence[TableSpec], tokens: DataFrame) -> DataFrame:
     """The typed unique values to which another key has an earlier claim.
 
     Only a value's first claim, and the first by any other key, can matter. Stored rows have no
     ``edit_id``, which sorts their claims before all edits.
     """
     typed = tokens.where("role = 'unique'").selectExpr("*", "struct(edit_id, key) AS claim")
+    held = stored_holders(dataset, [spec for spec in specs if spec.unique_columns], typed)
     stored = held.selectExpr("token", "struct(CAST(NULL AS bigint) AS edit_id, key) AS claim")
     claims = typed.select("token", "claim").union(stored)
     first = claims.groupBy("token").agg(F.min("claim").alias("first"))
     rivals = lookup(claims, first, "token", "inner").groupBy("token", "first").agg(
         F.expr("min(IF(claim.key != first.key, claim, NULL)) AS second")
     )
-    return lookup(typed, rivals, "token", "inner").where("key != first.key OR second < claim")
+    contested = lookup(typed, rivals, "token", "inner")
+    return contested.where("key != first.key OR second < claim").select(*tokens.columns)

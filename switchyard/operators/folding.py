@@ -1,19 +1,19 @@
 """Applying each key's events in order, when the effect of one depends on those before it.
 
-A key's events are folded in chunks of bounded size, all chunks at the same time. Most keys have a
-single chunk and are done in one pass. The later chunks of a hot key start from a guess of their
-state, and are folded again until each starts from exactly the state in which the previous one
-ended. Every pass settles at least one more chunk; in practice two or three passes settle all.
+Most keys have few events, which are gathered and folded in one go. The events of a hot key are cut
+into chunks of bounded size that are all folded at the same time, each from a guess of its state.
+Those that guessed wrong are folded again until each starts from exactly the state in which the
+previous one ended. Every pass settles at least one more chunk; in practice two or three settle all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from switchyard.operators.skew import lookup, slice_rows
+from switchyard.operators.skew import rows_with_keys, rows_without_keys, slice_rows
 from switchyard.operators.windows import Nearest, Total, ordered_groups
 from switchyard.sources.scratch import materialize, materialize_measured
 
@@ -23,87 +23,89 @@ _MAX_CHUNK_EVENTS = 256
 def fold_in_order(
     events: DataFrame, key: str, order: Sequence[str], start: str, step: Mapping[str, str]
 ) -> DataFrame:
-    """Run a state through the events of each ``key``, beginning with the struct column ``start``.
+    """Run a state through the events of each non-null ``key``, from the struct column ``start``.
 
     ``step`` holds named SQL expressions over ``before`` (the state), ``event`` (a struct of the
     other columns) and the names defined earlier. The last must be ``after``, the next state.
     Returns one row per event: its columns, ``before``, and a column for each step expression.
     """
-    chunk_events = min(_MAX_CHUNK_EVENTS, slice_rows(events.sparkSession, 0))
-    fields = [*order, *[name for name in events.columns if name not in (*order, start)]]
-    numbered = ordered_groups(events, [key], order).before(_earlier=Total("1")).rows
-    chunks = numbered.groupBy(key, F.expr(f"_earlier DIV {chunk_events}").alias("chunk")).agg(
+    chunk_events = min(_MAX_CHUNK_EVENTS, slice_rows(events.sparkSession))
+    fields = [*order, *(name for name in events.columns if name not in (*order, start))]
+    gathered = (
         F.sort_array(F.collect_list(F.struct(*fields))).alias("events"),
-        F.first(start).alias("start"),
+        F.first(start).alias("entry"),
     )
-    folded, measured = materialize_measured(
-        chunks.withColumn("states", _states("start", step)), last_chunk=F.max("chunk")
+    long_keys, measured = materialize_measured(
+        events.groupBy(key).count().where(f"count > {chunk_events}").select(key), keys=F.count("*")
     )
-    if measured["last_chunk"]:
-        long_keys = folded.where("chunk = 1").select(key)
-        settled = _settle(lookup(folded, long_keys, key, "left_semi"), key, step)
-        folded = lookup(folded, long_keys, key, "left_anti").unionByName(settled)
+    if measured["keys"]:
+        events = materialize(events)
+        short = rows_without_keys(events, long_keys).groupBy(key).agg(*gathered)
+        numbered = ordered_groups(rows_with_keys(events, long_keys), [key], order).before(
+            _earlier=Total("1")
+        )
+        chunk = F.expr(f"_earlier DIV {chunk_events} AS chunk")
+        long = materialize(numbered.rows.groupBy(key, chunk).agg(*gathered))
+        chunks = short.unionByName(_settle(long, key, step).drop("chunk"))
+    else:
+        chunks = events.groupBy(key).agg(*gathered)
 
-    played = folded.selectExpr(
+    played = _with_states(chunks, step).selectExpr(
         "inline(transform(events, (event, i) -> named_struct('event', event, 'before', states[i])))"
     )
     for name, expression in step.items():
         played = played.withColumn(name, F.expr(expression))
-    kept = [f"event.{name}" for name in fields if name not in step]
-    return played.select(*kept, "before", *step)
+    return played.select(*(f"event.{name}" for name in fields if name not in step), "before", *step)
 
 
-def _states(entry: str, step: Mapping[str, str]) -> Column:
-    """The state before each of a chunk's events, followed by the state after the last."""
+def _with_states(chunks: DataFrame, step: Mapping[str, str]) -> DataFrame:
+    """Add ``states``: the chunk's ``entry`` state, followed by the state after each event."""
     body = "after"
+    # SQL has no "let"; mapping over an array of one value gives that value a name.
     for name, expression in reversed([("before", "element_at(so_far, -1)"), *step.items()]):
         body = f"transform(array({expression}), {name} -> {body})[0]"
-    return F.expr(
-        f"aggregate(events, array({entry}), (so_far, event) -> array_append(so_far, {body}))"
-    )
+    fold = f"aggregate(events, array(entry), (so_far, event) -> array_append(so_far, {body}))"
+    return chunks.withColumn("states", F.expr(fold))
 
 
 def _settle(chunks: DataFrame, key: str, step: Mapping[str, str]) -> DataFrame:
-    """Refold chunks until each one starts where the previous one ended.
+    """The chunks, whose ``entry`` is their key's starting state, each with its true one instead.
 
-    Each field of the entry state is taken from the last earlier chunk that has ever been seen to
-    write it, so a value reaches all later chunks in one pass instead of one chunk per pass.
+    Each field of an entry is taken from the last earlier chunk that has ever been seen to write it,
+    so a value reaches all later chunks in one pass instead of one chunk per pass.
     """
-    fields = chunks.schema["start"].dataType.fieldNames()
-    writes = ", ".join(
-        f"IF(exists(states, state -> NOT state.{name} <=> states[0].{name}), '{name}', NULL)"
+    fields = chunks.schema["entry"].dataType.fieldNames()
+    written = ", ".join(
+        f"IF(exists(states, state -> NOT state.{name} <=> entry.{name}), '{name}', NULL)"
         for name in fields
     )
-    last_written = {
-        f"_{name}": Nearest(f"IF(array_contains(writes, '{name}'), struct(exit.{name} AS value), NULL)")
+    # The struct tells a null that was written from nothing having been written.
+    last_writes = {
+        f"_{name}": Nearest(f"IF(array_contains(writes, '{name}'), struct(exit.{name}), NULL)")
         for name in fields
     }
-    entry = ", ".join(f"IF(_{name} IS NULL, start.{name}, _{name}.value) AS {name}" for name in fields)
+    entry = ", ".join(f"IF(_{n} IS NULL, start.{n}, _{n}.{n}) AS {n}" for n in fields)
 
-    def ends_of(folded: DataFrame, known_writes: str) -> DataFrame:
-        return folded.selectExpr(
+    def with_events(guesses: DataFrame) -> DataFrame:
+        return chunks.drop("entry").join(guesses, [key, "chunk"])
+
+    def tried(guesses: DataFrame) -> DataFrame:
+        return _with_states(with_events(guesses), step).selectExpr(
             key,
             "chunk",
             "start",
-            "states[0] AS entry",
+            "entry",
             "element_at(states, -1) AS exit",
-            f"array_union({known_writes}, array({writes})) AS writes",
+            f"array_union(writes, array({written})) AS writes",
         )
 
-    def refolded(entries: DataFrame) -> DataFrame:
-        paired = chunks.select(key, "chunk", "events").join(entries, [key, "chunk"])
-        return paired.withColumn("states", _states("entry", step))
-
-    ends = materialize(ends_of(chunks, "array()"))
+    trials = tried(chunks.selectExpr(key, "chunk", "entry AS start", "entry", "array() AS writes"))
     while True:
+        chained = ordered_groups(materialize(trials), [key], ["chunk"]).before(**last_writes).rows
+        corrected = chained.withColumns({"tried": F.col("entry"), "entry": F.expr(f"struct({entry})")})
         checked, measured = materialize_measured(
-            ordered_groups(ends, [key], ["chunk"])
-            .before(**last_written)
-            .rows.withColumns({"used": F.col("entry"), "entry": F.expr(f"struct({entry})")})
-            .selectExpr(*ends.columns, "used != entry AS wrong"),
-            wrong=F.count_if("wrong"),
+            corrected.selectExpr(*trials.columns, "tried != entry AS wrong"), wrong=F.count_if("wrong")
         )
         if not measured["wrong"]:
-            return refolded(ends).select(*chunks.columns)
-        corrected = ends_of(refolded(checked.where("wrong")), "writes")
-        ends = materialize(checked.where("NOT wrong").drop("wrong").union(corrected))
+            return with_events(checked).select(*chunks.columns)
+        trials = checked.where("NOT wrong").drop("wrong").union(tried(checked.where("wrong")))

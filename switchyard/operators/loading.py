@@ -33,8 +33,19 @@ class JudgedTable:
         return self.rows.where("outcome = 'loaded'").select(*self.spec.names)
 
     @property
-    def labelled(self) -> DataFrame:
-        return self.rows.selectExpr(f"'{self.spec.name}' AS table_name", "*")
+    def rejected(self) -> DataFrame:
+        """The rows that are not loaded and the surplus ``copies``, each with a ``row_count``."""
+
+        def listed(condition: str, reason: str, row_count: str) -> DataFrame:
+            return self.rows.where(condition).selectExpr(
+                f"'{self.spec.name}' AS table_name",
+                f"{reason} AS reason",
+                f"{row_count} AS row_count",
+                *self.spec.names,
+            )
+
+        surplus = listed("occurrences > 1", "'copies'", "occurrences - 1")
+        return listed("outcome != 'loaded'", "outcome", "1L").union(surplus)
 
 
 def judge_dataset(raw: Dataset) -> dict[str, JudgedTable]:

@@ -110,7 +110,7 @@ def judge_forms(dataset: Dataset, forms: DataFrame) -> DataFrame:
     types = screened.selectExpr(
         "form_id", "explode(array_distinct(trains.train_type_id)) AS train_type_id"
     )
-    unknown = lookup(types, dataset["train_types"], "train_type_id", "left_anti")
+    unknown = lookup(types, dataset["train_types"], "train_type_id", "anti")
     type_faults = unknown.selectExpr("form_id", "'unknown_train_type' AS type_fault").distinct()
     checked = materialize(
         screened.join(type_faults, "form_id", "left")
@@ -119,8 +119,8 @@ def judge_forms(dataset: Dataset, forms: DataFrame) -> DataFrame:
     )
 
     claims = checked.where("fault IS NULL").groupBy("inn").agg(F.min("form_id").alias("form_id"))
-    taken = lookup(dataset["stations"].select("inn"), claims, "inn", "left_semi").distinct()
-    winners = claims.join(taken, "inn", "left_anti").selectExpr("form_id", "'accepted' AS won")
+    taken = lookup(dataset["stations"].select("inn"), claims, "inn", "semi").distinct()
+    winners = claims.join(taken, "inn", "anti").selectExpr("form_id", "'accepted' AS won")
     return checked.join(winners, "form_id", "left").selectExpr(
         *forms.columns, "trains", "coalesce(fault, won, 'inn_taken') AS outcome"
     )

@@ -106,7 +106,7 @@ def orphans(rows: DataFrame, spec: TableSpec, column: ColumnSpec, parent: DataFr
     """The key and ``column`` of the rows where it holds a value that no row of ``parent`` has."""
     filled = rows.select(*dict.fromkeys([*spec.key, column.name])).dropna(subset=column.name)
     keys = parent.selectExpr(f"{parent.columns[0]} AS {column.name}").distinct()
-    return lookup(filled, keys, column.name, "left_anti")
+    return lookup(filled, keys, column.name, "anti")
 
 
 def violations(dataset: Dataset, specs: Sequence[TableSpec] = ALL_TABLES) -> DataFrame:

@@ -22,17 +22,18 @@ _MIN_SLICE_ROWS = 20_000
 _MAX_SLICE_ROWS = 4_000_000
 _SLICES_PER_CORE = 4
 _SAMPLED_ROWS_PER_SLICE = 40
+_SMALL_TABLE_BYTES = 10 << 20
 
-# No input is cut into more slices than this, which bounds all that is collected or broadcast here.
-MAX_SLICES = 20_000
+# No input is cut into more slices than this, which bounds all that is collected or broadcast.
+_MAX_SLICES = 20_000
 
 
-def slice_rows(spark: SparkSession, total_rows: int) -> int:
+def slice_rows(spark: SparkSession, total_rows: int = 0) -> int:
     """How many of ``total_rows`` one task should get: enough to be worth a task, and no more."""
     fixed = spark.conf.get(SLICE_ROWS_SETTING, None)
     fair_share = total_rows // (_SLICES_PER_CORE * spark.sparkContext.defaultParallelism)
     wanted = int(fixed) if fixed else min(max(fair_share, _MIN_SLICE_ROWS), _MAX_SLICE_ROWS)
-    return max(wanted, math.ceil(total_rows / MAX_SLICES))
+    return max(wanted, math.ceil(total_rows / _MAX_SLICES))
 
 
 def sample_fraction(rows_per_slice: int) -> float:
@@ -41,33 +42,39 @@ def sample_fraction(rows_per_slice: int) -> float:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether every table that the frame reads is within the broadcast limit, and so fits a task."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (leaves.apply(index).stats().sizeInBytes() for index in range(leaves.size()))
-    return max(sizes) <= _broadcast_limit(rows.sparkSession)
+    """Whether each table that the frame reads could be broadcast, so that no key can be too hot."""
+    limit = min(_broadcast_limit(rows.sparkSession), _SMALL_TABLE_BYTES)
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return all(tables.apply(n).stats().sizeInBytes() <= limit for n in range(tables.size()))
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[tuple[dict, int]]:
-    """The keys that hold more rows than one task should get, each with the tasks it deserves.
+    """The keys with more rows than one task should get, hottest first, and the tasks each needs.
 
     The figures come from a sample. They only steer the division of work, never a result.
     """
     spark = rows.sparkSession
-    fraction = sample_fraction(slice_rows(spark, 0))
-    sampled = rows.select(*keys).sample(fraction, seed=0)
-    counts = (
-        sampled.select(F.to_json(F.struct(*keys)).alias("key"))
-        .rollup("key")
-        .agg((F.count("*") / fraction).alias("rows"))
-        .where(F.col("rows") > slice_rows(spark, 0))
-        .orderBy(F.desc("rows"))
-        .take(MAX_SLICES + 1)
+    fraction = sample_fraction(slice_rows(spark))
+    sizes = (
+        rows.select(*keys)
+        .sample(fraction, seed=0)
+        .groupBy(*keys)
+        .agg((F.count("*") / fraction).alias("_rows"))
     )
-    if not counts:
+    largest = (
+        sizes.withColumn("_total", sizes.agg(F.sum("_rows")).scalar())
+        .where(f"_rows > greatest({slice_rows(spark)}, _total / {_MAX_SLICES})")
+        .select("_rows", "_total", F.to_json(F.struct(*keys)))
+        .collect()
+    )
+    if not largest:
         return []
-    limit = slice_rows(spark, int(counts[0].rows))
-    hot = [count for count in counts if count.key is not None and count.rows > limit]
-    return [(json.loads(count.key), math.ceil(2 * count.rows / limit)) for count in hot]
+    limit = slice_rows(spark, int(largest[0]["_total"]))
+    return [
+        (json.loads(key), math.ceil(2 * size / limit))
+        for size, _, key in sorted(largest, reverse=True)
+        if size > limit
+    ]
 
 
 def lookup(
@@ -89,23 +96,32 @@ def lookup(
     if not hot:
         return rows.join(table, keys, how)
 
-    key_type = rows.select(*keys).schema.simpleString()
     spread = literal_rows(
         rows.sparkSession,
         ({"_hot": key, "_salts": salts} for key, salts in hot),
-        f"_hot {key_type}, _salts bigint",
+        f"_hot {rows.select(*keys).schema.simpleString()}, _salts int",
     )
 
     def salted(frame: DataFrame, salt: str) -> DataFrame:
         marked = frame.join(F.broadcast(spread), F.struct(*keys) == F.col("_hot"), "left")
         return marked.selectExpr(*frame.columns, f"{salt} AS _salt")
 
-    # A salt taken from the row's content sends it to the same task when a stage is retried.
-    left = salted(rows, f"pmod(xxhash64({', '.join(rows.columns)}), coalesce(_salts, 1))")
-    right = salted(table, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
+    # Salting by the sending task spreads even identical rows, and is the same when it is retried.
+    left = salted(rows, "spark_partition_id() % coalesce(_salts, 1)")
+    right = salted(table, "explode(sequence(0, coalesce(_salts, 1) - 1))")
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
+def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal one of ``keys`` in all of its columns. A null matches nothing."""
+    return lookup(rows, keys.distinct(), keys.columns, "semi").select(*rows.columns)
+
+
+def rows_without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that ``rows_with_keys`` leaves."""
+    return lookup(rows, keys.distinct(), keys.columns, "anti").select(*rows.columns)
+
+
 def _fits_broadcast(table: DataFrame) -> bool:
     estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return estimate <= _broadcast_limit(table.sparkSession)

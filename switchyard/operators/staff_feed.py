@@ -76,7 +76,7 @@ def latest_versions(versions: DataFrame) -> DataFrame:
         .groupBy("inn")
         .agg(F.max(F.struct("changed_at", "change_id", *others)).alias("last"))
     )
-    untouched = lookup(versions.where("change_id IS NULL"), last.select("inn"), "inn", "left_anti")
+    untouched = lookup(versions.where("change_id IS NULL"), last.select("inn"), "inn", "anti")
     return untouched.unionByName(last.select("inn", "last.*"))
 
 

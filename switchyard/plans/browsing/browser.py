@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchyard.functions.text import matches_search, russian_sort_key, search_form, text_form
-from switchyard.operators.edits.deletes import rows_with_keys
 from switchyard.operators.edits.typed import read_edits
 from switchyard.operators.ordering import is_descending, number_rows, rank_rows
+from switchyard.operators.skew import rows_with_keys
 from switchyard.schema import STOPS, table_spec
 from switchyard.sources.dataset import Source, open_dataset
 

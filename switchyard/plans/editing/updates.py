@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchyard.operators.edits.replay import replay_edits
-from switchyard.operators.edits.tokens import key_token
+from switchyard.operators.edits.tokens import KEY_TEXT
 from switchyard.operators.edits.updates import edit_staff, update_each
 from switchyard.operators.head_counts import adjusted_counts
 from switchyard.plans.editing.quarantine import publish_change
@@ -31,13 +31,12 @@ def update_routes(spark: SparkSession, source: Source, output: str | None = None
     """Apply the typed-in route updates; return each route with how many it took and refused."""
     dataset = open_dataset(spark, source)
     change = update_each(dataset, dataset["form_edits"], [ROUTES])
-    routes = publish_change(change, output)["routes"].distinct()
-    tally = change.outcomes.groupBy("key").agg(
+    routes = publish_change(change, output)["routes"].dropDuplicates(["route_id"])
+    tally = change.outcomes.groupBy(F.expr(f"CAST({KEY_TEXT} AS bigint) AS route_id")).agg(
         F.expr("count_if(outcome = 'updated') AS applied"),
         F.expr("count_if(outcome != 'updated') AS refused"),
     )
-    tallied = routes.join(tally, F.expr(f"key = {key_token(ROUTES)}"), "left").drop("key")
-    return tallied.fillna(0, ["applied", "refused"])
+    return routes.join(tally, "route_id", "left").fillna(0, ["applied", "refused"])
 
 
 def edit_staff_with_counts(
@@ -62,5 +61,5 @@ def replay_form_edits(spark: SparkSession, source: Source, output: str | None =
     change = replay_edits(dataset, dataset["form_edits"])
     publish_change(change, output)
     return change.outcomes.selectExpr(
-        "edit_id", "table_name", "op", "substr(key, length(table_name) + 2) AS row_key", "outcome"
+        "edit_id", "table_name", "op", f"{KEY_TEXT} AS row_key", "outcome"
     )

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from switchyard.functions.draws import Draws
-from switchyard.operators.edits.deletes import rows_with_keys
 from switchyard.operators.frames import union_all
+from switchyard.operators.skew import rows_with_keys
 from switchyard.schema import CREWS, STATIONS, TRAIN_TYPES, TRAINS, columns_pointing_to
 from switchyard.sources.dataset import Dataset, Source, open_dataset
 from switchyard.sources.scratch import materialize

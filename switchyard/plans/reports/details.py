@@ -20,7 +20,7 @@ def list_station_trains(spark: SparkSession, source: Source, name_filter: str =
     stations = station_names(dataset, name_filter)
     trains = dataset["trains"].selectExpr("station_id", "train_id", "name AS train_name")
     # An outer join cannot split the side that holds the hub, so the two halves are built apart.
-    empty = stations.join(trains.select("station_id").distinct(), "station_id", "left_anti")
+    empty = stations.join(trains.select("station_id").distinct(), "station_id", "anti")
     return empty.unionByName(lookup(trains, stations, "station_id", "inner"), allowMissingColumns=True)
 
 

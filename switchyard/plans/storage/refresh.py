@@ -12,39 +12,35 @@ from switchyard.plans.reports.views import register_views
 from switchyard.schema import ALL_TABLES, FEED_SCHEMAS, SERIAL_TABLES
 from switchyard.sources.dataset import Dataset, Source, open_dataset
 
-_OUTCOMES = ("invalid", "orphans", "conflicts", "loaded")
+_REASONS = ["copies", "invalid", "orphans", "conflicts"]
 
 
 def reload_dataset(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Load the eight raw tables under the rules and publish them in place of the earlier dataset.
 
-    The rows left out go to ``rejected_rows`` with their outcome and how many times each was left
-    out. Head counts are set from the loaded staff, and the tables and views are opened to SQL.
-    Returns how many rows of each table were read, were surplus copies, and met each outcome.
+    The rows left out go to ``rejected_rows`` with a ``reason`` and a ``row_count``. Head counts are
+    set from the loaded staff, and the tables and views are opened to SQL. Returns how many rows of
+    each table were read, were left out for each reason, and were loaded.
     """
     judged = judge_dataset(open_dataset(spark, source))
     loaded = Dataset(spark).replace(**{name: table.loaded for name, table in judged.items()})
-    everything = union_all(table.labelled for table in judged.values())
-    rejected = (
-        everything.where("outcome != 'loaded' OR occurrences > 1")
-        .selectExpr(
-            "table_name",
-            "stack(2, outcome, 1L, 'copies', occurrences - 1) AS (reason, row_count)",
-            "* EXCEPT (table_name, outcome, occurrences)",
-        )
-        .where("reason != 'loaded' AND row_count > 0")
-    )
     counted = with_counts(recounted(loaded["stations"], loaded["staff"]), "actual_count")
+    rejected = union_all(table.rejected for table in judged.values())
     numbered = record_last_ids(loaded, last_ids(loaded, SERIAL_TABLES))
-    register_views(numbered.replace(stations=counted, rejected_rows=rejected).publish(output))
-    return union_all(
-        table.rows.selectExpr(
-            f"'{name}' AS table_name",
-            "coalesce(sum(occurrences), 0) AS rows_read",
-            "coalesce(sum(occurrences - 1), 0) AS copies",
-            *(f"count_if(outcome = '{outcome}') AS {outcome}" for outcome in _OUTCOMES),
+    published = numbered.replace(stations=counted, rejected_rows=rejected).publish(output)
+    register_views(published)
+
+    left_out = published["rejected_rows"].groupBy("table_name").pivot("reason", _REASONS)
+    return (
+        table_sizes(published)
+        .join(left_out.sum("row_count"), "table_name", "left")
+        .fillna(0, _REASONS)
+        .selectExpr(
+            "table_name",
+            f"row_count + {' + '.join(_REASONS)} AS rows_read",
+            *_REASONS,
+            "row_count AS loaded",
         )
-        for name, table in judged.items()
     )
 
 

@@ -184,6 +184,12 @@ def load_levels() -> list[list[TableSpec]]:
     return [[spec for spec in ALL_TABLES if depth[spec.name] == level] for level in levels]
 
 
+def parents_of(specs: Iterable[TableSpec]) -> list[TableSpec]:
+    """The tables that these point to directly."""
+    names = {key.parent for spec in specs for key in spec.foreign_keys}
+    return [spec for spec in ALL_TABLES if spec.name in names]
+
+
 def with_dependents(names: Iterable[str]) -> set[str]:
     """The named tables and all that point to them, directly or through other tables."""
     found = {table_spec(name).name for name in names}

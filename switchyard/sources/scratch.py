@@ -41,7 +41,8 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Write the rows once and read them back, in ``spark`` if given, else in their own session."""
     spark = spark or rows.sparkSession
-    path = f"{_scoped_folder.get() or _application_folder(spark)}/{uuid4().hex}"
+    folder = _scoped_folder.get() or _application_folder(spark, shared_root(spark))
+    path = f"{folder}/{uuid4().hex}"
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -68,9 +69,9 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
 
 
 @cache
-def _application_folder(spark: SparkSession) -> str:
+def _application_folder(spark: SparkSession, root: str) -> str:
     """A new folder that lasts until the application exits, since lazy results may read from it."""
-    folder = Folder(spark, new_folder(spark, "scratch"))
+    folder = Folder(spark, f"{root}/switchyard/scratch-{uuid4().hex}")
     folder.file_system.mkdirs(folder.path)
     folder.file_system.deleteOnExit(folder.path)
     return folder.uri

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +14,18 @@ from switchyard.sources.dataset import Dataset, open_dataset
 from switchyard.sources.files import Folder
 from switchyard.sources.scratch import materialize, new_folder, short_lived_scratch
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State never expires, so it is kept on disk, and only its changes are checkpointed in each batch.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 _PARTS_BEFORE_MERGING = 16
 
+_starting = Lock()
+
 
 def read_feed(dataset: Dataset, name: str, feed: str | None, files_per_batch: int | None) -> DataFrame:
     """The files of a table or feed as a stream with its declared schema."""
@@ -108,12 +117,13 @@ def run_stream(
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep ever-growing state in RocksDB instead of on the heap, unless a store was chosen."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _DISK_STATE_STORE)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+    """Lend the session the state settings it has not chosen itself. A query copies them at start."""
+    with _starting:
+        lent = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        for name in lent:
+            spark.conf.set(name, _STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in lent:
+                spark.conf.unset(name)

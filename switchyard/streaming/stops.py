@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchyard.functions.times import exact_seconds, seconds_between
-from switchyard.operators.edits.deletes import rows_with_keys
-from switchyard.operators.skew import lookup
-from switchyard.schema import STOPS
+from switchyard.operators.skew import lookup, rows_with_keys
+from switchyard.schema import STOPS, ColumnSpec
+from switchyard.session import in_parallel
 from switchyard.sources.dataset import Dataset, Source, open_dataset
 from switchyard.sources.scratch import materialize
 from switchyard.streaming.runtime import add_part, first_arrivals, read_feed, run_stream
@@ -38,13 +38,16 @@ def stop_validation_stream(
     dataset = open_dataset(spark, source)
 
     def update(current: Dataset, batch: DataFrame) -> Dataset:
+        def known_keys(column: ColumnSpec) -> DataFrame:
+            """Narrowing a parent to the batch's keys spares it a shuffle in every batch."""
+            keys = dataset[column.parent].select(column.name)
+            known = rows_with_keys(keys, batch.select(column.name)).distinct()
+            return materialize(known.withColumn(f"in_{column.parent}", F.lit(True)))
+
         stops = batch
-        for column in STOPS.foreign_keys:
-            # Narrowing the parent to the batch's keys first spares it a shuffle in every batch.
-            known = rows_with_keys(dataset[column.parent].select(column.name), batch.select(column.name))
-            marks = known.distinct().withColumn(f"in_{column.parent}", F.lit(True))
-            stops = lookup(stops, marks, column.name, keys_from=batch)
-        judged = materialize(stops.selectExpr(*STOPS.names, f"{_STOP_FAULT} AS reason"))
+        for known in in_parallel(spark, known_keys, STOPS.foreign_keys):
+            stops = lookup(stops, known, known.columns[0], keys_from=batch)
+        judged = stops.selectExpr(*STOPS.names, f"{_STOP_FAULT} AS reason")
         return current.append(
             accepted_stops=judged.where("reason IS NULL").drop("reason"),
             rejected_stops=judged.where("reason IS NOT NULL"),
