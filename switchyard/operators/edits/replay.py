@@ -3,16 +3,14 @@
 An edit depends on the earlier edits of its own key, and through the rules on those of other keys:
 its parent may have just been added, its unique value freed, or its last child deleted. All keys are
 first played side by side as if none of that stood in the way. A ledger of who holds and who needs
-each token at every moment then shows what did, and only the keys whose findings changed are played
-again, until none change. Since an edit depends only on earlier ones, that fixed point is unique and
-is the one-at-a-time result. The number of passes is the longest chain of edits that each overturn
-the next, not the length of the log.
+each token at every moment then shows what did, and the keys with such findings are played again,
+until the findings stop changing. Since an edit depends only on earlier ones, that fixed point is
+unique and is the one-at-a-time result. The number of passes is the longest chain of edits that each
+overturn the next, not the length of the log.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +21,11 @@ from switchyard.operators.edits.tokens import (
     owner_token,
     stored_blockers,
     stored_holders,
+    token_list,
     with_key,
 )
-from switchyard.operators.edits.typed import APPLIED, Change, read_edits
+from switchyard.operators.edits.typed import Change, read_edits
+from switchyard.operators.folding import busy_keys
 from switchyard.operators.frames import union_all
 from switchyard.operators.ids import record_last_ids
 from switchyard.operators.skew import lookup, rows_with_keys, rows_without_keys
@@ -65,15 +65,17 @@ def _play_until_stable(dataset: Dataset, edits: DataFrame) -> DataFrame:
     questions = materialize(asked.where("(op = 'delete') = (role = 'key')").drop("op"))
     opening = materialize(_opening_ledger(dataset, edits, questions))
 
-    findings, events = questions.select(*_FINDING).limit(0), edits
-    plays: list[DataFrame] = []
-    movements: list[DataFrame] = []
-    while True:
-        plays.append(play(events, findings.where("role != 'cascade'"), ALL_TABLES))
-        movements.append(materialize(_movements(plays[-1], questions)))
-        played = _latest(plays, plays)
-        found = _answers(questions, opening, _latest(movements, plays)).union(_cascades(played))
+    stops = edits.where("table_name = 'route_data'").select("table_name", "key", "start")
+    stops = materialize(stops.distinct())
+    # Cascades at most double a stop's events, so the same keys stay busy throughout.
+    busy = busy_keys(edits, "key")
 
+    findings = questions.select(*_FINDING).limit(0)
+    played = unhindered = play(edits, findings, ALL_TABLES, busy)
+    in_question = rows_with_keys(_movements(unhindered), questions.select("token"))
+    movements = unhindered_movements = materialize(in_question)
+    while True:
+        found = _answers(questions, opening, movements).union(_cascades(stops, played))
         both = found.selectExpr("*", "true AS new").union(findings.selectExpr("*", "false"))
         compared, measured = materialize_measured(
             both.groupBy(*_FINDING).agg(
@@ -84,19 +86,13 @@ def _play_until_stable(dataset: Dataset, edits: DataFrame) -> DataFrame:
         if not measured["changed"]:
             return played
         findings = compared.where("holds").select(*_FINDING)
-        affected = rows_with_keys(edits, compared.where("changed").select("key"))
-        events = union_all([affected, _cascade_events(affected, findings)])
-
-
-def _latest(parts: Sequence[DataFrame], plays: Sequence[DataFrame]) -> DataFrame:
-    """Of one part per pass, each key's rows from the last pass that played it."""
-
-    def numbered(frames: Sequence[DataFrame]) -> DataFrame:
-        return union_all(frame.withColumn("pass", F.lit(n)) for n, frame in enumerate(frames))
-
-    again = numbered(plays).where("pass > 0").groupBy("key").agg(F.max("pass").alias("last_pass"))
-    current = lookup(numbered(parts), again, "key").where("pass = coalesce(last_pass, 0)")
-    return current.drop("pass", "last_pass")
+        cascades = lookup(findings.where("role = 'cascade'"), stops, "key", "inner")
+        events = union_all([edits, cascades.selectExpr("edit_id", *stops.columns, "'cascade' AS op")])
+        hindered = findings.select("key")
+        obstacles = findings.where("role != 'cascade'")
+        again = play(rows_with_keys(events, hindered), obstacles, ALL_TABLES, busy)
+        played = rows_without_keys(unhindered, hindered).union(again)
+        movements = rows_without_keys(unhindered_movements, hindered).union(_movements(again))
 
 
 def _opening_ledger(dataset: Dataset, edits: DataFrame, questions: DataFrame) -> DataFrame:
@@ -125,79 +121,73 @@ def _opening_ledger(dataset: Dataset, edits: DataFrame, questions: DataFrame) ->
     )
 
 
-def _movements(played: DataFrame, questions: DataFrame) -> DataFrame:
-    """How each edit changed the ``holders`` and ``needers`` of the tokens in question.
+def _movements(played: DataFrame) -> DataFrame:
+    """How the edits changed the ``holders`` and ``needers`` of each token.
 
-    ``own`` is 1 for a unique value that the edited row held already, and so does not clash with.
+    An edit asks its questions in ``phase`` 1. Its row lets go of tokens before that and takes them
+    after, and does both with a unique value that it keeps, so that it never clashes with itself.
     """
-    single, applied = played.where("NOT before.ambiguous"), f"IF({APPLIED}, 1, 0)"
-    edit = ["key", "edit_id"]
-    before = mentions(single, ALL_TABLES, [*edit, f"-{applied} AS step", "1 AS own"], "before.")
-    after = mentions(single, ALL_TABLES, [*edit, f"{applied} AS step", "0 AS own"], "after.")
+    listed = played.where("NOT before.ambiguous").selectExpr(
+        "key",
+        "edit_id",
+        f"{token_list(ALL_TABLES, 'before.')} AS old",
+        f"{token_list(ALL_TABLES, 'after.')} AS new",
+    )
     # A stop's need of its route never blocks a delete.
-    blocking = "role = 'parent' AND column_name != 'route_id'"
+    blocking = "old.role = 'parent' AND old.column_name != 'route_id'"
     return (
-        rows_with_keys(before.union(after), questions.select("token"))
-        .groupBy(*edit, "token")
-        .agg(
-            F.expr("sum(IF(role = 'parent', 0, step)) AS holders"),
-            F.expr(f"sum(IF({blocking}, step, 0)) AS needers"),
-            F.expr("sum(IF(role = 'unique', own, 0)) AS own"),
+        listed.selectExpr("key", "edit_id", "inline(arrays_zip(old, new))")
+        .where("old.role = 'unique' OR NOT old.token <=> new.token")
+        .selectExpr("*", "stack(2, old.token, 0, -1, new.token, 2, 1) AS (token, phase, step)")
+        .where("token IS NOT NULL")
+        .selectExpr(
+            "key",
+            "token",
+            "edit_id",
+            "phase",
+            "IF(old.role = 'parent', 0, step) AS holders",
+            f"IF({blocking}, step, 0) AS needers",
         )
-        .where("holders != 0 OR needers != 0 OR own != 0")
     )
 
 
 def _answers(questions: DataFrame, opening: DataFrame, movements: DataFrame) -> DataFrame:
-    """The questions whose answer, by the ledger just before their edit, stands in its way."""
+    """The questions whose answer, by the ledger at that moment, stands in their edit's way."""
     first_deleted = (
         movements.where("token = key AND holders < 0")
         .groupBy(F.col("key").alias("owner"))
         .agg(F.min("edit_id").alias("edit_id"))
     )
     released = lookup(opening.where("owner IS NOT NULL"), first_deleted, "owner", "inner")
-    entries = union_all(
+    ledger = union_all(
         [
-            opening.drop("owner"),
+            opening,
             released.selectExpr("token", "edit_id", "-needers AS needers"),
-            movements,
-            questions.selectExpr("token", "edit_id", "true AS asked"),
+            movements.drop("key"),
+            questions.withColumn("phase", F.lit(1)),
         ]
     )
-    ledger = entries.groupBy("token", "edit_id").agg(
-        *(F.sum(name).alias(name) for name in ("holders", "needers", "own")),
-        F.max("asked").alias("asked"),
-    )
-    balances = ordered_groups(ledger, ["token"], ["edit_id"], keys_from=questions).before(
+    balances = ordered_groups(ledger, ["token"], ["edit_id", "phase", "owner"]).before(
         held_by=Total("holders"), needed_by=Total("needers")
     )
     in_the_way = """CASE role WHEN 'parent' THEN held_by <= 0
-                              WHEN 'unique' THEN held_by > coalesce(own, 0)
-                              ELSE needed_by > 0 END"""
-    answered = questions.join(balances.rows.where("asked"), ["token", "edit_id"])
-    return answered.where(in_the_way).select(*_FINDING)
+                              WHEN 'unique' THEN held_by > 0
+                              WHEN 'key' THEN needed_by > 0 END"""
+    return balances.rows.where(in_the_way).select(*_FINDING)
 
 
-def _cascades(played: DataFrame) -> DataFrame:
-    """For each state of each played stop, the deletion of its route that follows next."""
-    stops = played.where("table_name = 'route_data'")
+def _cascades(stops: DataFrame, played: DataFrame) -> DataFrame:
+    """For each edited stop, from when it is stored or inserted, the next deletion of its route."""
     moments = [
-        stops.selectExpr("key", f"{owner_token(STOPS, 'before.')} AS owner"),
-        stops.selectExpr("key", f"{owner_token(STOPS, 'after.')} AS owner", "edit_id"),
+        stops.selectExpr("key", f"{owner_token(STOPS, 'start.')} AS owner"),
+        played.where("table_name = 'route_data' AND outcome = 'inserted'").selectExpr(
+            "key", f"{owner_token(STOPS, 'after.')} AS owner", "edit_id"
+        ),
         played.where(_ROUTE_DELETED).selectExpr("key AS owner", "edit_id", "edit_id AS deletion"),
     ]
-    timeline = union_all(moments).where("owner IS NOT NULL").distinct()
     return (
-        ordered_groups(timeline, ["owner"], ["edit_id", "key"])
+        ordered_groups(union_all(moments).where("owner IS NOT NULL"), ["owner"], ["edit_id", "key"])
         .after(next_deletion=Nearest("deletion"))
         .rows.dropna(subset=["key", "next_deletion"])
         .selectExpr("next_deletion AS edit_id", "key", "'cascade' AS role", "'' AS column_name")
     )
-
-
-def _cascade_events(edits: DataFrame, findings: DataFrame) -> DataFrame:
-    """Each cascade as an event of the stop, at the moment its route is deleted."""
-    stops = edits.where("table_name = 'route_data'").select("table_name", "key", "start").distinct()
-    return lookup(findings.where("role = 'cascade'"), stops, "key", "inner").selectExpr(
-        "edit_id", "table_name", "key", "start", "'cascade' AS op"
-    )

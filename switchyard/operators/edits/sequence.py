@@ -45,8 +45,13 @@ def with_stored_rows(dataset: Dataset, edits: DataFrame, specs: Sequence[TableSp
     return materialize(matched.selectExpr(*edits.columns, f"{start} AS start", f"{refusal} AS refusal"))
 
 
-def play(edits: DataFrame, findings: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
-    """The playable edits with their ``outcome`` and the row ``before`` and ``after`` each."""
+def play(
+    edits: DataFrame, findings: DataFrame, specs: Sequence[TableSpec], busy: DataFrame | None
+) -> DataFrame:
+    """The playable edits with their ``outcome`` and the row ``before`` and ``after`` each.
+
+    ``busy`` holds their ``busy_keys``.
+    """
     per_edit = findings.groupBy("edit_id").agg(
         F.expr("sort_array(collect_set(IF(role = 'parent', column_name, NULL))) AS missing"),
         F.collect_set("role").alias("roles"),
@@ -67,7 +72,7 @@ def play(edits: DataFrame, findings: DataFrame, specs: Sequence[TableSpec]) -> D
             "start",
         )
     )
-    played = fold_in_order(events, "key", ["edit_id"], "start", _step(specs))
+    played = fold_in_order(events, "key", ["edit_id"], _step(specs), busy)
     return materialize(
         played.select("edit_id", "table_name", "op", "key", "given", "outcome", "before", "after")
     )
@@ -105,7 +110,7 @@ def staff_moves(played: DataFrame) -> DataFrame:
     """The arrivals and leavings at stations that the applied staff edits amount to."""
     changes = played.where(f"table_name = 'staff' AND {APPLIED}").selectExpr(
         "edit_id",
-        "upper(op) AS op",
+        "decode(op, 'insert', 'INSERT', 'update', 'UPDATE', 'DELETE') AS op",
         "before.station_id AS old_station_id",
         "after.station_id AS new_station_id",
     )

@@ -49,7 +49,12 @@ def with_key(edits: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
 def mentions(
     edits: DataFrame, specs: Sequence[TableSpec], keep: Sequence[str], row: str = ""
 ) -> DataFrame:
-    """One row per token in an edit: the ``keep`` columns, ``column_name``, ``token`` and ``role``.
+    """One row per token in an edit: the ``keep`` columns and the fields of ``token_list``."""
+    return edits.selectExpr(*keep, f"inline({token_list(specs, row)})").where("token IS NOT NULL")
+
+
+def token_list(specs: Sequence[TableSpec], row: str = "") -> str:
+    """SQL for an edit's tokens as structs of ``role``, ``column_name`` and ``token``.
 
     The role is ``key``, ``unique`` or ``parent``. ``row`` is put before each column name.
     """
@@ -71,8 +76,7 @@ def mentions(
         )
         return f"array({', '.join(structs)})"
 
-    listed = edits.selectExpr(*keep, f"inline({by_table(specs, of_table)})")
-    return listed.where("token IS NOT NULL")
+    return by_table(specs, of_table)
 
 
 def stored_holders(dataset: Dataset, specs: Sequence[TableSpec], wanted: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from switchyard.operators.edits.sequence import apply_played, play, staff_moves, with_stored_rows
 from switchyard.operators.edits.tokens import mentions, stored_holders, with_key
 from switchyard.operators.edits.typed import OPERATIONS, Change, read_edits
+from switchyard.operators.folding import busy_keys
 from switchyard.operators.frames import union_all
 from switchyard.operators.skew import lookup
 from switchyard.schema import ALL_TABLES, STAFF, TableSpec, parents_of
@@ -28,10 +29,11 @@ def update_each(
     edits = _prepare(dataset, form_edits, specs, ["update"])
     tokens = mentions(edits.where("key IS NOT NULL"), specs, ["edit_id", "key"])
     tokens = materialize(tokens.where("role != 'key'"))
-    findings = materialize(
-        union_all([_missing_parents(dataset, specs, tokens), _taken_values(dataset, specs, tokens)])
-    )
-    return apply_played(dataset, edits, play(edits, findings, specs), specs)
+    findings = [_missing_parents(dataset, specs, tokens)]
+    if unique := [spec for spec in specs if spec.unique_columns]:
+        findings.append(_taken_values(dataset, unique, tokens))
+    played = play(edits, union_all(findings), specs, busy_keys(edits, "key"))
+    return apply_played(dataset, edits, played, specs)
 
 
 def edit_staff(dataset: Dataset, form_edits: DataFrame) -> tuple[Change, DataFrame]:
@@ -51,7 +53,7 @@ def edit_staff(dataset: Dataset, form_edits: DataFrame) -> tuple[Change, DataFra
     )
     start = F.col("start").withField("missing", F.coalesce("already_missing", "start.missing"))
     events = lookup(edits, already_missing, "key").withColumn("start", start)
-    played = play(events, missing.where("key IS NULL"), specs)
+    played = play(events, missing.where("key IS NULL"), specs, busy_keys(edits, "key"))
     return apply_played(dataset, edits, played, specs), staff_moves(played)
 
 
@@ -75,7 +77,7 @@ def _taken_values(dataset: Dataset, specs: Sequence[TableSpec], tokens: DataFram
     ``edit_id``, which sorts their claims before all edits.
     """
     typed = tokens.where("role = 'unique'").selectExpr("*", "struct(edit_id, key) AS claim")
-    held = stored_holders(dataset, [spec for spec in specs if spec.unique_columns], typed)
+    held = stored_holders(dataset, specs, typed)
     stored = held.selectExpr("token", "struct(CAST(NULL AS bigint) AS edit_id, key) AS claim")
     claims = typed.select("token", "claim").union(stored)
     first = claims.groupBy("token").agg(F.min("claim").alias("first"))

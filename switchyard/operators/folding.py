@@ -20,35 +20,41 @@ from switchyard.sources.scratch import materialize, materialize_measured
 _MAX_CHUNK_EVENTS = 256
 
 
+def busy_keys(events: DataFrame, key: str) -> DataFrame | None:
+    """The keys with too many events to fold in one go, or None if there are none."""
+    counts = events.groupBy(key).count().where(f"count > {_chunk_events(events)}")
+    keys, measured = materialize_measured(counts.select(key).dropna(), found=F.count("*"))
+    return keys if measured["found"] else None
+
+
 def fold_in_order(
-    events: DataFrame, key: str, order: Sequence[str], start: str, step: Mapping[str, str]
+    events: DataFrame,
+    key: str,
+    order: Sequence[str],
+    step: Mapping[str, str],
+    busy: DataFrame | None,
 ) -> DataFrame:
-    """Run a state through the events of each non-null ``key``, from the struct column ``start``.
+    """Run a state through the events of each non-null ``key``, from their struct column ``start``.
 
     ``step`` holds named SQL expressions over ``before`` (the state), ``event`` (a struct of the
     other columns) and the names defined earlier. The last must be ``after``, the next state.
+    ``busy`` is what ``busy_keys`` found for these events or for a larger set of them.
     Returns one row per event: its columns, ``before``, and a column for each step expression.
     """
-    chunk_events = min(_MAX_CHUNK_EVENTS, slice_rows(events.sparkSession))
-    fields = [*order, *(name for name in events.columns if name not in (*order, start))]
+    fields = [*order, *(name for name in events.columns if name not in (*order, "start"))]
     gathered = (
         F.sort_array(F.collect_list(F.struct(*fields))).alias("events"),
-        F.first(start).alias("entry"),
-    )
-    long_keys, measured = materialize_measured(
-        events.groupBy(key).count().where(f"count > {chunk_events}").select(key), keys=F.count("*")
+        F.first("start").alias("entry"),
     )
-    if measured["keys"]:
-        events = materialize(events)
-        short = rows_without_keys(events, long_keys).groupBy(key).agg(*gathered)
-        numbered = ordered_groups(rows_with_keys(events, long_keys), [key], order).before(
-            _earlier=Total("1")
-        )
-        chunk = F.expr(f"_earlier DIV {chunk_events} AS chunk")
-        long = materialize(numbered.rows.groupBy(key, chunk).agg(*gathered))
-        chunks = short.unionByName(_settle(long, key, step).drop("chunk"))
-    else:
+    if busy is None:
         chunks = events.groupBy(key).agg(*gathered)
+    else:
+        events = materialize(events)
+        whole = rows_without_keys(events, busy).groupBy(key).agg(*gathered)
+        numbered = ordered_groups(rows_with_keys(events, busy), [key], order).before(_n=Total("1"))
+        chunk = F.expr(f"_n DIV {_chunk_events(events)} AS chunk")
+        parts = materialize(numbered.rows.groupBy(key, chunk).agg(*gathered))
+        chunks = whole.unionByName(_settle(parts, key, step).drop("chunk"))
 
     played = _with_states(chunks, step).selectExpr(
         "inline(transform(events, (event, i) -> named_struct('event', event, 'before', states[i])))"
@@ -58,6 +64,10 @@ def fold_in_order(
     return played.select(*(f"event.{name}" for name in fields if name not in step), "before", *step)
 
 
+def _chunk_events(events: DataFrame) -> int:
+    return min(_MAX_CHUNK_EVENTS, slice_rows(events.sparkSession))
+
+
 def _with_states(chunks: DataFrame, step: Mapping[str, str]) -> DataFrame:
     """Add ``states``: the chunk's ``entry`` state, followed by the state after each event."""
     body = "after"

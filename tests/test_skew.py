@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from switchyard.operators.folding import fold_in_order
+from switchyard.operators.folding import busy_keys, fold_in_order
 from switchyard.operators.medians import exact_medians
 from switchyard.operators.ordering import is_descending, number_rows, rank_rows
 from switchyard.operators.skew import hot_keys, lookup
@@ -100,9 +100,9 @@ def test_medians_are_exact(rows):
 
 
 def test_a_fold_that_never_forgets_is_still_exact(rows):
-    events = rows.where("id < 150 AND key IS NOT NULL").fillna(0).selectExpr("*", "struct(1L AS h) s")
+    events = rows.where("id < 150 AND key IS NOT NULL").fillna(0).selectExpr("*", "struct(1L AS h) start")
     step = {"mixed": "before.h * 31 + event.value", "after": "struct(pmod(mixed, 1000003) AS h)"}
-    played = fold_in_order(events, "key", ["id"], "s", step)
+    played = fold_in_order(events, "key", ["id"], step, busy_keys(events, "key"))
 
     states, expected = {}, []
     for key, number, value in tuples_of(events.drop("s").orderBy("id")):
