@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from switchyard.functions.times import exact_seconds
-from switchyard.operators.skew import lookup
+from switchyard.operators.skew import clustered, lookup
 from switchyard.operators.windows import Greatest, Nearest, ordered_groups
 
 # Stop numbers are 32-bit, so these positions come before and after every stop.
@@ -22,6 +22,12 @@ def timed_runs(routes: DataFrame, *columns: str) -> DataFrame:
     return timed.select("route_id", "departure_time", "arrival_time", *columns).distinct()
 
 
+def stops_with(stops: DataFrame, per_route: DataFrame, how: str = "inner") -> DataFrame:
+    """The distinct stops, joined to a table with one row per ``route_id``."""
+    distinct = clustered(stops, ["route_id"]).distinct()
+    return lookup(distinct, per_route, "route_id", how, keys_from=stops)
+
+
 def timed_stops(stops: DataFrame) -> DataFrame:
     """The distinct stops that name a station and depart after they arrive."""
     return stops.where("station_id IS NOT NULL AND departure_time > arrival_time").distinct()
@@ -54,17 +60,14 @@ def legs(routes: DataFrame, stops: DataFrame) -> DataFrame:
         f"(count({name}) = 0 OR count({name}) = count(*) AND min({name}) = max({name}))"
         for name in values
     )
+    calls = _end_calls(routes).unionByName(_stop_calls(stops)).where("position IS NOT NULL")
     unambiguous = (
-        stops.where("stop_number IS NOT NULL")
-        .groupBy("route_id", "stop_number")
+        clustered(calls, ["route_id"])
+        .groupBy("route_id", "position")
         .agg(F.expr(agreed).alias("agreed"), *(F.min(name).alias(name) for name in values))
         .where("agreed")
     )
-    ends = routes.select(
-        "route_id", "departure_station_id", "arrival_station_id", "departure_time", "arrival_time"
-    )
-    calls = _end_calls(ends.distinct()).unionByName(_stop_calls(unambiguous))
-    followed = ordered_groups(calls, ["route_id"], ["position"], keys_from=stops).before(
+    followed = ordered_groups(unambiguous, ["route_id"], ["position"], keys_from=calls).before(
         previous=Nearest("struct(station_id, departure_time)"),
         has_route=Greatest(f"position = {_START}"),
     )

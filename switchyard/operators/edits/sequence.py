@@ -95,7 +95,7 @@ def apply_played(
             stored = dataset[spec.name]
             edited = last.where(f"table_name = '{spec.name}'")
             keys = edited.select("row.*").select(*spec.key)
-            untouched = lookup(stored.distinct(), keys, spec.key, "anti", keys_from=stored)
+            untouched = lookup(stored, keys, spec.key, "anti").distinct()
             current = edited.where("present").select("row.*").select(*spec.names)
             dataset = dataset.replace(**{spec.name: current.unionByName(untouched)})
     if "staff" in measured["tables"]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from switchyard.operators.frames import literal_rows, union_all
 from switchyard.operators.ids import table_sizes
-from switchyard.operators.skew import lookup
+from switchyard.operators.skew import clustered, lookup
 from switchyard.schema import ALL_TABLES, ColumnSpec, TableSpec
 from switchyard.sources.dataset import Dataset
 
@@ -85,7 +85,7 @@ def faulty_keys(rows: DataFrame, spec: TableSpec, count_versions: bool = False)
     whole rows instead of keys.
     """
     if count_versions:
-        copies = rows.groupBy(*spec.names).count().groupBy(*spec.key)
+        copies = clustered(rows, spec.key).groupBy(*spec.names).count().groupBy(*spec.key)
         keys = copies.agg(F.sum("count").alias("row_count"), F.count("*").alias("versions"))
     else:
         keys = rows.groupBy(*spec.key).agg(F.count("*").alias("row_count"))

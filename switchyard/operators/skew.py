@@ -2,6 +2,9 @@
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which a
 side that was just aggregated or deduplicated does not. ``lookup`` salts the hot keys instead.
+
+Hot keys are found by scanning a sample. Where a function takes ``keys_from``, that is a frame which
+is cheaper to scan than its rows and has about the same keys, such as the table they came from.
 """
 
 from __future__ import annotations
@@ -9,6 +12,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Sequence
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +26,7 @@ _MIN_SLICE_ROWS = 20_000
 _MAX_SLICE_ROWS = 4_000_000
 _SLICES_PER_CORE = 4
 _SAMPLED_ROWS_PER_SLICE = 40
-_SMALL_TABLE_BYTES = 10 << 20
+_SMALL_TABLE_BYTES = 5 << 20
 
 # No input is cut into more slices than this, which bounds all that is collected or broadcast.
 _MAX_SLICES = 20_000
@@ -53,28 +57,16 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[tuple[dict, int]]:
 
     The figures come from a sample. They only steer the division of work, never a result.
     """
-    spark = rows.sparkSession
-    fraction = sample_fraction(slice_rows(spark))
-    sizes = (
-        rows.select(*keys)
-        .sample(fraction, seed=0)
-        .groupBy(*keys)
-        .agg((F.count("*") / fraction).alias("_rows"))
-    )
-    largest = (
-        sizes.withColumn("_total", sizes.agg(F.sum("_rows")).scalar())
-        .where(f"_rows > greatest({slice_rows(spark)}, _total / {_MAX_SLICES})")
-        .select("_rows", "_total", F.to_json(F.struct(*keys)))
-        .collect()
-    )
-    if not largest:
-        return []
-    limit = slice_rows(spark, int(largest[0]["_total"]))
-    return [
-        (json.loads(key), math.ceil(2 * size / limit))
-        for size, _, key in sorted(largest, reverse=True)
-        if size > limit
-    ]
+    return [] if is_small(rows) else _sampled_hot_keys(rows, tuple(keys))
+
+
+def clustered(rows: DataFrame, keys: Sequence[str], keys_from: DataFrame | None = None) -> DataFrame:
+    """The rows partitioned by ``keys``, unless one is hot.
+
+    The deduplication, joins, windows and aggregations by those keys that follow then share a single
+    shuffle. With a hot key each shuffles for itself, in whatever way spreads that key.
+    """
+    return rows if hot_keys(keys_from or rows, keys) else rows.repartition(*keys)
 
 
 def lookup(
@@ -87,11 +79,10 @@ def lookup(
     """Join ``rows`` to a ``table`` that has one row per key (left, inner, semi or anti).
 
     Spark broadcasts the table if its size allows. Beyond that, the rows of each hot key are spread
-    over several tasks and only that key's table row is repeated. ``keys_from`` is a frame that is
-    cheaper to scan than ``rows`` and has about the same keys, such as the table they came from.
+    over several tasks and only that key's table row is repeated.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    probed = rows if keys_from is None else keys_from
+    probed = keys_from or rows
     hot = [] if is_small(probed) or _fits_broadcast(table) else hot_keys(probed, keys)
     if not hot:
         return rows.join(table, keys, how)
@@ -122,6 +113,33 @@ def rows_without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(rows, keys.distinct(), keys.columns, "anti").select(*rows.columns)
 
 
+@lru_cache(maxsize=64)
+def _sampled_hot_keys(rows: DataFrame, keys: tuple[str, ...]) -> list[tuple[dict, int]]:
+    """Remembered, because several steps of a job tend to ask about the same frame."""
+    spark = rows.sparkSession
+    fraction = sample_fraction(slice_rows(spark))
+    sizes = (
+        rows.select(*keys)
+        .sample(fraction, seed=0)
+        .groupBy(*keys)
+        .agg((F.count("*") / fraction).alias("_rows"))
+    )
+    largest = (
+        sizes.withColumn("_total", sizes.agg(F.sum("_rows")).scalar())
+        .where(f"_rows > greatest({slice_rows(spark)}, _total / {_MAX_SLICES})")
+        .select("_rows", "_total", F.to_json(F.struct(*keys)))
+        .collect()
+    )
+    if not largest:
+        return []
+    limit = slice_rows(spark, int(largest[0]["_total"]))
+    return [
+        (json.loads(key), math.ceil(2 * size / limit))
+        for size, _, key in sorted(largest, reverse=True)
+        if size > limit
+    ]
+
+
 def _fits_broadcast(table: DataFrame) -> bool:
     estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return estimate <= _broadcast_limit(table.sparkSession)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from switchyard.operators.skew import lookup
+from switchyard.operators.skew import clustered, lookup
 from switchyard.operators.windows import OrderedGroups, ordered_groups
 from switchyard.schema import STAFF
 
@@ -20,7 +20,8 @@ _KNOWN_OP = "op IN ('INSERT', 'UPDATE', 'DELETE')"
 def changes_in_order(changes: DataFrame, columns: Sequence[str]) -> OrderedGroups:
     """Each employee's distinct changes by time, with the given further columns."""
     known = changes.where(_KNOWN_OP).select("change_id", "changed_at", "op", "inn", *columns)
-    return ordered_groups(known.distinct(), ["inn"], ["changed_at", "change_id"], keys_from=changes)
+    distinct = clustered(known, ["inn"]).distinct()
+    return ordered_groups(distinct, ["inn"], ["changed_at", "change_id"], keys_from=known)
 
 
 def membership_steps(changes: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -151,8 +151,8 @@ def ordered_groups(
     ``keys_from`` is a frame that is cheaper to scan and has about the same keys. If it shows no
     hot key, the rows are neither stored nor cut, and the result is a plain window.
     """
-    probed = rows if keys_from is None else keys_from
-    if is_small(probed) or (keys_from is not None and not hot_keys(keys_from, keys)):
+    may_be_hot = hot_keys(keys_from, keys) if keys_from else not is_small(rows)
+    if not may_be_hot:
         return OrderedGroups(rows, keys, order)
     stored, measured = materialize_measured(rows, total=F.count("*"))
     rows_per_slice = slice_rows(rows.sparkSession, measured["total"])

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchyard.functions.times import seconds_between
+from switchyard.operators.calls import stops_with
 from switchyard.operators.median_model import MedianModel
-from switchyard.operators.skew import lookup
 from switchyard.plans.learning.features import holdout_split, typed_routes
 from switchyard.schema import STOPS
 from switchyard.sources.dataset import Source, open_dataset
@@ -73,9 +73,8 @@ def predict_stop_dwell(
 ) -> DataFrame:
     """A standing time for every distinct stop, from its station and its route's train."""
     dataset = open_dataset(spark, source)
-    stored = dataset["route_data"]
     trains = typed_routes(dataset).select("route_id", "train_id", "train_type_id")
-    stops = lookup(stored.distinct(), trains, "route_id", keys_from=stored)
+    stops = stops_with(dataset["route_data"], trains, "left")
     seconds = seconds_between("arrival_time", "departure_time")
     scored = _learn_and_score(stops, seconds, _DWELL_LEVELS, output, model)
     return scored.fillna(_USUAL_DWELL_SECONDS, ["predicted_seconds"]).select(

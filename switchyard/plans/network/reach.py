@@ -26,7 +26,7 @@ def fewest_rides(spark: SparkSession, source: Source, origin: int | None = None)
 
     def ride(reached: DataFrame) -> DataFrame:
         """All stations of a frontier have the same cost, so the first call to board at is best."""
-        boarded = (
+        boarded = materialize(
             lookup(calls, reached, "node", "inner")
             .groupBy("route_id")
             .agg(F.min("position").alias("boarded_at"), F.expr("min(cost) + 1 AS cost"))
@@ -71,7 +71,7 @@ def earliest_arrival(
 
     def ride(reached: DataFrame) -> DataFrame:
         """Boarding a route as early as possible reaches all that a later boarding would."""
-        boarded = (
+        boarded = materialize(
             lookup(calls, reached, "node", "inner")
             .where("departure_time >= cost")
             .groupBy("route_id")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from switchyard.functions.times import moment
-from switchyard.operators.calls import departures, timed_stops
+from switchyard.operators.calls import departures, stops_with, timed_stops
 from switchyard.operators.skew import lookup
 from switchyard.operators.windows import Nearest, Total, ordered_groups
 from switchyard.sources.dataset import Source, open_dataset
@@ -46,11 +46,11 @@ def station_departure_board(
     dataset = open_dataset(spark, source)
     stations, routes = dataset["stations"], dataset["routes"]
     upcoming = departures(routes, dataset["route_data"]).where(F.col("departure_time") >= moment(at))
-    runs = routes.select("route_id", "train_id", "arrival_station_id").distinct()
+    runs = routes.select("route_id", "train_id", "arrival_station_id").dropDuplicates(["route_id"])
     # Spark applies the limit in every map task, so a hub's task gets only their leaders.
     order = Window.partitionBy("station_id").orderBy("departure_time", "route_id")
     board = (
-        lookup(upcoming.distinct(), runs, "route_id", "inner", keys_from=upcoming)
+        stops_with(upcoming, runs)
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= places)
         .join(stations.select("station_id"), "station_id")
@@ -75,49 +75,50 @@ def transfer_connections(
         raise ValueError("min_minutes must not be above max_minutes")
     dataset = open_dataset(spark, source)
     leaving = departures(dataset["routes"], dataset["route_data"])
-    windows = (
-        dataset["routes"]
+    marks = _window_marks(dataset["routes"], leaving, min_minutes, max_minutes)
+    events = marks.selectExpr("*", "true AS is_mark").union(
+        leaving.distinct().selectExpr("*", f"{_DEPARTS} AS kind", "false AS is_mark")
+    )
+    swept = ordered_groups(events, ["station_id"], ["time", "kind", "route_id", "is_mark"]).after(
+        later=Total("IF(is_mark, 0, 1)"), next=Nearest("IF(is_mark, NULL, struct(time, route_id))")
+    )
+    counted = f"CASE kind WHEN {_OPENS} THEN later WHEN {_CLOSES} THEN -later ELSE -1 END"
+    return (
+        swept.rows.where("is_mark")
+        .groupBy("route_id", "station_id")
+        .agg(
+            F.expr(f"sum({counted}) AS connections"),
+            F.expr("min(IF(next.route_id != route_id, next, NULL)) AS onward"),
+        )
         .selectExpr(
             "route_id",
+            "station_id",
+            "connections",
+            "IF(connections > 0, onward.route_id, NULL) AS next_route_id",
+            "IF(connections > 0, onward.time, NULL) AS next_departure",
+        )
+    )
+
+
+def _window_marks(routes: DataFrame, leaving: DataFrame, min_minutes: int, max_minutes: int) -> DataFrame:
+    """Marks at both ends of each route's transfer window, and at its own departures within it.
+
+    Those are no connections, so each is counted out, and the search for the first goes on after it.
+    """
+    windows = (
+        routes.selectExpr(
             "arrival_station_id AS station_id",
+            "route_id",
             f"arrival_time + INTERVAL {min_minutes:d} MINUTES AS opens",
             f"arrival_time + INTERVAL {max_minutes:d} MINUTES AS closes",
         )
         .dropna()
-        .distinct()
-    )
-    ends = windows.selectExpr(
-        "station_id", "route_id", f"stack(2, opens, {_OPENS}, closes, {_CLOSES}) AS (time, kind)"
-    )
-    events = ends.union(leaving.distinct().withColumn("kind", F.lit(_DEPARTS)))
-
-    # If the next departure is the route's own, the one to name is the first by any other route.
-    departs = f"kind = {_DEPARTS}"
-    swept = (
-        ordered_groups(events, ["station_id"], ["time", "kind", "route_id"])
-        .after(
-            later=Total(f"IF({departs}, 1, 0)"),
-            next=Nearest(f"IF({departs}, struct(route_id, time), NULL)"),
-        )
-        .after(next_other=Nearest(f"IF({departs} AND next.route_id != route_id, next, NULL)"))
-        .where(f"NOT {departs}")
-        .rows.withColumn("onward", F.expr("IF(next.route_id = route_id, next_other, next)"))
-    )
-    per_window = swept.groupBy("route_id", "station_id").agg(
-        F.expr(f"sum(IF(kind = {_OPENS}, later, -later)) AS leaving"),
-        F.expr(f"max(IF(kind = {_OPENS}, onward.route_id, NULL)) AS onward_route_id"),
-        F.expr(f"max(IF(kind = {_OPENS}, onward.time, NULL)) AS onward_time"),
+        .dropDuplicates(["station_id", "route_id"])
     )
+    ends = f"stack(2, opens, {_OPENS}, closes, {_CLOSES}) AS (time, kind)"
     own = (
-        lookup(leaving, windows, ["route_id", "station_id"], "inner")
+        lookup(leaving, windows, ["station_id", "route_id"], "inner")
         .where("departure_time BETWEEN opens AND closes")
-        .groupBy("route_id")
-        .agg(F.count_distinct("departure_time").alias("own"))
-    )
-    return per_window.join(own, "route_id", "left").selectExpr(
-        "route_id",
-        "station_id",
-        "leaving - coalesce(own, 0) AS connections",
-        "IF(connections > 0, onward_route_id, NULL) AS next_route_id",
-        "IF(connections > 0, onward_time, NULL) AS next_departure",
+        .selectExpr(*leaving.columns, f"{_DEPARTS} AS kind")
     )
+    return windows.selectExpr("station_id", "route_id", ends).union(own.distinct())

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from switchyard.functions.times import exact_seconds, month_start, seconds_between
 from switchyard.operators.calls import timed_runs
+from switchyard.operators.skew import clustered
 from switchyard.operators.windows import Greatest, Nearest, Total, ordered_groups
 from switchyard.sources.dataset import Source, open_dataset
 
@@ -17,18 +18,22 @@ def double_bookings(spark: SparkSession, source: Source) -> DataFrame:
     No pairs are formed: a route clashes with all that start before it ends, except itself and those
     that have ended by the time it starts.
     """
-    routes = open_dataset(spark, source)["routes"]
-
-    def by_resource(rows: DataFrame) -> DataFrame:
-        stacked = "stack(2, 'train', train_id, 'crew', crew_id) AS (resource, resource_id)"
-        return rows.selectExpr("route_id", "departure_time", "arrival_time", stacked).dropna()
-
     resource = ["resource", "resource_id"]
-    # An end sorts before a start at the same moment, so routes that only touch don't clash.
-    events = by_resource(timed_runs(routes, "train_id", "crew_id")).selectExpr(
-        *resource, "route_id", "stack(2, departure_time, 1, arrival_time, 0) AS (time, starts)"
+    bookings = (
+        open_dataset(spark, source)["routes"]
+        .where("arrival_time > departure_time")
+        .selectExpr(
+            "stack(2, 'train', train_id, 'crew', crew_id) AS (resource, resource_id)",
+            "route_id",
+            "departure_time",
+            "arrival_time",
+        )
+        .dropna()
     )
-    swept = ordered_groups(events, resource, ["time", "starts", "route_id"], by_resource(routes))
+    # An end sorts before a start at the same moment, so routes that only touch don't clash.
+    ends = "stack(2, departure_time, 1, arrival_time, 0) AS (time, starts)"
+    events = clustered(bookings, resource).distinct().selectExpr(*resource, "route_id", ends)
+    swept = ordered_groups(events, resource, ["time", "starts", "route_id"], keys_from=bookings)
     return (
         swept.before(started=Total("starts"), ended=Total("1 - starts"))
         .rows.groupBy("resource", "route_id", "resource_id")
@@ -40,7 +45,9 @@ def double_bookings(spark: SparkSession, source: Source) -> DataFrame:
 def train_turnarounds(spark: SparkSession, source: Source) -> DataFrame:
     """Each run with its train's previous one: the wait, and whether it starts where that ended."""
     routes = open_dataset(spark, source)["routes"].where("train_id IS NOT NULL")
-    runs = timed_runs(routes, "train_id", "departure_station_id", "arrival_station_id")
+    runs = timed_runs(
+        clustered(routes, ["train_id"]), "train_id", "departure_station_id", "arrival_station_id"
+    )
     followed = ordered_groups(runs, ["train_id"], ["departure_time", "route_id"], routes).before(
         previous=Nearest("struct(route_id, arrival_time, arrival_station_id)")
     )
@@ -56,29 +63,26 @@ def train_turnarounds(spark: SparkSession, source: Source) -> DataFrame:
 def crew_monthly_hours(spark: SparkSession, source: Source) -> DataFrame:
     """Each crew's booked hours per month, and its duty hours, in which overlaps count once."""
     routes = open_dataset(spark, source)["routes"].where("crew_id IS NOT NULL")
-    first_month = month_start(F.col("departure_time"))
-    last_month = month_start(F.expr("arrival_time - INTERVAL 1 MICROSECOND"))
-    months = F.sequence(
-        first_month.cast("timestamp_ntz"), last_month.cast("timestamp_ntz"), F.expr("INTERVAL 1 MONTH")
+    runs = timed_runs(clustered(routes, ["crew_id"]), "crew_id")
+    swept = ordered_groups(runs, ["crew_id"], ["departure_time", "route_id"], routes).before(
+        busy_until=Greatest("arrival_time")
     )
-    pieces = (
-        timed_runs(routes, "crew_id")
-        .withColumn("month", F.explode(months))
-        .selectExpr(
-            "crew_id",
-            "CAST(month AS date) AS month_start",
-            "route_id",
-            "greatest(departure_time, month) AS begins",
-            "least(arrival_time, month + INTERVAL 1 MONTH) AS ends",
-        )
+    first_month, last_month = (
+        month_start(F.expr(time)).cast("timestamp_ntz")
+        for time in ("departure_time", "arrival_time - INTERVAL 1 MICROSECOND")
+    )
+    months = F.sequence(first_month, last_month, F.expr("INTERVAL 1 MONTH"))
+    pieces = swept.rows.withColumn("month", F.explode(months)).selectExpr(
+        "crew_id",
+        "CAST(month AS date) AS month_start",
+        "greatest(departure_time, month) AS begins",
+        "least(arrival_time, month + INTERVAL 1 MONTH) AS ends",
+        "busy_until",
     )
-    crew_month = ["crew_id", "month_start"]
-    swept = ordered_groups(
-        pieces, crew_month, ["begins", "route_id"], routes.withColumn("month_start", first_month)
-    ).before(covered_until=Greatest("ends"))
-    newly_covered = exact_seconds("greatest(begins, covered_until)", "greatest(ends, covered_until)")
-    return swept.rows.groupBy(*crew_month).agg(
+    # A run adds duty time only from where the runs that began before it leave off.
+    on_duty = exact_seconds("greatest(begins, busy_until)", "greatest(ends, busy_until)")
+    return pieces.groupBy("crew_id", "month_start").agg(
         F.count("*").alias("total_routes"),
         (F.sum(exact_seconds("begins", "ends")).cast("double") / 3600).alias("booked_hours"),
-        (F.sum(newly_covered).cast("double") / 3600).alias("duty_hours"),
+        (F.sum(on_duty).cast("double") / 3600).alias("duty_hours"),
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchyard.functions.times import add_hours, moment, month_label
+from switchyard.operators.calls import stops_with
 from switchyard.operators.frames import union_all
 from switchyard.operators.ids import last_ids, record_last_ids
 from switchyard.operators.ordering import number_rows
@@ -30,7 +31,7 @@ def route_timetable(spark: SparkSession, source: Source, output: str | None = No
     routes, stops, trains = dataset["routes"], dataset["route_data"], dataset["trains"]
     names = dataset["stations"].select("station_id", "name")
 
-    routed = lookup(stops.distinct(), routes.select("route_id").distinct(), "route_id", "semi", stops)
+    routed = stops_with(stops, routes.select("route_id").distinct())
     named = lookup(routed, names.toDF("station_id", "station_name"), "station_id", keys_from=stops)
     # Arrays sort nulls first; a flag before each field puts them last.
     sortable = ", ".join(f"{name} IS NULL, {name}" for name in _STOP_ORDER)
@@ -70,7 +71,6 @@ def copy_timetable(
     They are numbered in order of departure, after the last route id.
     """
     dataset = open_dataset(spark, source)
-    stops = dataset["route_data"]
     shifted = {name: add_hours(F.col(name), shift_hours) for name in ROUTES.time_order}
     last_id = last_ids(dataset, [ROUTES])["routes"]
     originals = dataset["routes"].where("arrival_time > departure_time").distinct()
@@ -84,15 +84,15 @@ def copy_timetable(
     new_routes, measured = materialize_measured(numbered.withColumns(shifted), added=F.count("*"))
 
     new_ids = new_routes.selectExpr("source_route_id AS route_id", "route_id AS new_id")
-    new_stops = materialize(
-        lookup(stops.distinct(), new_ids, "route_id", "inner", keys_from=stops)
+    new_stops = (
+        stops_with(dataset["route_data"], new_ids)
         .withColumns({"route_id": F.col("new_id"), **shifted})
         .select(*STOPS.names)
     )
     changed = dataset.append(routes=new_routes.select(*ROUTES.names), route_data=new_stops)
-    record_last_ids(changed, {"routes": last_id + measured["added"]}).publish(output)
+    published = record_last_ids(changed, {"routes": last_id + measured["added"]}).publish(output)
 
-    copied = new_stops.groupBy("route_id").agg(
+    copied = published.last_written("route_data").groupBy("route_id").agg(
         F.count("*").alias("stops_copied"), F.min("arrival_time").alias("first_stop_arrival")
     )
     return (
@@ -111,12 +111,11 @@ def archive_old_routes(
     ever in both or in neither. Returns the rows per store and month, counted from what was written.
     """
     dataset = open_dataset(spark, source)
-    stored_stops = dataset["route_data"]
     routes = dataset["routes"].distinct()
     month = month_label(F.col("arrival_time")).alias("arrival_month")
     finished = (F.col("arrival_time") < moment(cutoff)).eqNullSafe(True)
     months = dataset["routes"].where(finished).select("route_id", month).distinct()
-    stops = materialize(lookup(stored_stops.distinct(), months, "route_id", keys_from=stored_stops))
+    stops = materialize(stops_with(dataset["route_data"], months, "left"))
     published = (
         record_last_ids(dataset, last_ids(dataset, [ROUTES]))
         .replace(
@@ -163,7 +162,7 @@ def stop_sequence_audit(spark: SparkSession, source: Source) -> DataFrame:
         "least(arrival_time, departure_time) < begins"
         " OR greatest(arrival_time, departure_time) > ends"
     )
-    placed = lookup(stops.distinct(), spans.distinct(), "route_id", "inner", keys_from=stops)
+    placed = stops_with(stops, spans.dropDuplicates(["route_id"]))
     # All arrivals of a stop number sort before its departures, so each sees only smaller numbers.
     events = placed.selectExpr(
         "route_id",

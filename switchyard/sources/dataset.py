@@ -88,6 +88,11 @@ class Dataset:
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
+    def last_written(self, name: str) -> DataFrame:
+        """The rows that the table's latest published append or replacement wrote."""
+        table = self.tables[name]
+        return dataclasses.replace(table, paths=table.paths[-1:]).stored(self.spark)
+
     def replace(self, layout: Layout | None = None, **frames: DataFrame) -> Dataset:
         """Set the whole content of some tables. They keep their layout unless one is given."""
         changed = {
