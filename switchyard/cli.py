@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from switchyard import plans, streaming
 from switchyard.operators.rules import RulesBroken
 from switchyard.session import build_session
-from switchyard.sources.dataset import MissingTable
+from switchyard.sources.dataset import MissingTable, open_dataset
 from switchyard.sources.jdbc import DatabaseError
 
 Job = Callable[..., DataFrame]
@@ -43,8 +43,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     jobs = all_jobs()
     options = vars(_parser(jobs).parse_args(arguments))
     name, shown, path, file_format = (options.pop(key) for key in ("job", "show", "save", "format"))
+    spark = build_session()
     try:
-        result = jobs[name](build_session(), **options)
+        if files := options.pop("read"):
+            options["source"] = open_dataset(spark, options["source"]).with_files(**files)
+        result = jobs[name](spark, **options)
     except (ValueError, MissingTable, FileExistsError, RulesBroken, DatabaseError) as error:
         print(f"{name}: {error}", file=sys.stderr)
         return 1
@@ -65,6 +68,13 @@ def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
         hints = get_type_hints(job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter, hints[parameter.name])
+        command.add_argument(
+            "--read",
+            action=_NameValuePairs,
+            nargs="+",
+            metavar="TABLE=PATH",
+            help="take a table or feed from elsewhere than the source",
+        )
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
         command.add_argument("--save", metavar="PATH", help="write the result to a new folder instead")
         command.add_argument("--format", default="parquet", help="of the saved result")

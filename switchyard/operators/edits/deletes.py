@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from switchyard.operators.edits.tokens import stored_blockers, stored_holders, with_key
 from switchyard.operators.edits.typed import Change, read_edits
 from switchyard.operators.head_counts import move_staff
-from switchyard.operators.ids import record_last_ids
+from switchyard.operators.ids import last_ids, record_last_ids
 from switchyard.operators.skew import lookup, rows_with_keys, rows_without_keys
 from switchyard.schema import ALL_TABLES, STAFF, TABLES, TableSpec, with_dependents
 from switchyard.sources.dataset import Dataset
@@ -41,10 +41,11 @@ def delete_each(
         ),
         tables=F.expr("collect_set(IF(outcome = 'deleted', table_name, NULL))"),
     )
-    for spec in specs:
-        if spec.name in measured["tables"]:
-            deleted = outcomes.where(f"outcome = 'deleted' AND table_name = '{spec.name}'")
-            dataset = _remove(dataset, spec, deleted.select(*spec.key))
+    shrunk = [spec for spec in specs if spec.name in measured["tables"]]
+    dataset = record_last_ids(dataset, last_ids(dataset, shrunk))
+    for spec in shrunk:
+        deleted = outcomes.where(f"outcome = 'deleted' AND table_name = '{spec.name}'")
+        dataset = _remove(dataset, spec, deleted.select(*spec.key))
     return Change(dataset, outcomes.select("edit_id", "table_name", "outcome", "blockers"))
 
 

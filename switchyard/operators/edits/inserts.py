@@ -20,7 +20,7 @@ from switchyard.operators.frames import union_all
 from switchyard.operators.head_counts import move_staff
 from switchyard.operators.ids import last_ids, record_last_ids
 from switchyard.operators.rules import RowRule, broken_rows, row_rules
-from switchyard.operators.skew import lookup
+from switchyard.operators.skew import lookup, rows_without_keys
 from switchyard.operators.windows import Total, ordered_groups
 from switchyard.schema import ALL_TABLES, TableSpec, load_levels, parents_of
 from switchyard.sources.dataset import Dataset
@@ -81,23 +81,7 @@ def insert_batches(
     No batch depends on another's fate, so all are judged at once.
     """
     edits = materialize(read_inserts(form_edits, specs))
-    tokens = _mark_stored(dataset, specs, edits, ["edit_id", "batch_id", "table_name"])
-    own_keys = tokens.where("role = 'key'").select("batch_id", "token").distinct()
-    unmet = tokens.where("role = 'parent' AND NOT stored")
-    rules = [
-        RowRule(rule.name, rule.column, f"table_name = '{spec.name}' AND {rule.broken}")
-        for spec in specs
-        for rule in row_rules(spec, typed_in=True)
-    ]
-    found = [
-        edits.selectExpr("*", "'unreadable' AS rule", "explode(unreadable) AS column_name"),
-        broken_rows(edits, rules).where("NOT array_contains(unreadable, column_name)"),
-        lookup(unmet, own_keys, own_keys.columns, "anti").selectExpr("*", "'foreign_key' rule"),
-        _repeats(tokens).selectExpr("*", "IF(role = 'key', 'primary_key', 'unique') AS rule"),
-    ]
-    columns = ["edit_id", "batch_id", "table_name", "rule", "column_name"]
-    violations = materialize(union_all(each.select(*columns) for each in found))
-
+    violations = materialize(_batch_violations(dataset, specs, edits))
     bad_edits = violations.selectExpr("edit_id", "'bad' AS own_fate").distinct()
     bad_batches = violations.selectExpr("batch_id", "'rolled_back' AS batch_fate").distinct()
     judged = (
@@ -166,6 +150,26 @@ def _verdicts(tokens: DataFrame, new_keys: DataFrame) -> DataFrame:
     return per_edit.agg(F.max("refusal").alias("refusal"), F.max("token").alias("token"))
 
 
+def _batch_violations(dataset: Dataset, specs: Sequence[TableSpec], edits: DataFrame) -> DataFrame:
+    """Every rule that each insert breaks, with the column."""
+    edit = ["edit_id", "batch_id", "table_name"]
+    tokens = _mark_stored(dataset, specs, edits, edit)
+    typed_keys = tokens.where("role = 'key'").select("batch_id", "token")
+    unmet = rows_without_keys(tokens.where("role = 'parent' AND NOT stored"), typed_keys)
+    rules = [
+        RowRule(rule.name, rule.column, f"table_name = '{spec.name}' AND {rule.broken}")
+        for spec in specs
+        for rule in row_rules(spec, typed_in=True)
+    ]
+    found = [
+        edits.selectExpr("*", "'unreadable' AS rule", "explode(unreadable) AS column_name"),
+        broken_rows(edits, rules).where("NOT array_contains(unreadable, column_name)"),
+        unmet.selectExpr("*", "'foreign_key' AS rule"),
+        _repeats(tokens).selectExpr("*", "IF(role = 'key', 'primary_key', 'unique') AS rule"),
+    ]
+    return union_all(each.select(*edit, "rule", "column_name") for each in found)
+
+
 def _repeats(tokens: DataFrame) -> DataFrame:
     """The keys and unique values that are stored already or were typed by an earlier edit."""
     claims = tokens.where("role != 'parent'")

@@ -74,25 +74,36 @@ def _play_until_stable(dataset: Dataset, edits: DataFrame) -> DataFrame:
     played = unhindered = play(edits, findings, ALL_TABLES, busy)
     in_question = rows_with_keys(_movements(unhindered), questions.select("token"))
     movements = unhindered_movements = materialize(in_question)
-    while True:
-        found = _answers(questions, opening, movements).union(_cascades(stops, played))
-        both = found.selectExpr("*", "true AS new").union(findings.selectExpr("*", "false"))
-        compared, measured = materialize_measured(
-            both.groupBy(*_FINDING).agg(
-                F.expr("max(new) AS holds"), F.expr("max(new) = min(new) AS changed")
-            ),
-            changed=F.count_if("changed"),
-        )
-        if not measured["changed"]:
-            return played
-        findings = compared.where("holds").select(*_FINDING)
-        cascades = lookup(findings.where("role = 'cascade'"), stops, "key", "inner")
-        events = union_all([edits, cascades.selectExpr("edit_id", *stops.columns, "'cascade' AS op")])
+    while findings := _if_changed(
+        _answers(questions, opening, movements).union(_cascades(stops, played)), findings
+    ):
+        again = _play_hindered(edits, stops, findings, busy)
         hindered = findings.select("key")
-        obstacles = findings.where("role != 'cascade'")
-        again = play(rows_with_keys(events, hindered), obstacles, ALL_TABLES, busy)
         played = rows_without_keys(unhindered, hindered).union(again)
         movements = rows_without_keys(unhindered_movements, hindered).union(_movements(again))
+    return played
+
+
+def _if_changed(findings: DataFrame, earlier: DataFrame) -> DataFrame | None:
+    """The distinct findings, stored, or None if they are the same as the earlier ones."""
+    both = findings.selectExpr("*", "true AS new").union(earlier.selectExpr("*", "false"))
+    compared, measured = materialize_measured(
+        both.groupBy(*_FINDING).agg(F.expr("any(new) AS holds"), F.expr("any(NOT new) AS held")),
+        changed=F.expr("count_if(holds != held)"),
+    )
+    return compared.where("holds").select(*_FINDING) if measured["changed"] else None
+
+
+def _play_hindered(
+    edits: DataFrame, stops: DataFrame, findings: DataFrame, busy: DataFrame | None
+) -> DataFrame:
+    """Play the keys that have findings. A cascade becomes one more event of its stop."""
+    cascades = lookup(findings.where("role = 'cascade'"), stops, "key", "inner")
+    events = [
+        rows_with_keys(edits, findings.select("key")),
+        cascades.selectExpr("edit_id", *stops.columns, "'cascade' AS op"),
+    ]
+    return play(union_all(events), findings.where("role != 'cascade'"), ALL_TABLES, busy)
 
 
 def _opening_ledger(dataset: Dataset, edits: DataFrame, questions: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from switchyard.operators.skew import lookup
+from switchyard.operators.skew import is_small, lookup
 from switchyard.sources.scratch import materialize, materialize_measured
 
 _RANK_STEPS_PER_CHECK = 8
@@ -74,7 +74,9 @@ def least_costs(start: DataFrame, expand: Callable[[DataFrame], DataFrame]) -> D
         start.selectExpr("node", "cost", "true AS improved"), improved=F.count("*")
     )
     while measured["improved"]:
-        offers = expand(best.where("improved").select("node", "cost"))
+        frontier = best.where("improved").select("node", "cost")
+        # Stored on its own, a small frontier of a large graph is seen to be small and is broadcast.
+        offers = expand(frontier if is_small(best) else materialize(frontier))
         known = best.selectExpr("node", "cost", "cost AS known")
         merged = known.unionByName(offers, allowMissingColumns=True).groupBy("node")
         best, measured = materialize_measured(

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from switchyard.operators.skew import hot_keys, is_small, slice_rows
@@ -109,7 +109,7 @@ class OrderedGroups:
         return replace(self, rows_with_slices=self.rows_with_slices.where(condition))
 
     def _add(self, columns: dict[str, Running], backwards: bool) -> OrderedGroups:
-        def preceding(keys: Sequence[str], order: Sequence[str]):
+        def preceding(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
             window = Window.partitionBy(*keys).orderBy(*map(F.desc if backwards else F.asc, order))
             return window.rowsBetween(Window.unboundedPreceding, -1)
 

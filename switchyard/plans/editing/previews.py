@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchyard.functions.fields import read_field
@@ -20,7 +20,7 @@ def coerce_form_fields(spark: SparkSession, source: Source) -> DataFrame:
     kinds = {name: kind for name, kind in column_types(ALL_TABLES).items() if kind != TEXT}
     fields = filled.unpivot("edit_id", list(kinds), "column_name", "raw_text").dropna()
 
-    def read_as(kind: str):
+    def read_as(kind: str) -> Column:
         columns = [name for name in kinds if kinds[name] == kind]
         return F.when(F.col("column_name").isin(columns), read_field(F.col("raw_text"), kind))
 

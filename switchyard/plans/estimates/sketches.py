@@ -78,11 +78,14 @@ def frequent_stop_stations(
     partial = (
         stops.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(station_id, {tracked}) AS sketch"), F.expr("count(*) stops"))
+        .agg(
+            F.expr(f"approx_top_k_accumulate(station_id, {tracked}) AS sketch"),
+            F.expr("count(*) AS stops"),
+        )
     )
     # Sketches cannot be combined from nothing; grouping by a constant gives no row for no stops.
     merged = partial.groupBy(F.lit("all")).agg(
-        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(stops) all_stops")
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(stops) AS all_stops")
     )
     leaders = f"approx_top_k_estimate(sketch, {math.ceil(2 / threshold)})"
     return (

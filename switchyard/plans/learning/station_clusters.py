@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,7 +56,7 @@ def _vectors(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector("profile"))
 
 
-def _fit(profiles: DataFrame, total: int, clusters: int, seed: int):
+def _fit(profiles: DataFrame, total: int, clusters: int, seed: int) -> KMeansModel:
     """Fit on the distinct profiles, weighted by their stations, until no cluster is left empty."""
     # Seeding depends on how the rows are divided, so the data alone decides that.
     tasks = max(_MIN_TASKS, math.ceil(total / _PROFILES_PER_TASK))

@@ -44,9 +44,7 @@ def staff_history(spark: SparkSession, source: Source, output: str | None = None
     periods = (
         changes_in_order(changes, [f"new_{name}" for name in _POSTING])
         .before(previous=Nearest(f"struct(op, {posting} AS posting)"))
-        .where(
-            "previous IS NULL OR 'DELETE' IN (op, previous.op)" f" OR previous.posting != {posting}"
-        )
+        .where(f"previous IS NULL OR 'DELETE' IN (op, previous.op) OR previous.posting != {posting}")
         .after(valid_to=Nearest("changed_at"))
         .where("op != 'DELETE'")
         .rows.selectExpr(

@@ -22,7 +22,7 @@ def layout_by_station(
         trains.union(stored["staff"].selectExpr("station_id", "false"))
         .dropna()
         .groupBy("station_id")
-        .agg(F.expr("count_if(is_train) AS train_rows"), F.expr("count_if(NOT is_train) staff_rows"))
+        .agg(F.expr("count_if(is_train) AS train_rows"), F.expr("count_if(NOT is_train) AS staff_rows"))
     )
 
 

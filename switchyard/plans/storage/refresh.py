@@ -9,7 +9,7 @@ from switchyard.operators.head_counts import recounted, with_counts
 from switchyard.operators.ids import last_ids, record_last_ids, table_sizes
 from switchyard.operators.loading import judge_dataset
 from switchyard.plans.reports.views import register_views
-from switchyard.schema import ALL_TABLES, FEED_SCHEMAS, SERIAL_TABLES
+from switchyard.schema import SERIAL_TABLES
 from switchyard.sources.dataset import Dataset, Source, open_dataset
 
 _REASONS = ["copies", "invalid", "orphans", "conflicts"]
@@ -45,16 +45,18 @@ def reload_dataset(spark: SparkSession, source: Source, output: str | None = Non
 
 
 def copy_dataset(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Rewrite every table into files of even size, and return the sizes of the eight.
+    """Rewrite every table into files of even size, and return how many rows each has.
 
-    The copy shares no files with earlier versions or inputs, apart from feeds, so those can then be
-    removed. Publishing it to its own folder compacts a dataset that has had many small appends.
+    The copy shares no files with earlier versions or inputs, so those can then be removed.
+    Publishing it to its own folder compacts a dataset that has had many small appends.
     """
     dataset = open_dataset(spark, source)
-    tables = [name for name in dataset.tables if name not in FEED_SCHEMAS]
-    copied = dataset.replace(**{name: dataset[name].hint("rebalance") for name in tables})
-    present = [spec for spec in ALL_TABLES if spec.name in dataset]
-    return table_sizes(copied.publish(output), present).select("table_name", "row_count")
+    copied = dataset.replace(**{name: dataset[name].hint("rebalance") for name in dataset.tables})
+    published = copied.publish(output)
+    return union_all(
+        published[name].selectExpr(f"'{name}' AS table_name", "count(*) AS row_count")
+        for name in published.tables
+    )
 
 
 def id_high_water(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

@@ -35,7 +35,7 @@ def station_peak_occupancy(spark: SparkSession, source: Source) -> DataFrame:
             F.sum("arrivals").alias("total_stops"),
             F.expr("min(struct(-(standing + net) AS negated, time)) AS peak"),
         )
-        .selectExpr("station_id", "total_stops", "-peak.negated AS peak_trains", "peak.time peak_time")
+        .selectExpr("station_id", "total_stops", "-peak.negated AS peak_trains", "peak.time AS peak_time")
     )
 
 

@@ -134,8 +134,8 @@ def archive_old_routes(
     live_stops = published["route_data"].groupBy("route_id").count()
     counted = union_all(
         [
-            published["archived_routes"].selectExpr("'archive' AS store", "arrival_month", "1 routes"),
-            published["archived_stops"].selectExpr("'archive' AS store", "arrival_month", "1 stops"),
+            published["archived_routes"].selectExpr("'archive' AS store", "arrival_month", "1 AS routes"),
+            published["archived_stops"].selectExpr("'archive' AS store", "arrival_month", "1 AS stops"),
             live_routes.selectExpr("'live' AS store", "arrival_month", "1 AS routes"),
             live_stops.join(live_routes, "route_id", "left").selectExpr(
                 "'live' AS store", "arrival_month", "count AS stops"

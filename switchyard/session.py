@@ -35,6 +35,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def in_parallel(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

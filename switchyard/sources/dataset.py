@@ -8,7 +8,8 @@ was written by ``Dataset.publish``::
 
 The small JSON file is created last, so readers see all of a change or none of it, and a job that
 stops halfway leaves the earlier version standing. Nothing is overwritten or deleted. Tables that a
-change leaves alone, or only appends to, keep their existing files instead of being copied.
+change leaves alone, or only appends to, keep their existing files instead of being copied. Feeds
+are never published, so that none is applied twice by accident.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from switchyard.schema import DECLARED_SCHEMAS
+from switchyard.schema import DECLARED_SCHEMAS, FEED_SCHEMAS
 from switchyard.session import in_parallel
 from switchyard.sources.files import Folder
 from switchyard.sources.layouts import Layout
@@ -110,6 +111,16 @@ class Dataset:
             tables[name] = dataclasses.replace(table, pending=pending)
         return dataclasses.replace(self, tables=tables)
 
+    def with_files(self, **paths: str) -> Dataset:
+        """Take some tables or feeds from Parquet files elsewhere, such as today's ``form_edits``."""
+        if unknown := sorted(set(paths) - set(DECLARED_SCHEMAS)):
+            raise ValueError(f"there is no table {unknown[0]!r}; choose from {list(DECLARED_SCHEMAS)}")
+        found = {
+            name: Table(DECLARED_SCHEMAS[name], [Folder(self.spark, path).uri])
+            for name, path in paths.items()
+        }
+        return dataclasses.replace(self, tables={**self.tables, **found})
+
     def with_properties(self, **properties: Any) -> Dataset:
         """Record small JSON values that are published along with the tables."""
         return dataclasses.replace(self, properties={**self.properties, **properties})
@@ -128,12 +139,12 @@ class Dataset:
         versions = Folder(self.spark, f"{root}/{_VERSIONS}")
         version = 1 + (self.version if root == self.folder else _current_version(versions))
         target = f"{root}/v{version:08d}-{uuid4().hex[:8]}"
-        changed = [name for name, table in self.tables.items() if table.pending is not None]
+        tables = {name: table for name, table in self.tables.items() if name not in FEED_SCHEMAS}
+        changed = [name for name, table in tables.items() if table.pending is not None]
         written = in_parallel(
-            self.spark, lambda name: self.tables[name].write(f"{target}/{name}.parquet"), changed
+            self.spark, lambda name: tables[name].write(f"{target}/{name}.parquet"), changed
         )
-        tables = {**self.tables, **dict(zip(changed, written))}
-        return Dataset(self.spark, tables, self.properties, root, version)
+        return Dataset(self.spark, tables | dict(zip(changed, written)), self.properties, root, version)
 
     def commit(self) -> Dataset:
         """The second half of ``publish``: make what ``write`` returned the current version."""

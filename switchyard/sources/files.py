@@ -17,6 +17,9 @@ class Folder:
         self.path = self.file_system.makeQualified(given)
         self.uri: str = self.path.toString()
 
+    def is_file(self) -> bool:
+        return self.file_system.isFile(self.path)
+
     def has(self, name: str) -> bool:
         return self.file_system.exists(self._to_path(self.path, name))
 

@@ -16,6 +16,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from switchyard.session import is_local
 from switchyard.sources.files import Folder
 
 _scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
@@ -27,7 +28,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="switchyard-"))
     return context.getCheckpointDir()

@@ -30,7 +30,7 @@ def report_departures_stream(
         )
 
     def update(current: Dataset, batch: DataFrame) -> Dataset:
-        single = batch.selectExpr("station_id", "1 AS total_routes", "departure_time latest_departure")
+        single = batch.selectExpr("station_id", "1 AS total_routes", "departure_time AS latest_departure")
         named = totals(single, "station_id").join(station_names(dataset), "station_id")
         together = current.append(departures_report=named.drop("station_id"))["departures_report"]
         return current.replace(departures_report=totals(together, "station_name"))

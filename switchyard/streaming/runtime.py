@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchyard.schema import DECLARED_SCHEMAS
-from switchyard.sources.dataset import Dataset, open_dataset
+from switchyard.sources.dataset import Dataset, MissingTable, Table, open_dataset
 from switchyard.sources.files import Folder
 from switchyard.sources.scratch import materialize, new_folder, short_lived_scratch
 
@@ -29,9 +29,12 @@ _starting = Lock()
 
 def read_feed(dataset: Dataset, name: str, feed: str | None, files_per_batch: int | None) -> DataFrame:
     """The files of a table or feed as a stream with its declared schema."""
-    location = Folder(dataset.spark, feed or f"{dataset.folder}/{name}.parquet")
+    paths = [feed] if feed else dataset.tables.get(name, Table()).paths
+    if len(paths) != 1:
+        raise MissingTable(f"name the folder in which the files of {name} arrive")
+    location = Folder(dataset.spark, paths[0])
     path = location.uri
-    if location.file_system.getFileStatus(location.path).isFile():
+    if location.is_file():
         # A file source takes a folder or a pattern, so a lone file is given as a pattern.
         parent, _, file_name = path.rpartition("/")
         path = f"{parent}/{{{file_name}}}"

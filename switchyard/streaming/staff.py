@@ -31,7 +31,7 @@ def staff_count_stream(
 
     def update(current: Dataset, batch: DataFrame) -> Dataset:
         adjusted = adjusted_counts(current["staff_counts"], station_moves(batch))
-        return current.replace(staff_counts=adjusted.selectExpr("station_id", "new_count staff_count"))
+        return current.replace(staff_counts=adjusted.selectExpr("station_id", "new_count AS staff_count"))
 
     start = Dataset(spark).replace(staff_counts=stored)
     return run_stream("staff_counts", stream, start, update, output, every)["staff_counts"]

@@ -236,7 +236,10 @@ class Database:
         for edit in self.edits("delete"):
             found = edit.key and self.find(edit)
             blockers = self.blockers(edit) if found else 0
-            outcome = "refused" if blockers else "deleted" if found else "not_found" if edit.key else "bad_key"
+            if found:
+                outcome = "refused" if blockers else "deleted"
+            else:
+                outcome = "not_found" if edit.key else "bad_key"
             outcomes.append((edit.edit_id, edit.table, outcome, blockers))
             accepted += [edit] * (outcome == "deleted")
         for edit in accepted:

@@ -33,7 +33,7 @@ def test_column_profiles(spark, folder):
 
 def test_trains_calling(spark, folder):
     trains = defaultdict(set)
-    calls = "SELECT station_id, route_data.arrival_time, train_id FROM route_data JOIN routes USING (route_id)"
+    calls = "SELECT station_id, s.arrival_time, train_id FROM route_data s JOIN routes USING (route_id)"
     for station, time, train in (row.values() for row in query(folder, calls)):
         if None not in (station, time, train):
             trains[station, f"{time:%Y-%m}"].add(train)

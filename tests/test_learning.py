@@ -54,7 +54,9 @@ def test_standing_times(spark, medium_export):
     assert error <= 0.5 * statistics.fmean(abs(math.log(guess / dwell(row))) for row in held_out)
 
 
-@pytest.mark.parametrize("job, table", [(predict_route_duration, "routes"), (predict_stop_dwell, "route_data")])
+@pytest.mark.parametrize(
+    "job, table", [(predict_route_duration, "routes"), (predict_stop_dwell, "route_data")]
+)
 def test_every_row_gets_a_time_even_with_nothing_to_learn_from(spark, awkward_export, export, job, table):
     for folder in (awkward_export, export(routes=[(1,)], route_data=[(1,), (2,)])):
         rows = rows_of(job(spark, folder))

@@ -105,7 +105,7 @@ def test_a_fold_that_never_forgets_is_still_exact(rows):
     played = fold_in_order(events, "key", ["id"], step, busy_keys(events, "key"))
 
     states, expected = {}, []
-    for key, number, value in tuples_of(events.drop("s").orderBy("id")):
+    for key, number, value in tuples_of(events.drop("start").orderBy("id")):
         states[key] = (states.get(key, 1) * 31 + value) % 1000003
         expected.append((number, states[key]))
     assert_same_rows(played.select("id", "after.h"), expected)

@@ -91,8 +91,8 @@ def test_accepted_and_rejected_stops_make_up_the_input(spark, interrupted, awkwa
 
 def test_every_form_is_accounted_for_and_no_id_is_used_twice(spark, interrupted, awkward_export):
     _, published = interrupted[stations.station_forms_stream].result()
-    handled = published["accepted_forms"].select("form_id").union(published["rejected_forms"].select("form_id"))
-    assert_same_rows(handled, open_dataset(spark, awkward_export)["station_forms"].select("form_id"))
+    accepted, rejected = (published[name].select("form_id") for name in ("accepted_forms", "rejected_forms"))
+    assert_same_rows(accepted.union(rejected), query(awkward_export, "SELECT form_id FROM station_forms"))
     for table, key in (("stations", "station_id"), ("trains", "train_id")):
         assert published[table].select(key).distinct().count() == published[table].count()
 

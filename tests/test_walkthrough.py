@@ -12,7 +12,8 @@ from switchyard.plans.browsing.browser import browse_table
 from switchyard.plans.editing import deletes, inserts, previews, updates
 from switchyard.plans.reports import counts, views
 from switchyard.plans.staffing import feed, head_counts
-from switchyard.schema import UNKNOWN_ADDRESS
+from switchyard.schema import FEED_SCHEMAS, UNKNOWN_ADDRESS
+from switchyard.sources.dataset import MissingTable
 from tests.compare import assert_same_rows, query, tuples_of
 
 LEAVES, ARRIVES = datetime(2026, 5, 1, 10), datetime(2026, 5, 1, 22)
@@ -63,6 +64,12 @@ def railway(export):
     return build
 
 
+def fed(spark, published, export):
+    """A published dataset with the feeds of an export."""
+    feeds = {name: f"{export}/{name}.parquet" for name in FEED_SCHEMAS}
+    return open_dataset(spark, published).with_files(**feeds)
+
+
 def outcomes(result):
     return [outcome for (outcome,) in tuples_of(result.orderBy("edit_id").select("outcome"))]
 
@@ -143,7 +150,7 @@ def test_a_form_adds_its_station_and_trains_once(spark, railway, output):
     expected = [(1, "unknown_train_type", None, None, None), (2, "accepted", 5, 9, 10)]
     assert_same_rows(previews.preview_station_forms(spark, folder), expected)
     assert inserts.insert_station_with_trains(spark, folder, output).count() == 2
-    assert inserts.insert_station_with_trains(spark, output, output).count() == 0
+    assert inserts.insert_station_with_trains(spark, fed(spark, output, folder), output).count() == 0
     after = open_dataset(spark, output)
     assert_same_rows(after["stations"].where("station_id > 4"), [(5, "Запад", "0000000005", "", 0)])
     assert_same_rows(after["trains"].where("train_id > 8"), [(9, 5, 1, "а"), (10, 5, 2, "б")])
@@ -153,8 +160,8 @@ def test_a_form_adds_its_station_and_trains_once(spark, railway, output):
 def test_an_id_is_not_used_again_after_its_row_is_deleted(spark, railway, output):
     folder = railway(("insert", "crews", {"crew_name": "ночное"}), ("delete", "crews", {"crew_id": "4"}))
     assert inserts.insert_rows(spark, folder, output).first().new_id == 4
-    assert outcomes(deletes.delete_by_key(spark, output, output)) == ["deleted"]
-    assert inserts.insert_rows(spark, output, output).first().new_id == 5
+    assert outcomes(deletes.delete_by_key(spark, fed(spark, output, folder), output)) == ["deleted"]
+    assert inserts.insert_rows(spark, fed(spark, output, folder), output).first().new_id == 5
 
 
 def test_emptying_crews_empties_all_that_depends_on_them(spark, railway, output):
@@ -179,7 +186,9 @@ def test_drift_survives_a_hire_but_not_a_recount(spark, railway, output):
     folder = railway(stations=[(2, "Юг", None, None, 7)], staff_changes=[hire, hire])
     head_counts.staff_count_delta(spark, folder, output)
     assert head_counts_in(spark, output) == [8]
-    feed.staff_merge_changes(spark, output, output)
+    with pytest.raises(MissingTable, match="staff_changes"):
+        head_counts.staff_count_delta(spark, output, output)
+    feed.staff_merge_changes(spark, fed(spark, output, folder), output)
     assert tuples_of(head_counts.staff_count_rebuild(spark, output, output)) == [(2, 8, 3, 5, True)]
     assert tuples_of(head_counts.staff_count_rebuild(spark, output)) == [(2, 3, 3, 0, False)]
 
@@ -199,6 +208,10 @@ def test_the_command_line(spark, railway, output, capsys):
     printed = capsys.readouterr().out
     assert "Юг" in printed and "Север" not in printed
 
+    elsewhere = f"stations={railway(stations=[(2, 'Полдень')])}/stations.parquet"
+    assert main(["report_departures", folder, "--read", elsewhere]) == 0
+    assert "Полдень" in capsys.readouterr().out
+
     assert main(["gen_staff", "--size", "1", "--surnames", "А", "Б", "--save", output]) == 0
     assert spark.read.parquet(output).where("full_name RLIKE '^[АБ] '").count() == 300
 
