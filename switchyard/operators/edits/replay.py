@@ -35,7 +35,6 @@ from switchyard.sources.dataset import Dataset
 from switchyard.sources.scratch import materialize, materialize_measured
 
 _FINDING = ["edit_id", "key", "role", "column_name"]
-_ROUTE_DELETED = "table_name = 'routes' AND outcome = 'deleted'"
 
 
 def replay_edits(dataset: Dataset, form_edits: DataFrame) -> Change:
@@ -51,7 +50,7 @@ def replay_edits(dataset: Dataset, form_edits: DataFrame) -> Change:
     edits = with_stored_rows(dataset, typed, ALL_TABLES)
     played = _play_until_stable(dataset, edits.where("refusal IS NULL"))
 
-    gone_routes = played.where(_ROUTE_DELETED).select("before.route_id")
+    gone_routes = _route_deletions(played).select("route_id")
     start = dataset.replace(route_data=rows_without_keys(dataset["route_data"], gone_routes))
     change = apply_played(record_last_ids(start, numbered.last_ids), edits, played, ALL_TABLES)
     faulty = with_key(inserts.where("fault IS NOT NULL"), ALL_TABLES)
@@ -61,12 +60,11 @@ def replay_edits(dataset: Dataset, form_edits: DataFrame) -> Change:
 
 def _play_until_stable(dataset: Dataset, edits: DataFrame) -> DataFrame:
     # A delete asks whether its key is still needed; other edits ask about parents and unique values.
-    asked = mentions(edits, ALL_TABLES, ["edit_id", "key", "op"])
+    askers = edits.where("op != 'delete' OR NOT start.ambiguous")
+    asked = mentions(askers, ALL_TABLES, ["edit_id", "key", "op"])
     questions = materialize(asked.where("(op = 'delete') = (role = 'key')").drop("op"))
     opening = materialize(_opening_ledger(dataset, edits, questions))
-
-    stops = edits.where("table_name = 'route_data'").select("table_name", "key", "start")
-    stops = materialize(stops.distinct())
+    births = materialize(_stop_births(edits))
     # Cascades at most double a stop's events, so the same keys stay busy throughout.
     busy = busy_keys(edits, "key")
 
@@ -75,9 +73,9 @@ def _play_until_stable(dataset: Dataset, edits: DataFrame) -> DataFrame:
     in_question = rows_with_keys(_movements(unhindered), questions.select("token"))
     movements = unhindered_movements = materialize(in_question)
     while findings := _if_changed(
-        _answers(questions, opening, movements).union(_cascades(stops, played)), findings
+        _answers(questions, opening, movements, played).union(_cascades(births, played)), findings
     ):
-        again = _play_hindered(edits, stops, findings, busy)
+        again = _play_hindered(edits, births, findings, busy)
         hindered = findings.select("key")
         played = rows_without_keys(unhindered, hindered).union(again)
         movements = rows_without_keys(unhindered_movements, hindered).union(_movements(again))
@@ -95,9 +93,10 @@ def _if_changed(findings: DataFrame, earlier: DataFrame) -> DataFrame | None:
 
 
 def _play_hindered(
-    edits: DataFrame, stops: DataFrame, findings: DataFrame, busy: DataFrame | None
+    edits: DataFrame, births: DataFrame, findings: DataFrame, busy: DataFrame | None
 ) -> DataFrame:
     """Play the keys that have findings. A cascade becomes one more event of its stop."""
+    stops = births.where("edit_id IS NULL").select("table_name", "key", "start")
     cascades = lookup(findings.where("role = 'cascade'"), stops, "key", "inner")
     events = [
         rows_with_keys(edits, findings.select("key")),
@@ -136,19 +135,21 @@ def _movements(played: DataFrame) -> DataFrame:
     """How the edits changed the ``holders`` and ``needers`` of each token.
 
     An edit asks its questions in ``phase`` 1. Its row lets go of tokens before that and takes them
-    after, and does both with a unique value that it keeps, so that it never clashes with itself.
+    after. It does both with a unique value that it keeps, so that it never clashes with itself, and
+    when it is inserted again, which shows that it exists from then on whatever came before.
     """
     listed = played.where("NOT before.ambiguous").selectExpr(
         "key",
         "edit_id",
+        "op",
         f"{token_list(ALL_TABLES, 'before.')} AS old",
         f"{token_list(ALL_TABLES, 'after.')} AS new",
     )
+    moved = "pair -> op = 'insert' OR pair.old.role = 'unique' OR NOT pair.old.token <=> pair.new.token"
     # A stop's need of its route never blocks a delete.
     blocking = "old.role = 'parent' AND old.column_name != 'route_id'"
     return (
-        listed.selectExpr("key", "edit_id", "inline(arrays_zip(old, new))")
-        .where("old.role = 'unique' OR NOT old.token <=> new.token")
+        listed.selectExpr("key", "edit_id", f"inline(filter(arrays_zip(old, new), {moved}))")
         .selectExpr("*", "stack(2, old.token, 0, -1, new.token, 2, 1) AS (token, phase, step)")
         .where("token IS NOT NULL")
         .selectExpr(
@@ -162,13 +163,15 @@ def _movements(played: DataFrame) -> DataFrame:
     )
 
 
-def _answers(questions: DataFrame, opening: DataFrame, movements: DataFrame) -> DataFrame:
-    """The questions whose answer, by the ledger at that moment, stands in their edit's way."""
-    first_deleted = (
-        movements.where("token = key AND holders < 0")
-        .groupBy(F.col("key").alias("owner"))
-        .agg(F.min("edit_id").alias("edit_id"))
-    )
+def _answers(
+    questions: DataFrame, opening: DataFrame, movements: DataFrame, played: DataFrame
+) -> DataFrame:
+    """The questions whose answer, by the ledger at that moment, stands in their edit's way.
+
+    Whether a parent exists follows the new answers on its deletes, not how those were last played.
+    Otherwise a parent and its children could overturn each other in turn, one step per pass.
+    """
+    first_deleted = _route_deletions(played).groupBy("owner").agg(F.min("edit_id").alias("edit_id"))
     released = lookup(opening.where("owner IS NOT NULL"), first_deleted, "owner", "inner")
     ledger = union_all(
         [
@@ -178,26 +181,45 @@ def _answers(questions: DataFrame, opening: DataFrame, movements: DataFrame) ->
             questions.withColumn("phase", F.lit(1)),
         ]
     )
-    balances = ordered_groups(ledger, ["token"], ["edit_id", "phase", "owner"]).before(
-        held_by=Total("holders"), needed_by=Total("needers")
+    existence = "CASE WHEN holders > 0 THEN true WHEN role = 'key' AND needed_by <= 0 THEN false END"
+    balances = (
+        ordered_groups(ledger, ["token"], ["edit_id", "phase", "owner"])
+        .before(held_by=Total("holders"), needed_by=Total("needers"))
+        .before(present=Nearest(existence))
     )
-    in_the_way = """CASE role WHEN 'parent' THEN held_by <= 0
+    in_the_way = """CASE role WHEN 'parent' THEN present IS NOT TRUE
                               WHEN 'unique' THEN held_by > 0
                               WHEN 'key' THEN needed_by > 0 END"""
     return balances.rows.where(in_the_way).select(*_FINDING)
 
 
-def _cascades(stops: DataFrame, played: DataFrame) -> DataFrame:
-    """For each edited stop, from when it is stored or inserted, the next deletion of its route."""
-    moments = [
-        stops.selectExpr("key", f"{owner_token(STOPS, 'start.')} AS owner"),
-        played.where("table_name = 'route_data' AND outcome = 'inserted'").selectExpr(
-            "key", f"{owner_token(STOPS, 'after.')} AS owner", "edit_id"
-        ),
-        played.where(_ROUTE_DELETED).selectExpr("key AS owner", "edit_id", "edit_id AS deletion"),
-    ]
+def _route_deletions(played: DataFrame) -> DataFrame:
+    deleted = played.where("table_name = 'routes' AND outcome = 'deleted'")
+    return deleted.selectExpr("key AS owner", "edit_id", "before.route_id")
+
+
+def _stop_births(edits: DataFrame) -> DataFrame:
+    """The moments from which an edited stop may exist: the start of the log and each insert."""
+    stops = edits.where("table_name = 'route_data'")
+    return stops.selectExpr(
+        "key",
+        f"{owner_token(STOPS)} AS owner",
+        "explode(array(NULL, IF(op = 'insert', edit_id, NULL))) AS edit_id",
+        "table_name",
+        "start",
+    ).distinct()
+
+
+def _cascades(births: DataFrame, played: DataFrame) -> DataFrame:
+    """The deletion of its route that next follows each birth of a stop.
+
+    Refused inserts count too. Their cascades do nothing, but waiting to see which are accepted would
+    take a pass for every time that the stop is put back.
+    """
+    deletions = _route_deletions(played).selectExpr("owner", "edit_id", "edit_id AS deletion")
+    timeline = union_all([births.select("key", "owner", "edit_id"), deletions])
     return (
-        ordered_groups(union_all(moments).where("owner IS NOT NULL"), ["owner"], ["edit_id", "key"])
+        ordered_groups(timeline, ["owner"], ["edit_id", "key"])
         .after(next_deletion=Nearest("deletion"))
         .rows.dropna(subset=["key", "next_deletion"])
         .selectExpr("next_deletion AS edit_id", "key", "'cascade' AS role", "'' AS column_name")

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections import Counter
+from unittest.mock import DEFAULT, patch
 
 import pytest
 
 from switchyard import TABLES, open_dataset
+from switchyard.operators.edits import replay
 from switchyard.plans.editing import deletes, inserts, updates
 from tests.compare import assert_same_rows, rows_of
 from tests.one_at_a_time import Database
@@ -57,3 +59,43 @@ def test_route_updates_are_tallied_per_route(spark, awkward_export, output):
     ]
     assert_same_rows(updates.update_routes(spark, awkward_export, output), expected)
     assert_tables_match(spark, output, database)
+
+
+ROUTE = {
+    **dict.fromkeys(TABLES["routes"].names[:5], "1"),
+    "departure_time": "2025-01-01",
+    "arrival_time": "2025-01-02",
+}
+
+
+def assert_replayed_exactly(spark, export, output, edits):
+    log = [
+        {"edit_id": number, "op": op, "table_name": table, **fields}
+        for number, (op, table, fields) in enumerate(edits)
+    ]
+    folder = export(stations=[(1, "А")], trains=[(1,)], form_edits=log)
+    database = Database(folder)
+    assert_same_rows(updates.replay_form_edits(spark, folder, output), database.replay())
+    assert_tables_match(spark, output, database)
+
+
+def test_a_route_that_comes_and_goes_again_and_again_takes_few_passes(spark, export, output):
+    cycle = [
+        ("insert", "routes", ROUTE),
+        ("insert", "route_data", {"route_id": "1", "stop_number": "1", "station_id": "1"}),
+        ("delete", "stations", {"station_id": "1"}),
+        ("delete", "routes", {"route_id": "1"}),
+    ]
+    at_most_four = [DEFAULT] * 4 + [AssertionError("too many passes")]
+    with patch.object(replay, "play", wraps=replay.play, side_effect=at_most_four):
+        assert_replayed_exactly(spark, export, output, cycle * 200 + cycle[:2])
+
+
+def test_edits_that_each_overturn_the_next_come_out_right(spark, export, output):
+    # Every route just misses its station, but would have kept it alive. This takes a pass per cycle.
+    cycle = [
+        ("delete", "stations", {"station_id": "1"}),
+        ("insert", "routes", ROUTE),
+        ("insert", "stations", {"station_id": "1", "name": "Б"}),
+    ]
+    assert_replayed_exactly(spark, export, output, cycle * 4)
