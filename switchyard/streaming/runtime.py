@@ -100,9 +100,12 @@ def run_stream(
             if number > dataset.properties[progress]:
                 update(dataset, rows).with_properties(**{progress: number}).publish(output)
 
+    checkpoint = f"_checkpoints/{name}"
+    if current().properties[progress] >= 0 and not Folder(spark, output).has(checkpoint):
+        raise ValueError(f"{output} has lost {checkpoint}, so it cannot be resumed: use a new folder")
     writer = (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{output}/_checkpoints/{name}")
+        .option("checkpointLocation", f"{output}/{checkpoint}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(apply)
     )

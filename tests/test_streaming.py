@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import shutil
+import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -100,3 +102,27 @@ def test_every_form_is_accounted_for_and_no_id_is_used_twice(spark, interrupted,
 def test_a_feed_without_files_gives_the_starting_counts(spark, export, tmp_path):
     folder = export(stations=[(1, "А", None, None, 4)])
     assert_same_rows(staff.staff_count_stream(spark, folder, feed=str(tmp_path)), [(1, 4)])
+
+
+def test_a_stream_can_keep_running_but_not_resume_without_its_checkpoint(spark, export, tmp_path):
+    source, feed, output = export(), tmp_path / "feed", tmp_path / "output"
+    feed.mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(
+            stops.stop_validation_stream, spark, source, str(output), str(feed), every="1 second"
+        )
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        (active,) = spark.streams.active
+        try:
+            write_file(tmp_path / "stops.parquet", "route_data", [(1,)])
+            (feed / "stops.parquet").hardlink_to(tmp_path / "stops.parquet")
+            while active.isActive and not open_dataset(spark, str(output)).version:
+                active.processAllAvailable()
+        finally:
+            active.stop()
+    assert_same_rows(running.result(), [(1, None, None, None, None, "not_null")])
+
+    copy = shutil.copytree(output, tmp_path / "copy", ignore=shutil.ignore_patterns("_checkpoints"))
+    with pytest.raises(ValueError, match="cannot be resumed"):
+        stops.stop_validation_stream(spark, source, str(copy), str(feed))
