@@ -18,7 +18,7 @@ class Draws:
     """The draws for the rows identified by the column ``row_id``."""
 
     seed: int
-    row_id: str
+    row_id: Column | str
 
     def uniform(self, label: str) -> Column:
         """A double from 0 up to, not including, 1."""

@@ -20,7 +20,18 @@ _RANK_STEPS_PER_CHECK = 8
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Each ``node`` with its ``component``, the smallest node it is linked to, and its ``size``.
+    """Each ``node`` with its ``component``, the smallest node it is linked to, and its ``size``."""
+    stars = component_stars(links)
+    labelled = nodes.join(stars, "node", "left").selectExpr(
+        "node", "coalesce(component, node) AS component"
+    )
+    return lookup(labelled, stars.groupBy("component").count(), "component", keys_from=stars).selectExpr(
+        "node", "component", "coalesce(count, 0) + 1 AS size"
+    )
+
+
+def component_stars(links: DataFrame) -> DataFrame:
+    """Each ``node`` that is linked to a smaller one, with the smallest as its ``component``.
 
     ``links`` has the columns ``one`` and ``other``. The large-star and small-star steps of Kiveris
     et al. (2014) turn each component into a star around its smallest node. They shorten paths by
@@ -36,13 +47,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         edges, measured = materialize_measured(
             _small_star(_large_star(edges), edges), moved=F.count_if("moved")
         )
-    labelled = nodes.join(edges.selectExpr("high AS node", "low"), "node", "left").selectExpr(
-        "node", "coalesce(low, node) AS component"
-    )
-    sizes = edges.groupBy(F.col("low").alias("component")).count()
-    return lookup(labelled, sizes, "component").selectExpr(
-        "node", "component", "coalesce(count, 0) + 1 AS size"
-    )
+    return edges.selectExpr("high AS node", "low AS component")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -149,7 +149,7 @@ class Dataset:
     def commit(self) -> Dataset:
         """The second half of ``publish``: make what ``write`` returned the current version."""
         versions = Folder(self.spark, f"{self.folder}/{_VERSIONS}")
-        versions.create_text(_version_file(self.version), _describe(self))
+        versions.create_file(_version_file(self.version), _describe(self).encode())
         return self
 
 
@@ -172,7 +172,7 @@ def open_dataset(spark: SparkSession, source: Source) -> Dataset:
         }
         return Dataset(spark, exported, folder=root.uri)
 
-    described = json.loads(versions.read_text(_version_file(version)))
+    described = json.loads(versions.read_file(_version_file(version)))
     tables = {
         name: Table(
             table["schema"],

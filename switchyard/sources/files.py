@@ -28,19 +28,19 @@ class Folder:
         matches = self.file_system.globStatus(self._to_path(self.path, pattern))
         return matches[-1].getPath().getName() if matches else None
 
-    def read_text(self, name: str) -> str:
+    def read_file(self, name: str) -> bytes:
         stream = self.file_system.open(self._to_path(self.path, name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create_file(self, name: str, content: bytes) -> None:
         """Make a new file appear whole or not at all. A name that is taken is refused."""
         draft = self._to_path(self.path, f".{name}.{uuid4().hex}")
         stream = self.file_system.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self.has(name) or not self.file_system.rename(draft, self._to_path(self.path, name)):

@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from switchyard.session import is_local
 from switchyard.sources.files import Folder
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
 
 
@@ -39,11 +41,15 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/switchyard/{label}-{uuid4().hex}"
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """A new path for something that is not needed once the application has ended."""
+    return f"{_scoped_folder.get() or application_folder(spark)}/{uuid4().hex}"
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Write the rows once and read them back, in ``spark`` if given, else in their own session."""
     spark = spark or rows.sparkSession
-    folder = _scoped_folder.get() or _application_folder(spark, shared_root(spark))
-    path = f"{folder}/{uuid4().hex}"
+    path = scratch_path(spark)
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -69,9 +75,28 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
         folder.file_system.delete(folder.path, True)
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each write in the block as soon as it is done.
+
+    Otherwise they wait for the JVM's garbage collector, and a chain of large steps fills the disks.
+    """
+    was_on = spark.conf.get(_SHUFFLE_CLEANUP_SETTING) == "true"
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        if not was_on:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, False)
+
+
+def application_folder(spark: SparkSession) -> str:
+    """A shared folder that lasts until the application exits, since lazy results may read from it."""
+    return _folder_until_exit(spark, shared_root(spark))
+
+
 @cache
-def _application_folder(spark: SparkSession, root: str) -> str:
-    """A new folder that lasts until the application exits, since lazy results may read from it."""
+def _folder_until_exit(spark: SparkSession, root: str) -> str:
     folder = Folder(spark, f"{root}/switchyard/scratch-{uuid4().hex}")
     folder.file_system.mkdirs(folder.path)
     folder.file_system.deleteOnExit(folder.path)
