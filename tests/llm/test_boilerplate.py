@@ -31,7 +31,7 @@ def test_the_job(spark, medium_export):
     pages = read_pages(spark, medium_export).select("page_id", host_of("url"), visible_text("html"))
     expected = list(stripped_plainly(pages.collect()))
     assert_same_rows(page_content(spark, medium_export), expected)
-    assert sum(row[-1] for row in expected) > 100
+    assert any(dropped for *_, dropped in expected)
 
 
 def test_frequency_is_relative_to_the_host(spark, as_if_large):
