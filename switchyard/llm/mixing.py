@@ -19,8 +19,8 @@ from switchyard.operators.frames import literal_rows
 from switchyard.operators.skew import lookup
 from switchyard.sources.scratch import materialize_measured
 
-# A larger mean is drawn as a sum of equal parts, which is exact for Poisson counts and keeps
-# exp(-mean) far from underflow.
+# A larger mean is drawn as a sum of equal parts, which is exact for Poisson counts. That keeps
+# exp(-mean) far from underflow, and no task has to multiply its input by more than this.
 _LARGEST_MEAN = 32
 
 
@@ -75,8 +75,8 @@ def mix_sources(
 ) -> DataFrame:
     """The mix that ``repetition_rates`` describes, in one random order across all partitions.
 
-    Each copy of a document is a row, with its ``copy`` number from 0 and the ``mix_key`` that the
-    rows are sorted by. A document whose draw is 0 is left out: about ``exp(-rate)`` of its source.
+    Each copy of a document is a row, with a ``mix_key`` of its own that the rows are sorted by.
+    A document whose draw is 0 is left out: about ``exp(-rate)`` of its source.
     Repeated rows draw independently, and null or empty texts are mixed like any other.
     """
     rates = repetition_rates(documents, weights, temperature, epochs, source_column, text_column)
@@ -84,26 +84,18 @@ def mix_sources(
     sourced = with_identity(documents, id_column).withColumn(
         "source", F.struct(field(source_column).cast("string").alias("source"))
     )
-    wanted = rates.where("rate > 0").select(F.struct("source").alias("source"), "rate")
-    rated = lookup(sourced, wanted, "source", "inner")
-    counted = rated.select(
-        "row", "identity", poisson(F.col("rate"), F.col("identity"), seed).alias("copies")
+    wanted = rates.where("rate > 0").select(
+        F.struct("source").alias("source"), "rate", F.ceil(F.col("rate") / _LARGEST_MEAN).alias("parts")
     )
-    copies = count_off(counted, "copies", "copy").select(
-        "row", "copy", F.xxhash64(F.lit(f"{seed}:order"), "identity", "copy").alias("mix_key")
-    )
-    return unpack(copies.orderBy("mix_key"), copy=F.col("copy"), mix_key=F.col("mix_key"))
-
-
-def poisson(mean: Column, identity: Column, seed: int) -> Column:
-    """A Poisson count with a positive ``mean`` that depends only on the seed and the identity."""
-    parts = F.ceil(mean / _LARGEST_MEAN)
-
-    def add_part(count: Column, part: Column) -> Column:
-        uniform = Draws(seed, F.xxhash64(identity, part)).uniform("copies")
-        return count + poisson_quantile(mean / parts, uniform)
-
-    return F.aggregate(F.sequence(F.lit(1), parts), F.lit(0).cast("long"), add_part)
+    parts = lookup(sourced, wanted.where("parts = 1"), "source", "inner").withColumn("part", F.expr("0L"))
+    if not (heavy := wanted.where("parts > 1")).isEmpty():
+        parts = parts.unionByName(count_off(lookup(sourced, heavy, "source", "inner"), "identity", "parts", "part"))
+
+    uniform = Draws(seed, F.struct("identity", "part")).uniform("copies")
+    counted = parts.withColumn("copies", poisson_quantile(F.col("rate") / F.col("parts"), uniform))
+    copies = counted.selectExpr("*", "posexplode(array_repeat(true, int(copies))) AS (copy, made)")
+    keyed = copies.select("row", F.xxhash64(F.lit(f"{seed}:order"), "identity", "part", "copy").alias("mix_key"))
+    return unpack(keyed, mix_key=F.col("mix_key")).orderBy("mix_key")
 
 
 def poisson_quantile(mean: Column, probability: Column) -> Column:

@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from switchyard.operators.skew import rows_with_keys, rows_without_keys
+from switchyard.sources.scratch import materialize
+
+_EXACT_TIMES = dict.fromkeys(["timestampFormat", "timestampNTZFormat"], "yyyy-MM-dd HH:mm:ss.SSSSSS")
+
 
 def read_documents(spark: SparkSession, corpus: str) -> DataFrame:
     """The ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars`` of a corpus folder."""
@@ -56,29 +61,26 @@ def with_identity(rows: DataFrame, id_column: str) -> DataFrame:
     each and number them; their identity takes in the whole row and that number.
     """
     packed = pack(rows, identity=F.xxhash64(id_column))
-    repeated = packed.groupBy("identity").count().where("count > 1").select("identity")
+    repeated = materialize(packed.groupBy("identity").count().where("count > 1").select("identity"))
     if repeated.isEmpty():
         return packed
     # Maps can be neither hashed nor compared, but their JSON can.
-    whole_row = F.to_json("row", {"timeZone": "UTC"})
+    whole_row = F.to_json("row", {"timeZone": "UTC", **_EXACT_TIMES})
     copies = (
-        packed.join(repeated, "identity", "semi")
+        rows_with_keys(packed, repeated)
         .groupBy(F.sha2(whole_row, 256).alias("content"))
         .agg(F.first("row").alias("row"), F.count("*").alias("copies"))
     )
-    numbered = count_off(copies, "copies", "copy")
-    return packed.join(repeated, "identity", "anti").unionByName(
-        numbered.select("row", F.xxhash64("content", "copy").alias("identity"))
-    )
+    numbered = count_off(copies, "content", "copies", "copy")
+    return rows_without_keys(packed, repeated).union(numbered.select("row", F.xxhash64("content", "copy")))
 
 
-def count_off(rows: DataFrame, times: str, number: str) -> DataFrame:
-    """Each row as many ``times`` as that column says, with a ``number`` from 0.
+def count_off(rows: DataFrame, key: str, times: str, number: str) -> DataFrame:
+    """Each row as many ``times`` as that column says (1 or more), with a ``number`` from 0.
 
-    The numbers are made a few thousand at a time, so that no count needs a huge array.
+    The copies of one ``key`` are made a thousand at a time in different tasks, so there may be billions.
     """
-    step = 4096
-    every_step = f"IF({times} > 0, sequence(0L, {times} - 1, {step}), NULL)"
-    starts = rows.withColumn(number, F.explode(F.expr(every_step)))
+    step = 1024
+    starts = rows.withColumn(number, F.expr(f"explode(sequence(0L, {times} - 1, {step}))"))
     last = f"least({number} + {step}, {times}) - 1"
-    return starts.withColumn(number, F.expr(f"explode(sequence({number}, {last}))"))
+    return starts.repartition(key, number).withColumn(number, F.expr(f"explode(sequence({number}, {last}))"))

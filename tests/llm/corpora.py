@@ -17,7 +17,7 @@ SCHEMA = pa.schema(
 # Names that the operators work with or return, and two that need quoting.
 CLASHING = (
     "row key identity bucket order offset count copy copies rate size host lines hits rest data node group"
-    " place first verdict guess encoded kept shard slot spans sketch score piece_ids n_dropped a.b `c"
+    " place first verdict guess encoded kept shard slot spans sketch score piece_ids n_dropped mix_key a.b `c"
 ).split()
 
 ODD_TEXTS = [

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
+import statistics
 from collections import Counter
 from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
-from switchyard.llm.mixing import mix_sources, poisson, poisson_quantile, repetition_rates
+from switchyard.llm.mixing import mix_sources, poisson_quantile, repetition_rates
 from tests.compare import assert_same_rows, physical_plan
 from tests.llm.corpora import ODD_TEXTS, assert_passes_columns_on, documents, with_clashing_columns
 
@@ -29,10 +30,12 @@ def test_the_quantile_inverts_the_distribution(spark, mean):
         assert count == sum(total <= draw for total in below)
 
 
-@pytest.mark.parametrize("mean", [0.3, 1000.0])
-def test_counts_have_the_mean_and_variance_of_poisson(spark, mean):
-    counts = spark.range(5000).select(poisson(F.lit(mean), F.col("id"), 0).alias("n"))
-    assert list(counts.agg(F.mean("n"), F.variance("n")).first()) == pytest.approx([mean, mean], rel=0.08)
+@pytest.mark.parametrize("mean", [0.3, 900.0])
+def test_copies_have_the_mean_and_variance_of_poisson(spark, mean):
+    mixed = mix_sources(documents(spark, [""] * 3000), epochs=mean)
+    counts = [count for _, count in mixed.groupBy("doc_id").count().collect()]
+    counts += [0] * (3000 - len(counts))
+    assert [statistics.mean(counts), statistics.variance(counts)] == pytest.approx([mean, mean], rel=0.08)
 
 
 def test_the_mix_meets_the_weights_in_one_shuffled_order(corpus, as_if_large):
@@ -44,8 +47,6 @@ def test_the_mix_meets_the_weights_in_one_shuffled_order(corpus, as_if_large):
         expected = {"web": size, "books": 2 * size, None: size}
         assert Counter(row.source for row in part) == pytest.approx(expected, rel=0.1)
     assert [row.mix_key for row in rows] == sorted({row.mix_key for row in rows})
-    copies = Counter(row.doc_id for row in rows)
-    assert {(row.doc_id, row.copy) for row in rows} == {(key, n) for key in copies for n in range(copies[key])}
     assert mix_sources(corpus.repartition(3), weights, epochs=2).collect() == rows
     assert mix_sources(corpus, weights, epochs=2, seed=1).collect() != rows
 
@@ -58,13 +59,13 @@ def test_without_weights_small_sources_are_lifted(corpus):
 
 
 def test_repeated_rows_with_null_ids_draw_independently(spark):
-    mixed = mix_sources(documents(spark, [None] * 2000, ids=[None] * 2000))
-    assert mixed.where("copy = 0").count() == pytest.approx(2000 * (1 - math.exp(-1)), rel=0.08)
+    mixed = mix_sources(documents(spark, [None] * 3000, ids=[None] * 3000), epochs=0.5)
+    assert mixed.select("mix_key").distinct().count() == pytest.approx(1500, rel=0.08)
 
 
 def test_odd_texts_clashing_columns_and_empty_tables(spark):
     texts = [*ODD_TEXTS, "long " * 100_000]
     mixed = mix_sources(with_clashing_columns(documents(spark, texts)), epochs=12)
-    assert_passes_columns_on(mixed, {"copy", "mix_key"})
+    assert_passes_columns_on(mixed, {"mix_key"})
     assert {row.text for row in mixed.select("text").distinct().collect()} == set(texts)
     assert mix_sources(documents(spark, [])).isEmpty()
