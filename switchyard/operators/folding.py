@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from switchyard.operators.skew import rows_with_keys, rows_without_keys, slice_rows
 from switchyard.operators.windows import Nearest, Total, ordered_groups
-from switchyard.sources.scratch import materialize, materialize_measured
+from switchyard.sources.scratch import materialize, materialize_measured, recording_scratch, release
 
 _MAX_CHUNK_EVENTS = 256
 
@@ -110,12 +110,16 @@ def _settle(chunks: DataFrame, key: str, step: Mapping[str, str]) -> DataFrame:
         )
 
     trials = tried(chunks.selectExpr(key, "chunk", "entry AS start", "entry", "array() AS writes"))
+    superseded = []
     while True:
-        chained = ordered_groups(materialize(trials), [key], ["chunk"]).before(**last_writes).rows
+        with recording_scratch() as intermediates:
+            chained = ordered_groups(trials, [key], ["chunk"]).before(**last_writes).rows
         corrected = chained.withColumns({"tried": F.col("entry"), "entry": F.expr(f"struct({entry})")})
         checked, measured = materialize_measured(
             corrected.selectExpr(*trials.columns, "tried != entry AS wrong"), wrong=F.count_if("wrong")
         )
+        release(*superseded, *intermediates)
+        superseded = [checked]
         if not measured["wrong"]:
             return with_events(checked).select(*chunks.columns)
         trials = checked.where("NOT wrong").drop("wrong").union(tried(checked.where("wrong")))

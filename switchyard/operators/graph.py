@@ -2,7 +2,8 @@
 
 Every step is a join and an aggregation, so a hub is reduced on the map side and never gathered in
 one task. Each iteration is stored in the shared checkpoint folder, which keeps plans short and lets
-the job outlive its executors; the test for stopping is measured during that write.
+the job outlive its executors. The test for stopping is measured during that write, and the iteration
+before is then removed.
 """
 
 from __future__ import annotations
@@ -13,8 +14,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from switchyard.operators.skew import is_small, lookup
-from switchyard.sources.scratch import materialize, materialize_measured
+from switchyard.operators.frames import union_all
+from switchyard.operators.skew import fits_broadcast, lookup, rows_without_keys
+from switchyard.sources.scratch import materialize, materialize_measured, recording_scratch, release
 
 _RANK_STEPS_PER_CHECK = 8
 
@@ -44,9 +46,11 @@ def component_stars(links: DataFrame) -> DataFrame:
         moved=F.count("*"),
     )
     while measured["moved"]:
+        earlier = edges
         edges, measured = materialize_measured(
             _small_star(_large_star(edges), edges), moved=F.count_if("moved")
         )
+        release(earlier)
     return edges.selectExpr("high AS node", "low AS component")
 
 
@@ -69,28 +73,55 @@ def _small_star(edges: DataFrame, keys_from: DataFrame) -> DataFrame:
     return rehung.groupBy("high", "low").agg(F.max("moved").alias("moved"))
 
 
-def least_costs(start: DataFrame, expand: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def least_costs(
+    start: DataFrame, edges: DataFrame, expand: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
     """The least ``cost`` at which each ``node`` can be reached from those in ``start``.
 
-    ``expand`` maps reached nodes to the nodes and costs one step further; a step must not lower
-    the cost. Only the nodes that just improved are expanded, until none does.
+    ``expand`` maps the edges and reached nodes to the nodes and costs one step further; a step must
+    not lower the cost. Only the nodes that just improved are expanded, until none does.
+
+    A node that costs no more than any of those is settled. Whenever a third of the open nodes are,
+    they are set aside, and the ``edges`` that have one as their ``node`` or ``target`` are dropped.
+    So later steps read less and less.
     """
-    best, measured = materialize_measured(
-        start.selectExpr("node", "cost", "true AS improved"), improved=F.count("*")
-    )
-    while measured["improved"]:
+    edges, counted = materialize_measured(edges, nodes=F.approx_count_distinct("node"))
+    open_nodes, finished = counted["nodes"], []
+    best = materialize(start.selectExpr("node", "cost", "true AS improved"))
+    while True:
+        earlier = best
+        best, measured = _relax(best, edges, expand)
+        release(earlier)
+        if not measured["improved"]:
+            release(edges)
+            return union_all([*finished, best]).select("node", "cost")
+        if 3 * measured["settled"] > max(open_nodes, 0):
+            finished.append(best.where("settled"))
+            earlier = edges
+            for end in {"node", "target"} & set(edges.columns):
+                edges = rows_without_keys(edges, finished[-1].selectExpr(f"node AS {end}"))
+            edges = materialize(edges)
+            release(earlier)
+            best, open_nodes = best.where("NOT settled"), open_nodes - measured["settled"]
+
+
+def _relax(
+    best: DataFrame, edges: DataFrame, expand: Callable[[DataFrame, DataFrame], DataFrame]
+) -> tuple[DataFrame, dict[str, int]]:
+    """The costs one step later, stored, and how many nodes have ``improved`` and are ``settled``."""
+    with recording_scratch() as intermediates:
         frontier = best.where("improved").select("node", "cost")
         # Stored on its own, a small frontier of a large graph is seen to be small and is broadcast.
-        offers = expand(frontier if is_small(best) else materialize(frontier))
-        known = best.selectExpr("node", "cost", "cost AS known")
-        merged = known.unionByName(offers, allowMissingColumns=True).groupBy("node")
-        best, measured = materialize_measured(
-            merged.agg(
-                F.min("cost").alias("cost"), F.expr("NOT min(cost) <=> min(known) AS improved")
-            ),
-            improved=F.count_if("improved"),
-        )
-    return best.select("node", "cost")
+        frontier = frontier if fits_broadcast(frontier) else materialize(frontier)
+        offers = expand(edges, frontier)
+    merged = union_all([best.selectExpr("node", "cost", "cost AS known"), offers]).groupBy("node")
+    costs = merged.agg(F.min("cost").alias("cost"), F.expr("NOT min(cost) <=> min(known) AS improved"))
+    settled = ~F.col("improved") & (F.col("cost") <= frontier.agg(F.min("cost")).scalar())
+    result = materialize_measured(
+        costs.withColumn("settled", settled), improved=F.count_if("improved"), settled=F.count_if("settled")
+    )
+    release(*intermediates)
+    return result
 
 
 def page_rank(
@@ -121,11 +152,12 @@ def page_rank(
     # Trains that shuttle between two stations make the error decay slowly, at exactly the damping
     # rate. Extrapolating over two steps removes that part (Haveliwala et al., 2003). One-way loops
     # can make it harmful, so it is dropped as soon as it does no better than plain steps.
-    values, last_change, extrapolate = ones, math.inf, True
+    values, last_change, extrapolate, superseded = ones, math.inf, True, []
     while True:
         for _ in range(_RANK_STEPS_PER_CHECK - 2):
             values = step(values)
         older = materialize(values)
+        release(*superseded)
         old = step(older)
         history = older.toDF("node", "older").join(old.toDF("node", "old"), "node")
         history, measured = materialize_measured(
@@ -134,7 +166,7 @@ def page_rank(
         if measured["change"] <= tolerance / (2 + tolerance):
             break
         extrapolate &= measured["change"] < last_change * damping**_RANK_STEPS_PER_CHECK
-        last_change = measured["change"]
+        last_change, superseded = measured["change"], [older, history]
         decay = damping**2 if extrapolate else 0.0
         values = history.select(
             "node", ((F.col("value") - decay * F.col("older")) / (1 - decay)).alias("value")

@@ -32,6 +32,20 @@ def rank_rows(rows: DataFrame, by: Sequence[str], name: str, descending: bool =
     return _place_rows(identified, by, ["_row"], name, descending, share_ties=True).drop("_row")
 
 
+def rank_counts(rows: DataFrame, count: str, name: str, descending: bool = False) -> DataFrame:
+    """``rank_rows`` for a column of counts, by ranking its histogram. Nothing is stored or collected.
+
+    Counts that add up to n take at most about the root of 2n different values, which bounds the
+    window and the broadcast: a million and a half for a table of a trillion rows.
+    """
+    order = F.desc(count) if descending else F.asc(count)
+    earlier = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    histogram = rows.groupBy(count).agg(F.count("*").alias("_rows"))
+    ranks = histogram.select(count, (F.zeroifnull(F.sum("_rows").over(earlier)) + 1).alias(name))
+    # Sorting on all columns lets the many rows of one count be divided among tasks.
+    return rows.join(F.broadcast(ranks), count, "left").select(*rows.columns, name).orderBy(name, *rows.columns)
+
+
 def number_rows(
     rows: DataFrame,
     by: Sequence[str],
@@ -62,7 +76,7 @@ def _place_rows(
     keyed = stored.selectExpr("*", *[f"{column} IS NULL AS _no_{column}" for column in by])
     sort_key = [part for column in by for part in (f"_no_{column}", column)]
     rows_per_slice = min(slice_rows(rows.sparkSession, total), max(1, math.ceil(total / 2)))
-    cuts = Cuts(sort_key, ties_by, descending).sampled_from(keyed, total, rows_per_slice)
+    cuts = Cuts(sort_key, ties_by, descending).sampled_from(keyed, rows_per_slice)
     sliced = cuts.assign(keyed)
 
     sizes = dict(sliced.groupBy(SLICE).count().collect())

@@ -13,6 +13,7 @@ import json
 import math
 from collections.abc import Sequence
 from functools import lru_cache
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,11 +27,13 @@ _MIN_SLICE_ROWS = 20_000
 _MAX_SLICE_ROWS = 4_000_000
 _SLICES_PER_CORE = 4
 _SAMPLED_ROWS_PER_SLICE = 40
-_SMALL_TABLE_BYTES = 5 << 20
 
 # No input is cut into more slices than this, which bounds all that is collected or broadcast.
 _MAX_SLICES = 20_000
 
+# Hot keys, hottest first, each with the number of tasks that it needs.
+HotKeys = list[tuple[dict, int]]
+
 
 def slice_rows(spark: SparkSession, total_rows: int = 0) -> int:
     """How many of ``total_rows`` one task should get: enough to be worth a task, and no more."""
@@ -45,26 +48,19 @@ def sample_fraction(rows_per_slice: int) -> float:
     return min(1.0, _SAMPLED_ROWS_PER_SLICE / rows_per_slice)
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether each table that the frame reads could be broadcast, so that no key can be too hot."""
-    limit = min(_broadcast_limit(rows.sparkSession), _SMALL_TABLE_BYTES)
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return all(tables.apply(n).stats().sizeInBytes() <= limit for n in range(tables.size()))
-
-
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[tuple[dict, int]]:
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """The keys with more rows than one task should get, hottest first, and the tasks each needs.
 
     The figures come from a sample. They only steer the division of work, never a result.
     """
-    return [] if is_small(rows) else _sampled_hot_keys(rows, tuple(keys))
+    return _sampled_hot_keys(rows, (tuple(keys),))[0]
 
 
 def clustered(rows: DataFrame, keys: Sequence[str], keys_from: DataFrame | None = None) -> DataFrame:
     """The rows partitioned by ``keys``, unless one is hot.
 
     The deduplication, joins, windows and aggregations by those keys that follow then share a single
-    shuffle. With a hot key each shuffles for itself, in whatever way spreads that key.
+    shuffle. With a hot key each shuffles for itself, so copies collapse before they travel.
     """
     return rows if hot_keys(keys_from or rows, keys) else rows.repartition(*keys)
 
@@ -82,8 +78,41 @@ def lookup(
     over several tasks and only that key's table row is repeated.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    probed = keys_from or rows
-    hot = [] if is_small(probed) or _fits_broadcast(table) else hot_keys(probed, keys)
+    return _salted_join(rows, table, keys, how, [] if fits_broadcast(table) else hot_keys(keys_from or rows, keys))
+
+
+def lookup_each(rows: DataFrame, tables: Sequence[DataFrame]) -> DataFrame:
+    """A left ``lookup`` in each table by its first column, with one search for all the hot keys."""
+    large = tuple((table.columns[0],) for table in tables if not fits_broadcast(table))
+    hot = dict(zip(large, _sampled_hot_keys(rows, large))) if large else {}
+    for table in tables:
+        key = table.columns[0]
+        rows = _salted_join(rows, table, [key], "left", hot.get((key,), []))
+    return rows
+
+
+def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal one of ``keys`` in all of its columns. A null matches nothing."""
+    return _filter_by_keys(rows, keys, "semi")
+
+
+def rows_without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that ``rows_with_keys`` leaves."""
+    return _filter_by_keys(rows, keys, "anti")
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark, by its own estimate and limit, will broadcast the table in a join."""
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Repeated keys do no harm in a broadcast, so only a large set pays for removing them."""
+    return lookup(rows, keys if fits_broadcast(keys) else keys.distinct(), keys.columns, how).select(*rows.columns)
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot: HotKeys) -> DataFrame:
     if not hot:
         return rows.join(table, keys, how)
 
@@ -103,47 +132,25 @@ def lookup(
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
-def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that equal one of ``keys`` in all of its columns. A null matches nothing."""
-    return lookup(rows, keys.distinct(), keys.columns, "semi").select(*rows.columns)
-
-
-def rows_without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that ``rows_with_keys`` leaves."""
-    return lookup(rows, keys.distinct(), keys.columns, "anti").select(*rows.columns)
-
-
 @lru_cache(maxsize=64)
-def _sampled_hot_keys(rows: DataFrame, keys: tuple[str, ...]) -> list[tuple[dict, int]]:
-    """Remembered, because several steps of a job tend to ask about the same frame."""
+def _sampled_hot_keys(rows: DataFrame, key_sets: tuple[tuple[str, ...], ...]) -> list[HotKeys]:
+    """One pass for all the sets. Remembered, as several steps of a job tend to ask the same."""
     spark = rows.sparkSession
     fraction = sample_fraction(slice_rows(spark))
-    sizes = (
-        rows.select(*keys)
-        .sample(fraction, seed=0)
-        .groupBy(*keys)
-        .agg((F.count("*") / fraction).alias("_rows"))
-    )
+    sample = rows.select(*dict.fromkeys(chain(*key_sets))).sample(fraction, seed=0)
+    # The first entry counts all rows. Of each set, at most _MAX_SLICES keys can be hot.
+    entries = F.array(F.lit(""), *(F.to_json(F.struct(*keys)) for keys in key_sets))
     largest = (
-        sizes.withColumn("_total", sizes.agg(F.sum("_rows")).scalar())
-        .where(f"_rows > greatest({slice_rows(spark)}, _total / {_MAX_SLICES})")
-        .select("_rows", "_total", F.to_json(F.struct(*keys)))
-        .collect()
+        sample.select(F.posexplode(entries).alias("entry", "key"))
+        .groupBy("entry", "key")
+        .agg((F.count("*") / fraction).alias("size"))
+        .where(F.col("size") > slice_rows(spark))
+        .orderBy(F.desc("size"), "entry", "key")
+        .take(1 + len(key_sets) * _MAX_SLICES)
     )
-    if not largest:
-        return []
-    limit = slice_rows(spark, int(largest[0]["_total"]))
-    return [
-        (json.loads(key), math.ceil(2 * size / limit))
-        for size, _, key in sorted(largest, reverse=True)
-        if size > limit
-    ]
-
-
-def _fits_broadcast(table: DataFrame) -> bool:
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= _broadcast_limit(table.sparkSession)
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    found: list[HotKeys] = [[] for _ in key_sets]
+    limit = slice_rows(spark, int(largest[0]["size"]) if largest else 0)
+    for entry, key, size in largest[1:]:
+        if size > limit:
+            found[entry - 1].append((json.loads(key), math.ceil(2 * size / limit)))
+    return found

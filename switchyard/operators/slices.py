@@ -34,7 +34,7 @@ class Cuts:
     descending: bool = False
     points: Sequence[tuple[str, str]] = ()
 
-    def sampled_from(self, rows: DataFrame, total_rows: int, rows_per_slice: int) -> Cuts:
+    def sampled_from(self, rows: DataFrame, rows_per_slice: int) -> Cuts:
         """Place a cut about every ``rows_per_slice`` rows, from a few dozen rows per slice."""
         fraction = sample_fraction(rows_per_slice)
         stride = round(rows_per_slice * fraction)
@@ -42,8 +42,8 @@ class Cuts:
             self._with_sort_key(rows)
             .select("_group", "_order")
             .sample(fraction, seed=0)
-            .orderBy(F.desc("_group") if self.descending else "_group", "_order")
-            .limit(2 * round(total_rows * fraction) + stride)
+            .repartition(1)
+            .sortWithinPartitions(F.desc("_group") if self.descending else "_group", "_order")
             .select(F.to_json("_group", _JSON_OPTIONS), F.to_json("_order", _JSON_OPTIONS))
             .collect()
         )

@@ -71,14 +71,16 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     Dismissals are kept too, so that an older change that comes later cannot undo one. The result
     is the same however often, and in whatever portions, versions are put through this.
     """
-    others = [name for name in versions.columns if name not in ("inn", "changed_at", "change_id")]
-    last = (
-        versions.where("change_id IS NOT NULL")
-        .groupBy("inn")
-        .agg(F.max(F.struct("changed_at", "change_id", *others)).alias("last"))
-    )
+    last = last_changes(versions.where("change_id IS NOT NULL"))
     untouched = lookup(versions.where("change_id IS NULL"), last.select("inn"), "inn", "anti")
-    return untouched.unionByName(last.select("inn", "last.*"))
+    return untouched.unionByName(last)
+
+
+def last_changes(versions: DataFrame) -> DataFrame:
+    """Of the ``versions_of_changes``, each employee's last."""
+    others = [name for name in versions.columns if name not in ("inn", "changed_at", "change_id")]
+    last = F.max(F.struct("changed_at", "change_id", *others))
+    return versions.groupBy("inn").agg(last.alias("last")).select("inn", "last.*")
 
 
 def current_staff(latest: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from switchyard.operators.skew import hot_keys, is_small, slice_rows
+from switchyard.operators.skew import hot_keys, slice_rows
 from switchyard.operators.slices import SLICE, WHOLE, Cuts
 from switchyard.sources.scratch import materialize_measured
 
@@ -151,12 +151,11 @@ def ordered_groups(
     ``keys_from`` is a frame that is cheaper to scan and has about the same keys. If it shows no
     hot key, the rows are neither stored nor cut, and the result is a plain window.
     """
-    may_be_hot = hot_keys(keys_from, keys) if keys_from else not is_small(rows)
-    if not may_be_hot:
+    if keys_from and not hot_keys(keys_from, keys):
         return OrderedGroups(rows, keys, order)
     stored, measured = materialize_measured(rows, total=F.count("*"))
     rows_per_slice = slice_rows(rows.sparkSession, measured["total"])
-    cuts = Cuts(keys, order).sampled_from(stored, measured["total"], rows_per_slice)
+    cuts = Cuts(keys, order).sampled_from(stored, rows_per_slice)
     cuts = cuts.within_hot_groups()
     if not cuts.points:
         return OrderedGroups(stored, keys, order)

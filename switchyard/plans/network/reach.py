@@ -22,9 +22,9 @@ from switchyard.sources.scratch import materialize
 def fewest_rides(spark: SparkSession, source: Source, origin: int | None = None) -> DataFrame:
     """The least number of trains needed to reach each station, whatever their times."""
     dataset = open_dataset(spark, source)
-    calls = materialize(_calls(dataset).select("route_id", "position", "node").dropna())
+    placed = _calls(dataset).select("route_id", "position", "node").dropna()
 
-    def ride(reached: DataFrame) -> DataFrame:
+    def ride(calls: DataFrame, reached: DataFrame) -> DataFrame:
         """All stations of a frontier have the same cost, so the first call to board at is best."""
         boarded = materialize(
             lookup(calls, reached, "node", "inner")
@@ -34,7 +34,7 @@ def fewest_rides(spark: SparkSession, source: Source, origin: int | None = None)
         onward = lookup(calls, boarded, "route_id", "inner").where("position > boarded_at")
         return onward.select("node", "cost")
 
-    return _costs(dataset, origin, F.lit(0), ride).toDF("station_id", "rides")
+    return _costs(dataset, origin, F.lit(0), placed, ride).toDF("station_id", "rides")
 
 
 def shortest_running_time(
@@ -44,17 +44,17 @@ def shortest_running_time(
     dataset = open_dataset(spark, source)
     fastest = materialize(
         legs(dataset["routes"], dataset["route_data"])
-        .groupBy(F.col("from_station_id").alias("node"), F.col("to_station_id").alias("station_id"))
+        .groupBy(F.col("from_station_id").alias("node"), F.col("to_station_id").alias("target"))
         .agg(F.min("seconds").alias("seconds"))
     )
-    edges = materialize(lookup(fastest, dataset["stations"].select("station_id"), "station_id", "semi"))
+    known = lookup(fastest, dataset["stations"].selectExpr("station_id AS target"), "target", "semi")
 
-    def run(reached: DataFrame) -> DataFrame:
+    def run(edges: DataFrame, reached: DataFrame) -> DataFrame:
         return lookup(edges, reached, "node", "inner").selectExpr(
-            "station_id AS node", "CAST(cost + seconds AS decimal(28, 6)) AS cost"
+            "target AS node", "CAST(cost + seconds AS decimal(28, 6)) AS cost"
         )
 
-    costs = _costs(dataset, origin, F.lit(0).cast("decimal(28, 6)"), run)
+    costs = _costs(dataset, origin, F.lit(0).cast("decimal(28, 6)"), known, run)
     return costs.selectExpr("node AS station_id", "CAST(cost AS double) AS running_seconds")
 
 
@@ -67,9 +67,8 @@ def earliest_arrival(
     """
     dataset = open_dataset(spark, source)
     usable = _calls(dataset).where(F.greatest("arrival_time", "departure_time") >= moment(start))
-    calls = materialize(usable.drop("position"))
 
-    def ride(reached: DataFrame) -> DataFrame:
+    def ride(calls: DataFrame, reached: DataFrame) -> DataFrame:
         """Boarding a route as early as possible reaches all that a later boarding would."""
         boarded = materialize(
             lookup(calls, reached, "node", "inner")
@@ -80,7 +79,8 @@ def earliest_arrival(
         onward = lookup(calls, boarded, "route_id", "inner").where("arrival_time > boarded_at")
         return onward.selectExpr("node", "arrival_time AS cost")
 
-    return _costs(dataset, origin, moment(start), ride).toDF("station_id", "reached_at")
+    costs = _costs(dataset, origin, moment(start), usable.drop("position"), ride)
+    return costs.toDF("station_id", "reached_at")
 
 
 def _calls(dataset: Dataset) -> DataFrame:
@@ -89,7 +89,11 @@ def _calls(dataset: Dataset) -> DataFrame:
 
 
 def _costs(
-    dataset: Dataset, origin: int | None, at_origin: Column, expand: Callable[[DataFrame], DataFrame]
+    dataset: Dataset,
+    origin: int | None,
+    at_origin: Column,
+    edges: DataFrame,
+    expand: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
     nodes = dataset["stations"].selectExpr("station_id AS node")
     if origin is None:
@@ -97,4 +101,4 @@ def _costs(
         start = nodes.join(stops, "node", "left").orderBy(F.desc("count"), "node").limit(1)
     else:
         start = nodes.where(F.col("node") == origin)
-    return nodes.join(least_costs(start.withColumn("cost", at_origin), expand), "node", "left")
+    return nodes.join(least_costs(start.withColumn("cost", at_origin), edges, expand), "node", "left")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from switchyard.functions.text import matches_search, search_form
 from switchyard.operators.frames import union_all
-from switchyard.operators.ordering import is_descending, rank_rows
+from switchyard.operators.ordering import is_descending, rank_counts
 from switchyard.operators.skew import lookup
 from switchyard.session import in_parallel
 from switchyard.sources.dataset import Dataset, Source, open_dataset
@@ -123,4 +123,4 @@ def run_reports_for_pattern(
 
 def _ranked(totals: DataFrame, direction: str) -> DataFrame:
     """Order a report by its count, which is its last column."""
-    return rank_rows(totals, totals.columns[-1:], "count_rank", is_descending(direction))
+    return rank_counts(totals, totals.columns[-1], "count_rank", is_descending(direction))

@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchyard.functions.times import day_label, moment
+from switchyard.operators.frames import literal_rows
 from switchyard.sources.dataset import Source, Table, open_dataset
 from switchyard.sources.layouts import Layout
 
 
 def layout_by_station(
-    spark: SparkSession, source: Source, output: str | None = None, buckets: int = 16
+    spark: SparkSession, source: Source, output: str | None = None, buckets: int | None = None
 ) -> DataFrame:
     """Store trains and staff in the same buckets of stations; return each station's row counts."""
     dataset = open_dataset(spark, source)
-    layout = Layout("station_id", "bucket", buckets)
+    layout = Layout.in_buckets("station_id", buckets, dataset["trains"], dataset["staff"])
     stored = dataset.replace(layout, trains=dataset["trains"], staff=dataset["staff"]).publish(output)
     trains = stored["trains"].selectExpr("station_id", "true AS is_train")
     return (
@@ -49,13 +50,17 @@ def layout_by_departure(
 def rows_of_station(spark: SparkSession, source: Source, table: str, station_id: int) -> DataFrame:
     """One station's trains or staff, read from its bucket alone after ``layout_by_station``."""
     stored = _laid_out(spark, source, table, "station_id")
-    return stored.stored(spark, stored.layout.equal_to(F.lit(station_id).cast("bigint")))
+    (bucket,) = stored.layout.folders_of(literal_rows(spark, [{"station_id": station_id}], "station_id bigint"))
+    return stored.in_folders(lambda folder: folder == bucket).read(spark).where(F.col("station_id") == station_id)
 
 
 def routes_departing(spark: SparkSession, source: Source, start: str, end: str) -> DataFrame:
     """The routes that leave from ``start`` until before ``end``, after ``layout_by_departure``."""
     stored = _laid_out(spark, source, "routes", "departure_time")
-    return stored.stored(spark, stored.layout.within(moment(start), moment(end)))
+    limits = moment(start), moment(end) - F.expr("INTERVAL 1 MICROSECOND")
+    periods = stored.layout.folders_of(spark.range(1).select(F.explode(F.array(*limits)).alias("departure_time")))
+    rows = stored.in_folders(lambda folder: min(periods) <= folder <= max(periods)).read(spark)
+    return rows.where(F.col("departure_time").between(*limits))
 
 
 def _laid_out(spark: SparkSession, source: Source, name: str, column: str) -> Table:

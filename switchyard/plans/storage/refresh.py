@@ -26,8 +26,8 @@ def reload_dataset(spark: SparkSession, source: Source, output: str | None = Non
     loaded = Dataset(spark).replace(**{name: table.loaded for name, table in judged.items()})
     counted = with_counts(recounted(loaded["stations"], loaded["staff"]), "actual_count")
     rejected = union_all(table.rejected for table in judged.values())
-    numbered = record_last_ids(loaded, last_ids(loaded, SERIAL_TABLES))
-    published = numbered.replace(stations=counted, rejected_rows=rejected).publish(output)
+    draft = loaded.replace(stations=counted, rejected_rows=rejected).write(output)
+    published = record_last_ids(draft, last_ids(draft, SERIAL_TABLES)).commit()
     register_views(published)
 
     left_out = published["rejected_rows"].groupBy("table_name").pivot("reason", _REASONS)
@@ -55,7 +55,7 @@ def copy_dataset(spark: SparkSession, source: Source, output: str | None = None)
     published = copied.publish(output)
     return union_all(
         published[name].selectExpr(f"'{name}' AS table_name", "count(*) AS row_count")
-        for name in published.tables
+        for name in dataset.without_feeds().tables
     )
 
 

@@ -8,22 +8,23 @@ was written by ``Dataset.publish``::
 
 The small JSON file is created last, so readers see all of a change or none of it, and a job that
 stops halfway leaves the earlier version standing. Nothing is overwritten or deleted. Tables that a
-change leaves alone, or only appends to, keep their existing files instead of being copied. Feeds
-are never published, so that none is applied twice by accident.
+change leaves alone, or only appends to, keep their existing files instead of being copied, and so do
+the tables that the target folder already has. The feeds that a change was made from are not
+published with it, so that none is applied twice by accident.
 """
 
 from __future__ import annotations
 
 import dataclasses
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from switchyard.operators.frames import literal_rows
 from switchyard.schema import DECLARED_SCHEMAS, FEED_SCHEMAS
 from switchyard.session import in_parallel
 from switchyard.sources.files import Folder
@@ -39,7 +40,10 @@ class MissingTable(LookupError):
 
 @dataclass(frozen=True)
 class Table:
-    """Rows in stored Parquet ``paths``, followed by ``pending`` rows that are not written yet."""
+    """Rows in stored Parquet ``paths``, followed by ``pending`` rows that are not written yet.
+
+    With a ``layout``, each path is one of its folders, so that they can be read and replaced singly.
+    """
 
     schema: str | None = None
     paths: Sequence[str] = ()
@@ -47,39 +51,41 @@ class Table:
     pending: DataFrame | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        parts = [self.stored(spark)] if self.paths else []
-        if self.pending is not None:
-            parts.append(self.pending)
-        return reduce(DataFrame.unionByName, parts)
-
-    def stored(self, spark: SparkSession, where: Column | str = "true") -> DataFrame:
-        """The written rows. With a layout, ``where`` may be one of its folder filters."""
-        if not self.layout:
-            return spark.read.schema(self.schema).parquet(*self.paths).where(where)
-        folder = self.layout.folder_column
-        reader = spark.read.schema(f"{self.schema}, {folder} string")
-        # Spark discovers partition folders under one root at a time.
-        return reduce(DataFrame.union, map(reader.parquet, self.paths)).where(where).drop(folder)
+        if not self.paths:
+            return literal_rows(spark, [], self.schema) if self.pending is None else self.pending
+        stored = spark.read.schema(self.schema).parquet(*self.paths)
+        return stored if self.pending is None else stored.unionByName(self.pending)
+
+    def in_folders(self, wanted: Callable[[str], bool]) -> Table:
+        """Without the stored rows of the layout's other buckets, periods or values."""
+        paths = [path for path in self.paths if wanted(path.rpartition("=")[2])]
+        return dataclasses.replace(self, paths=paths)
 
     def write(self, path: str) -> Table:
         if self.layout:
-            arranged = self.layout.arrange(self.pending)
-            arranged.write.partitionBy(self.layout.folder_column).parquet(path)
+            column = self.layout.folder_column
+            self.layout.arrange(self.pending).write.partitionBy(column).parquet(path)
+            written = [f"{path}/{name}" for name in Folder(self.pending.sparkSession, path).names(f"{column}=*")]
         else:
             self.pending.write.parquet(path)
+            written = [path]
         schema = self.schema or self.pending.schema.toNullable().toDDL()
-        return Table(schema, [*self.paths, path], self.layout)
+        return Table(schema, [*self.paths, *written], self.layout)
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """Tables by name. Every change returns a new dataset; only ``publish`` writes anything."""
+    """Tables by name. Every change returns a new dataset; only ``publish`` writes anything.
+
+    What ``publish`` returns has the folders that it made as ``written``.
+    """
 
     spark: SparkSession
     tables: Mapping[str, Table] = field(default_factory=dict)
     properties: Mapping[str, Any] = field(default_factory=dict)
     folder: str | None = None
     version: int = 0
+    written: frozenset[str] = frozenset()
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self.tables:
@@ -90,9 +96,10 @@ class Dataset:
         return name in self.tables
 
     def last_written(self, name: str) -> DataFrame:
-        """The rows that the table's latest published append or replacement wrote."""
+        """The rows that were written to the table when this dataset was published."""
         table = self.tables[name]
-        return dataclasses.replace(table, paths=table.paths[-1:]).stored(self.spark)
+        paths = [path for path in table.paths if path in self.written]
+        return dataclasses.replace(table, paths=paths).read(self.spark)
 
     def replace(self, layout: Layout | None = None, **frames: DataFrame) -> Dataset:
         """Set the whole content of some tables. They keep their layout unless one is given."""
@@ -111,6 +118,24 @@ class Dataset:
             tables[name] = dataclasses.replace(table, pending=pending)
         return dataclasses.replace(self, tables=tables)
 
+    def near(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows of a laid-out table that share a folder with one of ``keys``, and the unwritten."""
+        table = self.tables[name]
+        folders = table.layout.folders_of(keys)
+        return table.in_folders(lambda folder: folder in folders).read(self.spark)
+
+    def rewrite(self, name: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> Dataset:
+        """Replace the rows ``near`` the keys by a ``change`` of them. Other folders keep their files."""
+        table = self.tables[name]
+        folders = table.layout.folders_of(keys) if table.paths else ()
+        rows = change(table.in_folders(lambda folder: folder in folders).read(self.spark))
+        changed = dataclasses.replace(table.in_folders(lambda folder: folder not in folders), pending=rows)
+        return dataclasses.replace(self, tables={**self.tables, name: changed})
+
+    def without_feeds(self) -> Dataset:
+        tables = {name: table for name, table in self.tables.items() if name not in FEED_SCHEMAS}
+        return dataclasses.replace(self, tables=tables)
+
     def with_files(self, **paths: str) -> Dataset:
         """Take some tables or feeds from Parquet files elsewhere, such as today's ``form_edits``."""
         if unknown := sorted(set(paths) - set(DECLARED_SCHEMAS)):
@@ -128,6 +153,7 @@ class Dataset:
     def publish(self, output: str | None = None) -> Dataset:
         """Make this the current version of ``output`` and return it as read from there.
 
+        The tables and properties that ``output`` has and this dataset lacks stay as they are.
         Without ``output`` it goes to a new folder under ``spark.checkpoint.dir``. A change that is
         published to the folder it was read from is refused if another writer got there first.
         """
@@ -135,16 +161,16 @@ class Dataset:
 
     def write(self, output: str | None = None) -> Dataset:
         """The first half of ``publish``: write the files, which no reader of ``output`` sees yet."""
-        root = Folder(self.spark, output or new_folder(self.spark, "output")).uri
-        versions = Folder(self.spark, f"{root}/{_VERSIONS}")
-        version = 1 + (self.version if root == self.folder else _current_version(versions))
-        target = f"{root}/v{version:08d}-{uuid4().hex[:8]}"
-        tables = {name: table for name, table in self.tables.items() if name not in FEED_SCHEMAS}
+        existing = open_dataset(self.spark, output or new_folder(self.spark, "output"))
+        version = 1 + (self if existing.folder == self.folder else existing).version
+        target = f"{existing.folder}/v{version:08d}-{uuid4().hex[:8]}"
+        tables = {name: table for name, table in existing.tables.items() if name not in self}
+        tables |= self.without_feeds().tables
         changed = [name for name, table in tables.items() if table.pending is not None]
-        written = in_parallel(
-            self.spark, lambda name: tables[name].write(f"{target}/{name}.parquet"), changed
-        )
-        return Dataset(self.spark, tables | dict(zip(changed, written)), self.properties, root, version)
+        stored = in_parallel(self.spark, lambda name: tables[name].write(f"{target}/{name}.parquet"), changed)
+        written = frozenset(path for table in stored for path in table.paths if path.startswith(target))
+        properties = {**existing.properties, **self.properties}
+        return Dataset(self.spark, tables | dict(zip(changed, stored)), properties, existing.folder, version, written)
 
     def commit(self) -> Dataset:
         """The second half of ``publish``: make what ``write`` returned the current version."""
@@ -185,7 +211,7 @@ def open_dataset(spark: SparkSession, source: Source) -> Dataset:
 
 
 def publish_table(name: str, rows: DataFrame, output: str | None) -> DataFrame:
-    """Publish one derived table on its own and return it as written."""
+    """Add one derived table to a folder, or replace it there, and return it as written."""
     return Dataset(rows.sparkSession).replace(**{name: rows}).publish(output)[name]
 
 

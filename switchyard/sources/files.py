@@ -17,12 +17,18 @@ class Folder:
         self.path = self.file_system.makeQualified(given)
         self.uri: str = self.path.toString()
 
-    def is_file(self) -> bool:
-        return self.file_system.isFile(self.path)
-
     def has(self, name: str) -> bool:
         return self.file_system.exists(self._to_path(self.path, name))
 
+    def names(self, pattern: str) -> list[str]:
+        """The names in the folder that match a glob pattern."""
+        matches = self.file_system.globStatus(self._to_path(self.path, pattern))
+        return [match.getPath().getName() for match in matches or ()]
+
+    def remove(self) -> None:
+        """Delete the folder with all in it. This is only for folders that this run has made."""
+        self.file_system.delete(self.path, True)
+
     def last_name(self, pattern: str) -> str | None:
         """Of the names that match a glob pattern, the one that sorts last."""
         matches = self.file_system.globStatus(self._to_path(self.path, pattern))

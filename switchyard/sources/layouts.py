@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from switchyard.functions.times import day_label, month_label
 
 _PERIODS = {"day": day_label, "month": month_label}
+_NO_VALUE = "none"
 
 
 @dataclass(frozen=True)
@@ -29,27 +31,27 @@ class Layout:
         if self.grain not in (*_PERIODS, "value", "bucket") or self.buckets < 1:
             raise ValueError(f"cannot lay a table out by {self.grain!r} in {self.buckets} buckets")
 
+    @classmethod
+    def in_buckets(cls, column: str, buckets: int | None, *tables: DataFrame) -> Layout:
+        """By default, the number of buckets and their size both grow as the root of the tables' rows."""
+        return cls(column, "bucket", buckets or 4 + math.isqrt(sum(rows.count() for rows in tables)) // 32)
+
     @property
     def folder_column(self) -> str:
         return f"by_{self.grain}"
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Rows ready to write. Rebalancing merges small folders' tasks and splits large ones."""
-        placed = rows.withColumn(self.folder_column, self._folder_of(F.col(self.column)))
-        balanced = placed.hint("rebalance", self.folder_column)
+        balanced = rows.withColumn(self.folder_column, self._folder()).hint("rebalance", self.folder_column)
         return balanced.sortWithinPartitions(self.folder_column, self.column)
 
-    def equal_to(self, value: Column) -> Column:
-        """A filter for one value of the column that touches a single folder."""
-        return (F.col(self.folder_column) == self._folder_of(value)) & (F.col(self.column) == value)
-
-    def within(self, start: Column, end: Column) -> Column:
-        """A filter for times from ``start`` up to, not including, ``end``, touching only theirs."""
-        last = end - F.expr("INTERVAL 1 MICROSECOND")
-        folders = F.col(self.folder_column).between(self._folder_of(start), self._folder_of(last))
-        return folders & F.col(self.column).between(start, last)
+    def folders_of(self, rows: DataFrame) -> set[str]:
+        """The buckets, periods or values that the rows belong in."""
+        return {folder for (folder,) in rows.select(self._folder()).distinct().collect()}
 
-    def _folder_of(self, value: Column) -> Column:
+    def _folder(self) -> Column:
+        value = F.col(self.column)
         if self.grain == "bucket":
             return F.pmod(F.xxhash64(value), F.lit(self.buckets)).cast("string")
-        return _PERIODS[self.grain](value) if self.grain in _PERIODS else value.cast("string")
+        label = _PERIODS[self.grain](value) if self.grain in _PERIODS else value.cast("string")
+        return F.coalesce(label, F.lit(_NO_VALUE))

@@ -13,6 +13,7 @@ from contextvars import ContextVar
 from functools import cache
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -22,6 +23,8 @@ from switchyard.sources.files import Folder
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
+_recorded: ContextVar[list[DataFrame] | None] = ContextVar("recorded", default=None)
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -51,7 +54,21 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     spark = spark or rows.sparkSession
     path = scratch_path(spark)
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _written[stored] = path
+    if (recorded := _recorded.get()) is not None:
+        recorded.append(stored)
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Remove the files of frames that ``materialize`` returned, once nothing will read them again.
+
+    Any other frame is left alone.
+    """
+    for rows in stored:
+        if path := _written.pop(rows, None):
+            Folder(rows.sparkSession, path).remove()
 
 
 def materialize_measured(
@@ -63,6 +80,16 @@ def materialize_measured(
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+@contextmanager
+def recording_scratch() -> Iterator[list[DataFrame]]:
+    """List what is materialized inside the block, so that it can be released later."""
+    token = _recorded.set([])
+    try:
+        yield _recorded.get()
+    finally:
+        _recorded.reset(token)
+
+
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
     """Remove what is materialized inside the block when it ends, as an endless stream must."""
@@ -72,7 +99,7 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scoped_folder.reset(token)
-        folder.file_system.delete(folder.path, True)
+        folder.remove()
 
 
 @contextmanager

@@ -5,5 +5,8 @@ publishes a version of the dataset in ``output`` per micro-batch. Run again with
 it carries on where it stopped, without losing or repeating a row. It returns its result once it has
 caught up; with ``every`` (such as ``"1 minute"``) it keeps looking for new files instead.
 
+The stored tables are current after every batch. Large ones are kept by day or in hash ``buckets``,
+whose number is fixed by the first run, and a batch rewrites only those that it touches.
+
 No row is ever too late, so there are no watermarks, and what has been seen is remembered for good.
 """

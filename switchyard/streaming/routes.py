@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from switchyard.plans.reports.counts import station_names
 from switchyard.sources.dataset import Dataset, Source, open_dataset
-from switchyard.streaming.runtime import first_arrivals, read_feed, run_stream
+from switchyard.streaming.runtime import read_feed, run_stream
 
 
 def report_departures_stream(
@@ -35,6 +35,6 @@ def report_departures_stream(
         together = current.append(departures_report=named.drop("station_id"))["departures_report"]
         return current.replace(departures_report=totals(together, "station_name"))
 
-    stream = first_arrivals(starts.where("station_id IS NOT NULL"))
-    result = run_stream("departures_report", stream, Dataset(spark), update, output, every)
+    stream = starts.where("station_id IS NOT NULL")
+    result = run_stream("departures_report", stream, Dataset(spark), update, output, every, distinct=True)
     return result["departures_report"]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from threading import Lock
@@ -9,6 +10,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from switchyard.operators.frames import literal_rows
 from switchyard.schema import DECLARED_SCHEMAS
 from switchyard.sources.dataset import Dataset, MissingTable, Table, open_dataset
 from switchyard.sources.files import Folder
@@ -22,53 +24,31 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_PARTS_BEFORE_MERGING = 16
+
+# For this many batches, files that a stream has replaced stay for those who are still reading them.
+RETAINED_VERSIONS = 20
 
 _starting = Lock()
 
 
 def read_feed(dataset: Dataset, name: str, feed: str | None, files_per_batch: int | None) -> DataFrame:
     """The files of a table or feed as a stream with its declared schema."""
-    paths = [feed] if feed else dataset.tables.get(name, Table()).paths
-    if len(paths) != 1:
+    paths = [Folder(dataset.spark, feed).uri] if feed else dataset.tables.get(name, Table()).paths
+    if not paths:
         raise MissingTable(f"name the folder in which the files of {name} arrive")
-    location = Folder(dataset.spark, paths[0])
-    path = location.uri
-    if location.is_file():
-        # A file source takes a folder or a pattern, so a lone file is given as a pattern.
-        parent, _, file_name = path.rpartition("/")
-        path = f"{parent}/{{{file_name}}}"
-    reader = dataset.spark.readStream.schema(DECLARED_SCHEMAS[name])
+    # A file source takes one folder or one pattern, and a pattern can list files and folders alike.
+    parent = posixpath.commonprefix(list(paths)).rpartition("/")[0]
+    pattern = ",".join(path.removeprefix(f"{parent}/") for path in paths)
+    # By default Spark would pass over a file that is a week older than the newest it has seen.
+    reader = dataset.spark.readStream.schema(DECLARED_SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
-
-
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the micro-batch in which it first comes.
-
-    ``dropDuplicates`` would send all copies of a row to one task. An aggregation collapses them
-    before the shuffle, and a row is new as long as it has been seen at only one batch's time.
-    """
-    seen = (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
-    )
-    return seen.where("_is_new").drop("_is_new")
-
+    return reader.parquet(f"{parent}/{{{pattern}}}")
 
-def add_part(
-    dataset: Dataset, name: str, part: DataFrame, merge: Callable[[DataFrame], DataFrame]
-) -> Dataset:
-    """Add a batch's results to a table that is too large to rewrite for every batch.
 
-    Readers apply ``merge`` to the table. Every so many parts it is also stored in merged form.
-    """
-    grown = dataset.append(**{name: part})
-    if len(grown.tables[name].paths) < _PARTS_BEFORE_MERGING:
-        return grown
-    return grown.replace(**{name: merge(grown[name])})
+def no_rows(stream: DataFrame) -> DataFrame:
+    """An empty table with the columns of a stream."""
+    return literal_rows(stream.sparkSession, [], stream.schema.toNullable().toDDL())
 
 
 def run_stream(
@@ -78,33 +58,43 @@ def run_stream(
     update: Callable[[Dataset, DataFrame], Dataset],
     output: str | None,
     every: str | None,
+    distinct: bool = False,
 ) -> Dataset:
     """Publish ``update(current dataset, batch)`` for each micro-batch, beginning from ``start``.
 
     The batch's number is published in the same step as its effects. If Spark runs the batch again
     after a stop, that shows whether it has been applied, so each takes effect exactly once.
+    With ``distinct``, a batch has only the rows that have never come before, once each.
     """
     spark = start.spark
     output = output or new_folder(spark, "output")
     progress = f"{name}_batch"
 
+    last_listed: dict[str, int] = {}
+
     def current() -> Dataset:
         published = open_dataset(spark, output)
-        return published if progress in published.properties else start.with_properties(**{progress: -1})
+        begun = published if progress in published.properties else start.with_properties(**{progress: -1})
+        return begun.without_feeds()
 
     def apply(batch: DataFrame, number: int) -> None:
         with short_lived_scratch(spark):
             # Also for a batch that was applied: computing it, once, is what commits its state.
-            rows = materialize(batch, spark)
+            rows = materialize(_first_arrivals(batch) if distinct else batch, spark)
             dataset = current()
             if number > dataset.properties[progress]:
-                update(dataset, rows).with_properties(**{progress: number}).publish(output)
+                changed = update(dataset, rows).with_properties(**{progress: number})
+                _expire(changed.publish(output), last_listed)
 
     checkpoint = f"_checkpoints/{name}"
-    if current().properties[progress] >= 0 and not Folder(spark, output).has(checkpoint):
+    has_published = current().properties[progress] >= 0
+    if has_published and not Folder(spark, output).has(checkpoint):
         raise ValueError(f"{output} has lost {checkpoint}, so it cannot be resumed: use a new folder")
+    if not has_published and Folder(spark, f"{output}/{checkpoint}/commits").last_name("[0-9]*"):
+        raise ValueError(f"{output} has lost the tables of {name}, so it cannot be resumed: use a new folder")
     writer = (
-        stream.writeStream.outputMode("update")
+        (_with_tallies(stream) if distinct else stream)
+        .writeStream.outputMode("update")
         .option("checkpointLocation", f"{output}/{checkpoint}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(apply)
@@ -117,10 +107,37 @@ def run_stream(
         query.stop()
     result = current()
     if result.properties[progress] < 0:
-        return update(result, spark.createDataFrame([], stream.schema))
+        return update(result, no_rows(stream))
     return result
 
 
+def _with_tallies(stream: DataFrame) -> DataFrame:
+    """Each row of a batch with a ``_tally`` of -1, and once with the number of times it has ever come.
+
+    ``dropDuplicates`` would send all copies of a row to one task; a count collapses them first.
+    """
+    ever = stream.groupBy(*stream.columns).agg(F.count("*").alias("_tally"))
+    return ever.union(stream.withColumn("_tally", F.lit(-1)))
+
+
+def _first_arrivals(tallied: DataFrame) -> DataFrame:
+    """A row is new if all its arrivals are in this batch."""
+    earlier = tallied.groupBy(*tallied.columns[:-1]).agg(F.sum("_tally").alias("_tally"))
+    return earlier.where("_tally = 0").drop("_tally")
+
+
+def _expire(published: Dataset, last_listed: dict[str, int]) -> None:
+    """Remove the folders that this run wrote and that no recent version lists."""
+    last_listed.update(dict.fromkeys(published.written, published.version))
+    in_use = {path for table in published.tables.values() for path in table.paths}
+    for path, version in list(last_listed.items()):
+        if path in in_use:
+            last_listed[path] = published.version
+        elif published.version - version > RETAINED_VERSIONS:
+            Folder(published.spark, path).remove()
+            del last_listed[path]
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Lend the session the state settings it has not chosen itself. A query copies them at start."""

@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from switchyard.operators.head_counts import adjusted_counts, station_moves
-from switchyard.operators.staff_feed import (
-    current_staff,
-    latest_versions,
-    versions_of_changes,
-    versions_of_staff,
-)
+from switchyard.operators.skew import lookup, rows_with_keys, rows_without_keys
+from switchyard.operators.staff_feed import last_changes, versions_of_changes
+from switchyard.schema import STAFF
 from switchyard.sources.dataset import Dataset, Source, open_dataset
-from switchyard.streaming.runtime import add_part, first_arrivals, read_feed, run_stream
+from switchyard.sources.layouts import Layout
+from switchyard.sources.scratch import materialize
+from switchyard.streaming.runtime import no_rows, read_feed, run_stream
 
 
 def staff_count_stream(
@@ -22,19 +21,24 @@ def staff_count_stream(
     feed: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Keep every station's head count current in ``staff_counts``, counting each change once."""
     dataset = open_dataset(spark, source)
     changes = read_feed(dataset, "staff_changes", feed, files_per_batch)
-    stream = first_arrivals(changes.select("change_id", "op", "old_station_id", "new_station_id"))
+    stream = changes.select("change_id", "op", "old_station_id", "new_station_id")
     stored = dataset["stations"].selectExpr("station_id", "CAST(staff_count AS bigint)")
 
     def update(current: Dataset, batch: DataFrame) -> Dataset:
-        adjusted = adjusted_counts(current["staff_counts"], station_moves(batch))
-        return current.replace(staff_counts=adjusted.selectExpr("station_id", "new_count AS staff_count"))
+        moves = station_moves(batch)
+        return current.rewrite(
+            "staff_counts",
+            moves,
+            lambda counts: adjusted_counts(counts, moves).selectExpr("station_id", "new_count AS staff_count"),
+        )
 
-    start = Dataset(spark).replace(staff_counts=stored)
-    return run_stream("staff_counts", stream, start, update, output, every)["staff_counts"]
+    start = Dataset(spark).replace(Layout.in_buckets("station_id", buckets, stored), staff_counts=stored)
+    return run_stream("staff_counts", stream, start, update, output, every, distinct=True)["staff_counts"]
 
 
 def staff_merge_stream(
@@ -44,22 +48,26 @@ def staff_merge_stream(
     feed: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
-    """Keep a copy of the staff table current in ``staff_versions``; return the rows it now holds.
+    """Keep the table ``staff`` current; return its rows, each with the ``change_id`` that decided it.
 
-    Each employee's latest change wins, so late and repeated changes do no harm and the stream
-    needs no state of its own.
+    ``staff_last_changes`` has each employee's latest change, dismissals included. Only a later one
+    overrules it, so late and repeated changes do no harm and the stream needs no state of its own.
     """
     dataset = open_dataset(spark, source)
     stream = versions_of_changes(read_feed(dataset, "staff_changes", feed, files_per_batch))
 
     def update(current: Dataset, batch: DataFrame) -> Dataset:
-        return add_part(current, "staff_versions", batch, latest_versions)
+        named = batch.select("inn")
+        earlier = rows_with_keys(current.near("staff_last_changes", named), named)
+        deciding = materialize(last_changes(earlier.unionByName(batch)))
+        employed = deciding.where("NOT deleted").select(*STAFF.names)
+        return current.rewrite(
+            "staff_last_changes", named, lambda rows: rows_without_keys(rows, named).unionByName(deciding)
+        ).rewrite("staff", named, lambda rows: rows_without_keys(rows, named).union(employed))
 
-    start = Dataset(spark).replace(staff_versions=versions_of_staff(dataset["staff"]))
-    return merged_staff(spark, run_stream("staff_versions", stream, start, update, output, every))
-
-
-def merged_staff(spark: SparkSession, source: Source) -> DataFrame:
-    """The current staff in the output of ``staff_merge_stream``, also while that is running."""
-    return current_staff(latest_versions(open_dataset(spark, source)["staff_versions"]))
+    layout = Layout.in_buckets("inn", buckets, dataset["staff"])
+    start = Dataset(spark).replace(layout, staff=dataset["staff"].distinct(), staff_last_changes=no_rows(stream))
+    merged = run_stream("staff_merge", stream, start, update, output, every)
+    return lookup(merged["staff"], merged["staff_last_changes"].select("inn", "change_id"), "inn")

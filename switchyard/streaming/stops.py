@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from switchyard.functions.times import exact_seconds, seconds_between
-from switchyard.operators.skew import lookup, rows_with_keys
+from switchyard.operators.skew import lookup, lookup_each, rows_with_keys, rows_without_keys
 from switchyard.schema import STOPS, ColumnSpec
 from switchyard.session import in_parallel
 from switchyard.sources.dataset import Dataset, Source, open_dataset
+from switchyard.sources.layouts import Layout
 from switchyard.sources.scratch import materialize
-from switchyard.streaming.runtime import add_part, first_arrivals, read_feed, run_stream
+from switchyard.streaming.runtime import no_rows, read_feed, run_stream
 
 _STOP_FAULT = """CASE
     WHEN stop_number IS NULL OR station_id IS NULL THEN 'not_null'
@@ -44,9 +45,7 @@ def stop_validation_stream(
             known = rows_with_keys(keys, batch.select(column.name)).distinct()
             return materialize(known.withColumn(f"in_{column.parent}", F.lit(True)))
 
-        stops = batch
-        for known in in_parallel(spark, known_keys, STOPS.foreign_keys):
-            stops = lookup(stops, known, known.columns[0], keys_from=batch)
+        stops = lookup_each(batch, in_parallel(spark, known_keys, STOPS.foreign_keys))
         judged = stops.selectExpr(*STOPS.names, f"{_STOP_FAULT} AS reason")
         return current.append(
             accepted_stops=judged.where("reason IS NULL").drop("reason"),
@@ -65,26 +64,28 @@ def station_traffic_stream(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep each station's distinct stops and standing time per day, correcting past days too."""
+    """Keep each station's distinct stops and standing time per day in ``daily_traffic``.
+
+    The table is laid out by day, and a batch rewrites just the days that it has stops for.
+    """
     stops = read_feed(open_dataset(spark, source), "route_data", feed, files_per_batch)
+    stream = stops.dropna(subset=["station_id", "arrival_time"])
 
-    def update(current: Dataset, batch: DataFrame) -> Dataset:
-        single = batch.select(
+    def singly(batch: DataFrame) -> DataFrame:
+        return batch.select(
             "station_id",
             F.col("arrival_time").cast("date").alias("arrival_day"),
             F.expr("1 AS total_stops"),
             F.expr("IF(departure_time > arrival_time, 1, 0) AS timed_stops"),
             F.greatest(exact_seconds("arrival_time", "departure_time"), F.lit(0)).alias("standing_seconds"),
         )
-        return add_part(current, "daily_traffic", _daily_totals(single), _daily_totals)
-
-    stream = first_arrivals(stops.dropna(subset=["station_id", "arrival_time"]))
-    return daily_traffic(spark, run_stream("daily_traffic", stream, Dataset(spark), update, output, every))
 
+    def update(current: Dataset, batch: DataFrame) -> Dataset:
+        added = singly(batch)
+        return current.rewrite("daily_traffic", added, lambda days: _daily_totals(days.union(added)))
 
-def daily_traffic(spark: SparkSession, source: Source) -> DataFrame:
-    """The totals in the output of ``station_traffic_stream``, also while that is running."""
-    totals = _daily_totals(open_dataset(spark, source)["daily_traffic"])
+    start = Dataset(spark).replace(Layout("arrival_day", "day"), daily_traffic=singly(no_rows(stream)))
+    totals = run_stream("daily_traffic", stream, start, update, output, every, distinct=True)["daily_traffic"]
     return totals.withColumn("standing_seconds", F.col("standing_seconds").cast("double"))
 
 
@@ -104,12 +105,14 @@ def match_stops_stream(
     stop_feed: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Append to ``matched_stops`` each distinct stop that falls within its route, with the train.
 
     Either may arrive first. A stream-to-stream join would keep every stop for ever, and all stops
     of a route in one task. Here only the stops whose route has not come are kept waiting, and they
-    are matched by a join that can spread a hot route.
+    are matched by a join that can spread a hot route. Both they and the routes are kept in buckets, of
+    which a batch reads and rewrites only those of its own routes.
     """
     dataset = open_dataset(spark, source)
     routes = read_feed(dataset, "routes", route_feed, files_per_batch).selectExpr(
@@ -119,18 +122,22 @@ def match_stops_stream(
     both = routes.unionByName(stops.where("arrival_time IS NOT NULL"), allowMissingColumns=True)
 
     def update(current: Dataset, batch: DataFrame) -> Dataset:
-        grown = current.append(
-            seen_routes=batch.where("is_route").select(*routes.columns),
-            waiting_stops=batch.where("is_route IS NULL").select(*_CALL),
-        )
-        waiting = grown["waiting_stops"]
-        needed = rows_with_keys(grown["seen_routes"], waiting.select("route_id"))
-        paired = materialize(lookup(waiting, needed, "route_id"))
+        named = batch.select("route_id")
+        new_routes = batch.where("is_route").select(*routes.columns)
+        new_stops = batch.where("is_route IS NULL").select(*_CALL)
+        known = rows_with_keys(current.near("seen_routes", named), named).union(new_routes)
+        waiting = rows_with_keys(current.near("waiting_stops", named), named).union(new_stops)
+        paired = materialize(lookup(waiting, known, "route_id"))
         matches = paired.where("arrival_time BETWEEN begins AND ends").select(
             *_CALL, "train_id", seconds_between("begins", "arrival_time").alias("seconds_from_start")
         )
-        still_waiting = paired.where("is_route IS NULL").select(*_CALL)
-        return grown.append(matched_stops=matches).replace(waiting_stops=still_waiting)
+        unmatched = paired.where("is_route IS NULL").select(*_CALL)
+        return (
+            current.append(matched_stops=matches)
+            .rewrite("seen_routes", new_routes, lambda seen: seen.union(new_routes))
+            .rewrite("waiting_stops", named, lambda rows: rows_without_keys(rows, named).union(unmatched))
+        )
 
-    result = run_stream("matched_stops", first_arrivals(both), Dataset(spark), update, output, every)
-    return result["matched_stops"]
+    layout = Layout.in_buckets("route_id", buckets, *([dataset["routes"]] if "routes" in dataset else []))
+    start = Dataset(spark).replace(layout, seen_routes=no_rows(routes), waiting_stops=no_rows(stops))
+    return run_stream("matched_stops", both, start, update, output, every, distinct=True)["matched_stops"]

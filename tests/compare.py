@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from switchyard.schema import DECLARED_SCHEMAS
 
@@ -44,6 +46,27 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def watching_writes(watch: Callable[[DataFrame], None]) -> Iterator[None]:
+    """Show ``watch`` every frame that is written as Parquet, in any thread, just before it is."""
+    write = DataFrameWriter.parquet
+
+    def watched(writer: DataFrameWriter, path: str) -> None:
+        watch(writer._df)
+        write(writer, path)
+
+    with patch.object(DataFrameWriter, "parquet", watched):
+        yield
+
+
+def all_plans(job: Callable[[], DataFrame]) -> list[str]:
+    """The plans of all that a job writes, and then that of its result."""
+    plans = []
+    with watching_writes(lambda frame: plans.append(physical_plan(frame))):
+        plans.append(physical_plan(job()))
+    return plans
+
+
 def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
     """The rows, as dicts or tuples, are equal as multisets, floats up to rounding."""
     left, right = (

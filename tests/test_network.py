@@ -6,12 +6,14 @@ import heapq
 from collections import Counter, defaultdict
 from datetime import datetime
 from itertools import product
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 
 from switchyard import open_dataset
-from switchyard.operators.graph import connected_components, page_rank
+from switchyard.operators.graph import connected_components, least_costs, page_rank
 from switchyard.plans.editing.duplicates import merge_duplicate_stations
 from switchyard.plans.equivalent_sql import equivalent_sql
 from switchyard.plans.network import reach, structure
@@ -174,3 +176,19 @@ def test_merging_leaves_no_duplicate_and_no_new_orphan(spark, awkward_export, ou
     assert_same_rows(check_foreign_keys(spark, after), check_foreign_keys(spark, before))
     heads = [dataset["stations"].selectExpr("sum(staff_count)") for dataset in (before, after)]
     assert_same_rows(*heads)
+
+
+def test_later_steps_of_a_search_read_fewer_edges_and_free_the_earlier_ones(spark):
+    # Node 0 leads to 300 others at once, and a chain of five goes on from the last of them.
+    edges = spark.range(1, 306).selectExpr("IF(id <= 300, 0, id - 1) AS node", "id AS target")
+    sizes, files = [], []
+
+    def expand(remaining, reached):
+        sizes.append(remaining.count())
+        files.extend(remaining.inputFiles() + reached.inputFiles())
+        return remaining.join(reached, "node").selectExpr("target AS node", "cost + 1 AS cost")
+
+    costs = least_costs(spark.range(1).selectExpr("id AS node", "0 AS cost"), edges, expand)
+    assert_same_rows(costs, [(node, max(node > 0, node - 299)) for node in range(306)])
+    assert sizes[0] == 305 and max(sizes[2:]) <= 5
+    assert {file for file in files if Path(urlparse(file).path).exists()} <= set(costs.inputFiles())

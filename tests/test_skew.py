@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from switchyard.operators.folding import busy_keys, fold_in_order
 from switchyard.operators.medians import exact_medians
 from switchyard.operators.ordering import is_descending, number_rows, rank_rows
-from switchyard.operators.skew import hot_keys, lookup
+from switchyard.operators.skew import hot_keys, lookup, lookup_each
 from switchyard.operators.slices import SLICE
 from switchyard.operators.windows import Greatest, Nearest, Total, ordered_groups
 from switchyard.sources.scratch import materialize
@@ -43,6 +43,13 @@ def test_a_salted_lookup_equals_a_join(rows, how):
     assert_same_rows(found, rows.join(table, "key", how))
 
 
+def test_several_lookups_are_each_salted_on_their_own_key(rows):
+    tables = [rows.groupBy(key).agg(F.count("*").alias(f"per_{key}")) for key in ("key", "value")]
+    found = lookup_each(rows, tables)
+    assert all("_salt" in step for step in physical_plan(found).splitlines() if "SortMergeJoin" in step)
+    assert_same_rows(found, rows.join(tables[0], "key", "left").join(tables[1], "value", "left"))
+
+
 def test_no_slice_of_a_hot_group_is_large(rows):
     sliced = ordered_groups(rows, ["key"], ["id"]).rows_with_slices
     assert sliced.groupBy("key", SLICE).count().agg(F.max("count")).first()[0] <= 24

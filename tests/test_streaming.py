@@ -6,12 +6,13 @@ import random
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from switchyard import Dataset, open_dataset
+from switchyard import TABLES, Dataset, open_dataset
 from switchyard.plans.equivalent_sql import equivalent_sql
 from switchyard.streaming import routes, runtime, staff, stations, stops
 from tests.awkward import write_file
@@ -74,7 +75,6 @@ def interrupted(spark, awkward_export, tmp_path_factory):
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(len(FEEDS)) as pool:
         patch.setattr(Dataset, "commit", flaky_commit)
-        patch.setattr(runtime, "_PARTS_BEFORE_MERGING", 2)
         return {job: pool.submit(run_through, job) for job in FEEDS}
 
 
@@ -99,6 +99,80 @@ def test_every_form_is_accounted_for_and_no_id_is_used_twice(spark, interrupted,
         assert published[table].select(key).distinct().count() == published[table].count()
 
 
+def batch_by_batch(spark, job, source: str, table: str, batches, folder: Path, **options) -> list[Dataset]:
+    """The stored dataset after each batch."""
+    (folder / "feed").mkdir()
+    versions = []
+    for number, rows in enumerate(batches):
+        write_file(folder / "feed" / f"{number}.parquet", table, rows)
+        job(spark, source, str(folder / "output"), str(folder / "feed"), **options)
+        versions.append(open_dataset(spark, str(folder / "output")))
+    return versions
+
+
+def test_the_stored_staff_are_current_after_every_batch(spark, export, tmp_path):
+    def change(number, op, inn, station=None):
+        return number, datetime(2025, 1, number), op, inn, *[None] * 4, station
+
+    others = [(f"other {number}", 9) for number in range(20)]
+    batches = [[change(5, "DELETE", "a"), change(6, "UPDATE", "b", 2)], [change(4, "UPDATE", "a", 3)]]
+    source = export(staff=[("a", 1), ("b", 1), *others])
+    versions = batch_by_batch(spark, staff.staff_merge_stream, source, "staff_changes", batches, tmp_path)
+    for stored in versions:
+        assert_same_rows(stored["staff"].select("inn", "station_id"), [("b", 2), *others])
+    first, second = (set(stored.tables["staff"].paths) for stored in versions)
+    assert len(first) == 4 and len(first - second) == 1
+
+
+def test_the_stored_traffic_is_current_and_only_touched_days_are_rewritten(spark, export, tmp_path):
+    def stop(route, day):
+        return route, 1, 7, datetime(2025, 1, day)
+
+    batches = [[stop(1, 1), stop(1, 2)], [stop(1, 1), stop(2, 2), stop(2, 2)]]
+    first, second = batch_by_batch(spark, stops.station_traffic_stream, export(), "route_data", batches, tmp_path)
+    for stored, later_stops in ((first, 1), (second, 2)):
+        days = stored["daily_traffic"].select("arrival_day", "total_stops")
+        assert_same_rows(days, [(date(2025, 1, 1), 1), (date(2025, 1, 2), later_stops)])
+    (kept,) = set(first.tables["daily_traffic"].paths) & set(second.tables["daily_traffic"].paths)
+    assert kept.endswith("2025-01-01")
+
+
+def test_a_stream_removes_its_own_files_once_they_are_long_replaced(spark, export, tmp_path, monkeypatch):
+    monkeypatch.setattr(runtime, "RETAINED_VERSIONS", 1)
+    (tmp_path / "feed").mkdir()
+    for number in range(3):
+        hire = {"change_id": number, "op": "INSERT", "new_station_id": 1}
+        write_file(tmp_path / "feed" / f"{number}.parquet", "staff_changes", [hire])
+    source, output = export(stations=[(1, "А", None, None, 0)]), tmp_path / "output"
+    counts = staff.staff_count_stream(spark, source, str(output), str(tmp_path / "feed"), files_per_batch=1)
+    assert_same_rows(counts, [(1, 3)])
+    assert len(list(output.glob("v*/staff_counts.parquet/by_bucket=*"))) == 2
+
+
+def test_all_streams_can_share_their_sources_folder(spark, export, tmp_path):
+    leaves = {"change_id": 1, "changed_at": datetime(2025, 1, 1), "op": "DELETE", "inn": "a", "old_station_id": 1}
+    folder = export(stations=[(1, "А", None, None, 5)], staff_changes=[leaves])
+    for job in FEEDS:
+        job(spark, folder, folder)
+    assert set(TABLES) <= set(open_dataset(spark, folder).tables)
+    assert_same_rows(staff.staff_count_stream(spark, folder, folder), [(1, 4)])
+
+    copy = shutil.copytree(folder, tmp_path / "copy", ignore=shutil.ignore_patterns("_versions"))
+    with pytest.raises(ValueError, match="lost the tables"):
+        staff.staff_count_stream(spark, folder, str(copy))
+
+
+def test_a_table_that_was_appended_to_streams_whole(spark, export, output, tmp_path):
+    def route(number):
+        return open_dataset(spark, export(routes=[(number, 1, 1, 1)]))["routes"]
+
+    grown = open_dataset(spark, export(stations=[(1, "А")], routes=[(1, 1, 1, 1)]))
+    for total in (2, 3):
+        grown = grown.append(routes=route(total)).publish(output)
+        report = routes.report_departures_stream(spark, output, str(tmp_path / "report"))
+        assert_same_rows(report, [("А", total, None)])
+
+
 def test_a_feed_without_files_gives_the_starting_counts(spark, export, tmp_path):
     folder = export(stations=[(1, "А", None, None, 4)])
     assert_same_rows(staff.staff_count_stream(spark, folder, feed=str(tmp_path)), [(1, 4)])
