@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -18,21 +19,26 @@ from switchyard.operators.edits.typed import (
 )
 from switchyard.operators.frames import union_all
 from switchyard.operators.head_counts import move_staff
-from switchyard.operators.ids import last_ids, record_last_ids
+from switchyard.operators.ids import LARGEST_ID, last_ids, record_last_ids
 from switchyard.operators.rules import RowRule, broken_rows, row_rules
-from switchyard.operators.skew import lookup, rows_without_keys
+from switchyard.operators.skew import hot_keys, lookup, rows_without_keys
 from switchyard.operators.windows import Total, ordered_groups
 from switchyard.schema import ALL_TABLES, TableSpec, load_levels, parents_of
+from switchyard.session import in_parallel
 from switchyard.sources.dataset import Dataset
 from switchyard.sources.scratch import materialize
 
 
 class Numbered(NamedTuple):
-    """Inserts with their serial keys, the ``last_ids`` after them, and the ``tables`` they fill."""
+    """Inserts with their serial keys, the ``last_ids`` after them, and the ``tables`` they fill.
+
+    ``exhausted`` tells that some insert got no key, because they ran out.
+    """
 
     rows: DataFrame
     last_ids: dict[str, int]
     tables: set[str]
+    exhausted: bool
 
 
 def read_inserts(form_edits: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
@@ -56,17 +62,19 @@ def insert_each(
     edits = materialize(read_inserts(form_edits, specs))
     tokens = _mark_stored(dataset, specs, edits.where("fault IS NULL"), ["edit_id", "table_name"])
     verdicts = tokens.selectExpr("edit_id", "token AS refusal", "token").limit(0)
-    for level in load_levels():
-        if names := [spec.name for spec in level if spec in specs]:
-            new_keys = verdicts.where("refusal IS NULL").select("token").dropna()
-            of_level = tokens.where(F.col("table_name").isin(names))
-            verdicts = verdicts.union(materialize(_verdicts(of_level, new_keys)))
+    levels = [names for level in load_levels() if (names := [spec.name for spec in level if spec in specs])]
+    for names in levels:
+        new_keys = verdicts.where("refusal IS NULL").select("token").dropna()
+        of_level = _verdicts(tokens.where(F.col("table_name").isin(names)), new_keys)
+        verdicts = verdicts.union(of_level if names is levels[-1] else materialize(of_level))
 
     refusals = verdicts.select("edit_id", "refusal").dropna()
     judged = edits.join(refusals, "edit_id", "left").selectExpr(
         *edits.columns, "coalesce(fault, refusal, 'inserted') AS outcome"
     )
-    changed, inserted = _append(dataset, judged.where("outcome = 'inserted'"), specs)
+    judged = materialize(judged)
+    changed, inserted = _append(dataset, assign_ids(dataset, judged.where("outcome = 'inserted'"), specs))
+    inserted = inserted.withColumn("outcome", F.expr("IF(no_id, 'no_id', outcome)"))
     outcomes = union_all([inserted, judged.where("outcome != 'inserted'")])
     return Change(changed, outcomes.select("edit_id", "table_name", "outcome", "new_id"))
 
@@ -82,6 +90,13 @@ def insert_batches(
     """
     edits = materialize(read_inserts(form_edits, specs))
     violations = materialize(_batch_violations(dataset, specs, edits))
+    numbered = assign_ids(dataset, rows_without_keys(edits, violations.select("batch_id")), specs)
+    if numbered.exhausted:
+        # Without the batches that lack a key, the others can only get the same keys or smaller ones.
+        column = by_table(specs, lambda spec: repr(spec.key[0]))
+        lacking = numbered.rows.where("no_id").selectExpr("*", "'no_id' AS rule", f"{column} AS column_name")
+        violations = materialize(violations.union(lacking.select(*violations.columns)))
+        numbered = assign_ids(dataset, rows_without_keys(edits, violations.select("batch_id")), specs)
     bad_edits = violations.selectExpr("edit_id", "'bad' AS own_fate").distinct()
     bad_batches = violations.selectExpr("batch_id", "'rolled_back' AS batch_fate").distinct()
     judged = (
@@ -89,38 +104,42 @@ def insert_batches(
         .join(bad_edits, "edit_id", "left")
         .selectExpr(*edits.columns, "coalesce(own_fate, batch_fate, 'inserted') AS outcome")
     )
-    changed, _ = _append(dataset, lookup(edits, bad_batches, "batch_id", "anti"), specs)
+    changed, _ = _append(dataset, numbered)
     return Change(changed, judged.select("edit_id", "batch_id", "table_name", "outcome")), violations
 
 
 def assign_ids(dataset: Dataset, inserts: DataFrame, specs: Sequence[TableSpec]) -> Numbered:
     """Fill blank serial keys in ``edit_id`` order, above the stored and the typed keys.
 
-    Each insert's serial key is also given as ``new_id``.
+    Each insert's serial key is also given as ``new_id``. One that would need a key beyond the largest
+    there is gets none, and is marked ``no_id``.
     """
     typed_id = by_table(specs, lambda spec: spec.key[0] if spec.serial else "CAST(NULL AS bigint)")
     keyed = inserts.selectExpr("*", f"{typed_id} AS typed_id")
     demand = keyed.groupBy("table_name").agg(
         F.expr("coalesce(max(typed_id), 0) AS largest"), F.expr("count_if(typed_id IS NULL) AS blank")
     )
-    demands = {row.table_name: row for row in demand.collect()}
-    floors = last_ids(dataset, [spec for spec in specs if spec.name in demands])
-    floors = {table: max(last, demands[table].largest) for table, last in floors.items()}
+    questions = (demand.collect, partial(last_ids, dataset, specs), partial(hot_keys, inserts, ["table_name"]))
+    demanded, stored, _ = in_parallel(dataset.spark, lambda ask: ask(), questions)
+    demands = {row.table_name: row for row in demanded}
+    floors = {table: max(stored[table], row.largest) for table, row in demands.items() if table in stored}
 
     floor = by_table(specs, lambda spec: f"CAST({floors.get(spec.name, 'NULL')} AS bigint)")
-    counted = ordered_groups(keyed, ["table_name"], ["edit_id"]).before(
+    counted = ordered_groups(keyed, ["table_name"], ["edit_id"], keys_from=inserts).before(
         blank_before=Total("IF(typed_id IS NULL, 1, 0)")
     )
     numbered = counted.rows.selectExpr(
-        *inserts.columns, f"coalesce(typed_id, {floor} + blank_before + 1) AS new_id"
+        *inserts.columns, f"coalesce(typed_id, try_add({floor}, blank_before + 1)) AS new_id"
     )
+    numbered = numbered.selectExpr("*", f"new_id IS NULL AND {floor} IS NOT NULL AS no_id")
     keys = {
         spec.key[0]: F.expr(f"IF(table_name = '{spec.name}', new_id, {spec.key[0]})")
         for spec in specs
         if spec.serial
     }
-    last = {table: floors[table] + demands[table].blank for table in floors}
-    return Numbered(numbered.withColumns(keys), last, set(demands))
+    needed = {table: floors[table] + demands[table].blank for table in floors}
+    last = {table: min(last_id, LARGEST_ID) for table, last_id in needed.items()}
+    return Numbered(numbered.withColumns(keys), last, set(demands), last != needed)
 
 
 def _mark_stored(
@@ -177,15 +196,12 @@ def _repeats(tokens: DataFrame) -> DataFrame:
     return lookup(claims, first, "token", "inner").where("stored OR edit_id > first_edit_id")
 
 
-def _append(
-    dataset: Dataset, inserts: DataFrame, specs: Sequence[TableSpec]
-) -> tuple[Dataset, DataFrame]:
+def _append(dataset: Dataset, numbered: Numbered) -> tuple[Dataset, DataFrame]:
     """The dataset with the inserts added and hires counted, and the inserts with their ids."""
-    numbered = assign_ids(dataset, inserts, specs)
     rows = materialize(numbered.rows)
     added = {
-        spec.name: rows.where(f"table_name = '{spec.name}'").select(*spec.names)
-        for spec in specs
+        spec.name: rows.where(f"table_name = '{spec.name}' AND NOT no_id").select(*spec.names)
+        for spec in ALL_TABLES
         if spec.name in numbered.tables
     }
     changed = record_last_ids(dataset.append(**added), numbered.last_ids)

@@ -3,10 +3,10 @@
 An edit depends on the earlier edits of its own key, and through the rules on those of other keys:
 its parent may have just been added, its unique value freed, or its last child deleted. All keys are
 first played side by side as if none of that stood in the way. A ledger of who holds and who needs
-each token at every moment then shows what did, and the keys with such findings are played again,
-until the findings stop changing. Since an edit depends only on earlier ones, that fixed point is
-unique and is the one-at-a-time result. The number of passes is the longest chain of edits that each
-overturn the next, not the length of the log.
+each token at every moment then shows what did. The keys whose findings changed are played again and
+the questions on the tokens that they move are answered again, until nothing changes. Since an edit
+depends only on earlier ones, that fixed point is unique and is the one-at-a-time result. The number
+of passes is the longest chain of edits that each overturn the next, not the length of the log.
 """
 
 from __future__ import annotations
@@ -32,9 +32,9 @@ from switchyard.operators.skew import lookup, rows_with_keys, rows_without_keys
 from switchyard.operators.windows import Nearest, Total, ordered_groups
 from switchyard.schema import ALL_TABLES, STOPS
 from switchyard.sources.dataset import Dataset
-from switchyard.sources.scratch import materialize, materialize_measured
+from switchyard.sources.scratch import materialize, materialize_measured, recording_scratch, release
 
-_FINDING = ["edit_id", "key", "role", "column_name"]
+_FINDING = ["edit_id", "key", "role", "column_name", "token"]
 
 
 def replay_edits(dataset: Dataset, form_edits: DataFrame) -> Change:
@@ -68,43 +68,69 @@ def _play_until_stable(dataset: Dataset, edits: DataFrame) -> DataFrame:
     # Cascades at most double a stop's events, so the same keys stay busy throughout.
     busy = busy_keys(edits, "key")
 
-    findings = questions.select(*_FINDING).limit(0)
-    played = unhindered = play(edits, findings, ALL_TABLES, busy)
+    nothing = questions.select(*_FINDING).limit(0)
+    played = unhindered = play(edits, nothing, ALL_TABLES, busy)
     in_question = rows_with_keys(_movements(unhindered), questions.select("token"))
     movements = unhindered_movements = materialize(in_question)
-    while findings := _if_changed(
-        _answers(questions, opening, movements, played).union(_cascades(births, played)), findings
-    ):
-        again = _play_hindered(edits, births, findings, busy)
-        hindered = findings.select("key")
-        played = rows_without_keys(unhindered, hindered).union(again)
-        movements = rows_without_keys(unhindered_movements, hindered).union(_movements(again))
+    tokens = union_all(entries.select("token") for entries in (questions, opening, movements))
+    owners = edits.selectExpr(f"{owner_token(STOPS)} AS owner").dropna()
+
+    found = _answers(_ledger(questions, opening, movements, played), tokens)
+    compared, unstable = _compare(found.union(_cascades(births, played, owners)), nothing)
+    replayed, superseded = unhindered.limit(0), [compared]
+    while unstable:
+        with recording_scratch() as stored:
+            findings = compared.where("holds").select(*_FINDING)
+            changed = compared.where("holds != held").select("key")
+            again = _play_again(edits, births, findings, changed, busy)
+            stale = materialize(_tokens_moved(changed, opening, movements.union(_movements(again))))
+
+            replayed = materialize(rows_without_keys(replayed, changed).union(again))
+            played = rows_without_keys(unhindered, replayed.select("key")).union(replayed)
+            movements = rows_without_keys(unhindered_movements, replayed.select("key"))
+            movements = movements.union(_movements(replayed))
+            current = [
+                rows_without_keys(findings, stale),
+                _answers(rows_with_keys(_ledger(questions, opening, movements, played), stale), tokens),
+                _cascades(rows_with_keys(births, stale.toDF("owner")), played, owners),
+            ]
+            compared, unstable = _compare(union_all(current), findings)
+        release(*superseded)
+        superseded = stored
     return played
 
 
-def _if_changed(findings: DataFrame, earlier: DataFrame) -> DataFrame | None:
-    """The distinct findings, stored, or None if they are the same as the earlier ones."""
+def _compare(findings: DataFrame, earlier: DataFrame) -> tuple[DataFrame, int]:
+    """Each finding with whether it ``holds`` now and ``held`` before, stored, and how many differ."""
     both = findings.selectExpr("*", "true AS new").union(earlier.selectExpr("*", "false"))
     compared, measured = materialize_measured(
         both.groupBy(*_FINDING).agg(F.expr("any(new) AS holds"), F.expr("any(NOT new) AS held")),
         changed=F.expr("count_if(holds != held)"),
     )
-    return compared.where("holds").select(*_FINDING) if measured["changed"] else None
+    return compared, measured["changed"]
 
 
-def _play_hindered(
-    edits: DataFrame, births: DataFrame, findings: DataFrame, busy: DataFrame | None
+def _play_again(
+    edits: DataFrame, births: DataFrame, findings: DataFrame, keys: DataFrame, busy: DataFrame | None
 ) -> DataFrame:
-    """Play the keys that have findings. A cascade becomes one more event of its stop."""
+    """Play some keys under their findings. A cascade becomes one more event of its stop."""
+    findings = rows_with_keys(findings, keys)
     stops = births.where("edit_id IS NULL").select("table_name", "key", "start")
     cascades = lookup(findings.where("role = 'cascade'"), stops, "key", "inner")
-    events = [
-        rows_with_keys(edits, findings.select("key")),
-        cascades.selectExpr("edit_id", *stops.columns, "'cascade' AS op"),
-    ]
+    events = [rows_with_keys(edits, keys), cascades.selectExpr("edit_id", *stops.columns, "'cascade' AS op")]
     return play(union_all(events), findings.where("role != 'cascade'"), ALL_TABLES, busy)
 
 
+def _tokens_moved(keys: DataFrame, opening: DataFrame, movements: DataFrame) -> DataFrame:
+    """The tokens whose ledger or cascades can depend on how these keys are played."""
+    moved = [
+        keys.toDF("token"),
+        rows_with_keys(movements, keys).select("token"),
+        rows_with_keys(opening, keys.toDF("owner")).select("token"),
+    ]
+    return union_all(moved).distinct()
+
+
 def _opening_ledger(dataset: Dataset, edits: DataFrame, questions: DataFrame) -> DataFrame:
     """How many stored rows hold (``holders``) and need (``needers``) each token in question.
 
@@ -163,17 +189,13 @@ def _movements(played: DataFrame) -> DataFrame:
     )
 
 
-def _answers(
+def _ledger(
     questions: DataFrame, opening: DataFrame, movements: DataFrame, played: DataFrame
 ) -> DataFrame:
-    """The questions whose answer, by the ledger at that moment, stands in their edit's way.
-
-    Whether a parent exists follows the new answers on its deletes, not how those were last played.
-    Otherwise a parent and its children could overturn each other in turn, one step per pass.
-    """
+    """All that happens to the tokens, and all questions about them."""
     first_deleted = _route_deletions(played).groupBy("owner").agg(F.min("edit_id").alias("edit_id"))
     released = lookup(opening.where("owner IS NOT NULL"), first_deleted, "owner", "inner")
-    ledger = union_all(
+    return union_all(
         [
             opening,
             released.selectExpr("token", "edit_id", "-needers AS needers"),
@@ -181,9 +203,17 @@ def _answers(
             questions.withColumn("phase", F.lit(1)),
         ]
     )
+
+
+def _answers(ledger: DataFrame, tokens: DataFrame) -> DataFrame:
+    """The questions whose answer, by the ledger at that moment, stands in their edit's way.
+
+    Whether a parent exists follows the new answers on its deletes, not how those were last played.
+    Otherwise a parent and its children could overturn each other in turn, one step per pass.
+    """
     existence = "CASE WHEN holders > 0 THEN true WHEN role = 'key' AND needed_by <= 0 THEN false END"
     balances = (
-        ordered_groups(ledger, ["token"], ["edit_id", "phase", "owner"])
+        ordered_groups(ledger, ["token"], ["edit_id", "phase", "owner"], keys_from=tokens)
         .before(held_by=Total("holders"), needed_by=Total("needers"))
         .before(present=Nearest(existence))
     )
@@ -210,7 +240,7 @@ def _stop_births(edits: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _cascades(births: DataFrame, played: DataFrame) -> DataFrame:
+def _cascades(births: DataFrame, played: DataFrame, owners: DataFrame) -> DataFrame:
     """The deletion of its route that next follows each birth of a stop.
 
     Refused inserts count too. Their cascades do nothing, but waiting to see which are accepted would
@@ -219,8 +249,9 @@ def _cascades(births: DataFrame, played: DataFrame) -> DataFrame:
     deletions = _route_deletions(played).selectExpr("owner", "edit_id", "edit_id AS deletion")
     timeline = union_all([births.select("key", "owner", "edit_id"), deletions])
     return (
-        ordered_groups(timeline, ["owner"], ["edit_id", "key"])
+        ordered_groups(timeline, ["owner"], ["edit_id", "key"], keys_from=owners)
         .after(next_deletion=Nearest("deletion"))
         .rows.dropna(subset=["key", "next_deletion"])
-        .selectExpr("next_deletion AS edit_id", "key", "'cascade' AS role", "'' AS column_name")
+        .selectExpr("next_deletion", "key", "'cascade'", "''", "owner")
+        .toDF(*_FINDING)
     )

@@ -12,12 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from switchyard.operators.edits.tokens import key_token
+from switchyard.operators.edits.tokens import stored_rows
 from switchyard.operators.edits.typed import APPLIED, Change, by_table, first_broken_rule
 from switchyard.operators.folding import fold_in_order
-from switchyard.operators.frames import union_all
 from switchyard.operators.head_counts import move_staff, station_moves
-from switchyard.operators.skew import lookup, rows_with_keys
+from switchyard.operators.skew import lookup
 from switchyard.schema import TableSpec, column_types
 from switchyard.sources.dataset import Dataset
 from switchyard.sources.scratch import materialize, materialize_measured
@@ -26,21 +25,19 @@ from switchyard.sources.scratch import materialize, materialize_measured
 def with_stored_rows(dataset: Dataset, edits: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     """Add the stored row of each edit's ``key`` as ``start``.
 
-    ``refusal`` is ``bad_key`` or ``unreadable`` for the edits that cannot be played at all.
+    ``refusal`` is ``no_id``, ``bad_key`` or ``unreadable`` for the edits that cannot be played at all.
     """
     edits = materialize(edits)
-    stored = union_all(
-        dataset[spec.name].selectExpr(f"{key_token(spec)} AS key", "*") for spec in specs
-    )
     row = F.struct(*column_types(specs))
     versions = (
-        rows_with_keys(stored, edits.select("key"))
-        .groupBy("key")
+        stored_rows(dataset, specs, edits.selectExpr("key AS token"))
+        .groupBy(F.col("token").alias("key"))
         .agg(F.min(row).alias("one"), F.max(row).alias("other"))
     )
     start = _state(specs, "one.{name}", present="one IS NOT NULL", ambiguous="NOT one <=> other")
-    refusal = """CASE WHEN key IS NULL THEN 'bad_key'
-                      WHEN op != 'delete' AND size(unreadable) > 0 THEN 'unreadable' END"""
+    serial = by_table(specs, lambda spec: spec.serial)
+    refusal = f"""CASE WHEN key IS NULL THEN IF(op = 'insert' AND {serial}, 'no_id', 'bad_key')
+                       WHEN op != 'delete' AND size(unreadable) > 0 THEN 'unreadable' END"""
     matched = lookup(edits, versions, "key")
     return materialize(matched.selectExpr(*edits.columns, f"{start} AS start", f"{refusal} AS refusal"))
 

@@ -3,6 +3,9 @@
 A *token* names a key (``stations/17``, ``route_data/4/2``) or a unique value
 (``crews.crew_name/Night``) as text. A row holds the tokens of its key and unique values, and needs
 those of its parents, so every rule that spans rows becomes a question about tokens.
+
+Only edits, and the stored rows that they turn out to concern, are ever spelled as text. The stored
+tables are matched on *slots*: their own typed values, in four columns that have room for any key.
 """
 
 from __future__ import annotations
@@ -13,13 +16,19 @@ from pyspark.sql import DataFrame
 
 from switchyard.operators.edits.typed import by_table
 from switchyard.operators.frames import union_all
-from switchyard.operators.skew import rows_with_keys
-from switchyard.schema import ALL_TABLES, ColumnSpec, TableSpec
+from switchyard.operators.skew import lookup
+from switchyard.schema import ALL_TABLES, ID, INTEGER, TEXT, ColumnSpec, TableSpec
 from switchyard.sources.dataset import Dataset
 
 # SQL for an edit's ``key`` token without the name of its table.
 KEY_TEXT = "substr(key, length(table_name) + 2)"
 
+# What a token can name, by the text before its first slash. No key has two columns of one type.
+_KINDS = {spec.name: spec.columns[: spec.key_size] for spec in ALL_TABLES} | {
+    f"{spec.name}.{column.name}": (column,) for spec in ALL_TABLES for column in spec.unique_columns
+}
+_UNUSED_SLOT_FIELDS = {ID: "0L", INTEGER: "0", TEXT: "''"}
+
 
 def key_token(spec: TableSpec, row: str = "") -> str:
     """SQL for the token of a row's key; null if a part of the key is."""
@@ -79,16 +88,25 @@ def token_list(specs: Sequence[TableSpec], row: str = "") -> str:
     return by_table(specs, of_table)
 
 
+def stored_rows(dataset: Dataset, specs: Sequence[TableSpec], wanted: DataFrame) -> DataFrame:
+    """The stored rows whose key is a wanted ``token``, each with that token."""
+    tables = (dataset[spec.name].selectExpr(_rows([_slot(spec.name)]), "*") for spec in specs)
+    return _only_wanted(tables, wanted)
+
+
 def stored_holders(dataset: Dataset, specs: Sequence[TableSpec], wanted: DataFrame) -> DataFrame:
     """The distinct pairs of a wanted ``token`` and the ``key`` of a stored row that holds it."""
 
     def held(spec: TableSpec) -> DataFrame:
-        tokens = [key_token(spec), *(value_token(spec, each) for each in spec.unique_columns)]
-        return dataset[spec.name].selectExpr(
-            f"explode(array({', '.join(tokens)})) AS token", f"{key_token(spec)} AS key"
-        )
+        slots = [_slot(spec.name), *(_slot(f"{spec.name}.{each.name}") for each in spec.unique_columns)]
+        holder = spec.key[0] if spec.unique_columns else "0L"
+        return dataset[spec.name].selectExpr(_rows(slots), f"{holder} AS holder")
 
-    return _only_wanted(map(held, specs), wanted).drop("owner")
+    kind = "substring_index(token, '/', 1)"
+    key = f"IF(contains({kind}, '.'), concat(substring_index(token, '.', 1), '/', holder), token) AS key"
+    if not specs:
+        return wanted.selectExpr("token", "token AS key").limit(0)
+    return _only_wanted(map(held, specs), wanted).selectExpr("token", key).distinct()
 
 
 def stored_blockers(dataset: Dataset, specs: Sequence[TableSpec], wanted: DataFrame) -> DataFrame:
@@ -97,23 +115,45 @@ def stored_blockers(dataset: Dataset, specs: Sequence[TableSpec], wanted: DataFr
     It has that ``token``, and the ``key`` and ``owner`` of the row that is in the way.
     """
     parents = {spec.name for spec in specs}
-    frames = []
+    children = {}
     for child in ALL_TABLES:
-        columns = [key for key in child.foreign_keys if key.parent in parents and not key.cascade]
-        if columns:
-            frames.append(
-                dataset[child.name].selectExpr(
-                    f"explode(array({', '.join(map(parent_token, columns))})) AS token",
-                    f"{key_token(child)} AS key",
-                    f"{owner_token(child)} AS owner",
-                    f"'{child.name}' AS child",
-                    "*",
-                )
-            )
-    return _only_wanted(frames, wanted).select("token", "key", "owner")
+        blocking = (key for key in child.foreign_keys if key.parent in parents and not key.cascade)
+        if slots := [_slot(key.parent, [key.name]) for key in blocking]:
+            children[child] = dataset[child.name].selectExpr(_rows(slots), f"'{child.name}' AS table_name", "*")
+    if not children:
+        return wanted.selectExpr("token", "token AS key", "token AS owner").limit(0)
+    found = _only_wanted(children.values(), wanted).distinct()
+    return found.selectExpr(
+        "token", f"{by_table(children, key_token)} AS key", f"{by_table(children, owner_token)} AS owner"
+    )
+
+
+def _slot(kind: str, values: Sequence[str] = ()) -> str:
+    """SQL for the slot of a key or unique value: by default, that of the row's own columns."""
+    columns = _KINDS[kind]
+    given = zip(columns, values or [column.name for column in columns])
+    fields = _UNUSED_SLOT_FIELDS | {column.type: f"CAST({value} AS {column.type})" for column, value in given}
+    named = ", ".join(f"{value} AS {name}_value" for name, value in fields.items())
+    return f"struct({list(_KINDS).index(kind)} AS kind, {named})"
+
+
+def _rows(slots: Sequence[str]) -> str:
+    return f"inline(array({', '.join(slots)}))"
 
 
 def _only_wanted(tables: Iterable[DataFrame], wanted: DataFrame) -> DataFrame:
     """Filter first: while the edits are few, the stored tables are scanned but never shuffled."""
-    no_rows = wanted.selectExpr("token", "token AS key", "token AS owner").limit(0)
-    return rows_with_keys(union_all([no_rows, *tables]), wanted.select("token")).distinct()
+    parts = ["split_part(rest, '/', 1)", "split_part(rest, '/', 2)"]
+    cases = " ".join(
+        f"WHEN '{kind}' THEN {_slot(kind, parts if len(columns) > 1 else ['rest'])}"
+        for kind, columns in _KINDS.items()
+    )
+    slots = (
+        wanted.select("token")
+        .dropna()
+        .distinct()
+        .selectExpr("token", "substr(token, instr(token, '/') + 1) AS rest")
+        .selectExpr("token", f"inline(array(CASE substring_index(token, '/', 1) {cases} END))")
+    )
+    slot = slots.columns[1:]
+    return lookup(union_all(tables), slots, slot, "inner").drop(*slot)

@@ -14,6 +14,8 @@ from switchyard.operators.frames import union_all
 from switchyard.schema import ALL_TABLES, TableSpec
 from switchyard.sources.dataset import Dataset
 
+LARGEST_ID = 2**63 - 1
+
 _PROPERTY = "last_ids"
 
 

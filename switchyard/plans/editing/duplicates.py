@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from switchyard.operators.frames import union_all
 from switchyard.operators.graph import connected_components
 from switchyard.operators.head_counts import with_counts
-from switchyard.operators.skew import lookup
+from switchyard.operators.ids import last_ids, record_last_ids
+from switchyard.operators.skew import lookup, lookup_each
 from switchyard.schema import STATIONS, UNKNOWN_ADDRESS, columns_pointing_to
 from switchyard.sources.dataset import Dataset, Source, open_dataset
 from switchyard.sources.scratch import materialize
@@ -60,9 +61,8 @@ def _merged(dataset: Dataset, groups: DataFrame) -> Dataset:
     changed = {"stations": with_counts(stations.join(totals, "station_id"), "group_count")}
     replaced = groups.where("station_id != survivor_id").select("station_id", "survivor_id")
     for table, columns in columns_pointing_to("stations").items():
-        rows = stored = dataset[table]
-        for column in columns:
-            rows = lookup(rows, replaced.toDF(column, "survivor_id"), column, keys_from=stored)
-            rows = rows.withColumn(column, F.coalesce("survivor_id", column)).select(*stored.columns)
-        changed[table] = rows
-    return dataset.replace(**changed)
+        stored = dataset[table]
+        rows = lookup_each(stored, [replaced.toDF(column, f"new_{column}") for column in columns])
+        repointed = {column: F.coalesce(f"new_{column}", column) for column in columns}
+        changed[table] = rows.withColumns(repointed).select(*stored.columns)
+    return record_last_ids(dataset, last_ids(dataset, [STATIONS])).replace(**changed)

@@ -20,7 +20,8 @@ def insert_rows(spark: SparkSession, source: Source, output: str | None = None)
     """Add the typed-in rows of all tables; return each insert's ``outcome`` and ``new_id``.
 
     The outcome is the first that fits: ``empty``, ``unreadable``, ``not_null``, ``max_length``,
-    ``tax_id``, ``time_order``, ``foreign_key``, ``duplicate``, or else ``inserted``.
+    ``tax_id``, ``time_order``, ``foreign_key``, ``duplicate``, ``no_id`` (the serial keys have run
+    out), or else ``inserted``.
     """
     dataset = open_dataset(spark, source)
     change = insert_each(dataset, dataset["form_edits"])

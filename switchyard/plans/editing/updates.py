@@ -31,7 +31,10 @@ def update_routes(spark: SparkSession, source: Source, output: str | None = None
     """Apply the typed-in route updates; return each route with how many it took and refused."""
     dataset = open_dataset(spark, source)
     change = update_each(dataset, dataset["form_edits"], [ROUTES])
-    routes = publish_change(change, output)["routes"].dropDuplicates(["route_id"])
+    routes = publish_change(change, output)["routes"]
+    # A table that has changed was written without its copies.
+    if change.dataset.tables["routes"] is dataset.tables["routes"]:
+        routes = routes.distinct()
     tally = change.outcomes.groupBy(F.expr(f"CAST({KEY_TEXT} AS bigint) AS route_id")).agg(
         F.expr("count_if(outcome = 'updated') AS applied"),
         F.expr("count_if(outcome != 'updated') AS refused"),

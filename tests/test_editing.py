@@ -9,7 +9,8 @@ import pytest
 
 from switchyard import TABLES, open_dataset
 from switchyard.operators.edits import replay
-from switchyard.plans.editing import deletes, inserts, updates
+from switchyard.operators.ids import LARGEST_ID
+from switchyard.plans.editing import deletes, duplicates, inserts, updates
 from tests.compare import assert_same_rows, rows_of
 from tests.one_at_a_time import Database
 
@@ -68,12 +69,15 @@ ROUTE = {
 }
 
 
-def assert_replayed_exactly(spark, export, output, edits):
-    log = [
+def logged(edits) -> list[dict]:
+    return [
         {"edit_id": number, "op": op, "table_name": table, **fields}
         for number, (op, table, fields) in enumerate(edits)
     ]
-    folder = export(stations=[(1, "А")], trains=[(1,)], form_edits=log)
+
+
+def assert_replayed_exactly(spark, export, output, edits):
+    folder = export(stations=[(1, "А")], trains=[(1,)], form_edits=logged(edits))
     database = Database(folder)
     assert_same_rows(updates.replay_form_edits(spark, folder, output), database.replay())
     assert_tables_match(spark, output, database)
@@ -91,11 +95,43 @@ def test_a_route_that_comes_and_goes_again_and_again_takes_few_passes(spark, exp
         assert_replayed_exactly(spark, export, output, cycle * 200 + cycle[:2])
 
 
-def test_edits_that_each_overturn_the_next_come_out_right(spark, export, output):
+def test_edits_that_each_overturn_the_next_come_out_right_and_leave_the_rest_alone(spark, export, output):
     # Every route just misses its station, but would have kept it alive. This takes a pass per cycle.
     cycle = [
         ("delete", "stations", {"station_id": "1"}),
         ("insert", "routes", ROUTE),
         ("insert", "stations", {"station_id": "1", "name": "Б"}),
     ]
-    assert_replayed_exactly(spark, export, output, cycle * 4)
+    unrelated = [("insert", "crews", {"crew_name": f"Бригада {number // 2}"}) for number in range(200)]
+    answer, ledger_sizes = replay._answers, []
+
+    def measured(ledger, tokens):
+        ledger_sizes.append(ledger.count())
+        return answer(ledger, tokens)
+
+    with patch.object(replay, "_answers", measured):
+        assert_replayed_exactly(spark, export, output, cycle * 4 + unrelated)
+    assert ledger_sizes[0] > 400 and max(ledger_sizes[2:]) < 100
+
+
+def test_an_id_that_was_merged_away_is_never_handed_out_again(spark, export, output):
+    twins = [(1, "А", "0000000001"), (2, "Б", "0000000001")]
+    folder = export(stations=twins, form_edits=logged([("insert", "stations", {"name": "В"})]))
+    duplicates.merge_duplicate_stations(spark, folder, output)
+    merged = open_dataset(spark, output).with_files(form_edits=f"{folder}/form_edits.parquet")
+    assert_same_rows(inserts.insert_stations(spark, merged).select("station_id", "name"), [(1, "А"), (3, "В")])
+
+
+def test_inserts_that_can_get_no_id_are_set_aside(spark, export, output):
+    edits = [
+        ("insert", "crews", {"batch_id": 1, "crew_id": str(LARGEST_ID), "crew_name": "А"}),
+        ("insert", "crews", {"batch_id": 2, "crew_name": "Б"}),
+        ("insert", "positions", {"batch_id": 2, "position_name": "В"}),
+    ]
+    folder = export(form_edits=logged(edits))
+    outcomes = inserts.insert_rows(spark, folder, output).select("outcome", "new_id")
+    assert_same_rows(outcomes, [("inserted", LARGEST_ID), ("no_id", None), ("inserted", 1)])
+    published = open_dataset(spark, output)
+    assert_same_rows(published["rejected_edits"].select("edit_id", "reason"), [(1, "no_id")])
+    assert_same_rows(published["crews"], [(LARGEST_ID, "А")])
+    assert_same_rows(inserts.validate_batch(spark, folder), [(1, 1, 0, True), (2, 2, 1, False)])
