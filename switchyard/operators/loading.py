@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from switchyard.operators.rules import row_rules
+from switchyard.operators.rules import dangling, references, row_rules
 from switchyard.operators.skew import lookup
-from switchyard.schema import TableSpec, load_levels
+from switchyard.schema import TableSpec, load_levels, parents_of
 from switchyard.session import in_parallel
 from switchyard.sources.dataset import Dataset
 from switchyard.sources.scratch import materialize, materialize_measured
@@ -62,18 +62,19 @@ def judge_dataset(raw: Dataset) -> dict[str, JudgedTable]:
 
 def judge_table(raw: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> JudgedTable:
     """Judge one table's raw rows, given the loaded rows of its parent tables."""
+    broken = [f"{name} IS NULL" for name in spec.key] + [rule.broken for rule in row_rules(spec)]
+    invalid = f"({' OR '.join(broken)}) IS TRUE"
     rows = raw.groupBy(*spec.names).agg(F.count("*").alias("occurrences"))
-    orphaned = ["false"]
-    for column in spec.foreign_keys:
-        parent = parents[column.parent]
-        keys = parent.selectExpr(f"{parent.columns[0]} AS {column.name}", f"1 AS _{column.name}")
-        rows = lookup(rows, keys, column.name, keys_from=raw)
-        orphaned.append(f"{column.name} IS NOT NULL AND _{column.name} IS NULL")
-    invalid = [f"{name} IS NULL" for name in spec.key] + [rule.broken for rule in row_rules(spec)]
-    outcome = (
-        f"CASE WHEN {' OR '.join(invalid)} THEN 'invalid'"
-        f" WHEN {' OR '.join(orphaned)} THEN 'orphans' ELSE 'loaded' END AS outcome"
-    )
+    if spec.foreign_keys:
+        # References are checked apart from their rows. A hash tells apart the rows of one key.
+        version = f"xxhash64({', '.join(key.name for key in spec.foreign_keys)}) AS version"
+        used = references(raw.where(f"NOT ({invalid})"), spec, *spec.key, version)
+        found = dangling(used, {parent.name: parents[parent.name] for parent in parents_of([spec])})
+        marks = materialize(found.selectExpr(*spec.key, "version", "true AS orphaned").distinct())
+        rows = lookup(rows.selectExpr("*", version), marks, [*spec.key, "version"])
+    else:
+        rows = rows.withColumn("orphaned", F.lit(False))
+    outcome = f"CASE WHEN {invalid} THEN 'invalid' WHEN orphaned THEN 'orphans' ELSE 'loaded' END AS outcome"
     screened = materialize(rows.selectExpr(*spec.names, "occurrences", outcome))
     return JudgedTable(spec, _mark_conflicts(screened, spec))
 

@@ -6,7 +6,8 @@ A null passes every rule except ``not_null`` and ``primary_key``. Each function
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 from switchyard.operators.frames import literal_rows, union_all
 from switchyard.operators.ids import table_sizes
 from switchyard.operators.skew import clustered, lookup
-from switchyard.schema import ALL_TABLES, ColumnSpec, TableSpec
+from switchyard.schema import ALL_TABLES, TableSpec, parents_of
 from switchyard.sources.dataset import Dataset
+from switchyard.sources.scratch import materialize
 
 
 class RulesBroken(Exception):
@@ -64,8 +66,12 @@ def declared_rules(spec: TableSpec) -> list[tuple[str, str]]:
 
 def row_key(spec: TableSpec) -> str:
     """SQL for the column ``row_key``: the key's parts joined by slashes, a null as empty text."""
+    return f"{_key_text(spec)} AS row_key"
+
+
+def _key_text(spec: TableSpec) -> str:
     parts = ", ".join(f"coalesce(CAST({name} AS string), '')" for name in spec.key)
-    return f"concat_ws('/', {parts}) AS row_key"
+    return f"concat_ws('/', {parts})"
 
 
 def broken_rows(rows: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
@@ -102,11 +108,39 @@ def rows_sharing(rows: DataFrame, spec: TableSpec, column: str) -> DataFrame:
     return lookup(filled, holders.where("sharers > 1"), column, "inner")
 
 
-def orphans(rows: DataFrame, spec: TableSpec, column: ColumnSpec, parent: DataFrame) -> DataFrame:
-    """The key and ``column`` of the rows where it holds a value that no row of ``parent`` has."""
-    filled = rows.select(*dict.fromkeys([*spec.key, column.name])).dropna(subset=column.name)
-    keys = parent.selectExpr(f"{parent.columns[0]} AS {column.name}").distinct()
-    return lookup(filled, keys, column.name, "anti")
+def references(rows: DataFrame, spec: TableSpec, *keep: str) -> DataFrame:
+    """One row per filled foreign key: ``keep``, its ``column_name``, its ``parent_table`` and the ``id``."""
+    stacked = ", ".join(f"'{key.name}', '{key.parent}', {key.name}" for key in spec.foreign_keys)
+    listed = f"stack({len(spec.foreign_keys)}, {stacked}) AS (column_name, parent_table, id)"
+    return rows.selectExpr(*keep, listed).where("id IS NOT NULL")
+
+
+def dangling(used: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``references`` whose id is in the first column of no row of their parent.
+
+    One aggregation over the bare ids, for all parents at once, finds those that are missing. It
+    collapses a hub's references before the shuffle, and only the missing ids are joined back.
+    """
+    mentions = [
+        used.selectExpr("parent_table", "id", "false AS held"),
+        *(rows.selectExpr(f"'{name}'", rows.columns[0], "true") for name, rows in parents.items()),
+    ]
+    ids = reduce(DataFrame.union, mentions).groupBy("parent_table", "id").agg(F.max("held").alias("held"))
+    missing = materialize(ids.where("NOT held").drop("held"))
+    return lookup(used, missing, missing.columns, "inner")
+
+
+def orphans(dataset: Dataset, specs: Sequence[TableSpec] = ALL_TABLES) -> DataFrame:
+    """The ``dangling`` references of some tables, with their ``table_name`` and ``row_key``."""
+    children = [spec for spec in specs if spec.foreign_keys]
+    used = union_all(
+        references(dataset[spec.name], spec, f"'{spec.name}' AS table_name", *spec.key) for spec in children
+    )
+    found = dangling(used, {spec.name: dataset[spec.name] for spec in parents_of(children)})
+    keys = " ".join(f"WHEN '{spec.name}' THEN {_key_text(spec)}" for spec in children)
+    return found.selectExpr(
+        "table_name", "column_name", f"CASE table_name {keys} END AS row_key", "parent_table", "id"
+    )
 
 
 def violations(dataset: Dataset, specs: Sequence[TableSpec] = ALL_TABLES) -> DataFrame:
@@ -115,7 +149,11 @@ def violations(dataset: Dataset, specs: Sequence[TableSpec] = ALL_TABLES) -> Dat
     The rows of one repeated key cannot be told apart by key, so they are listed once with their
     number in ``bad_rows``; for all other rules it is 1.
     """
-    return union_all(found for spec in specs for found in _table_violations(dataset, spec))
+    found = [each for spec in specs for each in _table_violations(dataset, spec)]
+    if parents_of(specs):
+        columns = ["table_name", "'foreign_key' AS rule", "column_name", "row_key", "1L AS bad_rows"]
+        found.append(orphans(dataset, specs).selectExpr(*columns))
+    return union_all(found)
 
 
 def _table_violations(dataset: Dataset, spec: TableSpec) -> Iterator[DataFrame]:
@@ -134,9 +172,6 @@ def _table_violations(dataset: Dataset, spec: TableSpec) -> Iterator[DataFrame]:
         yield listed(broken_rows(rows, rules), "rule", "column_name")
     for column in spec.unique_columns:
         yield listed(rows_sharing(rows, spec, column.name), "'unique'", f"'{column.name}'")
-    for column in spec.foreign_keys:
-        dangling = orphans(rows, spec, column, dataset[column.parent])
-        yield listed(dangling, "'foreign_key'", f"'{column.name}'")
 
 
 def scorecard(

@@ -1,4 +1,4 @@
-"""Answering many searches with one pass over each searched column."""
+"""Answering many searches with one pass over each searched table."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from itertools import groupby, islice
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from switchyard.functions.text import matches_search, search_form
+from switchyard.functions.text import matches_search, search_form, text_form
 from switchyard.operators.frames import literal_rows, union_all
 from switchyard.operators.skew import lookup
 from switchyard.schema import TABLES
@@ -16,10 +16,7 @@ from switchyard.sources.dataset import Dataset, Source, open_dataset
 from switchyard.sources.scratch import materialize
 
 _SEARCH = ["table_name", "column_name", "search_text"]
-_ANSWER_SCHEMA = (
-    "table_name string, column_name string, search_text string, "
-    "matching_rows bigint, matching_values bigint"
-)
+_SEARCH_SCHEMA = "table_name string, column_name string, search_text string, search int"
 _SEARCHES_PER_PASS = 256
 
 
@@ -31,49 +28,36 @@ def filter_text_search(spark: SparkSession, source: Source) -> DataFrame:
     """
     dataset = open_dataset(spark, source)
     requests = dataset["search_requests"]
-    answers = [literal_rows(spark, [], _ANSWER_SCHEMA)]
-    for page in _pages(requests):
-        by_column = groupby(page, key=lambda search: (search.table_name, search.column_name))
-        answered = union_all(
-            _answer(dataset, table, column, [search.search_text for search in searches])
-            for (table, column), searches in by_column
-        )
-        answers.append(materialize(answered))
-    answered = lookup(requests, union_all(answers), _SEARCH)
+    answers = [materialize(_answers(dataset, page)) for page in search_pages(requests)]
+    answered = lookup(requests, union_all(answers or [_answers(dataset, [])]), _SEARCH)
     return answered.select("request_id", "matching_rows", "matching_values")
 
 
-def _pages(requests: DataFrame) -> Iterator[list[Row]]:
-    """The distinct searches of real columns, those of one column next to each other."""
-    ordered = requests.select(*_SEARCH).dropna().distinct().orderBy(*_SEARCH)
+def search_pages(requests: DataFrame) -> Iterator[list[Row]]:
+    """The distinct searches of real columns, a few hundred at a time."""
     searches = (
         search
-        for search in ordered.toLocalIterator()
+        for search in requests.select(*_SEARCH).dropna().distinct().toLocalIterator()
         if search.table_name in TABLES and search.column_name in TABLES[search.table_name].names
     )
-    while page := list(islice(searches, _SEARCHES_PER_PASS)):
+    while page := sorted(islice(searches, _SEARCHES_PER_PASS)):
         yield page
 
 
-def _answer(dataset: Dataset, table: str, column: str, texts: Sequence[str]) -> DataFrame:
-    """Count each value first, so that the patterns run once per distinct value, not per row."""
-    values = dataset[table].groupBy(column).count().withColumn("form", search_form(F.col(column)))
-    matched = values.select(
-        "form",
-        "count",
-        *(
-            (matches_search(F.col("form"), text) if text else F.lit(True)).alias(f"match_{number}")
-            for number, text in enumerate(texts)
-        ),
-    )
-    answers = [
-        F.struct(
-            F.lit(text).alias("search_text"),
-            F.expr(f"coalesce(sum(IF(match_{number}, count, 0)), 0) AS matching_rows"),
-            F.expr(f"count_if(match_{number} AND form IS NOT NULL) AS matching_values"),
-        )
-        for number, text in enumerate(texts)
-    ]
-    return matched.agg(F.array(*answers).alias("answers")).selectExpr(
-        f"'{table}' AS table_name", f"'{column}' AS column_name", "inline(answers)"
+def _answers(dataset: Dataset, page: Sequence[Row]) -> DataFrame:
+    """Patterns are tried during the scan, so only values that match one are shuffled and counted."""
+    numbered = [{**search.asDict(), "search": number} for number, search in enumerate(page)]
+    searches = literal_rows(dataset.spark, numbered, _SEARCH_SCHEMA)
+    matches = [literal_rows(dataset.spark, [], "search int, value string")]
+    for table, of_table in groupby(numbered, key=lambda search: search["table_name"]):
+        tried = []
+        for search in of_table:
+            value, text = F.col(search["column_name"]), search["search_text"]
+            matched = matches_search(search_form(value), text) if text else F.lit(True)
+            tried += [F.when(matched, search["search"]), text_form(value)]
+        stacked = dataset[table].select(F.stack(F.lit(len(tried) // 2), *tried).alias("search", "value"))
+        matches.append(stacked.where("search IS NOT NULL"))
+    counts = union_all(matches).groupBy("search").agg(
+        F.count("*").alias("matching_rows"), F.count_distinct("value").alias("matching_values")
     )
+    return searches.join(counts, "search", "left").fillna(0)

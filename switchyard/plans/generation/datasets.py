@@ -151,11 +151,11 @@ def gen_routes_with_stops(
     start: str = "2025-01-01",
 ) -> DataFrame:
     """The test routes, each with its stop beside it if it has one."""
-    make = Generator(spark, _size(spark, source, size), seed, start)
-    stops = make.stops().toDF(
-        "route_id", "stop_number", "stop_station_id", "stop_arrival", "stop_departure"
+    routes = Generator(spark, _size(spark, source, size), seed, start).routes_with_stops()
+    own = routes.columns[:-1]
+    return routes.select(*own, "stop.*").toDF(
+        *own, "stop_number", "stop_station_id", "stop_arrival", "stop_departure"
     )
-    return make.routes().join(stops, "route_id", "left")
 
 
 def _size(spark: SparkSession, source: Source | None, size: int | None) -> int:

@@ -117,15 +117,26 @@ class Generator:
         return self._series(table).withColumn("slot", add_hours(moment(self.start), hours))
 
     def routes(self) -> DataFrame:
-        times = {"departure_time": F.col("slot"), "arrival_time": add_hours(F.col("slot"), _JOURNEY_HOURS)}
-        columns = {"route_id": F.col("id"), **self._parents(ROUTES), **times}
-        return self.departure_slots().withColumns(columns).select(*ROUTES.names)
+        return self.departure_slots().withColumns(self._route()).select(*ROUTES.names)
 
     def stops(self) -> DataFrame:
         """One stop for each route in the first half."""
+        return self.departure_slots("route_data").withColumns(self._stop()).select(*STOPS.names)
+
+    def routes_with_stops(self) -> DataFrame:
+        """The routes with their ``stop`` as a struct, null for the second half."""
+        stop = F.struct(*(self._stop()[name].alias(name) for name in STOPS.names[1:]))
+        has_stop = F.col("id") <= self.row_count("route_data")
+        columns = {**self._route(), "stop": F.when(has_stop, stop)}
+        return self.departure_slots().withColumns(columns).select(*ROUTES.names, "stop")
+
+    def _route(self) -> dict[str, Column]:
+        times = {"departure_time": F.col("slot"), "arrival_time": add_hours(F.col("slot"), _JOURNEY_HOURS)}
+        return {"route_id": F.col("id"), **self._parents(ROUTES), **times}
+
+    def _stop(self) -> dict[str, Column]:
         times = {name: add_hours(F.col("slot"), hours) for name, hours in _STOP_HOURS.items()}
-        columns = {**self._parents(STOPS), "route_id": F.col("id"), "stop_number": F.lit(1), **times}
-        return self.departure_slots("route_data").withColumns(columns).select(*STOPS.names)
+        return {**self._parents(STOPS), "route_id": F.col("id"), "stop_number": F.lit(1), **times}
 
     def _series(self, table: str) -> DataFrame:
         return self.spark.range(1, self.row_count(table) + 1, numPartitions=self._tasks(table))

@@ -113,18 +113,7 @@ def check_unique(spark: SparkSession, source: Source) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The foreign keys that point to no row. A parent counts even if it is faulty itself."""
-    dataset = open_dataset(spark, source)
-    return union_all(
-        rules.orphans(dataset[spec.name], spec, column, dataset[column.parent]).selectExpr(
-            f"'{spec.name}' AS table_name",
-            f"'{column.name}' AS column_name",
-            row_key(spec),
-            f"'{column.parent}' AS parent_table",
-            f"{column.name} AS missing_id",
-        )
-        for spec in ALL_TABLES
-        for column in spec.foreign_keys
-    )
+    return rules.orphans(open_dataset(spark, source)).withColumnRenamed("id", "missing_id")
 
 
 def _rows_breaking(

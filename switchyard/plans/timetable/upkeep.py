@@ -10,10 +10,11 @@ from switchyard.operators.calls import stops_with
 from switchyard.operators.frames import union_all
 from switchyard.operators.ids import last_ids, record_last_ids
 from switchyard.operators.ordering import number_rows
+from switchyard.operators.rules import references
 from switchyard.operators.skew import lookup
 from switchyard.operators.windows import Greatest, ordered_groups
 from switchyard.schema import ROUTES, STOPS
-from switchyard.sources.dataset import Source, open_dataset, publish_table
+from switchyard.sources.dataset import Dataset, Source, open_dataset, publish_table
 from switchyard.sources.layouts import Layout
 from switchyard.sources.scratch import materialize, materialize_measured
 
@@ -28,7 +29,7 @@ def route_timetable(spark: SparkSession, source: Source, output: str | None = No
     value, so they have to fit in one row.
     """
     dataset = open_dataset(spark, source)
-    routes, stops, trains = dataset["routes"], dataset["route_data"], dataset["trains"]
+    routes, stops = dataset["routes"], dataset["route_data"]
     names = dataset["stations"].select("station_id", "name")
 
     routed = stops_with(stops, routes.select("route_id").distinct())
@@ -41,28 +42,37 @@ def route_timetable(spark: SparkSession, source: Source, output: str | None = No
         F.expr(f"transform({ordered}, stop -> struct({entry})) AS stops")
     )
 
-    typed_trains = lookup(trains, dataset["train_types"], "train_type_id")
-    ends = ["owner_station", "departure_station", "arrival_station"]
-    timetable = routes.distinct()
-    for table in (
-        typed_trains.selectExpr("train_id", "name AS train_name", "type_name"),
-        dataset["crews"],
-        *(names.toDF(f"{end}_id", end) for end in ends),
-    ):
-        timetable = lookup(timetable, table, table.columns[0], keys_from=routes)
-    timetable = timetable.join(stop_lists, "route_id", "left").selectExpr(
-        "route_id",
-        "train_name",
-        "type_name",
-        "crew_name",
-        *ends,
-        "departure_time",
-        "arrival_time",
-        "coalesce(stops, array()) AS stops",
+    times = routes.select("route_id", *ROUTES.time_order).dropDuplicates(["route_id"])
+    named_routes = _route_names(dataset)
+    timetable = (
+        times.join(named_routes, "route_id", "left")
+        .join(stop_lists, "route_id", "left")
+        .selectExpr(*named_routes.columns, *ROUTES.time_order, "coalesce(stops, array()) AS stops")
     )
     return publish_table("timetable", timetable, output)
 
 
+def _route_names(dataset: Dataset) -> DataFrame:
+    """The names behind each route's five references, found in one lookup of them all."""
+    trains = lookup(dataset["trains"], dataset["train_types"], "train_type_id")
+    names = union_all(
+        [
+            trains.selectExpr("'trains' AS parent_table", "train_id AS id", "name", "type_name"),
+            dataset["crews"].selectExpr("'crews' AS parent_table", "crew_id AS id", "crew_name AS name"),
+            dataset["stations"].selectExpr("'stations' AS parent_table", "station_id AS id", "name"),
+        ]
+    )
+    shown = {
+        "train_name": ("train_id", "name"),
+        "type_name": ("train_id", "type_name"),
+        "crew_name": ("crew_id", "name"),
+        **{f"{end}_station": (f"{end}_station_id", "name") for end in ("owner", "departure", "arrival")},
+    }
+    found = lookup(references(dataset["routes"], ROUTES, "route_id"), names, ["parent_table", "id"], "inner")
+    picks = (f"max(IF(column_name = '{key}', {value}, NULL)) AS {name}" for name, (key, value) in shown.items())
+    return found.groupBy("route_id").agg(*map(F.expr, picks))
+
+
 def copy_timetable(
     spark: SparkSession, source: Source, output: str | None = None, shift_hours: float = 4368.5
 ) -> DataFrame:

@@ -7,12 +7,20 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from switchyard import open_dataset
+from switchyard.operators.calls import stops_with
+from switchyard.operators.loading import judge_table
+from switchyard.plans.browsing import searches
+from switchyard.plans.editing import updates
+from switchyard.plans.generation import datasets
 from switchyard.plans.quality import checks
-from switchyard.plans.reports import summaries, views
+from switchyard.plans.reports import counts, summaries, views
 from switchyard.plans.staffing import feed, head_counts
 from switchyard.plans.timetable import journeys, platforms, resources, upkeep
+from switchyard.schema import ROUTES, TABLES
+from switchyard.sources.scratch import materialize
 from tests.awkward import write_tables
-from tests.compare import physical_plan
+from tests.compare import all_plans, physical_plan
 
 
 @pytest.fixture(scope="module")
@@ -77,3 +85,50 @@ def test_a_hub_is_windowed_in_slices(spark, hub_export, as_if_large, job):
     windows = re.findall(r"Window \[.*", plan)
     assert windows and all("_slice" in window for window in windows)
     assert all("[_slice" in join or "_hot" in join for join in re.findall(r"BroadcastHashJoin .*", plan))
+
+
+def test_millions_of_copies_collapse_before_any_shuffle(spark, hub_export):
+    stop = open_dataset(spark, hub_export)["route_data"].where("stop_number = 1")
+    many = "explode(sequence(1, 2000))"
+    copies = materialize(stop.selectExpr("*", f"{many} AS m").selectExpr("*", f"{many} AS n").drop("m", "n"))
+    steps = physical_plan(stops_with(copies, spark.range(2).toDF("route_id"))).split("FileScan")[0].splitlines()
+    first_shuffle = max(number for number, step in enumerate(steps) if "Exchange" in step)
+    assert "HashAggregate" in steps[first_shuffle + 1]
+
+
+def test_all_references_are_checked_in_three_scans_of_routes(spark, small_export):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    plans = all_plans(lambda: checks.check_foreign_keys(spark, small_export))
+    assert "".join(plans).count("/routes.parquet") == 3
+
+
+def test_loading_shuffles_no_whole_row_per_reference(spark, hub_export, as_if_large):
+    dataset = open_dataset(spark, hub_export)
+    parents = {name: dataset[name] for name in TABLES}
+    plans = all_plans(lambda: judge_table(dataset["routes"], ROUTES, parents).rows)
+    joins = re.findall(r"SortMergeJoin .*", "".join(plans))
+    assert joins and not any(key.name in join for key in ROUTES.foreign_keys for join in joins)
+
+
+def test_route_updates_match_typed_keys_and_deduplicate_once(spark, small_export):
+    plans = all_plans(lambda: updates.update_routes(spark, small_export))
+    whole = "".join(plans)
+    assert re.search(r"Join \[kind#\w+, bigint_value", whole)
+    above_routes = re.findall(r".*\n.*FileScan parquet \[route_id#\w+, *owner_station_id", whole)
+    assert above_routes and not any("concat(" in step for step in above_routes)
+    assert len(re.findall(r"Exchange hashpartitioning.*owner_station_id", whole)) == 1
+    assert not re.search(r"Aggregate\(.*owner_station_id", plans[-1])
+
+
+def test_searches_scan_each_table_once_and_match_before_grouping(spark, awkward_export):
+    answering, _ = all_plans(lambda: searches.filter_text_search(spark, awkward_export))
+    assert answering.count("FileScan") <= len(TABLES)
+    assert answering.rindex("Aggregate") < answering.index("RLIKE")
+
+
+def test_a_report_is_ranked_without_being_stored(spark, small_export):
+    assert len(all_plans(lambda: counts.report_trains_per_station(spark, small_export))) == 1
+
+
+def test_routes_and_their_stops_are_generated_without_a_shuffle(spark):
+    assert "Exchange" not in physical_plan(datasets.gen_routes_with_stops(spark, size=10**7))
