@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from switchyard.functions.text import matches_search, russian_sort_key, search_form, text_form
 from switchyard.operators.edits.typed import read_edits
+from switchyard.operators.frames import union_all
+from switchyard.operators.ids import table_sizes
 from switchyard.operators.ordering import is_descending, number_rows, rank_rows
 from switchyard.operators.skew import rows_with_keys
-from switchyard.schema import STOPS, table_spec
+from switchyard.schema import ALL_TABLES, STOPS, TEXT, ColumnSpec, table_spec
 from switchyard.sources.dataset import Source, open_dataset
 
 
@@ -32,20 +34,58 @@ def browse_table(
     search_text: str = "",
     sort_column: str | None = None,
     direction: str = "ascending",
+    dictionary_order: bool = False,
 ) -> DataFrame:
     """Search a table on one column and sort the matches on another, with a ``sort_rank``.
 
     Both columns default to the table's first. The search ignores case and takes ``%`` and ``_`` as
-    wildcards; empty text keeps every row. Nulls sort as the largest value.
+    wildcards; empty text keeps every row. Nulls sort as the largest value. Text sorts by code point,
+    or in ``dictionary_order``, where case and the dots of ё only break ties.
     """
     spec = table_spec(table)
     searched = spec.column(search_column or spec.names[0]).name
-    sorted_by = spec.column(sort_column or spec.names[0]).name
+    sorted_by = spec.column(sort_column or spec.names[0])
     descending = is_descending(direction)
     rows = open_dataset(spark, source)[table]
     if search_text:
         rows = rows.where(matches_search(search_form(F.col(searched)), search_text))
-    return rank_rows(rows, [sorted_by], "sort_rank", descending)
+    return rank_rows(*_sort_keys(rows, sorted_by, dictionary_order), "sort_rank", descending).drop("sort_key")
+
+
+def browse_dictionary_order(
+    spark: SparkSession,
+    source: Source,
+    table: str | None = None,
+    column: str | None = None,
+    direction: str = "descending",
+) -> DataFrame:
+    """The values of every text column in dictionary order, each with its ``row_key`` and ``sort_rank``.
+
+    ``table`` and ``column`` narrow the choice. All columns share one sort and are ranked separately.
+    """
+    descending = is_descending(direction)
+    specs = [table_spec(table)] if table else ALL_TABLES
+    texts = [(spec, each.name) for spec in specs for each in spec.columns if each.type == TEXT]
+    chosen = [(spec, name) for spec, name in texts if column in (None, name)]
+    if not chosen:
+        raise ValueError(f"{table or 'the dataset'} has no text column {column or 'at all'}")
+    dataset = open_dataset(spark, source)
+    sizes = table_sizes(dataset, list(dict(chosen))).select("table_name", "row_count")
+    sizes, parts, earlier = dict(sizes.collect()), [], 0
+    for spec, name in chosen:
+        parts.append(
+            dataset[spec.name].selectExpr(
+                f"'{spec.name}' AS table_name",
+                f"'{name}' AS column_name",
+                f"string({spec.names[0]}) AS row_key",
+                f"{name} AS value",
+                f"{-earlier if descending else earlier}L AS section",
+            )
+        )
+        earlier += sizes[spec.name]
+    values = union_all(parts).withColumn("sort_key", russian_sort_key(F.col("value")))
+    ranked = rank_rows(values, ["section", "sort_key", "value"], "sort_rank", descending)
+    return ranked.selectExpr(*values.columns[:4], "sort_rank - abs(section) AS sort_rank")
 
 
 def browse_staff_by_crew(spark: SparkSession, source: Source, name: str = "ОВ_А") -> DataFrame:
@@ -59,16 +99,16 @@ def sort_by_column(
     table: str = "routes",
     column: str = "departure_time",
     direction: str = "ascending",
+    dictionary_order: bool = False,
 ) -> DataFrame:
     """A table's distinct rows in order of one column, numbered from 1 in ``row_position``.
 
-    Ties go to the smaller key, and nulls sort as the largest value.
+    Ties go to the smaller key, and the order is otherwise that of ``browse_table``.
     """
     spec = table_spec(table)
-    by = [spec.column(column).name]
     ties_by = spec.key if spec.serial else spec.names
-    rows = open_dataset(spark, source)[table].distinct()
-    return number_rows(rows, by, "row_position", is_descending(direction), ties_by)
+    rows, by = _sort_keys(open_dataset(spark, source)[table].distinct(), spec.column(column), dictionary_order)
+    return number_rows(rows, by, "row_position", is_descending(direction), ties_by).drop("sort_key")
 
 
 def sort_russian_names(spark: SparkSession, source: Source) -> DataFrame:
@@ -84,3 +124,9 @@ def stops_with_pending_edits(spark: SparkSession, source: Source) -> DataFrame:
     dataset = open_dataset(spark, source)
     wanted = read_edits(dataset["form_edits"], [STOPS], ["update", "delete"]).select(*STOPS.key)
     return rows_with_keys(dataset["route_data"], wanted)
+
+
+def _sort_keys(rows: DataFrame, column: ColumnSpec, dictionary_order: bool) -> tuple[DataFrame, list[str]]:
+    if dictionary_order and column.type == TEXT:
+        return rows.withColumn("sort_key", russian_sort_key(F.col(column.name))), ["sort_key", column.name]
+    return rows, [column.name]

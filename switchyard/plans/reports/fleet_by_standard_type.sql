@@ -1,0 +1,4 @@
+SELECT train_id, type_name, list_position(
+    ['Скорый', 'Пассажирский', 'Фирменный', 'Скоростной', 'Пригородный', 'Международный'], type_name
+) AS standard_type_id
+FROM trains LEFT JOIN train_types USING (train_type_id)

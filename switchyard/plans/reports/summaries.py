@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from switchyard.functions.times import month_start
 from switchyard.operators.frames import union_all
 from switchyard.operators.skew import lookup
+from switchyard.plans.generation.tables import Generator
 from switchyard.plans.reports.counts import station_names
 from switchyard.sources.dataset import Source, open_dataset
+from switchyard.sources.scratch import materialize_measured
 
 # Per table, the overview's count for each column that holds a station.
 _STATION_USES = {
@@ -97,3 +99,34 @@ def top_stations_by_month(spark: SparkSession, source: Source, places: int = 10)
     return leaders.join(totals, "month_start").selectExpr(
         "month_start", "place", "station_name", "total_routes", "total_routes / all_routes AS share"
     )
+
+
+def daily_departures(spark: SparkSession, source: Source) -> DataFrame:
+    """Every day from the first departure to the last, numbered from 1, with its distinct routes.
+
+    The days are a generated series, so those on which nothing leaves are listed too.
+    """
+    routes = open_dataset(spark, source)["routes"].where("departure_time IS NOT NULL")
+    busy, span = materialize_measured(
+        routes.groupBy(F.expr("unix_date(date(departure_time)) AS epoch_day")).agg(
+            F.count_distinct("route_id").alias("routes")
+        ),
+        first=F.expr("coalesce(min(epoch_day), 0)"),
+        last=F.expr("coalesce(max(epoch_day), -1)"),
+    )
+    series = spark.range(1, span["last"] - span["first"] + 2)
+    days = series.selectExpr("id AS day_number", f"int(id - 1 + {span['first']}) AS epoch_day")
+    return days.join(busy, "epoch_day", "left").selectExpr(
+        "day_number", "date_from_unix_date(epoch_day) AS day", "coalesce(routes, 0) AS total_routes"
+    )
+
+
+def fleet_by_standard_type(spark: SparkSession, source: Source) -> DataFrame:
+    """Each train with its type's name and that name's ``standard_type_id``, null if it has none.
+
+    The standard types, which new datasets start with, are a literal table.
+    """
+    dataset = open_dataset(spark, source)
+    standard = Generator(spark, 1).train_types().toDF("standard_type_id", "type_name")
+    types = dataset["train_types"].join(standard, "type_name", "left")
+    return lookup(dataset["trains"], types, "train_type_id").select("train_id", "type_name", "standard_type_id")

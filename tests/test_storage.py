@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 from urllib.parse import urlparse
@@ -12,10 +13,15 @@ from pyspark.errors import PySparkException
 
 from switchyard import TABLES, Dataset, open_dataset
 from switchyard.operators.rules import RulesBroken
+from switchyard.plans.estimates.sketches import approx_trains_calling
+from switchyard.plans.learning.durations import predict_stop_dwell
+from switchyard.plans.learning.train_types import classify_train_type
 from switchyard.plans.quality.checks import validate_dataset
 from switchyard.plans.reports.counts import run_reports
+from switchyard.plans.staffing.feed import staff_history
+from switchyard.plans.staffing.head_counts import report_staff_refresh
 from switchyard.plans.storage import database, layouts, refresh
-from switchyard.plans.timetable.upkeep import archive_old_routes, copy_timetable
+from switchyard.plans.timetable.upkeep import archive_old_routes, copy_timetable, route_timetable
 from switchyard.sources.dataset import MissingTable
 from switchyard.sources.jdbc import DatabaseError, embedded_database
 from switchyard.sources.scratch import materialize, shared_root, short_lived_scratch
@@ -42,6 +48,25 @@ def test_a_change_to_an_outdated_version_is_refused(spark, output):
     assert open_dataset(spark, output)["a"].count() == 2
 
 
+def test_derived_tables_join_a_dataset_without_hiding_any_of_it(spark, export):
+    folder = export(stations=[(1, "А")], staff_changes=[(1, datetime(2025, 1, 1), "INSERT", "1")])
+    derived = {
+        route_timetable: "timetable",
+        staff_history: "staff_history",
+        report_staff_refresh: "position_counts",
+        approx_trains_calling: "train_sketches",
+        validate_dataset: "scorecard",
+        run_reports: "trains_report",
+        predict_stop_dwell: "medians",
+        classify_train_type: "stations",
+    }
+    for job in derived:
+        job(spark, folder, folder)
+    dataset = open_dataset(spark, folder)
+    assert {*TABLES, *derived.values(), "staff_changes"} <= set(dataset.tables)
+    assert dataset["stations"].count() == dataset["staff_history"].count() == 1 and dataset.properties["passed"]
+
+
 def test_a_published_folder_can_be_copied_elsewhere(spark, tmp_path):
     Dataset(spark).replace(a=spark.range(4)).publish(str(tmp_path / "here"))
     shutil.copytree(tmp_path / "here", tmp_path / "over there")
@@ -164,6 +189,49 @@ def test_a_database_keeps_every_value_for_any_number_of_readers(spark, awkward_e
                 assert_same_rows(open_dataset(spark, output)[name], open_dataset(spark, awkward_export)[name])
 
 
+@pytest.fixture
+def jvm_with_clock_changes(spark):
+    zones = spark._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/New_York"))
+    yield
+    zones.setDefault(before)
+
+
+def test_appending_keeps_a_tables_rows_types_and_rules(spark, export, output, jvm_with_clock_changes):
+    # The first time never happened in New York.
+    times = datetime(2025, 3, 9, 2, 30, 0, 120_001), datetime(2025, 3, 9, 9)
+    old, new = (1, 1, 1, 1, 1, *times, 1), (2**62, 1, 1, 1, 1, *times, None)
+    backwards, ownerless = (3, 1, 1, 1, 1, *times[::-1], 1), (4, None, 1, 1, 1, *times, 1)
+    offered = export(routes=[(1, 9, *old[2:]), new, new, backwards, ownerless])
+    runs = replace(TABLES["routes"], name="runs")
+    with embedded_database(spark) as embedded:
+        with pytest.raises(DatabaseError, match="find the table runs"):
+            database.append_to_database(spark, offered, embedded.url, target="runs")
+        embedded.create(spark, runs)
+        embedded.append(open_dataset(spark, export(routes=[old]))["routes"], runs)
+        for outcome in ("appended", "present"):
+            assert_same_rows(
+                database.append_to_database(spark, offered, embedded.url, target="runs", output=output),
+                [(*old, "present"), (*new, outcome), *((key, *[None] * 7, "rejected") for key in (3, 4))],
+            )
+        with pytest.raises(DatabaseError, match="breaks its rules"):
+            embedded.append(open_dataset(spark, offered)["routes"].where("route_id = 3"), runs)
+        assert_same_rows(embedded.ingest(spark, runs), [old, new])
+    quarantined = open_dataset(spark, output)["rejected_appends"]
+    assert_same_rows(quarantined, [(*backwards, "time_order"), (*ownerless, "not_null")])
+
+
+def test_rows_with_a_text_key_are_appended_unless_they_contest_it(spark, export):
+    one, other = "0" * 12, "1" * 12
+    folder = export(staff=[(one, 1, "А", 1), (other, 1, "Б", 1), (other, 1, "В", 1)])
+    with embedded_database(spark) as embedded:
+        embedded.create(spark, TABLES["staff"])
+        result = database.append_to_database(spark, folder, embedded.url, "staff")
+    outcomes = [(one, "А", "appended"), *[(other, None, "rejected")] * 2]
+    assert_same_rows(result.select("inn", "full_name", "outcome"), outcomes)
+
+
 def test_an_unreachable_database_is_explained_without_its_password(spark, awkward_export):
     # The address and the password are made up for this test.
     with pytest.raises(DatabaseError, match="jdbc:nowhere database") as raised:
