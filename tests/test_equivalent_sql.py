@@ -6,24 +6,28 @@ import pytest
 
 from switchyard.cli import all_jobs
 from switchyard.plans.equivalent_sql import equivalent_sql
-from tests.compare import assert_matches_sql, physical_plan
+from tests.compare import assert_matches_sql, physical_plan, watching_writes
 
 JOBS = [job for job in all_jobs().values() if equivalent_sql(job)]
 
 
+def assert_scales(frame) -> None:
+    plan = physical_plan(frame)
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
+        assert operator not in plan
+
+
 @pytest.fixture(scope="module")
 def checked(spark, run_checks):
     def check(job, folder):
         result = job(spark, folder)
-        plan = physical_plan(result)
+        assert_scales(result)
         assert_matches_sql(result, folder, equivalent_sql(job))
-        return plan
 
-    return run_checks(check, JOBS)
+    with watching_writes(assert_scales):
+        return run_checks(check, JOBS)
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_same_rows_from_a_plan_that_scales(checked, job):
-    plan = checked[job].result()
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
-        assert operator not in plan
+def test_same_rows_from_plans_that_scale(checked, job):
+    checked[job].result()

@@ -1,4 +1,7 @@
-"""A four-station railway small enough to work out by hand, and the command line on it."""
+"""A four-station railway small enough to work out by hand, and the command line on it.
+
+Its ids are those of the golden fixture in FIXTURES.md, with invented names.
+"""
 
 from __future__ import annotations
 
