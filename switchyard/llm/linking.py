@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from switchyard.llm.rows import shuffled
 from switchyard.llm.texts import run_starts
 from switchyard.llm.workers import map_to_rows, whole_groups
 from switchyard.operators.graph import component_stars
@@ -44,7 +45,7 @@ def link_groups(members: DataFrame, payloads: DataFrame, tester: Tester, tile_we
     chosen, found = materialize_measured(
         different.agg(F.min("group").alias("group")), split=F.count_if(F.col("blocks") > 1)
     )
-    sized = materialize(members.join(chosen.select("group", "blocks"), "group"))
+    sized = materialize(members.join(shuffled(chosen.select("group", "blocks")), "group"))
     dealt = sized.selectExpr("*", "explode(IF(blocks > 1, array(0, 1), array(0))) AS deal").selectExpr(
         "xxhash64(group, deal, pmod(xxhash64(node, group, deal), blocks)) AS tile",
         "node",
@@ -108,5 +109,5 @@ def _test_tiles(tiles: DataFrame, payloads: DataFrame, tester: Tester) -> DataFr
                             components[components == other] = own
                             yield int(own), other
 
-    loaded = tiles.join(payloads, "node").repartition("tile").sortWithinPartitions("tile", "node")
+    loaded = shuffled(tiles).join(payloads, "node").repartition("tile").sortWithinPartitions("tile", "node")
     return map_to_rows(loaded, spanning_links, "one long, other long")

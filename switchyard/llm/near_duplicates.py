@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from switchyard.llm import hyperminhash
 from switchyard.llm.hyperminhash import BUCKETS
 from switchyard.llm.linking import link_groups
-from switchyard.llm.rows import document_key, or_empty, pack, unpack
+from switchyard.llm.rows import document_key, or_empty, pack, shuffled, unpack
 from switchyard.llm.texts import Texts, lists, mix, offsets_of, ranges, shingle_sets, totals
 from switchyard.llm.workers import chunked_udf, chunks, struct_of
 from switchyard.operators.skew import lookup
@@ -94,7 +94,7 @@ def _components(
         )
         neighbours = _neighbourhoods(classes, threshold, miss_rate)
         members = materialize(neighbours.join(classes.select("node", "key", "n_shingles"), "node"))
-        full_texts = materialize(texts.join(members, "key").select("key", "node", "text").distinct())
+        full_texts = materialize(texts.join(shuffled(members), "key").select("key", "node", "text").distinct())
         stars = link_groups(
             members.selectExpr("group", "node", "n_shingles + 100 AS weight"),
             full_texts.drop("key"),

@@ -49,6 +49,14 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Mark the smaller side of a join as one that grows with the corpus, and so is never broadcast.
+
+    A trial on a sample then runs the same plan, with the same need for disk per byte, as the full job.
+    """
+    return rows.hint("shuffle_hash")
+
+
 def document_key(id_column: str, text_column: str) -> Column:
     """A narrow join key for a document, which works for null ids and for ids that texts share."""
     return F.struct(F.col(id_column).alias("id"), F.xxhash64(or_empty(text_column)).alias("text"))
