@@ -26,12 +26,13 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines that are in over a tenth of a source's documents, the source being the site.
+    """Drop the lines that are in over 5% of a source's documents, the source being the site.
 
-    No document goes, and those without a source or a text stay as they are.
+    A document goes only if that takes its last word. Those without a source or a text stay as they are.
     """
-    stripped = drop_boilerplate(docs.select(COLUMNS), host_column="source")
-    return stripped.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
+    stripped = drop_boilerplate(docs.select(COLUMNS), ratio=0.05, host_column="source")
+    remaining = stripped.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
+    return remaining.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
