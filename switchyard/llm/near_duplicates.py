@@ -68,9 +68,11 @@ def drop_near_duplicates(
     text_column: str = "text",
 ) -> DataFrame:
     """The documents that ``near_duplicate_groups`` keeps; of rows equal in id and text, only one."""
-    kept = _components(documents, similarity, miss_rate, id_column, text_column).where("key = first")
+    grouped = _components(documents, similarity, miss_rate, id_column, text_column)
+    kept = grouped.where("key = first").select("key").distinct()
     keyed = pack(documents, key=document_key(id_column, text_column))
     rest = F.col("row").withField(f"`{text_column}`", F.lit(0))
+    # Spark picks each key's first row before the shuffle as well, so repeated rows don't pile up.
     place = F.row_number().over(Window.partitionBy("key").orderBy(F.to_json(rest)))
     return unpack(keyed.withColumn("place", place).where("place = 1").join(kept, "key", "semi"))
 

@@ -31,9 +31,9 @@ def unpack(packed: DataFrame, /, **columns: Column) -> DataFrame:
     names = {f"row_{number}": name for number, name in enumerate(packed.schema["row"].dataType.names)}
     # Taken out one by one, the fields of a wide struct can be lost by Catalyst's nested-column pruning.
     opened = packed.select("*", F.inline(F.array("row")).alias(*names))
-    fields = {name.lower(): F.col(alias).alias(name) for alias, name in names.items()}
     added = {name.lower(): column.alias(name) for name, column in columns.items()}
-    return opened.select(*(fields | added).values())
+    fields = [added.pop(name.lower(), F.col(alias).alias(name)) for alias, name in names.items()]
+    return opened.select(*fields, *added.values())
 
 
 def field(name: str) -> Column:

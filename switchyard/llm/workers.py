@@ -5,10 +5,10 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterator
-from functools import cache
 from itertools import islice
 from pathlib import Path
 from threading import Lock
+from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,7 @@ _ARROW_BATCH_BYTES = 4 << 20
 CHUNK_BYTES = 1 << 18
 
 _shipping = Lock()
+_shipped_to: WeakSet[SparkContext] = WeakSet()
 
 
 def prepare(spark: SparkSession) -> None:
@@ -40,7 +41,9 @@ def prepare(spark: SparkSession) -> None:
     if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
         spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
     with _shipping:
-        _ship_library(spark.sparkContext)
+        if spark.sparkContext not in _shipped_to:
+            _ship_library(spark)
+            _shipped_to.add(spark.sparkContext)
 
 
 def chunked_udf(
@@ -98,8 +101,7 @@ def struct_of(**fields: np.ndarray | pa.Array | list) -> pa.Array:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-@cache
-def _ship_library(context: SparkContext) -> None:
+def _ship_library(spark: SparkSession) -> None:
     package = Path(__file__).resolve().parents[1]
     if not package.is_dir():
         return  # It runs from an archive, which spark-submit has shipped.
@@ -107,7 +109,6 @@ def _ship_library(context: SparkContext) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    spark = SparkSession.builder.getOrCreate()
     folder = Folder(spark, application_folder(spark))
     folder.create_file(f"{package.name}.zip", content.getvalue())
-    context.addPyFile(f"{folder.uri}/{package.name}.zip")
+    spark.sparkContext.addPyFile(f"{folder.uri}/{package.name}.zip")

@@ -22,7 +22,8 @@ class Archive:
     """Three equal replicas, and the records of their first file in order."""
 
     def __init__(self, spark, folder: Path, compress: bool = True):
-        pages = documents(spark, TEXTS).selectExpr("IF(doc_id < 300, 'http://a.example/' || doc_id, NULL) AS url", "text")
+        url = "IF(doc_id < 300, 'http://a.example/' || doc_id, NULL) AS url"
+        pages = documents(spark, TEXTS).selectExpr(url, "text")
         self.replicas = {name: str(folder / f"copy {name}") for name in "abc"}
         self.index = write_warc(
             with_clashing_columns(pages).coalesce(1), self.replicas["a"], DATE, compress, 100_000, content_column="text"
@@ -85,7 +86,12 @@ def test_the_majority_tells_lost_added_and_replaced_records(spark, tmp_path):
     found = audit_replicas(spark, archive.replicas | {"d": str(tmp_path / "d")})
     assert_same_rows(
         found.select("replica", "offset", "finding"),
-        [("a", last.offset, "altered"), ("b", lost.offset, "altered"), ("b", last.offset, "moved"), ("c", 0, "unexpected")],
+        [
+            ("a", last.offset, "altered"),
+            ("b", lost.offset, "altered"),
+            ("b", last.offset, "moved"),
+            ("c", 0, "unexpected"),
+        ],
     )
 
 

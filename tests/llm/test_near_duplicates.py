@@ -53,7 +53,8 @@ def test_a_register_holds_leading_zeros_and_mantissa():
 @pytest.mark.parametrize(("common", "own"), [(1000, 4500), (3000, 1500), (34, 3)])
 def test_corrected_estimates_are_unbiased(common, own):
     odds = hyperminhash.register_odds(np.array([common + own]))
-    estimates = [hyperminhash.estimate_jaccard(pair[0], pair[1:], odds[0], odds) for pair in random_pairs(common, own, 400)]
+    pairs = random_pairs(common, own, 400)
+    estimates = [hyperminhash.estimate_jaccard(pair[0], pair[1:], odds[0], odds) for pair in pairs]
     assert np.mean(estimates) == pytest.approx(common / (common + 2 * own), abs=0.004)
 
 

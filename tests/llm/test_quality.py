@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import time
-from importlib.resources import files
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from switchyard.llm.__main__ import main
 from switchyard.llm.jobs import document_quality
 from switchyard.llm.quality import (
     BASE_COUNTS,
@@ -23,6 +23,7 @@ from switchyard.llm.quality import (
 )
 from switchyard.llm.rows import read_documents
 from switchyard.llm.texts import Texts
+from switchyard.plans.equivalent_sql import equivalent_sql
 from tests.compare import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, assert_passes_columns_on, documents, prose, with_clashing_columns
 
@@ -38,25 +39,24 @@ JUNK = {
 }
 
 
-def counts_by_sql(table: pa.Table) -> list[tuple]:
+def judged_by_sql(table: pa.Table) -> list[tuple]:
     connection = duckdb.connect().register("documents", table)
-    return connection.execute((files("switchyard.llm") / "document_counts.sql").read_text()).fetchall()
+    return connection.execute(equivalent_sql(document_quality)).fetchall()
 
 
-def test_the_job_counts_as_sql_does_and_keeps_good_documents(spark, medium_export):
-    result = document_quality(spark, medium_export).cache()
-    expected = counts_by_sql(read_documents(spark, medium_export).toArrow())
-    assert_same_rows(result.select("doc_id", *BASE_COUNTS), expected)
-    assert result.where("base_failed AND kept").isEmpty()
+def test_the_job_judges_as_sql_does_and_keeps_good_documents(spark, medium_export, output):
+    main(["document_quality", medium_export, "--save", output])
+    result = spark.read.parquet(output)
+    assert_same_rows(result, judged_by_sql(read_documents(spark, medium_export).toArrow()))
     labelled = result.where("NOT base_failed").join(spark.read.parquet(f"{medium_export}/labels.parquet"), "doc_id")
     assert labelled.where("kept != (quality = 1)").count() <= 0.01 * labelled.count()
-    result.unpersist()
 
 
 def test_counts_of_odd_and_very_long_texts(spark):
     rows = documents(spark, [*ODD_TEXTS, *JUNK.values(), *ODD_TEXTS, f"{prose(0, 90_000)}\n" * 2]).coalesce(1)
     judged = judge_quality(rows, report=BASE_COUNTS)
-    assert_same_rows(judged.select("doc_id", *BASE_COUNTS), counts_by_sql(rows.toArrow()))
+    expected = [(*counts, kept) for *counts, _, kept in judged_by_sql(rows.toArrow())]
+    assert_same_rows(judged.select("doc_id", *BASE_COUNTS, "kept"), expected)
 
 
 @pytest.mark.parametrize("rules", [STANDARD_RULES, STANDARD_RULES[::-1]])
