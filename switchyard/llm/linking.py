@@ -109,5 +109,6 @@ def _test_tiles(tiles: DataFrame, payloads: DataFrame, tester: Tester) -> DataFr
                             components[components == other] = own
                             yield int(own), other
 
-    loaded = shuffled(tiles).join(payloads, "node").repartition("tile").sortWithinPartitions("tile", "node")
+    # Either side may be the larger, and a merge join can spill both.
+    loaded = tiles.hint("merge").join(payloads, "node").repartition("tile").sortWithinPartitions("tile", "node")
     return map_to_rows(loaded, spanning_links, "one long, other long")

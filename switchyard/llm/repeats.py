@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from switchyard.llm.induced_sorting import PADDING, sorted_suffixes
-from switchyard.llm.rows import document_key, field, or_empty, pack, unpack
+from switchyard.llm.rows import document_key, field, or_empty, pack, shuffled, unpack
 from switchyard.llm.spill import BucketQueue, Workspace
 from switchyard.llm.texts import GOLDEN, Texts, counting, mix, offsets_of, ranges, run_starts
 from switchyard.llm.workers import CHUNK_BYTES, prepare
@@ -67,7 +67,7 @@ def remove_repeats(
         search = _Search(length, 3 * length // 4 + 1, shard_bytes, workspace)
         spans = materialize(_maximal(search.repeated_spans(keyed.select("key", data.alias("data")))))
 
-    cut = keyed.join(spans, "key", "left").withColumns({"spans": F.coalesce("spans", F.array())})
+    cut = keyed.join(shuffled(spans), "key", "left").withColumns({"spans": F.coalesce("spans", F.array())})
     # A generator makes the bytes once, where a projection would copy them for every span.
     cut = cut.withColumn("data", F.explode(F.array(data)))
     between = """zip_with(array_prepend(spans.end, 0L), array_append(spans.start, bigint(length(data))),
@@ -99,7 +99,7 @@ class _Search:
         columns = "start long, size int, anchor long, digest long, periodic boolean"
         segments = materialize(texts.mapInArrow(self._cut, f"{texts.select('key').schema.toDDL()}, {columns}"))
         anchors = segments.groupBy("anchor").agg(F.expr("count(*) > 1 OR any(periodic) AS recurs"))
-        shared = materialize(segments.join(materialize(anchors.where("recurs")), "anchor", "semi"))
+        shared = materialize(segments.join(shuffled(materialize(anchors.where("recurs"))), "anchor", "semi"))
         variants = materialize(
             shared.groupBy("anchor", "digest", "size", "periodic").agg(
                 F.count("*").alias("copies"), F.min(F.struct("key", "start")).alias("example")
@@ -114,7 +114,7 @@ class _Search:
         )
         wanted = variants.join(loads, "anchor").select("anchor", "digest", "size", "hot", "example.*")
         pieces = materialize(
-            wanted.join(texts, "key").selectExpr(
+            wanted.join(texts.dropDuplicates(["key"]), "key").selectExpr(
                 "struct(anchor, digest) AS key", "substring(data, start + 1, size) AS data", "hot"
             )
         )
