@@ -6,13 +6,24 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from switchyard.functions.times import month_start
-from switchyard.operators.frames import union_all
+from switchyard.operators.frames import literal_rows, union_all
 from switchyard.operators.skew import lookup
-from switchyard.plans.generation.tables import Generator
 from switchyard.plans.reports.counts import station_names
 from switchyard.sources.dataset import Source, open_dataset
 from switchyard.sources.scratch import materialize_measured
 
+# Russia's public holidays, by month and day.
+HOLIDAYS = {
+    (1, 1): "Новый год",
+    (1, 7): "Рождество",
+    (2, 23): "День защитника Отечества",
+    (3, 8): "Международный женский день",
+    (5, 1): "Праздник Весны и Труда",
+    (5, 9): "День Победы",
+    (6, 12): "День России",
+    (11, 4): "День народного единства",
+}
+
 # Per table, the overview's count for each column that holds a station.
 _STATION_USES = {
     "trains": {"train_rows": "station_id"},
@@ -121,12 +132,10 @@ def daily_departures(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def fleet_by_standard_type(spark: SparkSession, source: Source) -> DataFrame:
-    """Each train with its type's name and that name's ``standard_type_id``, null if it has none.
-
-    The standard types, which new datasets start with, are a literal table.
-    """
-    dataset = open_dataset(spark, source)
-    standard = Generator(spark, 1).train_types().toDF("standard_type_id", "type_name")
-    types = dataset["train_types"].join(standard, "type_name", "left")
-    return lookup(dataset["trains"], types, "train_type_id").select("train_id", "type_name", "standard_type_id")
+def holiday_routes(spark: SparkSession, source: Source) -> DataFrame:
+    """The distinct routes that leave on a public holiday, with their crew and the holiday's name."""
+    listed = ({"month": month, "day": day, "holiday": name} for (month, day), name in HOLIDAYS.items())
+    holidays = literal_rows(spark, listed, "month int, day int, holiday string")
+    on_the_day = F.expr("month(departure_time) = month AND day(departure_time) = day")
+    routes = open_dataset(spark, source)["routes"].join(holidays, on_the_day)
+    return routes.select("route_id", "crew_id", "departure_time", "holiday").distinct()

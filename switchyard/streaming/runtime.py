@@ -34,8 +34,8 @@ _starting = Lock()
 def read_feed(dataset: Dataset, name: str, feed: str | None, files_per_batch: int | None) -> DataFrame:
     """The files of a table or feed as a stream with its declared schema."""
     paths = [Folder(dataset.spark, feed).uri] if feed else dataset.tables.get(name, Table()).paths
-    if not paths:
-        raise MissingTable(f"name the folder in which the files of {name} arrive")
+    if not paths or feed and not Folder(dataset.spark, feed).has("."):
+        raise MissingTable(f"name an existing folder in which the files of {name} arrive")
     # A file source takes one folder or one pattern, and a pattern can list files and folders alike.
     parent = posixpath.commonprefix(list(paths)).rpartition("/")[0]
     pattern = ",".join(path.removeprefix(f"{parent}/") for path in paths)

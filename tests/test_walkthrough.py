@@ -1,6 +1,6 @@
 """A four-station railway small enough to work out by hand, and the command line on it.
 
-Its ids are those of the golden fixture in FIXTURES.md, with invented names.
+It is the project's golden fixture: the ids and counts are fixed, and the names invented.
 """
 
 from __future__ import annotations
