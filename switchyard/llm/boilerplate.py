@@ -79,14 +79,16 @@ def drop_boilerplate(
     """
     found = boilerplate_lines(pages, ratio, min_pages, host_column, text_column)
     # However many pages a host has, fewer than (its mean lines per page) / ratio lines can qualify.
-    per_host = materialize(found.groupBy("host").agg(F.collect_list("line_hash").alias("common")))
+    per_host = materialize(found.groupBy("host").agg(F.sort_array(F.collect_list("line_hash")).alias("common")))
     marked = lookup(pack(pages, host=F.col(host_column)), per_host, "host")
 
-    lines = _lines(field(text_column))
-    hits = F.array_intersect(F.coalesce("common", F.array()), F.transform("lines", _hash))
-    rest = F.filter("lines", lambda line: ~F.array_contains("hits", _hash(line)))
+    arrays = {
+        "lines": _lines(field(text_column)),
+        "is_common": F.transform(F.transform("lines", _hash), lambda line: _is_among(line, F.col("common"))),
+        "rest": F.filter("lines", lambda _, number: ~F.col("is_common")[number]),
+    }
     # Generators make each array once. Projections could be inlined into the next lambda.
-    for name, array in {"lines": lines, "hits": hits, "rest": rest}.items():
+    for name, array in arrays.items():
         marked = marked.withColumn(name, F.explode(F.array(array)))
     has_text = field(text_column) != ""
     return unpack(
@@ -114,6 +116,17 @@ def visible_text(html: Column | str) -> Column:
     return F.array_join(F.array_remove(F.split(text, "\n"), ""), "\n")
 
 
+def _is_among(value: Column, ascending: Column) -> Column:
+    """A binary search, since a very long page may have very many lines that are all boilerplate."""
+
+    def advance(place: Column, bit: Column) -> Column:
+        further = place + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(ascending, further) <= value, further).otherwise(place)
+
+    bits = F.sequence(F.log2(F.size(ascending)).cast("int"), F.lit(0))
+    return F.get(ascending, F.aggregate(bits, F.lit(0), advance)).eqNullSafe(value)
+
+
 def _lines(text: Column | str) -> Column:
     return F.split(or_empty(text), "\n")
 

@@ -46,7 +46,7 @@ def test_frequency_is_relative_to_the_host(spark, as_if_large):
 
 
 def test_odd_texts_very_long_ones_and_repeated_rows(spark):
-    texts = [*ODD_TEXTS * 3, "".join(f"line {n}\nsame\n" for n in range(100_000))]
+    texts = [*ODD_TEXTS * 3, *("".join(f"line {n}\nsame\n" for n in range(end)) for end in range(99_998, 100_001))]
     rows = documents(spark, texts, ids=[None] * len(texts)).select("doc_id", "source", "text")
     expected = stripped_plainly(rows.collect(), ratio=0.05)
     assert_same_rows(drop_boilerplate(rows, ratio=0.05, host_column="source"), expected)
