@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import dataclasses
 import json
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
@@ -58,7 +59,7 @@ class Table:
 
     def in_folders(self, wanted: Callable[[str], bool]) -> Table:
         """Without the stored rows of the layout's other buckets, periods or values."""
-        paths = [path for path in self.paths if wanted(path.rpartition("=")[2])]
+        paths = [path for path in self.paths if wanted(_folder_of(path))]
         return dataclasses.replace(self, paths=paths)
 
     def write(self, path: str) -> Table:
@@ -128,8 +129,17 @@ class Dataset:
         """Replace the rows ``near`` the keys by a ``change`` of them. Other folders keep their files."""
         table = self.tables[name]
         folders = table.layout.folders_of(keys) if table.paths else ()
-        rows = change(table.in_folders(lambda folder: folder in folders).read(self.spark))
-        changed = dataclasses.replace(table.in_folders(lambda folder: folder not in folders), pending=rows)
+        return self._rewrite(name, lambda folder: folder in folders, change)
+
+    def compact(self, name: str, most_parts: int = 32) -> Dataset:
+        """Merge the folders of a laid-out table that appends have left in that many parts."""
+        parts = Counter(map(_folder_of, self.tables[name].paths))
+        return self._rewrite(name, lambda folder: parts[folder] >= most_parts, lambda rows: rows)
+
+    def _rewrite(self, name: str, chosen: Callable[[str], bool], change: Callable[[DataFrame], DataFrame]) -> Dataset:
+        table = self.tables[name]
+        rows = change(table.in_folders(chosen).read(self.spark))
+        changed = dataclasses.replace(table.in_folders(lambda folder: not chosen(folder)), pending=rows)
         return dataclasses.replace(self, tables={**self.tables, name: changed})
 
     def without_feeds(self) -> Dataset:
@@ -215,6 +225,10 @@ def publish_table(name: str, rows: DataFrame, output: str | None) -> DataFrame:
     return Dataset(rows.sparkSession).replace(**{name: rows}).publish(output)[name]
 
 
+def _folder_of(path: str) -> str:
+    return path.rpartition("=")[2]
+
+
 def _version_file(version: int) -> str:
     return f"{version:08d}.json"
 

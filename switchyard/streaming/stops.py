@@ -112,7 +112,7 @@ def match_stops_stream(
     Either may arrive first. A stream-to-stream join would keep every stop for ever, and all stops
     of a route in one task. Here only the stops whose route has not come are kept waiting, and they
     are matched by a join that can spread a hot route. Both they and the routes are kept in buckets, of
-    which a batch reads and rewrites only those of its own routes.
+    which a batch touches only those of its own routes.
     """
     dataset = open_dataset(spark, source)
     routes = read_feed(dataset, "routes", route_feed, files_per_batch).selectExpr(
@@ -133,8 +133,8 @@ def match_stops_stream(
         )
         unmatched = paired.where("is_route IS NULL").select(*_CALL)
         return (
-            current.append(matched_stops=matches)
-            .rewrite("seen_routes", new_routes, lambda seen: seen.union(new_routes))
+            current.append(matched_stops=matches, seen_routes=new_routes)
+            .compact("seen_routes")
             .rewrite("waiting_stops", named, lambda rows: rows_without_keys(rows, named).union(unmatched))
         )
 

@@ -134,8 +134,10 @@ def test_one_station_is_read_from_one_bucket(spark, awkward_export, output):
     assert_same_rows(found, original.where("station_id = 1"))
     assert files_read(found) == 1 < files_read(stored["staff"])
 
-    stored.append(staff=original).publish(output)
-    assert layouts.rows_of_station(spark, output, "staff", 1).count() == 2 * found.count()
+    grown = stored.append(staff=original).publish(output)
+    for dataset, files in ((grown, 2), (grown.compact("staff", most_parts=2).publish(output), 1)):
+        doubled = layouts.rows_of_station(spark, dataset, "staff", 1)
+        assert (doubled.count(), files_read(doubled)) == (2 * found.count(), files)
 
 
 @pytest.mark.parametrize("period, start", [("month", "2025-03-01"), ("day", "2025-03-31 23:10")])
