@@ -8,93 +8,79 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from switchyard.operators.frames import union_all
 from switchyard.operators.rules import dangling, references, row_rules
 from switchyard.operators.skew import lookup
-from switchyard.schema import TableSpec, load_levels, parents_of
+from switchyard.schema import ALL_TABLES, TableSpec, load_levels, parents_of
 from switchyard.session import in_parallel
 from switchyard.sources.dataset import Dataset
-from switchyard.sources.scratch import materialize, materialize_measured
+from switchyard.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class JudgedTable:
-    """A table's distinct raw ``rows``, each with its ``occurrences`` and its ``outcome``.
+    """A table's ``screened`` rows, and the ``row`` numbers of the valid ones that are ``set_aside``.
 
-    The outcome is the first that fits: ``invalid`` (it breaks a rule on its own), ``orphans`` (it
-    points to a row that was not loaded), ``conflicts`` (it shares its key with another remaining
-    row, or a unique value with one of smaller id), or else ``loaded``.
+    A row's reason is the first that fits: ``invalid`` (it breaks a rule on its own), ``orphans`` (it
+    points to a row that was not loaded), or ``conflicts`` (it shares its key with another remaining
+    row, or a unique value with one of smaller id).
     """
 
     spec: TableSpec
-    rows: DataFrame
+    screened: DataFrame
+    set_aside: DataFrame
 
     @property
     def loaded(self) -> DataFrame:
-        return self.rows.where("outcome = 'loaded'").select(*self.spec.names)
+        return self.screened.where("valid").join(self.set_aside, "row", "anti").select(*self.spec.names)
 
     @property
     def rejected(self) -> DataFrame:
         """The rows that are not loaded and the surplus ``copies``, each with a ``row_count``."""
-
-        def listed(condition: str, reason: str, row_count: str) -> DataFrame:
-            return self.rows.where(condition).selectExpr(
-                f"'{self.spec.name}' AS table_name",
-                f"{reason} AS reason",
-                f"{row_count} AS row_count",
-                *self.spec.names,
-            )
-
-        surplus = listed("occurrences > 1", "'copies'", "occurrences - 1")
-        return listed("outcome != 'loaded'", "outcome", "1L").union(surplus)
+        reasons = "stack(2, 'invalid', bigint(NOT valid), 'copies', occurrences - 1) AS (reason, row_count)"
+        on_their_own = self.screened.where("NOT valid OR occurrences > 1").selectExpr(reasons, *self.spec.names)
+        for_others = self.screened.join(self.set_aside, "row").selectExpr("reason", "1L", *self.spec.names)
+        both = on_their_own.where("row_count > 0").union(for_others)
+        return both.selectExpr(f"'{self.spec.name}' AS table_name", "*")
 
 
 def judge_dataset(raw: Dataset) -> dict[str, JudgedTable]:
-    """Judge parents before children, so that a rejection passes down to the rows that need it."""
+    """Judge parents before children, so that a rejection passes down to the rows that need it.
+
+    Whole rows are handled only at the start, for all tables side by side; what follows is on keys.
+    """
+    screened = dict(zip(ALL_TABLES, in_parallel(raw.spark, lambda spec: screen(raw[spec.name], spec), ALL_TABLES)))
     judged: dict[str, JudgedTable] = {}
+
+    def judge(spec: TableSpec) -> JudgedTable:
+        return judge_table(screened[spec], spec, {each.name: judged[each.name].loaded for each in parents_of([spec])})
+
     for level in load_levels():
-        parents = {name: table.loaded for name, table in judged.items()}
-        tables = in_parallel(
-            raw.spark, lambda spec, parents=parents: judge_table(raw[spec.name], spec, parents), level
-        )
-        judged.update((table.spec.name, table) for table in tables)
+        judged.update((table.spec.name, table) for table in in_parallel(raw.spark, judge, level))
     return judged
 
 
-def judge_table(raw: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> JudgedTable:
-    """Judge one table's raw rows, given the loaded rows of its parent tables."""
+def screen(raw: DataFrame, spec: TableSpec) -> DataFrame:
+    """The distinct rows, stored with their ``occurrences``, whether they are ``valid`` and a ``row`` number."""
     broken = [f"{name} IS NULL" for name in spec.key] + [rule.broken for rule in row_rules(spec)]
-    invalid = f"({' OR '.join(broken)}) IS TRUE"
     rows = raw.groupBy(*spec.names).agg(F.count("*").alias("occurrences"))
-    if spec.foreign_keys:
-        # References are checked apart from their rows. A hash tells apart the rows of one key.
-        version = f"xxhash64({', '.join(key.name for key in spec.foreign_keys)}) AS version"
-        used = references(raw.where(f"NOT ({invalid})"), spec, *spec.key, version)
-        found = dangling(used, {parent.name: parents[parent.name] for parent in parents_of([spec])})
-        marks = materialize(found.selectExpr(*spec.key, "version", "true AS orphaned").distinct())
-        rows = lookup(rows.selectExpr("*", version), marks, [*spec.key, "version"])
-    else:
-        rows = rows.withColumn("orphaned", F.lit(False))
-    outcome = f"CASE WHEN {invalid} THEN 'invalid' WHEN orphaned THEN 'orphans' ELSE 'loaded' END AS outcome"
-    screened = materialize(rows.selectExpr(*spec.names, "occurrences", outcome))
-    return JudgedTable(spec, _mark_conflicts(screened, spec))
-
-
-def _mark_conflicts(screened: DataFrame, spec: TableSpec) -> DataFrame:
-    """Only the contested values are stored, so the table itself is not written a second time."""
-    remaining = screened.where("outcome = 'loaded'")
-    rows, conflicts = screened, ["false"]
-    for columns in (spec.key, *([column.name] for column in spec.unique_columns)):
-        first = f"_first_{columns[0]}"
-        holders = remaining.dropna(subset=columns).groupBy(*columns)
-        contested, measured = materialize_measured(
-            holders.agg(F.min(spec.key[0]).alias(first), F.count("*").alias("_sharers"))
-            .where("_sharers > 1")
-            .drop("_sharers"),
-            values=F.count("*"),
-        )
-        if measured["values"]:
-            rows = lookup(rows, contested, columns, keys_from=screened)
-            is_key = columns == spec.key
-            conflicts.append(f"{first} IS NOT NULL" if is_key else f"{first} < {spec.key[0]}")
-    outcome = f"IF(outcome = 'loaded' AND ({' OR '.join(conflicts)}), 'conflicts', outcome)"
-    return rows.selectExpr(*spec.names, "occurrences", f"{outcome} AS outcome")
+    valid = f"({' OR '.join(broken)}) IS NOT TRUE AS valid"
+    return materialize(rows.selectExpr("*", valid, "monotonically_increasing_id() AS row"))
+
+
+def judge_table(screened: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> JudgedTable:
+    """Judge one table's screened rows, given the loaded rows of its parent tables."""
+    remaining, set_aside = screened.where("valid"), []
+    if parents:
+        orphans = dangling(references(remaining, spec, "row"), parents)
+        set_aside.append(materialize(orphans.selectExpr("row", "'orphans' AS reason").distinct()))
+        remaining = remaining.join(set_aside[0], "row", "anti")
+
+    def contested(columns: list[str]) -> DataFrame:
+        filled = remaining.dropna(subset=columns)
+        holders = filled.groupBy(*columns).agg(F.min(spec.key[0]).alias("first"), F.count("*").alias("sharers"))
+        return lookup(filled, holders.where("sharers > 1"), columns, "inner", keys_from=screened)
+
+    beaten = (contested([column.name]).where(f"first < {spec.key[0]}") for column in spec.unique_columns)
+    conflicts = union_all([contested(spec.key), *beaten]).selectExpr("row", "'conflicts' AS reason")
+    return JudgedTable(spec, screened, union_all([*set_aside, materialize(conflicts.distinct())]))

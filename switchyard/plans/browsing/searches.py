@@ -50,14 +50,21 @@ def _answers(dataset: Dataset, page: Sequence[Row]) -> DataFrame:
     searches = literal_rows(dataset.spark, numbered, _SEARCH_SCHEMA)
     matches = [literal_rows(dataset.spark, [], "search int, value string")]
     for table, of_table in groupby(numbered, key=lambda search: search["table_name"]):
-        tried = []
-        for search in of_table:
-            value, text = F.col(search["column_name"]), search["search_text"]
-            matched = matches_search(search_form(value), text) if text else F.lit(True)
-            tried += [F.when(matched, search["search"]), text_form(value)]
-        stacked = dataset[table].select(F.stack(F.lit(len(tried) // 2), *tried).alias("search", "value"))
-        matches.append(stacked.where("search IS NOT NULL"))
+        matches.append(_matches(dataset[table], list(of_table)))
     counts = union_all(matches).groupBy("search").agg(
         F.count("*").alias("matching_rows"), F.count_distinct("value").alias("matching_values")
     )
     return searches.join(counts, "search", "left").fillna(0)
+
+
+def _matches(rows: DataFrame, searches: Sequence[dict]) -> DataFrame:
+    """One row per ``search`` and matching ``value``. Each column is put into text form once."""
+    columns = dict.fromkeys(search["column_name"] for search in searches)
+    texts = rows.select(*(text_form(F.col(name)).alias(name) for name in columns))
+    forms = texts.withColumns({f"form_of_{name}": search_form(F.col(name)) for name in columns})
+    tried = []
+    for search in searches:
+        name, text = search["column_name"], search["search_text"]
+        matched = matches_search(F.col(f"form_of_{name}"), text) if text else F.lit(True)
+        tried += [F.when(matched, search["search"]), name]
+    return forms.select(F.stack(F.lit(len(searches)), *tried).alias("search", "value")).where("search IS NOT NULL")
