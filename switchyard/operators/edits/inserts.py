@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -24,7 +23,7 @@ from switchyard.operators.rules import RowRule, broken_rows, row_rules
 from switchyard.operators.skew import hot_keys, lookup, rows_without_keys
 from switchyard.operators.windows import Total, ordered_groups
 from switchyard.schema import ALL_TABLES, TableSpec, load_levels, parents_of
-from switchyard.session import in_parallel
+from switchyard.session import together
 from switchyard.sources.dataset import Dataset
 from switchyard.sources.scratch import materialize
 
@@ -119,8 +118,10 @@ def assign_ids(dataset: Dataset, inserts: DataFrame, specs: Sequence[TableSpec])
     demand = keyed.groupBy("table_name").agg(
         F.expr("coalesce(max(typed_id), 0) AS largest"), F.expr("count_if(typed_id IS NULL) AS blank")
     )
-    questions = (demand.collect, partial(last_ids, dataset, specs), partial(hot_keys, inserts, ["table_name"]))
-    demanded, stored, _ = in_parallel(dataset.spark, lambda ask: ask(), questions)
+    # The search for hot keys is remembered for the numbering below.
+    demanded, stored, _ = together(
+        dataset.spark, demand.collect, lambda: last_ids(dataset, specs), lambda: hot_keys(inserts, ["table_name"])
+    )
     demands = {row.table_name: row for row in demanded}
     floors = {table: max(stored[table], row.largest) for table, row in demands.items() if table in stored}
 

@@ -31,6 +31,7 @@ from switchyard.operators.ids import record_last_ids
 from switchyard.operators.skew import lookup, rows_with_keys, rows_without_keys
 from switchyard.operators.windows import Nearest, Total, ordered_groups
 from switchyard.schema import ALL_TABLES, STOPS
+from switchyard.session import in_parallel, together
 from switchyard.sources.dataset import Dataset
 from switchyard.sources.scratch import materialize, materialize_measured, recording_scratch, release
 
@@ -59,45 +60,69 @@ def replay_edits(dataset: Dataset, form_edits: DataFrame) -> Change:
 
 
 def _play_until_stable(dataset: Dataset, edits: DataFrame) -> DataFrame:
-    # A delete asks whether its key is still needed; other edits ask about parents and unique values.
-    askers = edits.where("op != 'delete' OR NOT start.ambiguous")
-    asked = mentions(askers, ALL_TABLES, ["edit_id", "key", "op"])
-    questions = materialize(asked.where("(op = 'delete') = (role = 'key')").drop("op"))
-    opening = materialize(_opening_ledger(dataset, edits, questions))
-    births = materialize(_stop_births(edits))
-    # Cascades at most double a stop's events, so the same keys stay busy throughout.
-    busy = busy_keys(edits, "key")
-
-    nothing = questions.select(*_FINDING).limit(0)
-    played = unhindered = play(edits, nothing, ALL_TABLES, busy)
-    in_question = rows_with_keys(_movements(unhindered), questions.select("token"))
-    movements = unhindered_movements = materialize(in_question)
-    tokens = union_all(entries.select("token") for entries in (questions, opening, movements))
-    owners = edits.selectExpr(f"{owner_token(STOPS)} AS owner").dropna()
-
-    found = _answers(_ledger(questions, opening, movements, played), tokens)
-    compared, unstable = _compare(found.union(_cascades(births, played, owners)), nothing)
-    replayed, superseded = unhindered.limit(0), [compared]
-    while unstable:
+    replay, superseded = _Replay(dataset, edits), []
+    while replay.unsettled:
         with recording_scratch() as stored:
-            findings = compared.where("holds").select(*_FINDING)
-            changed = compared.where("holds != held").select("key")
-            again = _play_again(edits, births, findings, changed, busy)
-            stale = materialize(_tokens_moved(changed, opening, movements.union(_movements(again))))
-
-            replayed = materialize(rows_without_keys(replayed, changed).union(again))
-            played = rows_without_keys(unhindered, replayed.select("key")).union(replayed)
-            movements = rows_without_keys(unhindered_movements, replayed.select("key"))
-            movements = movements.union(_movements(replayed))
-            current = [
-                rows_without_keys(findings, stale),
-                _answers(rows_with_keys(_ledger(questions, opening, movements, played), stale), tokens),
-                _cascades(rows_with_keys(births, stale.toDF("owner")), played, owners),
-            ]
-            compared, unstable = _compare(union_all(current), findings)
+            replay.revise()
         release(*superseded)
         superseded = stored
-    return played
+    return replay.played
+
+
+class _Replay:
+    """The edits as first played, unhindered, overlaid with the keys that were played again since."""
+
+    def __init__(self, dataset: Dataset, edits: DataFrame):
+        self.edits = edits
+        together(dataset.spark, lambda: self._ask(dataset), self._play_unhindered)
+        self.replayed, self.moved_again = self.unhindered.limit(0), self.first_movements.limit(0)
+        entries = (self.questions, self.opening, self.first_movements)
+        self.tokens = union_all(each.select("token") for each in entries)
+        self.owners = edits.selectExpr(f"{owner_token(STOPS)} AS owner").dropna()
+        found = self._findings(self.questions.select("token"), self.births)
+        self.compared, self.unsettled = _compare(found, found.limit(0))
+
+    @property
+    def played(self) -> DataFrame:
+        return rows_without_keys(self.unhindered, self.replayed.select("key")).union(self.replayed)
+
+    @property
+    def movements(self) -> DataFrame:
+        return rows_without_keys(self.first_movements, self.replayed.select("key")).union(self.moved_again)
+
+    def revise(self) -> None:
+        """Play the keys whose findings have changed, and answer again what that may affect."""
+        findings = self.compared.where("holds").select(*_FINDING)
+        changed = self.compared.where("holds != held").select("key")
+        again, before = _play_again(self.edits, self.births, findings, changed, self.busy), self.movements
+        self.replayed, self.moved_again = in_parallel(
+            again.sparkSession,
+            lambda pair: materialize(rows_without_keys(pair[0], changed).union(pair[1])),
+            [(self.replayed, again), (self.moved_again, _movements(again))],
+        )
+        stale = materialize(_tokens_moved(changed, self.opening, before.union(self.moved_again)))
+        fresh = self._findings(stale, rows_with_keys(self.births, stale.toDF("owner")))
+        self.compared, self.unsettled = _compare(rows_without_keys(findings, stale).union(fresh), findings)
+
+    def _ask(self, dataset: Dataset) -> None:
+        # A delete asks whether its key is still needed; other edits ask about parents and unique values.
+        askers = self.edits.where("op != 'delete' OR NOT start.ambiguous")
+        asked = mentions(askers, ALL_TABLES, ["edit_id", "key", "op"])
+        self.questions = materialize(asked.where("(op = 'delete') = (role = 'key')").drop("op"))
+        self.opening = materialize(_opening_ledger(dataset, self.edits, self.questions))
+        self.births = materialize(_stop_births(self.edits))
+
+    def _play_unhindered(self) -> None:
+        # Cascades at most double a stop's events, so the same keys stay busy throughout.
+        self.busy = busy_keys(self.edits, "key")
+        no_findings = self.edits.selectExpr("edit_id", "'' AS role", "'' AS column_name").limit(0)
+        self.unhindered = play(self.edits, no_findings, ALL_TABLES, self.busy)
+        self.first_movements = materialize(_movements(self.unhindered))
+
+    def _findings(self, tokens: DataFrame, births: DataFrame) -> DataFrame:
+        played = self.played
+        ledger = rows_with_keys(_ledger(self.questions, self.opening, self.movements, played), tokens)
+        return _answers(ledger, self.tokens).union(_cascades(births, played, self.owners))
 
 
 def _compare(findings: DataFrame, earlier: DataFrame) -> tuple[DataFrame, int]:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from switchyard.operators.edits.tokens import stored_rows
+from switchyard.operators.edits.tokens import stored_versions
 from switchyard.operators.edits.typed import APPLIED, Change, by_table, first_broken_rule
 from switchyard.operators.folding import fold_in_order
 from switchyard.operators.head_counts import move_staff, station_moves
@@ -28,12 +28,7 @@ def with_stored_rows(dataset: Dataset, edits: DataFrame, specs: Sequence[TableSp
     ``refusal`` is ``no_id``, ``bad_key`` or ``unreadable`` for the edits that cannot be played at all.
     """
     edits = materialize(edits)
-    row = F.struct(*column_types(specs))
-    versions = (
-        stored_rows(dataset, specs, edits.selectExpr("key AS token"))
-        .groupBy(F.col("token").alias("key"))
-        .agg(F.min(row).alias("one"), F.max(row).alias("other"))
-    )
+    versions = stored_versions(dataset, specs, edits.selectExpr("key AS token")).withColumnRenamed("token", "key")
     start = _state(specs, "one.{name}", present="one IS NOT NULL", ambiguous="NOT one <=> other")
     serial = by_table(specs, lambda spec: spec.serial)
     refusal = f"""CASE WHEN key IS NULL THEN IF(op = 'insert' AND {serial}, 'no_id', 'bad_key')

@@ -13,11 +13,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from switchyard.operators.edits.typed import by_table
 from switchyard.operators.frames import union_all
 from switchyard.operators.skew import lookup
-from switchyard.schema import ALL_TABLES, ID, INTEGER, TEXT, ColumnSpec, TableSpec
+from switchyard.schema import ALL_TABLES, ID, INTEGER, TEXT, ColumnSpec, TableSpec, column_types
 from switchyard.sources.dataset import Dataset
 
 # SQL for an edit's ``key`` token without the name of its table.
@@ -28,6 +29,7 @@ _KINDS = {spec.name: spec.columns[: spec.key_size] for spec in ALL_TABLES} | {
     f"{spec.name}.{column.name}": (column,) for spec in ALL_TABLES for column in spec.unique_columns
 }
 _UNUSED_SLOT_FIELDS = {ID: "0L", INTEGER: "0", TEXT: "''"}
+_SLOT = ["kind", *(f"{name}_value" for name in _UNUSED_SLOT_FIELDS)]
 
 
 def key_token(spec: TableSpec, row: str = "") -> str:
@@ -88,10 +90,12 @@ def token_list(specs: Sequence[TableSpec], row: str = "") -> str:
     return by_table(specs, of_table)
 
 
-def stored_rows(dataset: Dataset, specs: Sequence[TableSpec], wanted: DataFrame) -> DataFrame:
-    """The stored rows whose key is a wanted ``token``, each with that token."""
+def stored_versions(dataset: Dataset, specs: Sequence[TableSpec], wanted: DataFrame) -> DataFrame:
+    """Each wanted ``token`` that is a stored key, with its least row as ``one`` and its greatest as ``other``."""
     tables = (dataset[spec.name].selectExpr(_rows([_slot(spec.name)]), "*") for spec in specs)
-    return _only_wanted(tables, wanted)
+    row = F.struct(*column_types(specs))
+    by_key = _only_wanted(tables, wanted).groupBy(*_SLOT)
+    return _spelled(by_key.agg(F.min(row).alias("one"), F.max(row).alias("other")))
 
 
 def stored_holders(dataset: Dataset, specs: Sequence[TableSpec], wanted: DataFrame) -> DataFrame:
@@ -106,7 +110,7 @@ def stored_holders(dataset: Dataset, specs: Sequence[TableSpec], wanted: DataFra
     key = f"IF(contains({kind}, '.'), concat(substring_index(token, '.', 1), '/', holder), token) AS key"
     if not specs:
         return wanted.selectExpr("token", "token AS key").limit(0)
-    return _only_wanted(map(held, specs), wanted).selectExpr("token", key).distinct()
+    return _spelled(_only_wanted(map(held, specs), wanted).distinct()).selectExpr("token", key)
 
 
 def stored_blockers(dataset: Dataset, specs: Sequence[TableSpec], wanted: DataFrame) -> DataFrame:
@@ -122,7 +126,7 @@ def stored_blockers(dataset: Dataset, specs: Sequence[TableSpec], wanted: DataFr
             children[child] = dataset[child.name].selectExpr(_rows(slots), f"'{child.name}' AS table_name", "*")
     if not children:
         return wanted.selectExpr("token", "token AS key", "token AS owner").limit(0)
-    found = _only_wanted(children.values(), wanted).distinct()
+    found = _spelled(_only_wanted(children.values(), wanted).distinct())
     return found.selectExpr(
         "token", f"{by_table(children, key_token)} AS key", f"{by_table(children, owner_token)} AS owner"
     )
@@ -153,7 +157,15 @@ def _only_wanted(tables: Iterable[DataFrame], wanted: DataFrame) -> DataFrame:
         .dropna()
         .distinct()
         .selectExpr("token", "substr(token, instr(token, '/') + 1) AS rest")
-        .selectExpr("token", f"inline(array(CASE substring_index(token, '/', 1) {cases} END))")
+        .selectExpr(f"inline(array(CASE substring_index(token, '/', 1) {cases} END))")
     )
-    slot = slots.columns[1:]
-    return lookup(union_all(tables), slots, slot, "inner").drop(*slot)
+    return lookup(union_all(tables), slots, _SLOT, "semi")
+
+
+def _spelled(found: DataFrame) -> DataFrame:
+    """With the ``token`` in place of the slot."""
+    spellings = " ".join(
+        f"WHEN {number} THEN concat_ws('/', '{kind}', {', '.join(f'{each.type}_value' for each in columns)})"
+        for number, (kind, columns) in enumerate(_KINDS.items())
+    )
+    return found.withColumn("token", F.expr(f"CASE kind {spellings} END")).drop(*_SLOT)

@@ -28,10 +28,9 @@ def update_each(
     """
     edits = _prepare(dataset, form_edits, specs, ["update"])
     tokens = mentions(edits.where("key IS NOT NULL"), specs, ["edit_id", "key"])
-    tokens = materialize(tokens.where("role != 'key'"))
     findings = [_missing_parents(dataset, specs, tokens)]
     if unique := [spec for spec in specs if spec.unique_columns]:
-        findings.append(_taken_values(dataset, unique, tokens))
+        findings.append(_taken_values(dataset, unique, materialize(tokens.where("role = 'unique'"))))
     played = play(edits, union_all(findings), specs, busy_keys(edits, "key"))
     return apply_played(dataset, edits, played, specs)
 
@@ -76,7 +75,7 @@ def _taken_values(dataset: Dataset, specs: Sequence[TableSpec], tokens: DataFram
     Only a value's first claim, and the first by any other key, can matter. Stored rows have no
     ``edit_id``, which sorts their claims before all edits.
     """
-    typed = tokens.where("role = 'unique'").selectExpr("*", "struct(edit_id, key) AS claim")
+    typed = tokens.selectExpr("*", "struct(edit_id, key) AS claim")
     held = stored_holders(dataset, specs, typed)
     stored = held.selectExpr("token", "struct(CAST(NULL AS bigint) AS edit_id, key) AS claim")
     claims = typed.select("token", "claim").union(stored)

@@ -57,9 +57,9 @@ def fold_in_order(
         chunks = whole.unionByName(_settle(parts, key, step).drop("chunk"))
 
     played = _with_states(chunks, step).selectExpr(
-        "inline(transform(events, (event, i) -> named_struct('event', event, 'before', states[i])))"
+        "inline(transform(events, (event, i) -> struct(event AS event, states[i] AS before, states[i + 1] AS after)))"
     )
-    for name, expression in step.items():
+    for name, expression in list(step.items())[:-1]:
         played = played.withColumn(name, F.expr(expression))
     return played.select(*(f"event.{name}" for name in fields if name not in step), "before", *step)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -53,3 +53,8 @@ def in_parallel(
             for item in items
         ]
     return [future.result() for future in futures]
+
+
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """``in_parallel`` for unlike steps that don't depend on each other."""
+    return in_parallel(spark, lambda step: step(), steps)
