@@ -19,6 +19,7 @@ from switchyard.operators.skew import fits_broadcast, lookup, rows_without_keys
 from switchyard.sources.scratch import materialize, materialize_measured, recording_scratch, release
 
 _RANK_STEPS_PER_CHECK = 8
+_EDGES_PER_TASK = 1_000_000
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -45,10 +46,12 @@ def component_stars(links: DataFrame) -> DataFrame:
         .distinct(),
         moved=F.count("*"),
     )
+    # Links are often far fewer than the rows that the session's partitions are sized for.
+    tasks = max(links.sparkSession.sparkContext.defaultParallelism, measured["moved"] // _EDGES_PER_TASK)
     while measured["moved"]:
         earlier = edges
         edges, measured = materialize_measured(
-            _small_star(_large_star(edges), edges), moved=F.count_if("moved")
+            _small_star(_large_star(edges), edges).coalesce(tasks), moved=F.count_if("moved")
         )
         release(earlier)
     return edges.selectExpr("high AS node", "low AS component")
