@@ -29,34 +29,46 @@ from switchyard.sources.scratch import materialize, materialize_measured
 Tester = Callable[[pa.RecordBatch], Callable[[int, np.ndarray], np.ndarray]]
 
 
-def link_groups(members: DataFrame, payloads: DataFrame, tester: Tester, tile_weight: int) -> DataFrame:
-    """Each ``node`` that is linked to a smaller one, with the smallest as its ``component``.
+def count_blocks(members: DataFrame, tile_weight: int) -> tuple[DataFrame, bool]:
+    """The members that have company, with the ``blocks`` their group fills, and whether any fills two.
 
     ``members`` has an integer ``group`` and ``node`` and a ``weight``; a node may be in many groups.
-    ``payloads`` has one row per ``node`` with the columns that the tester reads.
+    Of groups with the same members, only one is kept.
     """
     groups = members.groupBy("group").agg(
         F.count("*").alias("size"),
         F.bit_xor(F.xxhash64("node")).alias("membership"),
         F.least(F.ceil(F.sum("weight") / tile_weight), F.count("*")).alias("blocks"),
     )
-    # Of groups with the same members, one is enough.
     different = groups.where("size > 1").groupBy("membership", "size", "blocks")
     chosen, found = materialize_measured(
         different.agg(F.min("group").alias("group")), split=F.count_if(F.col("blocks") > 1)
     )
-    sized = materialize(members.join(shuffled(chosen.select("group", "blocks")), "group"))
-    dealt = sized.selectExpr("*", "explode(IF(blocks > 1, array(0, 1), array(0))) AS deal").selectExpr(
+    return members.join(shuffled(chosen.select("group", "blocks")), "group"), found["split"] > 0
+
+
+def links_within_blocks(members: DataFrame, payloads: DataFrame, tester: Tester) -> DataFrame:
+    """Links (``one``, ``other``) from ``count_blocks``, which are complete for groups of one block.
+
+    ``payloads`` has one row per ``node`` with the columns that the tester reads.
+    """
+    dealt = members.selectExpr("*", "explode(IF(blocks > 1, array(0, 1), array(0))) AS deal").selectExpr(
         "xxhash64(group, deal, pmod(xxhash64(node, group, deal), blocks)) AS tile",
         "node",
         "node AS component",
         "true AS asks",
         "node AS answers_below",
     )
-    stars = component_stars(_test_tiles(dealt, payloads, tester))
-    if not found["split"]:
+    return _test_tiles(dealt, payloads, tester)
+
+
+def link_groups(members: DataFrame, payloads: DataFrame, tester: Tester, tile_weight: int) -> DataFrame:
+    """Each ``node`` that is linked to a smaller one, with the smallest as its ``component``."""
+    members, split = count_blocks(members, tile_weight)
+    stars = component_stars(links_within_blocks(members, payloads, tester))
+    if not split:
         return stars
-    more = _test_tiles(_remaining_tiles(sized.where("blocks > 1"), stars), payloads, tester)
+    more = _test_tiles(_remaining_tiles(members.where("blocks > 1"), stars), payloads, tester)
     more, found = materialize_measured(more, links=F.count("*"))
     return component_stars(more.union(stars)) if found["links"] else stars
 
@@ -101,13 +113,14 @@ def _test_tiles(tiles: DataFrame, payloads: DataFrame, tester: Tester) -> DataFr
             for start, end in pairwise([*np.flatnonzero(run_starts(tile)), len(batch)]):
                 components = known[start:end].copy()
                 for row in np.flatnonzero(asks[start:end]):
-                    own = components[row]
-                    if not (apart := components != own).any():
+                    if not (apart := components != components[row]).any():
                         break
                     if len(others := np.flatnonzero(apart & (below[start:end] > nodes[start + row]))):
                         for other in set(components[others[test(start + row, start + others)]].tolist()):
-                            components[components == other] = own
-                            yield int(own), other
+                            components[components == max(components[row], other)] = min(components[row], other)
+                # Stars around the smallest node leave little to do for joining the tiles' results.
+                ends = zip(known[start:end].tolist(), components.tolist())
+                yield from {(one, other) for one, other in ends if one != other}
 
     # Either side may be the larger, and a merge join can spill both.
     loaded = tiles.hint("merge").join(payloads, "node").repartition("tile").sortWithinPartitions("tile", "node")

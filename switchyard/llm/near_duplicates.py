@@ -4,6 +4,9 @@
 2. Classes that agree on a band of registers are compared by collision-corrected Jaccard estimates.
    Those that could be similar enough join into neighbourhoods; no text is moved for that.
 3. Within a neighbourhood, links are confirmed on the full sets and joined into components.
+
+Pages that only share a template can crowd one band by the million. Their pairs are neither compared
+nor passed over: in such a crowd, neighbours are those that share one of their rarest shingles.
 """
 
 from __future__ import annotations
@@ -20,13 +23,15 @@ from pyspark.sql import functions as F
 
 from switchyard.llm import hyperminhash
 from switchyard.llm.hyperminhash import BUCKETS
-from switchyard.llm.linking import link_groups
+from switchyard.llm.linking import count_blocks, link_groups, links_within_blocks
 from switchyard.llm.rows import document_key, or_empty, pack, shuffled, unpack
 from switchyard.llm.texts import Texts, lists, mix, offsets_of, ranges, shingle_sets, totals
 from switchyard.llm.workers import chunked_udf, chunks, struct_of
+from switchyard.operators.graph import component_stars
 from switchyard.operators.skew import lookup
 from switchyard.sources.scratch import freeing_shuffles, materialize
 
+_SET_IDENTITY = ["sum", "check_sum", "n_shingles"]
 _SKETCHES_PER_TILE = 4096
 _SHINGLES_PER_TILE = 500_000
 
@@ -90,31 +95,44 @@ def _components(
         sketches = materialize(_sketches(texts))
         classes = materialize(
             sketches.where("n_shingles > 0")
-            .groupBy("sum", "check_sum", "n_shingles")
-            .agg(F.min("key").alias("key"), F.first("registers").alias("registers"))
+            .groupBy(*_SET_IDENTITY)
+            .agg(F.min("key").alias("key"), F.count("*").alias("copies"), F.first("registers").alias("registers"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        neighbours = _neighbourhoods(classes, threshold, miss_rate)
-        members = materialize(neighbours.join(classes.select("node", "key", "n_shingles"), "node"))
-        full_texts = materialize(texts.join(shuffled(members), "key").select("key", "node", "text").distinct())
-        stars = link_groups(
-            members.selectExpr("group", "node", "n_shingles + 100 AS weight"),
-            full_texts.drop("key"),
-            partial(_confirmed, threshold),
-            _SHINGLES_PER_TILE,
-        )
-        linked = _with_centres(stars).join(classes.select("node", "key", "sum", "check_sum"), "node")
-        linked = materialize(linked)
-        firsts = materialize(linked.groupBy("group").agg(F.min("key").alias("first")))
-    # Only classes of copies or with links need an answer; any other document is its own first.
-    answers = linked.join(firsts, "group").select("sum", "check_sum", "first")
-    copies = sketches.where("n_shingles > 0").groupBy("sum", "check_sum")
-    copies = copies.agg(F.min("key").alias("first"), F.count("*").alias("size")).where("size > 1")
-    answers = answers.union(copies.drop("size")).groupBy("sum", "check_sum").agg(F.min("first").alias("first"))
-    answered = lookup(sketches.drop("registers"), materialize(answers), ["sum", "check_sum"])
+        stars = _link_classes(classes, texts, threshold, miss_rate)
+        # Only classes of copies or with links need an answer; any other document is its own first.
+        grouped = classes.drop("registers").join(_with_centres(stars), "node", "left")
+        grouped = materialize(grouped.where("copies > 1 OR group IS NOT NULL"))
+    grouped = grouped.withColumn("group", F.coalesce("group", "node"))
+    firsts = grouped.groupBy("group").agg(F.min("key").alias("first"))
+    answers = lookup(grouped, firsts, "group").select(*_SET_IDENTITY, "first")
+    answered = lookup(sketches.drop("registers"), answers, _SET_IDENTITY)
     return answered.select("key", "n_shingles", F.coalesce("first", "key").alias("first"))
 
 
+def _link_classes(classes: DataFrame, texts: DataFrame, threshold: Fraction, miss_rate: float) -> DataFrame:
+    """The ``component_stars`` of the confirmed links between classes."""
+    buckets, has_crowds = count_blocks(_band_buckets(classes, threshold, miss_rate), _SKETCHES_PER_TILE)
+    buckets = materialize(buckets)
+    registers = classes.select("node", "n_shingles", "registers")
+    likely = materialize(links_within_blocks(buckets.where("blocks = 1"), registers, partial(_plausible, threshold)))
+
+    suspects = (
+        likely.selectExpr("explode(array(one, other)) AS node", "false AS crowded")
+        .union(buckets.where("blocks > 1").selectExpr("node", "true"))
+        .groupBy("node")
+        .agg(F.max("crowded").alias("crowded"))
+        .join(classes.select("node", "key", "n_shingles"), "node")
+    )
+    suspects = materialize(texts.join(shuffled(suspects), "key").distinct().drop("key"))
+    if has_crowds:
+        likely = likely.union(_rare_shingle_links(suspects.where("crowded"), threshold))
+    weights = suspects.selectExpr("node", "n_shingles + 100 AS weight")
+    neighbourhoods = _with_centres(component_stars(likely)).join(weights, "node")
+    confirm = partial(_confirmed, threshold)
+    return link_groups(neighbourhoods, suspects.select("node", "text"), confirm, _SHINGLES_PER_TILE)
+
+
 def _sketches(texts: DataFrame) -> DataFrame:
     """Each text's registers and set size, and two sums of hashes that identify its set."""
 
@@ -133,8 +151,8 @@ def _sketches(texts: DataFrame) -> DataFrame:
     return sketched.select("key", "sketch.*")
 
 
-def _neighbourhoods(classes: DataFrame, threshold: Fraction, miss_rate: float) -> DataFrame:
-    """Each class that may be similar to another, as a ``node`` with the ``group`` of all such."""
+def _band_buckets(classes: DataFrame, threshold: Fraction, miss_rate: float) -> DataFrame:
+    """Each class as a ``node`` in one ``group`` per band."""
     rows = hyperminhash.band_rows(float(threshold), miss_rate)
 
     def bands(column: pa.Array) -> pa.Array:
@@ -146,13 +164,30 @@ def _neighbourhoods(classes: DataFrame, threshold: Fraction, miss_rate: float) -
     banded = classes.where(large_enough).select(
         "node", chunked_udf(classes.sparkSession, bands, "array<long>")("registers").alias("bands")
     )
-    stars = link_groups(
-        banded.selectExpr("explode(bands) AS group", "node", "1 AS weight"),
-        classes.select("node", "n_shingles", "registers"),
-        partial(_plausible, threshold),
-        _SKETCHES_PER_TILE,
-    )
-    return _with_centres(stars)
+    return banded.selectExpr("explode(bands) AS group", "node", "1 AS weight")
+
+
+def _rare_shingle_links(crowd: DataFrame, threshold: Fraction) -> DataFrame:
+    """Links that connect every similar pair of the crowd, by the prefix filter of Chaudhuri et al. (2006).
+
+    A set has ``threshold`` of its shingles in common with any similar one. So with all shingles ordered
+    by rarity, the rarest that the two share is followed by at least that many, less one, in both.
+    """
+    hashes = chunked_udf(crowd.sparkSession, _shingle_lists, "array<long>")("text").alias("hashes")
+    shingles = materialize(crowd.select("node", "n_shingles", hashes))
+    shingles = shingles.select("node", "n_shingles", F.explode("hashes").alias("shingle"))
+    counts = materialize(shingles.groupBy("shingle").count().where("count > 1"))
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
+    ranked = lookup(shingles, counts, "shingle", "inner").withColumn("place", F.row_number().over(commonest_first))
+    is_rare = F.col("place").cast("long") * threshold.denominator >= F.col("n_shingles") * threshold.numerator
+    rare = materialize(ranked.where(is_rare).select("shingle", "node"))
+    holders = rare.groupBy("shingle").agg(F.min("node").alias("other"))
+    return lookup(rare, holders, "shingle", "inner").selectExpr("node AS one", "other")
+
+
+def _shingle_lists(column: pa.Array) -> pa.Array:
+    hashes, offsets = shingle_sets(column)
+    return lists(hashes.view(np.int64), offsets)
 
 
 def _with_centres(stars: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -89,6 +90,16 @@ def test_no_link_is_lost_in_groups_larger_than_a_tile(spark, monkeypatch):
     assert_same_rows(near_duplicate_groups(rows, 0.85), grouped_plainly(rows))
 
 
+def test_pages_that_only_share_a_template_are_never_compared(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_SKETCHES_PER_TILE", 1)
+    template = prose(10, 120)
+    pages = [f"{template} {prose(seed, 60)}" for seed in range(100, 250)]
+    rows = documents(spark, [*pages, edited(pages[7], 0, 2), prose(3, 24), prose(3, 21)])
+    with patch.object(near_duplicates, "link_groups", wraps=near_duplicates.link_groups) as confirming:
+        assert_same_rows(near_duplicate_groups(rows, 0.85), grouped_plainly(rows))
+    assert_same_rows(confirming.call_args.args[0].groupBy("group").count().select("count"), [(2,), (2,)])
+
+
 def test_null_and_shared_ids_clashing_columns_and_empty_tables(spark):
     one, two, three = (prose(seed, 200) for seed in range(7, 10))
     texts, ids = [one, edited(one, 0, 1), two, two, three, None, ""], [1, None, 2, 2, 2, 3, 4]
