@@ -59,7 +59,9 @@ def shuffled(rows: DataFrame) -> DataFrame:
 
 def document_key(id_column: str, text_column: str) -> Column:
     """A narrow join key for a document, which works for null ids and for ids that texts share."""
-    return F.struct(F.col(id_column).alias("id"), F.xxhash64(or_empty(text_column)).alias("text"))
+    # Being nullable, the hash keeps its type in Parquet. A cast in a join would cost another shuffle.
+    text_hash = F.when(F.col(text_column) != "", F.xxhash64(text_column))
+    return F.struct(F.col(id_column).alias("id"), text_hash.alias("text"))
 
 
 def with_identity(rows: DataFrame, id_column: str) -> DataFrame:

@@ -13,7 +13,7 @@ from switchyard.llm.jobs import near_duplicate_documents
 from switchyard.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from switchyard.llm.rows import read_documents
 from switchyard.llm.texts import offsets_of
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, physical_plan
 from tests.llm.corpora import (
     ODD_TEXTS,
     assert_passes_columns_on,
@@ -104,6 +104,7 @@ def test_null_and_shared_ids_clashing_columns_and_empty_tables(spark):
     one, two, three = (prose(seed, 200) for seed in range(7, 10))
     texts, ids = [one, edited(one, 0, 1), two, two, three, None, ""], [1, None, 2, 2, 2, 3, 4]
     kept = drop_near_duplicates(with_clashing_columns(documents(spark, texts, ids)))
+    assert "hashpartitioning(cast(" not in physical_plan(kept)
     assert_passes_columns_on(kept, set())
     assert_same_rows(kept.select("doc_id", "text"), set(list(zip(ids, texts))[1:]))
     assert near_duplicate_groups(documents(spark, [])).isEmpty()

@@ -19,7 +19,7 @@ from switchyard.llm.jobs import repeated_passages
 from switchyard.llm.repeats import remove_repeats
 from switchyard.llm.rows import read_documents
 from switchyard.llm.spill import Workspace
-from tests.compare import assert_same_rows
+from tests.compare import all_plans, assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, assert_passes_columns_on, documents, prose, with_clashing_columns
 
 
@@ -107,3 +107,8 @@ def test_clashing_columns_and_empty_tables(spark):
     result = remove_repeats(with_clashing_columns(documents(spark, ["short"])))
     assert_passes_columns_on(result, {"spans", "kept_bytes"})
     assert remove_repeats(documents(spark, [])).isEmpty()
+
+
+def test_texts_are_not_shuffled_again_for_a_cast_of_their_key(spark):
+    plans = all_plans(lambda: remove_repeats(documents(spark, ["short"])))
+    assert "hashpartitioning(cast(" not in "".join(plans)
