@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import heapq
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
 
@@ -22,7 +23,7 @@ from sentencepiece import SentencePieceProcessor
 
 from switchyard.llm.rows import or_empty, pack, unpack
 from switchyard.llm.texts import GOLDEN, Texts, counting, lists, mix, offsets_of
-from switchyard.llm.workers import chunked_udf, struct_of
+from switchyard.llm.workers import CHUNK_BYTES, chunked_udf, chunks, struct_of
 from switchyard.sources.files import Folder
 
 SPACE_MARK = "▁"
@@ -36,6 +37,7 @@ _UNKNOWN, _GONE = _PIECE_MASK - 1, _PIECE_MASK
 # Words are worked on side by side with others of about their length; longer ones one by one.
 _WORD_LENGTHS = (1, 4, 8, 12, 16, 32, 64, 256)
 _TABLE_BITS = 20
+_PASSAGE_CHARACTERS = 1 << 16
 
 
 def encode_pieces(
@@ -59,7 +61,7 @@ def encode_pieces(
 
     def encode(column: pa.Array, keys: pa.Array) -> pa.Array:
         vocabulary = load_vocabulary(model)
-        ids = _Merging(vocabulary, column, keys.to_numpy().view(np.uint64), dropout).piece_ids()
+        ids = vocabulary.encode(column, keys.to_numpy().view(np.uint64), dropout)
         return struct_of(ids=ids, same=pc.equal(vocabulary.decode(ids), column.cast(pa.binary())))
 
     text = or_empty(text_column)
@@ -119,9 +121,9 @@ class Vocabulary:
         self.character_ids = np.full(0x110000, _UNKNOWN, np.int32)
         self.character_ids[list(characters)] = list(characters.values())
         # No merge crosses two characters that no piece has side by side: a word ends there.
-        inside = {pair for piece in ids for pair in pairwise(map(ord, piece))}
+        self._inside = {pair for piece in ids for pair in pairwise(map(ord, piece))}
         self.may_join = np.zeros(1 << _TABLE_BITS, bool)
-        self.may_join[_slots(_pairs(*self.character_ids[np.array([*inside]).T].astype(int)))] = True
+        self.may_join[_slots(_pairs(*self.character_ids[np.array([*self._inside]).T].astype(int)))] = True
 
         scores = [processor.get_score(number) for number in range(len(processor))]
         ranks = np.unique(np.negative(scores), return_inverse=True)[1].tolist()
@@ -149,6 +151,20 @@ class Vocabulary:
             probing = probing[(found >= 0) & (self._pairs[found] != pairs[probing])]
         return self._candidates[entries]
 
+    def encode(self, column: pa.Array, keys: np.ndarray, dropout: float) -> pa.Array:
+        """The ids of each text. A long one is merged a few passages at a time, with the same result."""
+        texts = [text and self.prefix + text for text in column.to_pylist()]
+        starts = [list(self._passage_starts(text)) for text in texts]
+        passages = pa.array(
+            text[start:end] for text, cuts in zip(texts, starts) for start, end in pairwise([*cuts, None])
+        )
+        counts = list(map(len, starts))
+        # A passage's draws carry on from its position in the text.
+        keys = np.repeat(keys, counts) + np.concatenate(starts).astype(np.uint64) * GOLDEN
+        batches = (_Merging(self, passages[rows], keys[rows], dropout) for rows in chunks(passages, 2 * CHUNK_BYTES))
+        ids = pa.concat_arrays([batch.piece_ids() for batch in batches])
+        return pa.ListArray.from_arrays(ids.offsets.take(offsets_of(counts)), ids.values)
+
     def decode(self, ids: pa.Array) -> pa.Array:
         numbers = pc.fill_null(ids.flatten(), -1).to_numpy().astype(np.uint64)
         pieces = Texts.of(self.spellings.take(np.minimum(numbers, len(self.spellings) - 1)))
@@ -157,6 +173,17 @@ class Vocabulary:
         bare = pc.binary_replace_slice(texts, 0, len(self.prefix), b"")
         return pc.if_else(pc.starts_with(texts, self.prefix), bare, texts).cast(pa.binary())
 
+    def _passage_starts(self, text: str) -> Iterator[int]:
+        """Positions from 0 that no merge crosses, at least ``_PASSAGE_CHARACTERS`` apart."""
+        yield 0
+        position = _PASSAGE_CHARACTERS
+        while position < len(text):
+            if (ord(text[position - 1]), ord(text[position])) in self._inside:
+                position += 1
+            else:
+                yield position
+                position += _PASSAGE_CHARACTERS
+
 
 @lru_cache(maxsize=2)
 def load_vocabulary(model: bytes) -> Vocabulary:
@@ -164,11 +191,11 @@ def load_vocabulary(model: bytes) -> Vocabulary:
 
 
 class _Merging:
-    """The symbols of a batch of texts, one per character at first, in a doubly linked list."""
+    """The symbols of a batch of passages, one per character at first, in a doubly linked list."""
 
     def __init__(self, vocabulary: Vocabulary, column: pa.Array, keys: np.ndarray, dropout: float):
-        # Each text follows a spare symbol that nothing merges with, and one more ends the batch.
-        texts = ["\0" + (text and vocabulary.prefix + text) for text in column.to_pylist()] + ["\0"]
+        # Each passage follows a spare symbol that nothing merges with, and one more ends the batch.
+        texts = ["\0" + text for text in column.to_pylist()] + ["\0"]
         lengths = np.array([len(text) for text in texts])
         self.vocabulary, self.threshold = vocabulary, round(dropout * 2**64)
         self.firsts = offsets_of(lengths)[:-1]

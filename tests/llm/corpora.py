@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 import string
+import tracemalloc
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -68,6 +69,16 @@ def assert_passes_columns_on(result: DataFrame, added: set[str]) -> None:
     assert rows and all(row[name] == {"own": name} for row in rows for name in set(CLASHING) - added)
 
 
+def peak_bytes(work) -> int:
+    """The most that Python and NumPy hold at once, beyond what they held before, during ``work()``."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 

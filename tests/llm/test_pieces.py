@@ -5,16 +5,18 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from switchyard.llm import pieces
 from switchyard.llm.jobs import tokenize_documents
-from switchyard.llm.pieces import SPACE_MARK, decode_pieces, encode_pieces
+from switchyard.llm.pieces import SPACE_MARK, decode_pieces, encode_pieces, load_vocabulary
 from switchyard.llm.rows import read_documents
 from switchyard.llm.texts import GOLDEN, mix
 from tests.compare import assert_same_rows
-from tests.llm.corpora import ODD_TEXTS, assert_passes_columns_on, documents, prose, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, assert_passes_columns_on, documents, peak_bytes, prose, with_clashing_columns
 
 TEXTS = [*ODD_TEXTS, " " * 700 + "x", "-" * 256, "=" * 257, prose(1, 200).replace(" ", ""), prose(2, 60)]
 
@@ -61,6 +63,22 @@ def test_every_segmentation_decodes_to_its_text(spark, library, dropout):
         assert row.lossless and row.text == library.decode(row.piece_ids or [1]) == (texts[row.doc_id] or "")
 
 
+@pytest.mark.parametrize("dropout", [0, 0.3])
+@pytest.mark.parametrize("characters", [1, 50])
+def test_cutting_texts_into_passages_changes_no_piece(library, monkeypatch, characters, dropout):
+    vocabulary = load_vocabulary(library.serialized_model_proto())
+    column, keys = pa.array([text or "" for text in TEXTS]), mix(np.arange(len(TEXTS), dtype=np.uint64))
+    whole = vocabulary.encode(column, keys, dropout)
+    monkeypatch.setattr(pieces, "_PASSAGE_CHARACTERS", characters)
+    monkeypatch.setattr(pieces, "CHUNK_BYTES", 100)
+    assert vocabulary.encode(column, keys, dropout).equals(whole)
+
+
+def test_a_very_long_text_is_encoded_in_little_memory(library):
+    vocabulary, column = load_vocabulary(library.serialized_model_proto()), pa.array([prose(6, 10_000) * 120])
+    assert peak_bytes(lambda: vocabulary.encode(column, np.ones(1, np.uint64), 0.1)) < 12 * column.nbytes
+
+
 def test_segmentations_vary_with_seed_and_id_but_not_with_partitioning(spark):
     rows = documents(spark, [prose(5, 100)] * 5, ids=[1, 1, 2, None, None])
     first = encode_pieces(rows.coalesce(1))
