@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from switchyard.operators.frames import union_all
 from switchyard.schema import ALL_TABLES, TableSpec
@@ -21,14 +22,20 @@ _PROPERTY = "last_ids"
 
 def table_sizes(dataset: Dataset, specs: Sequence[TableSpec] = ALL_TABLES) -> DataFrame:
     """Each table's ``row_count`` and ``last_id``: 0 if it is empty, null if it is not serial."""
-    return union_all(
-        dataset[spec.name].selectExpr(
-            f"'{spec.name}' AS table_name",
-            "count(*) AS row_count",
-            *([f"coalesce(max({spec.key[0]}), 0) AS last_id"] if spec.serial else []),
-        )
-        for spec in specs
-    )
+    return union_all(dataset[spec.name].selectExpr(f"'{spec.name}' AS table_name", *_sizes(spec)) for spec in specs)
+
+
+def publish_counted(dataset: Dataset, output: str | None) -> tuple[Dataset, dict[str, int]]:
+    """Publish a dataset whose tables are all new, with their last ids, and tell how many rows each has.
+
+    Both are observed while the tables are written, so none is read again.
+    """
+    seen = {spec: Observation() for spec in ALL_TABLES}
+    watched = {spec.name: dataset[spec.name].observe(seen[spec], *map(F.expr, _sizes(spec))) for spec in seen}
+    draft = dataset.replace(**watched).write(output)
+    largest = {spec.name: seen[spec].get["last_id"] for spec in seen if spec.serial}
+    published = record_last_ids(draft, _not_below_recorded(draft, largest)).commit()
+    return published, {spec.name: seen[spec].get["row_count"] for spec in seen}
 
 
 def last_ids(dataset: Dataset, specs: Sequence[TableSpec]) -> dict[str, int]:
@@ -36,9 +43,8 @@ def last_ids(dataset: Dataset, specs: Sequence[TableSpec]) -> dict[str, int]:
     serial = [spec for spec in specs if spec.serial]
     if not serial:
         return {}
-    recorded = recorded_last_ids(dataset)
     largest = table_sizes(dataset, serial).select("table_name", "last_id").collect()
-    return {table: max(0, last_id, recorded.get(table, 0)) for table, last_id in largest}
+    return _not_below_recorded(dataset, dict(largest))
 
 
 def recorded_last_ids(dataset: Dataset) -> Mapping[str, int]:
@@ -47,3 +53,13 @@ def recorded_last_ids(dataset: Dataset) -> Mapping[str, int]:
 
 def record_last_ids(dataset: Dataset, ids: Mapping[str, int]) -> Dataset:
     return dataset.with_properties(**{_PROPERTY: {**recorded_last_ids(dataset), **ids}})
+
+
+def _sizes(spec: TableSpec) -> list[str]:
+    last_id = [f"coalesce(max({spec.key[0]}), 0) AS last_id"] if spec.serial else []
+    return ["count(*) AS row_count", *last_id]
+
+
+def _not_below_recorded(dataset: Dataset, ids: Mapping[str, int]) -> dict[str, int]:
+    recorded = recorded_last_ids(dataset)
+    return {table: max(0, last_id, recorded.get(table, 0)) for table, last_id in ids.items()}

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Sequence
+from concurrent.futures import Future
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +13,10 @@ from pyspark.sql import functions as F
 from switchyard.operators.frames import union_all
 from switchyard.operators.rules import dangling, references, row_rules
 from switchyard.operators.skew import lookup
-from switchyard.schema import ALL_TABLES, TableSpec, load_levels, parents_of
-from switchyard.session import in_parallel
+from switchyard.schema import TableSpec, load_levels, parents_of
+from switchyard.session import side_by_side
 from switchyard.sources.dataset import Dataset
-from switchyard.sources.scratch import materialize
+from switchyard.sources.scratch import materialize, materialize_measured
 
 
 @dataclass(frozen=True)
@@ -47,17 +49,18 @@ class JudgedTable:
 def judge_dataset(raw: Dataset) -> dict[str, JudgedTable]:
     """Judge parents before children, so that a rejection passes down to the rows that need it.
 
-    Whole rows are handled only at the start, for all tables side by side; what follows is on keys.
+    All tables start side by side, and each waits only for its own parents. Whole rows are handled
+    only at the start; what follows is on keys.
     """
-    screened = dict(zip(ALL_TABLES, in_parallel(raw.spark, lambda spec: screen(raw[spec.name], spec), ALL_TABLES)))
-    judged: dict[str, JudgedTable] = {}
+    judged: dict[str, Future[JudgedTable]] = {}
 
     def judge(spec: TableSpec) -> JudgedTable:
-        return judge_table(screened[spec], spec, {each.name: judged[each.name].loaded for each in parents_of([spec])})
+        return judge_table(screen(raw[spec.name], spec), spec, lambda parent: judged[parent].result().loaded)
 
-    for level in load_levels():
-        judged.update((table.spec.name, table) for table in in_parallel(raw.spark, judge, level))
-    return judged
+    with side_by_side(raw.spark) as start:
+        for spec in chain(*load_levels()):
+            judged[spec.name] = start(judge, spec)
+    return {name: table.result() for name, table in judged.items()}
 
 
 def screen(raw: DataFrame, spec: TableSpec) -> DataFrame:
@@ -68,19 +71,37 @@ def screen(raw: DataFrame, spec: TableSpec) -> DataFrame:
     return materialize(rows.selectExpr("*", valid, "monotonically_increasing_id() AS row"))
 
 
-def judge_table(screened: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> JudgedTable:
-    """Judge one table's screened rows, given the loaded rows of its parent tables."""
-    remaining, set_aside = screened.where("valid"), []
-    if parents:
-        orphans = dangling(references(remaining, spec, "row"), parents)
-        set_aside.append(materialize(orphans.selectExpr("row", "'orphans' AS reason").distinct()))
-        remaining = remaining.join(set_aside[0], "row", "anti")
-
-    def contested(columns: list[str]) -> DataFrame:
-        filled = remaining.dropna(subset=columns)
-        holders = filled.groupBy(*columns).agg(F.min(spec.key[0]).alias("first"), F.count("*").alias("sharers"))
-        return lookup(filled, holders.where("sharers > 1"), columns, "inner", keys_from=screened)
-
-    beaten = (contested([column.name]).where(f"first < {spec.key[0]}") for column in spec.unique_columns)
-    conflicts = union_all([contested(spec.key), *beaten]).selectExpr("row", "'conflicts' AS reason")
-    return JudgedTable(spec, screened, union_all([*set_aside, materialize(conflicts.distinct())]))
+def judge_table(screened: DataFrame, spec: TableSpec, loaded: Callable[[str], DataFrame]) -> JudgedTable:
+    """Judge one table's screened rows. ``loaded`` gives those of a parent, and is called as late as can be."""
+    valid = screened.where("valid")
+    if not spec.foreign_keys:
+        return JudgedTable(spec, screened, materialize(_conflicts(valid, spec, valid)))
+
+    # Only rows that share a key or unique value can conflict, whichever of them turn out to be orphans.
+    claims = [spec.key, *([column.name] for column in spec.unique_columns)]
+    sharing = union_all(_contested(valid, spec, columns, valid) for columns in claims)
+    rivals, found = materialize_measured(sharing.select("row", *chain(*claims)).distinct(), rows=F.count("*"))
+
+    parents = {parent.name: loaded(parent.name) for parent in parents_of([spec])}
+    orphans = dangling(references(valid, spec, "row"), parents)
+    set_aside = materialize(orphans.selectExpr("row", "'orphans' AS reason").distinct())
+    if found["rows"]:
+        set_aside = set_aside.union(materialize(_conflicts(rivals.join(set_aside, "row", "anti"), spec, rivals)))
+    return JudgedTable(spec, screened, set_aside)
+
+
+def _conflicts(rows: DataFrame, spec: TableSpec, keys_from: DataFrame) -> DataFrame:
+    """Each ``row`` that shares its key with another, or a unique value with one of smaller id."""
+    beaten = (
+        _contested(rows, spec, [column.name], keys_from).where(f"first < {spec.key[0]}")
+        for column in spec.unique_columns
+    )
+    conflicts = union_all([_contested(rows, spec, spec.key, keys_from), *beaten])
+    return conflicts.selectExpr("row", "'conflicts' AS reason").distinct()
+
+
+def _contested(rows: DataFrame, spec: TableSpec, columns: Sequence[str], keys_from: DataFrame) -> DataFrame:
+    """The rows that equal another in all of ``columns``, with the ``first`` id among those."""
+    filled = rows.dropna(subset=columns)
+    holders = filled.groupBy(*columns).agg(F.min(spec.key[0]).alias("first"), F.count("*").alias("sharers"))
+    return lookup(filled, holders.where("sharers > 1"), columns, "inner", keys_from)

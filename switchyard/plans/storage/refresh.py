@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from switchyard.operators.frames import union_all
+from switchyard.operators.frames import literal_rows, union_all
 from switchyard.operators.head_counts import recounted, with_counts
-from switchyard.operators.ids import last_ids, record_last_ids, table_sizes
+from switchyard.operators.ids import last_ids, publish_counted, record_last_ids
 from switchyard.operators.loading import judge_dataset
 from switchyard.plans.reports.views import register_views
 from switchyard.schema import SERIAL_TABLES
@@ -26,13 +26,13 @@ def reload_dataset(spark: SparkSession, source: Source, output: str | None = Non
     loaded = Dataset(spark).replace(**{name: table.loaded for name, table in judged.items()})
     counted = with_counts(recounted(loaded["stations"], loaded["staff"]), "actual_count")
     rejected = union_all(table.rejected for table in judged.values())
-    draft = loaded.replace(stations=counted, rejected_rows=rejected).write(output)
-    published = record_last_ids(draft, last_ids(draft, SERIAL_TABLES)).commit()
+    published, sizes = publish_counted(loaded.replace(stations=counted, rejected_rows=rejected), output)
     register_views(published)
 
     left_out = published["rejected_rows"].groupBy("table_name").pivot("reason", _REASONS)
+    rows = ({"table_name": name, "row_count": size} for name, size in sizes.items())
     return (
-        table_sizes(published)
+        literal_rows(spark, rows, "table_name string, row_count bigint")
         .join(left_out.sum("row_count"), "table_name", "left")
         .fillna(0, _REASONS)
         .selectExpr(

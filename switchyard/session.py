@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any, TypeVar
 
@@ -40,6 +41,20 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+@contextmanager
+def side_by_side(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Gives ``start(action, *arguments)``, which returns a future. The block ends once all have.
+
+    Actions begin in the order they were started, so one may wait for the result of an earlier one.
+    """
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+
+        def start(action: Callable, *arguments: Any) -> Future:
+            return pool.submit(copy_context().run, inheritable_thread_target(spark)(action), *arguments)
+
+        yield start
+
+
 def in_parallel(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
@@ -47,11 +62,8 @@ def in_parallel(
 
     Results keep the order of the items. A failure is raised once all actions have ended.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
-            for item in items
-        ]
+    with side_by_side(spark) as start:
+        futures = [start(action, item) for item in items]
     return [future.result() for future in futures]
 
 

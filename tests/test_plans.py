@@ -105,7 +105,7 @@ def test_all_references_are_checked_in_three_scans_of_routes(spark, small_export
 def test_loading_shuffles_no_whole_row_per_reference(spark, hub_export, as_if_large):
     dataset = open_dataset(spark, hub_export)
     parents = {name: dataset[name] for name in TABLES}
-    plans = all_plans(lambda: judge_table(screen(dataset["routes"], ROUTES), ROUTES, parents).loaded)
+    plans = all_plans(lambda: judge_table(screen(dataset["routes"], ROUTES), ROUTES, parents.get).loaded)
     joins = re.findall(r"SortMergeJoin .*", "".join(plans))
     assert joins and not any(key.name in join for key in ROUTES.foreign_keys for join in joins)
 
