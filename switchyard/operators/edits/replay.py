@@ -28,7 +28,7 @@ from switchyard.operators.edits.typed import Change, read_edits
 from switchyard.operators.folding import busy_keys
 from switchyard.operators.frames import union_all
 from switchyard.operators.ids import record_last_ids
-from switchyard.operators.skew import lookup, rows_with_keys, rows_without_keys
+from switchyard.operators.skew import hot_keys, lookup, rows_with_keys, rows_without_keys
 from switchyard.operators.windows import Nearest, Total, ordered_groups
 from switchyard.schema import ALL_TABLES, STOPS
 from switchyard.session import in_parallel, together
@@ -74,11 +74,10 @@ class _Replay:
 
     def __init__(self, dataset: Dataset, edits: DataFrame):
         self.edits = edits
-        together(dataset.spark, lambda: self._ask(dataset), self._play_unhindered)
+        together(dataset.spark, lambda: self._ask(dataset), self._play_unhindered, self._list_births)
         self.replayed, self.moved_again = self.unhindered.limit(0), self.first_movements.limit(0)
         entries = (self.questions, self.opening, self.first_movements)
         self.tokens = union_all(each.select("token") for each in entries)
-        self.owners = edits.selectExpr(f"{owner_token(STOPS)} AS owner").dropna()
         found = self._findings(self.questions.select("token"), self.births)
         self.compared, self.unsettled = _compare(found, found.limit(0))
 
@@ -94,13 +93,14 @@ class _Replay:
         """Play the keys whose findings have changed, and answer again what that may affect."""
         findings = self.compared.where("holds").select(*_FINDING)
         changed = self.compared.where("holds != held").select("key")
-        again, before = _play_again(self.edits, self.births, findings, changed, self.busy), self.movements
-        self.replayed, self.moved_again = in_parallel(
-            again.sparkSession,
-            lambda pair: materialize(rows_without_keys(pair[0], changed).union(pair[1])),
-            [(self.replayed, again), (self.moved_again, _movements(again))],
-        )
-        stale = materialize(_tokens_moved(changed, self.opening, before.union(self.moved_again)))
+        again = _play_again(self.edits, self.births, findings, changed, self.busy)
+        moved = _movements(again)
+        revised = [
+            rows_without_keys(self.replayed, changed).union(again),
+            rows_without_keys(self.moved_again, changed).union(moved),
+            _tokens_moved(changed, self.opening, self.movements, moved),
+        ]
+        self.replayed, self.moved_again, stale = in_parallel(again.sparkSession, materialize, revised)
         fresh = self._findings(stale, rows_with_keys(self.births, stale.toDF("owner")))
         self.compared, self.unsettled = _compare(rows_without_keys(findings, stale).union(fresh), findings)
 
@@ -110,7 +110,12 @@ class _Replay:
         asked = mentions(askers, ALL_TABLES, ["edit_id", "key", "op"])
         self.questions = materialize(asked.where("(op = 'delete') = (role = 'key')").drop("op"))
         self.opening = materialize(_opening_ledger(dataset, self.edits, self.questions))
+
+    def _list_births(self) -> None:
         self.births = materialize(_stop_births(self.edits))
+        self.owners = self.edits.selectExpr(f"{owner_token(STOPS)} AS owner").dropna()
+        # The search for hot keys is remembered for the cascades of every pass.
+        hot_keys(self.owners, ["owner"])
 
     def _play_unhindered(self) -> None:
         # Cascades at most double a stop's events, so the same keys stay busy throughout.
@@ -146,11 +151,15 @@ def _play_again(
     return play(union_all(events), findings.where("role != 'cascade'"), ALL_TABLES, busy)
 
 
-def _tokens_moved(keys: DataFrame, opening: DataFrame, movements: DataFrame) -> DataFrame:
-    """The tokens whose ledger or cascades can depend on how these keys are played."""
+def _tokens_moved(keys: DataFrame, opening: DataFrame, before: DataFrame, anew: DataFrame) -> DataFrame:
+    """The tokens whose ledger or cascades can depend on how these keys are played.
+
+    ``before`` has the movements of all keys so far, and ``anew`` those of these keys as just played.
+    """
     moved = [
         keys.toDF("token"),
-        rows_with_keys(movements, keys).select("token"),
+        rows_with_keys(before, keys).select("token"),
+        anew.select("token"),
         rows_with_keys(opening, keys.toDF("owner")).select("token"),
     ]
     return union_all(moved).distinct()
