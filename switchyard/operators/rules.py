@@ -17,6 +17,7 @@ from switchyard.operators.frames import literal_rows, union_all
 from switchyard.operators.ids import table_sizes
 from switchyard.operators.skew import clustered, lookup
 from switchyard.schema import ALL_TABLES, TableSpec, parents_of
+from switchyard.session import in_parallel
 from switchyard.sources.dataset import Dataset
 from switchyard.sources.scratch import materialize
 
@@ -144,16 +145,16 @@ def orphans(dataset: Dataset, specs: Sequence[TableSpec] = ALL_TABLES) -> DataFr
 
 
 def violations(dataset: Dataset, specs: Sequence[TableSpec] = ALL_TABLES) -> DataFrame:
-    """Every breach of every rule: ``table_name``, ``rule``, ``column_name`` and ``row_key``.
+    """Every breach of every rule, stored: ``table_name``, ``rule``, ``column_name`` and ``row_key``.
 
     The rows of one repeated key cannot be told apart by key, so they are listed once with their
     number in ``bad_rows``; for all other rules it is 1.
     """
-    found = [each for spec in specs for each in _table_violations(dataset, spec)]
+    searches = [lambda: union_all(each for spec in specs for each in _table_violations(dataset, spec))]
     if parents_of(specs):
         columns = ["table_name", "'foreign_key' AS rule", "column_name", "row_key", "1L AS bad_rows"]
-        found.append(orphans(dataset, specs).selectExpr(*columns))
-    return union_all(found)
+        searches.append(lambda: orphans(dataset, specs).selectExpr(*columns))
+    return union_all(in_parallel(dataset.spark, lambda search: materialize(search()), searches))
 
 
 def _table_violations(dataset: Dataset, spec: TableSpec) -> Iterator[DataFrame]:

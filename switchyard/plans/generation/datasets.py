@@ -26,7 +26,6 @@ from switchyard.plans.generation.tables import (
 )
 from switchyard.schema import SERIAL_TABLES
 from switchyard.sources.dataset import Dataset, Source, open_dataset
-from switchyard.sources.scratch import materialize
 
 
 def generate_dataset(
@@ -55,7 +54,7 @@ def generate_dataset(
     dataset = move_staff(dataset, dataset["staff"].selectExpr("station_id", "1 AS step"))
     last = {spec.name: make.row_count(spec.name) for spec in SERIAL_TABLES}
     draft = record_last_ids(dataset, last).write(output)
-    violations = materialize(rules.violations(draft))
+    violations = rules.violations(draft)
     if not violations.isEmpty():
         raise rules.RulesBroken(f"generated data breaks a rule, such as {violations.first()}")
     published = draft.commit()

@@ -15,7 +15,6 @@ from switchyard.operators.frames import union_all
 from switchyard.operators.rules import RulesBroken, row_key
 from switchyard.schema import ALL_TABLES, TableSpec
 from switchyard.sources.dataset import Dataset, Source, open_dataset
-from switchyard.sources.scratch import materialize
 
 
 def validate_dataset(
@@ -27,7 +26,7 @@ def validate_dataset(
     fails raises ``RulesBroken`` once the findings are published.
     """
     dataset = open_dataset(spark, source)
-    violations = materialize(rules.violations(dataset))
+    violations = rules.violations(dataset)
     findings = Dataset(spark).replace(
         violations=violations, scorecard=rules.scorecard(dataset, violations)
     )
