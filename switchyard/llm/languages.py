@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from switchyard.llm.rows import or_empty, pack, unpack
 from switchyard.llm.texts import Texts, lists, offsets_of, owners, ranges, run_starts
-from switchyard.llm.workers import chunked_udf, struct_of
+from switchyard.llm.workers import CHUNK_BYTES, chunked_udf, struct_of
 from switchyard.operators.frames import literal_rows
 from switchyard.sources.scratch import materialize
 
@@ -32,11 +33,15 @@ _FEATURE_BITS = 15
 
 _FEATURES = 1 << _FEATURE_BITS
 _NGRAM_BYTES = (2, 3, 4)
+_BLOCK_BYTES = 2 * CHUNK_BYTES
 _LETTERS_ONLY = np.array([b if b > 127 or chr(b).isalpha() else 32 for b in range(256)], np.uint8)
 
 # One side of a machine: a family, or one language of a family.
 Side = tuple[str, ...]
 
+# Ascending keys, each a text's number followed by a feature's bits, and how often each occurs.
+Tally = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Vectors:
@@ -51,18 +56,11 @@ class Vectors:
         """The root of each n-gram's share, in lower case and with ASCII non-letters as spaces."""
         spaced = pc.binary_join_element_wise("   ", pc.utf8_lower(column).cast(pa.string()), " ", "")
         texts = Texts.of(spaced)
-        letters = _LETTERS_ONLY[np.append(texts.data, np.zeros(3, np.uint8))]
-        fours = np.ndarray(len(texts.data), "<u4", letters, strides=(1,)).copy()
-        wide = np.uint32 if len(texts) * _FEATURES < 2**32 else np.uint64
-        rows = owners(texts.offsets).astype(wide) << _FEATURE_BITS
-        grams = (fours & (1 << 8 * size) - 1 for size in _NGRAM_BYTES)
-        keys = np.concatenate([rows | gram * 0x9E3779B1 >> 32 - _FEATURE_BITS for gram in grams])
-        keys.sort()
-        firsts = np.flatnonzero(run_starts(keys))
-        offsets = np.searchsorted(firsts, len(_NGRAM_BYTES) * texts.offsets)
+        blocks = range(0, len(texts.data) + 1, _BLOCK_BYTES)
+        keys, counts = reduce(_add_tallies, (_tally_ngrams(texts, start) for start in blocks))
+        offsets = np.searchsorted(keys, np.arange(len(texts) + 1, dtype=keys.dtype) << _FEATURE_BITS)
         sizes = np.repeat(len(_NGRAM_BYTES) * np.diff(texts.offsets), np.diff(offsets))
-        values = np.sqrt((np.diff(firsts, append=len(keys)) / sizes).astype(np.float32))
-        return cls((keys[firsts] & _FEATURES - 1).astype(int), values, offsets)
+        return cls((keys & _FEATURES - 1).astype(int), np.sqrt((counts / sizes).astype(np.float32)), offsets)
 
     @classmethod
     def of_table(cls, table: pa.Table) -> Vectors:
@@ -201,6 +199,26 @@ def fit_machine(vectors: Vectors, signs: np.ndarray, cost: float = 1.0) -> np.nd
     return weights.astype(np.float32)
 
 
+def _tally_ngrams(texts: Texts, start: int) -> Tally:
+    """Count the n-grams that begin in one block, so that a long text needs no larger working arrays."""
+    end = min(start + _BLOCK_BYTES, len(texts.data))
+    letters = _LETTERS_ONLY[np.append(texts.data[start : end + 3], np.zeros(3, np.uint8))]
+    fours = np.ndarray(end - start, "<u4", letters, strides=(1,)).copy()
+    wide = np.uint32 if len(texts) * _FEATURES < 2**32 else np.uint64
+    rows = owners(texts.offsets.clip(start, end)).astype(wide) << _FEATURE_BITS
+    grams = (fours & (1 << 8 * size) - 1 for size in _NGRAM_BYTES)
+    keys = np.concatenate([rows | gram * 0x9E3779B1 >> 32 - _FEATURE_BITS for gram in grams])
+    keys.sort()
+    firsts = np.flatnonzero(run_starts(keys))
+    return keys[firsts], np.diff(firsts, append=len(keys))
+
+
+def _add_tallies(one: Tally, other: Tally) -> Tally:
+    keys, counts = map(np.concatenate, zip(one, other))
+    distinct, places = np.unique(keys, return_inverse=True)
+    return distinct, np.bincount(places, counts)
+
+
 def _training_sample(labelled: DataFrame, rows_per_language: int) -> DataFrame:
     """The vectors of each language's distinct texts with the lowest hashes, by ``place``."""
     usable = labelled.toDF("label", "text").where(F.col("label").isNotNull() & _has_letter("text"))

@@ -5,13 +5,16 @@ from __future__ import annotations
 import random
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from switchyard.llm import languages
 from switchyard.llm.jobs import document_languages
-from switchyard.llm.languages import identify_languages, train_language_model
+from switchyard.llm.languages import Vectors, identify_languages, train_language_model
 from switchyard.llm.rows import read_documents
 from tests.compare import assert_same_rows
-from tests.llm.corpora import ODD_TEXTS, assert_passes_columns_on, documents, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, assert_passes_columns_on, documents, peak_bytes, with_clashing_columns
 
 # Invented languages. Those of a family share all their syllables but one.
 SYLLABLES = {
@@ -76,3 +79,16 @@ def test_clashing_columns_and_little_or_nothing_to_learn_from(spark, model):
     assert identify_languages(rows, train_language_model(rows)).first().lang_pred == "one"
     assert identify_languages(rows, train_language_model(documents(spark, []))).first().lang_pred == "und"
     assert identify_languages(documents(spark, []), model).isEmpty()
+
+
+@pytest.mark.parametrize("block_bytes", [3, 500])
+def test_counting_in_blocks_changes_no_vector(monkeypatch, block_bytes):
+    column = pa.array([*(text or "" for text in ODD_TEXTS), speak("south-a", 0)])
+    whole = Vectors.of_texts(column)
+    monkeypatch.setattr(languages, "_BLOCK_BYTES", block_bytes)
+    np.testing.assert_equal(vars(Vectors.of_texts(column)), vars(whole))
+
+
+def test_a_very_long_text_is_counted_in_little_memory():
+    column = pa.array([speak("north-a", 0, 10_000) * 120])
+    assert peak_bytes(lambda: Vectors.of_texts(column)) < 4 * column.nbytes
