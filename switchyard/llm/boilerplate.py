@@ -40,22 +40,29 @@ def boilerplate_lines(
     min_pages: int = 3,
     host_column: str = "host",
     text_column: str = "text",
+    copies_count_once: bool = False,
 ) -> DataFrame:
     """Each ``host`` and ``line_hash`` found on more than ``ratio`` of the host's pages.
 
     ``pages`` is how many have the line, and ``host_pages`` how many the host has. A line must be on
     ``min_pages`` at least, or every line of a tiny site would count. Lines are split at line feeds
     and compared by a 64-bit hash, without the blanks around them; blank lines never count.
+
+    With ``copies_count_once``, a host's pages that have the same lines are one page in both figures.
+    An article that was crawled a million times is then not mistaken for the site's template.
     """
     if not 0 < ratio <= 1:
         raise ValueError("the ratio must be above 0 and at most 1")
-    hosted = pages.select(F.col(host_column).alias("host"), _lines(text_column).alias("lines"))
-    hosted = hosted.where("host IS NOT NULL")
+    hashes = F.array_except(F.transform(_lines(text_column), _hash), F.array(_hash(F.lit(""))))
+    hosted = pages.select(F.col(host_column).alias("host"), hashes.alias("hashes")).where("host IS NOT NULL")
+    if copies_count_once:
+        hosted = materialize(hosted.withColumn("hashes", F.sort_array("hashes")).distinct())
     totals = materialize(hosted.groupBy("host").agg(F.count("*").alias("host_pages")))
-    # Keyed by line and summed before the shuffle, a large host is spread over all tasks.
+    # Keyed by line and summed before the shuffle, a large host is spread over all tasks. For an
+    # inner explode, Catalyst would add a filter that splits and hashes every text a second time.
     repeated = (
-        hosted.select("host", F.explode(F.array_distinct(F.transform("lines", _hash))).alias("line_hash"))
-        .where(F.col("line_hash") != _hash(F.lit("")))
+        hosted.select("host", F.explode_outer("hashes").alias("line_hash"))
+        .where("line_hash IS NOT NULL")
         .groupBy("host", "line_hash")
         .agg(F.count("*").alias("pages"))
         .where(F.col("pages") >= min_pages)
@@ -70,14 +77,16 @@ def drop_boilerplate(
     min_pages: int = 3,
     host_column: str = "host",
     text_column: str = "text",
+    copies_count_once: bool = False,
 ) -> DataFrame:
     """The pages without their host's ``boilerplate_lines``, with ``n_lines`` and ``n_dropped``.
 
     Every occurrence goes, and no page does: one that is all boilerplate keeps an empty text. A null
-    text stays null, has no lines and counts as a page, as does each repeated row. A page without a
-    host is left alone, and so is a line on exactly ``ratio`` of the pages.
+    text stays null, has no lines and counts as a page, as does each repeated row unless
+    ``copies_count_once``. A page without a host is left alone, and so is a line on exactly ``ratio``
+    of the pages.
     """
-    found = boilerplate_lines(pages, ratio, min_pages, host_column, text_column)
+    found = boilerplate_lines(pages, ratio, min_pages, host_column, text_column, copies_count_once)
     # However many pages a host has, fewer than (its mean lines per page) / ratio lines can qualify.
     per_host = materialize(found.groupBy("host").agg(F.sort_array(F.collect_list("line_hash")).alias("common")))
     marked = lookup(pack(pages, host=F.col(host_column)), per_host, "host")

@@ -45,6 +45,19 @@ def test_frequency_is_relative_to_the_host(spark, as_if_large):
     assert [by_id[n] for n in range(104, 108)] == [(text, 0) for text in small]
 
 
+def test_copies_can_count_once(spark, as_if_large):
+    copies = ["article\nin two lines\nfooter", "footer\n\n article\nin two lines"] * 100
+    others = [f"page {n}" + "\nfooter" * (n < 3) for n in range(20)]
+    rows = documents(spark, [*copies, *others, None], sources=["site"] * 221)
+    result = drop_boilerplate(with_clashing_columns(rows), host_column="source", copies_count_once=True)
+    assert Counter(row.text for row in result.collect()) == {
+        "article\nin two lines": 100,
+        "\n article\nin two lines": 100,
+        **{f"page {n}": 1 for n in range(20)},
+        None: 1,
+    }
+
+
 def test_odd_texts_very_long_ones_and_repeated_rows(spark):
     texts = [*ODD_TEXTS * 3, *("".join(f"line {n}\nsame\n" for n in range(end)) for end in range(99_998, 100_001))]
     rows = documents(spark, texts, ids=[None] * len(texts)).select("doc_id", "source", "text")
