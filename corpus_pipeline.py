@@ -29,8 +29,9 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop the lines that are in over 5% of a source's documents, the source being the site.
 
     A document goes only if that takes its last word. Those without a source or a text stay as they are.
+    Copies and repeated rows count once, so a much-copied text reaches the next stage, which keeps one.
     """
-    stripped = drop_boilerplate(docs.select(COLUMNS), ratio=0.05, host_column="source")
+    stripped = drop_boilerplate(docs.select(COLUMNS), ratio=0.05, host_column="source", copies_count_once=True)
     remaining = stripped.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
     return remaining.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
