@@ -32,6 +32,13 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
     assert_same_rows(corpus_pipeline.run(spark, str(tmp_path)), tokenized)
 
 
+def test_one_copy_survives_of_a_text_that_is_a_third_of_its_source(spark):
+    distinct = CLEAN[1:61]
+    docs = documents(spark, distinct + [distinct[7]] * 30, sources=["site"] * 90)
+    kept = corpus_pipeline.deduplicate(spark, materialize(corpus_pipeline.strip_boilerplate(spark, docs, "")), "")
+    assert_same_rows(kept.select("doc_id", "text"), list(enumerate(distinct)))
+
+
 @pytest.mark.parametrize(
     ("stage", "rows"),
     [
