@@ -91,13 +91,15 @@ def _place_rows(
     if not share_ties:
         order.extend(F.asc(column) for column in ties_by)
     place = (F.rank() if share_ties else F.row_number()).over(
-        Window.partitionBy(SLICE).orderBy(*order)
+        Window.partitionBy("_part", SLICE).orderBy(*order)
     )
     rows_before = F.get(F.from_json(F.lit(str(offsets)), "array<bigint>"), SLICE)
-    # One range shuffle serves both the window and the final order.
+    # The rows between two cuts make one partition. That single shuffle serves both the window and
+    # the final order, and unlike a range shuffle it needs no pass of its own to sample the rows.
     return (
-        sliced.repartitionByRange(SLICE)
+        sliced.withColumn("_part", F.expr(f"int({SLICE} div 3)"))
+        .repartitionById(len(cuts.points) + 1, "_part")
         .withColumn(name, rows_before + place)
-        .orderBy(SLICE, *order)
+        .sortWithinPartitions("_part", SLICE, *order)
         .select(*[column for column in rows.columns if column != name], name)
     )

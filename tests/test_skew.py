@@ -89,6 +89,7 @@ def test_ranks_and_numbers_equal_a_single_sort(rows, column, descending):
 def test_a_sort_shuffles_once_and_never_into_one_task(rows):
     plan = physical_plan(number_rows(rows, ["value"], "n", ties_by=["id"]))
     assert plan.count("Exchange") == 1 and "SinglePartition" not in plan
+    assert "rangepartitioning" not in plan
 
 
 def test_an_unknown_direction_is_refused():
