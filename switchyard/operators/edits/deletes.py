@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from switchyard.operators.edits.tokens import stored_blockers, stored_holders, with_key
+from switchyard.operators.edits.tokens import stored_blockers, stored_tokens, with_key
 from switchyard.operators.edits.typed import Change, read_edits
 from switchyard.operators.head_counts import move_staff
 from switchyard.operators.ids import last_ids, record_last_ids
@@ -27,7 +27,7 @@ def delete_each(
     key_columns = dict.fromkeys(name for spec in specs for name in spec.key)
     typed = with_key(read_edits(form_edits, specs, ["delete"]), specs)
     edits = materialize(typed.selectExpr("edit_id", "table_name", "key AS token", *key_columns))
-    found = stored_holders(dataset, specs, edits).selectExpr("token", "0 AS blocker")
+    found = stored_tokens(dataset, specs, edits).selectExpr("token", "0 AS blocker")
     blocking = stored_blockers(dataset, specs, edits).selectExpr("token", "1 AS blocker")
     verdicts = found.union(blocking).groupBy("token").agg(
         F.expr("min(blocker) = 0 AS found"), F.sum("blocker").alias("blockers")

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from switchyard.operators.edits.tokens import mentions, stored_holders
+from switchyard.operators.edits.tokens import mentions, stored_tokens
 from switchyard.operators.edits.typed import (
     Change,
     by_table,
@@ -23,7 +23,7 @@ from switchyard.operators.rules import RowRule, broken_rows, row_rules
 from switchyard.operators.skew import hot_keys, lookup, rows_without_keys
 from switchyard.operators.windows import Total, ordered_groups
 from switchyard.schema import ALL_TABLES, TableSpec, load_levels, parents_of
-from switchyard.session import together
+from switchyard.session import side_by_side, together
 from switchyard.sources.dataset import Dataset
 from switchyard.sources.scratch import materialize
 
@@ -60,22 +60,15 @@ def insert_each(
     """
     edits = materialize(read_inserts(form_edits, specs))
     tokens = _mark_stored(dataset, specs, edits.where("fault IS NULL"), ["edit_id", "table_name"])
-    verdicts = tokens.selectExpr("edit_id", "token AS refusal", "token").limit(0)
-    levels = [names for level in load_levels() if (names := [spec.name for spec in level if spec in specs])]
-    for names in levels:
-        new_keys = verdicts.where("refusal IS NULL").select("token").dropna()
-        of_level = _verdicts(tokens.where(F.col("table_name").isin(names)), new_keys)
-        verdicts = verdicts.union(of_level if names is levels[-1] else materialize(of_level))
-
-    refusals = verdicts.select("edit_id", "refusal").dropna()
-    judged = edits.join(refusals, "edit_id", "left").selectExpr(
-        *edits.columns, "coalesce(fault, refusal, 'inserted') AS outcome"
-    )
-    judged = materialize(judged)
-    changed, inserted = _append(dataset, assign_ids(dataset, judged.where("outcome = 'inserted'"), specs))
-    inserted = inserted.withColumn("outcome", F.expr("IF(no_id, 'no_id', outcome)"))
-    outcomes = union_all([inserted, judged.where("outcome != 'inserted'")])
-    return Change(changed, outcomes.select("edit_id", "table_name", "outcome", "new_id"))
+    refused = _refusals(tokens, specs)
+    accepted = edits.where("fault IS NULL").join(refused, "edit_id", "anti")
+    changed, inserted = _append(dataset, assign_ids(dataset, accepted, specs, keys_from=edits))
+    outcomes = [
+        inserted.selectExpr("edit_id", "table_name", "IF(no_id, 'no_id', 'inserted') AS outcome", "new_id"),
+        edits.where("fault IS NOT NULL").selectExpr("edit_id", "table_name", "fault AS outcome"),
+        refused.distinct(),
+    ]
+    return Change(changed, union_all(outcomes))
 
 
 def insert_batches(
@@ -107,12 +100,15 @@ def insert_batches(
     return Change(changed, judged.select("edit_id", "batch_id", "table_name", "outcome")), violations
 
 
-def assign_ids(dataset: Dataset, inserts: DataFrame, specs: Sequence[TableSpec]) -> Numbered:
+def assign_ids(
+    dataset: Dataset, inserts: DataFrame, specs: Sequence[TableSpec], keys_from: DataFrame | None = None
+) -> Numbered:
     """Fill blank serial keys in ``edit_id`` order, above the stored and the typed keys.
 
     Each insert's serial key is also given as ``new_id``. One that would need a key beyond the largest
-    there is gets none, and is marked ``no_id``.
+    there is gets none, and is marked ``no_id``. ``keys_from`` is as for ``ordered_groups``.
     """
+    keys_from = keys_from or inserts
     typed_id = by_table(specs, lambda spec: spec.key[0] if spec.serial else "CAST(NULL AS bigint)")
     keyed = inserts.selectExpr("*", f"{typed_id} AS typed_id")
     demand = keyed.groupBy("table_name").agg(
@@ -120,13 +116,13 @@ def assign_ids(dataset: Dataset, inserts: DataFrame, specs: Sequence[TableSpec])
     )
     # The search for hot keys is remembered for the numbering below.
     demanded, stored, _ = together(
-        dataset.spark, demand.collect, lambda: last_ids(dataset, specs), lambda: hot_keys(inserts, ["table_name"])
+        dataset.spark, demand.collect, lambda: last_ids(dataset, specs), lambda: hot_keys(keys_from, ["table_name"])
     )
     demands = {row.table_name: row for row in demanded}
     floors = {table: max(stored[table], row.largest) for table, row in demands.items() if table in stored}
 
     floor = by_table(specs, lambda spec: f"CAST({floors.get(spec.name, 'NULL')} AS bigint)")
-    counted = ordered_groups(keyed, ["table_name"], ["edit_id"], keys_from=inserts).before(
+    counted = ordered_groups(keyed, ["table_name"], ["edit_id"], keys_from).before(
         blank_before=Total("IF(typed_id IS NULL, 1, 0)")
     )
     numbered = counted.rows.selectExpr(
@@ -148,26 +144,41 @@ def _mark_stored(
 ) -> DataFrame:
     """The edits' tokens, each with whether it is ``stored`` already."""
     tokens = mentions(edits, specs, keep)
-    held = stored_holders(dataset, list(dict.fromkeys([*specs, *parents_of(specs)])), tokens)
-    marks = held.selectExpr("token", "true AS stored").distinct()
+    held = stored_tokens(dataset, list(dict.fromkeys([*specs, *parents_of(specs)])), tokens)
+    marks = held.selectExpr("token", "true AS stored")
     return materialize(lookup(tokens, marks, "token").fillna(False, ["stored"]))
 
 
-def _verdicts(tokens: DataFrame, new_keys: DataFrame) -> DataFrame:
-    """Each edit's ``refusal``, if any, and the ``token`` of its typed key.
+def _refusals(tokens: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
+    """The edits that cannot be added, with their ``outcome``, once per token that is in the way.
 
-    An edit that lacks a parent is refused before it can claim a key or a unique value.
+    An edit that lacks a parent is refused before it can claim a key or a unique value. If a table has
+    no unique value, every key that is still claimed will exist, whichever edit wins it. Its children
+    therefore need not wait until its duplicates are known.
     """
-    unmet = lookup(tokens.where("role = 'parent' AND NOT stored"), new_keys, "token", "anti")
-    orphaned = unmet.selectExpr("edit_id", "'foreign_key' AS refusal")
-    repeats = _repeats(tokens.join(orphaned, "edit_id", "anti"))
-    findings = [
-        orphaned,
-        repeats.selectExpr("edit_id", "'duplicate' AS refusal"),
-        tokens.where("role = 'key'").select("edit_id", "token"),
-    ]
-    per_edit = union_all(findings).groupBy("edit_id")
-    return per_edit.agg(F.max("refusal").alias("refusal"), F.max("token").alias("token"))
+
+    def refuse(found: DataFrame, outcome: str) -> DataFrame:
+        return materialize(found.selectExpr("edit_id", "table_name", f"'{outcome}' AS outcome"))
+
+    def of_tables(chosen: Sequence[TableSpec]) -> DataFrame:
+        return tokens.where(F.col("table_name").isin([spec.name for spec in chosen]))
+
+    def duplicates(level: Sequence[TableSpec], refused: DataFrame) -> DataFrame:
+        return refuse(_repeats(of_tables(level).join(refused, "edit_id", "anti")), "duplicate")
+
+    refused, pending = tokens.selectExpr("edit_id", "table_name", "'' AS outcome").limit(0), []
+    levels = [chosen for level in load_levels() if (chosen := [spec for spec in level if spec in specs])]
+    with side_by_side(tokens.sparkSession) as start:
+        for level in levels:
+            if parents := parents_of(level):
+                new_keys = of_tables(parents).where("role = 'key'").join(refused, "edit_id", "anti").select("token")
+                needed = of_tables(level).where("role = 'parent' AND NOT stored")
+                refused = refused.union(refuse(rows_without_keys(needed, new_keys), "foreign_key"))
+            if any(spec.unique_columns for spec in level):
+                refused = refused.union(duplicates(level, refused))
+            else:
+                pending.append(start(duplicates, level, refused))
+    return union_all([refused, *(found.result() for found in pending)])
 
 
 def _batch_violations(dataset: Dataset, specs: Sequence[TableSpec], edits: DataFrame) -> DataFrame:

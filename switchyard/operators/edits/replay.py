@@ -31,7 +31,7 @@ from switchyard.operators.ids import record_last_ids
 from switchyard.operators.skew import hot_keys, lookup, rows_with_keys, rows_without_keys
 from switchyard.operators.windows import Nearest, Total, ordered_groups
 from switchyard.schema import ALL_TABLES, STOPS
-from switchyard.session import in_parallel, together
+from switchyard.session import side_by_side, together
 from switchyard.sources.dataset import Dataset
 from switchyard.sources.scratch import materialize, materialize_measured, recording_scratch, release
 
@@ -44,12 +44,15 @@ def replay_edits(dataset: Dataset, form_edits: DataFrame) -> Change:
     Like a database sequence, serial keys are drawn before the rules that span rows are checked, so
     a refused insert leaves a gap. They start above every stored key and every key that is inserted.
     """
-    inserts = materialize(read_inserts(form_edits, ALL_TABLES))
-    numbered = assign_ids(dataset, inserts.where("fault IS NULL"), ALL_TABLES)
-    others = read_edits(form_edits, ALL_TABLES, ["update", "delete"])
-    typed = with_key(others.union(numbered.rows.select(*others.columns)), ALL_TABLES)
-    edits = with_stored_rows(dataset, typed, ALL_TABLES)
-    played = _play_until_stable(dataset, edits.where("refusal IS NULL"))
+    with side_by_side(dataset.spark) as start:
+        others = start(lambda: _keyed(read_edits(form_edits, ALL_TABLES, ["update", "delete"])))
+        inserts = materialize(read_inserts(form_edits, ALL_TABLES))
+        numbered = assign_ids(dataset, inserts.where("fault IS NULL"), ALL_TABLES)
+        typed = _keyed(numbered.rows.drop("fault", "new_id", "no_id")).unionByName(others.result())
+        # Cascades at most double a stop's events, so the same keys stay busy throughout.
+        busy = start(busy_keys, typed, "key")
+        edits = with_stored_rows(dataset, typed, ALL_TABLES)
+    played = _play_until_stable(dataset, edits.where("refusal IS NULL"), busy.result())
 
     gone_routes = _route_deletions(played).select("route_id")
     start = dataset.replace(route_data=rows_without_keys(dataset["route_data"], gone_routes))
@@ -59,8 +62,12 @@ def replay_edits(dataset: Dataset, form_edits: DataFrame) -> Change:
     return Change(change.dataset, change.outcomes.where("op != 'cascade'").union(faulty))
 
 
-def _play_until_stable(dataset: Dataset, edits: DataFrame) -> DataFrame:
-    replay, superseded = _Replay(dataset, edits), []
+def _keyed(edits: DataFrame) -> DataFrame:
+    return materialize(with_key(edits, ALL_TABLES))
+
+
+def _play_until_stable(dataset: Dataset, edits: DataFrame, busy: DataFrame | None) -> DataFrame:
+    replay, superseded = _Replay(dataset, edits, busy), []
     while replay.unsettled:
         with recording_scratch() as stored:
             replay.revise()
@@ -72,8 +79,8 @@ def _play_until_stable(dataset: Dataset, edits: DataFrame) -> DataFrame:
 class _Replay:
     """The edits as first played, unhindered, overlaid with the keys that were played again since."""
 
-    def __init__(self, dataset: Dataset, edits: DataFrame):
-        self.edits = edits
+    def __init__(self, dataset: Dataset, edits: DataFrame, busy: DataFrame | None):
+        self.edits, self.busy = edits, busy
         together(dataset.spark, lambda: self._ask(dataset), self._play_unhindered, self._list_births)
         self.replayed, self.moved_again = self.unhindered.limit(0), self.first_movements.limit(0)
         entries = (self.questions, self.opening, self.first_movements)
@@ -93,14 +100,14 @@ class _Replay:
         """Play the keys whose findings have changed, and answer again what that may affect."""
         findings = self.compared.where("holds").select(*_FINDING)
         changed = self.compared.where("holds != held").select("key")
-        again = _play_again(self.edits, self.births, findings, changed, self.busy)
-        moved = _movements(again)
-        revised = [
-            rows_without_keys(self.replayed, changed).union(again),
-            rows_without_keys(self.moved_again, changed).union(moved),
-            _tokens_moved(changed, self.opening, self.movements, moved),
-        ]
-        self.replayed, self.moved_again, stale = in_parallel(again.sparkSession, materialize, revised)
+        with side_by_side(changed.sparkSession) as start:
+            still_played = start(_stored_without, self.replayed, changed)
+            still_moved = start(_stored_without, self.moved_again, changed)
+            touched = start(lambda: materialize(_tokens_moved(changed, self.opening, self.movements)))
+            again = _play_again(self.edits, self.births, findings, changed, self.busy)
+            moved = materialize(_movements(again))
+        self.replayed, self.moved_again = still_played.result().union(again), still_moved.result().union(moved)
+        stale = touched.result().union(moved.select("token"))
         fresh = self._findings(stale, rows_with_keys(self.births, stale.toDF("owner")))
         self.compared, self.unsettled = _compare(rows_without_keys(findings, stale).union(fresh), findings)
 
@@ -118,8 +125,6 @@ class _Replay:
         hot_keys(self.owners, ["owner"])
 
     def _play_unhindered(self) -> None:
-        # Cascades at most double a stop's events, so the same keys stay busy throughout.
-        self.busy = busy_keys(self.edits, "key")
         no_findings = self.edits.selectExpr("edit_id", "'' AS role", "'' AS column_name").limit(0)
         self.unhindered = play(self.edits, no_findings, ALL_TABLES, self.busy)
         self.first_movements = materialize(_movements(self.unhindered))
@@ -130,6 +135,10 @@ class _Replay:
         return _answers(ledger, self.tokens).union(_cascades(births, played, self.owners))
 
 
+def _stored_without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    return materialize(rows_without_keys(rows, keys))
+
+
 def _compare(findings: DataFrame, earlier: DataFrame) -> tuple[DataFrame, int]:
     """Each finding with whether it ``holds`` now and ``held`` before, stored, and how many differ."""
     both = findings.selectExpr("*", "true AS new").union(earlier.selectExpr("*", "false"))
@@ -151,15 +160,11 @@ def _play_again(
     return play(union_all(events), findings.where("role != 'cascade'"), ALL_TABLES, busy)
 
 
-def _tokens_moved(keys: DataFrame, opening: DataFrame, before: DataFrame, anew: DataFrame) -> DataFrame:
-    """The tokens whose ledger or cascades can depend on how these keys are played.
-
-    ``before`` has the movements of all keys so far, and ``anew`` those of these keys as just played.
-    """
+def _tokens_moved(keys: DataFrame, opening: DataFrame, movements: DataFrame) -> DataFrame:
+    """The tokens whose ledger or cascades can depend on how these keys have been played so far."""
     moved = [
         keys.toDF("token"),
-        rows_with_keys(before, keys).select("token"),
-        anew.select("token"),
+        rows_with_keys(movements, keys).select("token"),
         rows_with_keys(opening, keys.toDF("owner")).select("token"),
     ]
     return union_all(moved).distinct()
@@ -172,10 +177,13 @@ def _opening_ledger(dataset: Dataset, edits: DataFrame, questions: DataFrame) ->
     if that route is deleted.
     """
     deletes = questions.where("role = 'key'")
-    holders = stored_holders(dataset, ALL_TABLES, questions.where("role != 'key'"))
+    holders, blockers = together(
+        dataset.spark,
+        lambda: materialize(stored_holders(dataset, ALL_TABLES, questions.where("role != 'key'")).drop("key")),
+        lambda: materialize(stored_blockers(dataset, ALL_TABLES, deletes)),
+    )
     reachable = edits.where("NOT start.ambiguous").selectExpr("key", "true AS reachable").distinct()
     doomed = deletes.selectExpr("token AS owner", "true AS doomed").distinct()
-    blockers = materialize(stored_blockers(dataset, ALL_TABLES, deletes))
     per_owner = (
         lookup(blockers, reachable, "key")
         .groupBy("token", F.expr("IF(reachable, NULL, owner) AS owner"))

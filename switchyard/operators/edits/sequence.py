@@ -23,11 +23,10 @@ from switchyard.sources.scratch import materialize, materialize_measured
 
 
 def with_stored_rows(dataset: Dataset, edits: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
-    """Add the stored row of each edit's ``key`` as ``start``.
+    """Add the stored row of each edit's ``key`` as ``start``. The edits are read twice, so store them first.
 
     ``refusal`` is ``no_id``, ``bad_key`` or ``unreadable`` for the edits that cannot be played at all.
     """
-    edits = materialize(edits)
     versions = stored_versions(dataset, specs, edits.selectExpr("key AS token")).withColumnRenamed("token", "key")
     start = _state(specs, "one.{name}", present="one IS NOT NULL", ambiguous="NOT one <=> other")
     serial = by_table(specs, lambda spec: spec.serial)

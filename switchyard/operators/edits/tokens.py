@@ -98,18 +98,23 @@ def stored_versions(dataset: Dataset, specs: Sequence[TableSpec], wanted: DataFr
     return _spelled(by_key.agg(F.min(row).alias("one"), F.max(row).alias("other")))
 
 
+def stored_tokens(dataset: Dataset, specs: Sequence[TableSpec], wanted: DataFrame) -> DataFrame:
+    """Each wanted ``token`` that a stored row holds, once."""
+    if not specs:
+        return wanted.select("token").limit(0)
+    tables = (dataset[spec.name].selectExpr(_held_slots(spec)) for spec in specs)
+    return _spelled(_only_wanted(tables, wanted).distinct())
+
+
 def stored_holders(dataset: Dataset, specs: Sequence[TableSpec], wanted: DataFrame) -> DataFrame:
     """The distinct pairs of a wanted ``token`` and the ``key`` of a stored row that holds it."""
 
     def held(spec: TableSpec) -> DataFrame:
-        slots = [_slot(spec.name), *(_slot(f"{spec.name}.{each.name}") for each in spec.unique_columns)]
         holder = spec.key[0] if spec.unique_columns else "0L"
-        return dataset[spec.name].selectExpr(_rows(slots), f"{holder} AS holder")
+        return dataset[spec.name].selectExpr(_held_slots(spec), f"{holder} AS holder")
 
     kind = "substring_index(token, '/', 1)"
     key = f"IF(contains({kind}, '.'), concat(substring_index(token, '.', 1), '/', holder), token) AS key"
-    if not specs:
-        return wanted.selectExpr("token", "token AS key").limit(0)
     return _spelled(_only_wanted(map(held, specs), wanted).distinct()).selectExpr("token", key)
 
 
@@ -141,6 +146,11 @@ def _slot(kind: str, values: Sequence[str] = ()) -> str:
     return f"struct({list(_KINDS).index(kind)} AS kind, {named})"
 
 
+def _held_slots(spec: TableSpec) -> str:
+    """SQL that makes a row of the slot of a row's key, and of each of its unique values."""
+    return _rows([_slot(spec.name), *(_slot(f"{spec.name}.{each.name}") for each in spec.unique_columns)])
+
+
 def _rows(slots: Sequence[str]) -> str:
     return f"inline(array({', '.join(slots)}))"
 

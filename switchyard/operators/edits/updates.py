@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from switchyard.operators.edits.sequence import apply_played, play, staff_moves, with_stored_rows
-from switchyard.operators.edits.tokens import mentions, stored_holders, with_key
+from switchyard.operators.edits.tokens import mentions, stored_holders, stored_tokens, with_key
 from switchyard.operators.edits.typed import OPERATIONS, Change, read_edits
 from switchyard.operators.folding import busy_keys
 from switchyard.operators.frames import union_all
 from switchyard.operators.skew import lookup
 from switchyard.schema import ALL_TABLES, STAFF, TableSpec, parents_of
+from switchyard.session import together
 from switchyard.sources.dataset import Dataset
 from switchyard.sources.scratch import materialize
 
@@ -26,13 +27,14 @@ def update_each(
     Parents are looked up in the tables as they were. A unique value counts as taken if another key
     had it at the start or asked for it earlier, so the keys can all be played at the same time.
     """
-    edits = _prepare(dataset, form_edits, specs, ["update"])
-    tokens = mentions(edits.where("key IS NOT NULL"), specs, ["edit_id", "key"])
-    findings = [_missing_parents(dataset, specs, tokens)]
-    if unique := [spec for spec in specs if spec.unique_columns]:
-        findings.append(_taken_values(dataset, unique, materialize(tokens.where("role = 'unique'"))))
-    played = play(edits, union_all(findings), specs, busy_keys(edits, "key"))
-    return apply_played(dataset, edits, played, specs)
+    typed = _typed(form_edits, specs, ["update"])
+    edits, findings, busy = together(
+        dataset.spark,
+        lambda: with_stored_rows(dataset, typed, specs),
+        lambda: _findings(dataset, specs, typed),
+        lambda: busy_keys(typed, "key"),
+    )
+    return apply_played(dataset, edits, play(edits, findings, specs, busy), specs)
 
 
 def edit_staff(dataset: Dataset, form_edits: DataFrame) -> tuple[Change, DataFrame]:
@@ -42,7 +44,7 @@ def edit_staff(dataset: Dataset, form_edits: DataFrame) -> tuple[Change, DataFra
     station can only be edited by correcting it.
     """
     specs = [STAFF]
-    edits = _prepare(dataset, form_edits, specs, OPERATIONS)
+    edits = with_stored_rows(dataset, _typed(form_edits, specs, OPERATIONS), specs)
     typed = mentions(edits, specs, ["edit_id"])
     stored = mentions(edits, specs, ["key"], row="start.")
     missing = materialize(_missing_parents(dataset, specs, union_all([typed, stored])))
@@ -56,17 +58,22 @@ def edit_staff(dataset: Dataset, form_edits: DataFrame) -> tuple[Change, DataFra
     return apply_played(dataset, edits, played, specs), staff_moves(played)
 
 
-def _prepare(
-    dataset: Dataset, form_edits: DataFrame, specs: Sequence[TableSpec], operations: Sequence[str]
-) -> DataFrame:
-    typed = with_key(read_edits(form_edits, specs, operations), specs)
-    return with_stored_rows(dataset, typed, specs)
+def _typed(form_edits: DataFrame, specs: Sequence[TableSpec], operations: Sequence[str]) -> DataFrame:
+    return materialize(with_key(read_edits(form_edits, specs, operations), specs))
+
+
+def _findings(dataset: Dataset, specs: Sequence[TableSpec], edits: DataFrame) -> DataFrame:
+    """What stands in the way of each update, whatever the row that it edits."""
+    tokens = mentions(edits.where("key IS NOT NULL"), specs, ["edit_id", "key"])
+    findings = [_missing_parents(dataset, specs, tokens)]
+    if unique := [spec for spec in specs if spec.unique_columns]:
+        findings.append(_taken_values(dataset, unique, materialize(tokens.where("role = 'unique'"))))
+    return materialize(union_all(findings))
 
 
 def _missing_parents(dataset: Dataset, specs: Sequence[TableSpec], tokens: DataFrame) -> DataFrame:
     needed = tokens.where("role = 'parent'")
-    found = stored_holders(dataset, parents_of(specs), needed)
-    return lookup(needed, found.select("token"), "token", "anti")
+    return lookup(needed, stored_tokens(dataset, parents_of(specs), needed), "token", "anti")
 
 
 def _taken_values(dataset: Dataset, specs: Sequence[TableSpec], tokens: DataFrame) -> DataFrame:
