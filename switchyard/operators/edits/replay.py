@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from switchyard.operators.edits.inserts import assign_ids, read_inserts
 from switchyard.operators.edits.sequence import apply_played, play, with_stored_rows
 from switchyard.operators.edits.tokens import (
+    key_token,
     mentions,
     owner_token,
-    stored_blockers,
+    parent_token,
     stored_holders,
+    stored_needs,
     token_list,
     with_key,
 )
@@ -28,7 +30,7 @@ from switchyard.operators.edits.typed import Change, read_edits
 from switchyard.operators.folding import busy_keys
 from switchyard.operators.frames import union_all
 from switchyard.operators.ids import record_last_ids
-from switchyard.operators.skew import hot_keys, lookup, rows_with_keys, rows_without_keys
+from switchyard.operators.skew import hot_keys, lookup, rows_with_keys, rows_without_keys, stored_rows_without_keys
 from switchyard.operators.windows import Nearest, Total, ordered_groups
 from switchyard.schema import ALL_TABLES, STOPS
 from switchyard.session import side_by_side, together
@@ -36,6 +38,8 @@ from switchyard.sources.dataset import Dataset
 from switchyard.sources.scratch import materialize, materialize_measured, recording_scratch, release
 
 _FINDING = ["edit_id", "key", "role", "column_name", "token"]
+# A stop's need of its route never blocks a delete.
+_BLOCKING = "{row}role = 'parent' AND {row}column_name != 'route_id'"
 
 
 def replay_edits(dataset: Dataset, form_edits: DataFrame) -> Change:
@@ -85,16 +89,16 @@ class _Replay:
         self.replayed, self.moved_again = self.unhindered.limit(0), self.first_movements.limit(0)
         entries = (self.questions, self.opening, self.first_movements)
         self.tokens = union_all(each.select("token") for each in entries)
-        found = self._findings(self.questions.select("token"), self.births)
+        found = self._findings(None, self.births)
         self.compared, self.unsettled = _compare(found, found.limit(0))
 
     @property
     def played(self) -> DataFrame:
-        return rows_without_keys(self.unhindered, self.replayed.select("key")).union(self.replayed)
+        return stored_rows_without_keys(self.unhindered, self.replayed.select("key")).union(self.replayed)
 
     @property
     def movements(self) -> DataFrame:
-        return rows_without_keys(self.first_movements, self.replayed.select("key")).union(self.moved_again)
+        return stored_rows_without_keys(self.first_movements, self.replayed.select("key")).union(self.moved_again)
 
     def revise(self) -> None:
         """Play the keys whose findings have changed, and answer again what that may affect."""
@@ -129,10 +133,12 @@ class _Replay:
         self.unhindered = play(self.edits, no_findings, ALL_TABLES, self.busy)
         self.first_movements = materialize(_movements(self.unhindered))
 
-    def _findings(self, tokens: DataFrame, births: DataFrame) -> DataFrame:
+    def _findings(self, tokens: DataFrame | None, births: DataFrame) -> DataFrame:
+        """The answers on some ``tokens``, or on all, and the cascades that follow the ``births``."""
         played = self.played
-        ledger = rows_with_keys(_ledger(self.questions, self.opening, self.movements, played), tokens)
-        return _answers(ledger, self.tokens).union(_cascades(births, played, self.owners))
+        ledger = _ledger(self.questions, self.opening, self.movements, played)
+        asked = ledger if tokens is None else rows_with_keys(ledger, tokens)
+        return _answers(asked, self.tokens).union(_cascades(births, played, self.owners))
 
 
 def _stored_without(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -174,31 +180,51 @@ def _opening_ledger(dataset: Dataset, edits: DataFrame, questions: DataFrame) ->
     """How many stored rows hold (``holders``) and need (``needers``) each token in question.
 
     The need of a stop that no edit can reach is booked under its route as ``owner``, to be released
-    if that route is deleted.
+    if that route is deleted. Copies count once in a row that an edit can reach. Other rows go
+    together with their copies or never, so it makes no difference how often they count.
     """
-    deletes = questions.where("role = 'key'")
-    holders, blockers = together(
+    deletes = questions.where("role = 'key'").select("token")
+    holders, needers, owned = together(
         dataset.spark,
         lambda: materialize(stored_holders(dataset, ALL_TABLES, questions.where("role != 'key'")).drop("key")),
-        lambda: materialize(stored_blockers(dataset, ALL_TABLES, deletes)),
-    )
-    reachable = edits.where("NOT start.ambiguous").selectExpr("key", "true AS reachable").distinct()
-    doomed = deletes.selectExpr("token AS owner", "true AS doomed").distinct()
-    per_owner = (
-        lookup(blockers, reachable, "key")
-        .groupBy("token", F.expr("IF(reachable, NULL, owner) AS owner"))
-        .count()
-    )
-    needers = lookup(per_owner, doomed, "owner", keys_from=blockers).selectExpr(
-        "token", "IF(doomed, owner, NULL) AS owner", "count AS needers"
+        lambda: materialize(stored_needs(dataset, deletes)),
+        lambda: materialize(_needs_of_doomed_stops(dataset[STOPS.name], edits, deletes)),
     )
+    entries = [
+        holders.selectExpr("token", "1 AS holders"),
+        needers.selectExpr("token", "count AS needers"),
+        _needs_of_copies(edits).selectExpr("token", "-count AS needers"),
+        owned.selectExpr("token", "stack(2, NULL, -count, owner, count) AS (owner, needers)"),
+    ]
     return (
-        union_all([needers, holders.selectExpr("token", "1 AS holders")])
+        union_all(entries)
         .groupBy("token", "owner")
         .agg(F.sum("holders").alias("holders"), F.sum("needers").alias("needers"))
     )
 
 
+def _needs_of_copies(edits: DataFrame) -> DataFrame:
+    """Each ``token`` that an edited row needs, with the ``count`` of that row's further copies."""
+    copied = edits.where("stored_rows > 1 AND NOT start.ambiguous")
+    rows = copied.selectExpr("table_name", "'delete' AS op", "start", "stored_rows - 1 AS count").distinct()
+    return mentions(rows, ALL_TABLES, ["count"], row="start.").where(_BLOCKING.format(row=""))
+
+
+def _needs_of_doomed_stops(stops: DataFrame, edits: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Per ``token`` and ``owner``, the ``count`` of stops that only a logged delete of their route can remove."""
+    routes = edits.where("table_name = 'routes' AND op = 'delete'").select("route_id")
+    reachable = edits.where("table_name = 'route_data' AND NOT start.ambiguous").select("key")
+    doomed = materialize(
+        rows_with_keys(stops, routes).selectExpr(
+            f"{parent_token(STOPS.column('station_id'))} AS token",
+            f"{key_token(STOPS)} AS key",
+            f"{owner_token(STOPS)} AS owner",
+        )
+    )
+    per_owner = rows_without_keys(doomed, reachable).groupBy("token", "owner").count()
+    return lookup(per_owner, tokens.distinct(), "token", "semi", keys_from=doomed)
+
+
 def _movements(played: DataFrame) -> DataFrame:
     """How the edits changed the ``holders`` and ``needers`` of each token.
 
@@ -214,8 +240,7 @@ def _movements(played: DataFrame) -> DataFrame:
         f"{token_list(ALL_TABLES, 'after.')} AS new",
     )
     moved = "pair -> op = 'insert' OR pair.old.role = 'unique' OR NOT pair.old.token <=> pair.new.token"
-    # A stop's need of its route never blocks a delete.
-    blocking = "old.role = 'parent' AND old.column_name != 'route_id'"
+    blocking = _BLOCKING.format(row="old.")
     return (
         listed.selectExpr("key", "edit_id", f"inline(filter(arrays_zip(old, new), {moved}))")
         .selectExpr("*", "stack(2, old.token, 0, -1, new.token, 2, 1) AS (token, phase, step)")

@@ -26,6 +26,7 @@ def with_stored_rows(dataset: Dataset, edits: DataFrame, specs: Sequence[TableSp
     """Add the stored row of each edit's ``key`` as ``start``. The edits are read twice, so store them first.
 
     ``refusal`` is ``no_id``, ``bad_key`` or ``unreadable`` for the edits that cannot be played at all.
+    ``stored_rows`` is the number of rows with that key, copies included, or null if there is none.
     """
     versions = stored_versions(dataset, specs, edits.selectExpr("key AS token")).withColumnRenamed("token", "key")
     start = _state(specs, "one.{name}", present="one IS NOT NULL", ambiguous="NOT one <=> other")
@@ -33,7 +34,7 @@ def with_stored_rows(dataset: Dataset, edits: DataFrame, specs: Sequence[TableSp
     refusal = f"""CASE WHEN key IS NULL THEN IF(op = 'insert' AND {serial}, 'no_id', 'bad_key')
                        WHEN op != 'delete' AND size(unreadable) > 0 THEN 'unreadable' END"""
     matched = lookup(edits, versions, "key")
-    return materialize(matched.selectExpr(*edits.columns, f"{start} AS start", f"{refusal} AS refusal"))
+    return materialize(matched.selectExpr(*edits.columns, "stored_rows", f"{start} AS start", f"{refusal} AS refusal"))
 
 
 def play(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from switchyard.operators.edits.typed import by_table
 from switchyard.operators.frames import union_all
-from switchyard.operators.skew import lookup
+from switchyard.operators.skew import lookup, sifted
 from switchyard.schema import ALL_TABLES, ID, INTEGER, TEXT, ColumnSpec, TableSpec, column_types
 from switchyard.sources.dataset import Dataset
 
@@ -91,11 +91,14 @@ def token_list(specs: Sequence[TableSpec], row: str = "") -> str:
 
 
 def stored_versions(dataset: Dataset, specs: Sequence[TableSpec], wanted: DataFrame) -> DataFrame:
-    """Each wanted ``token`` that is a stored key, with its least row as ``one`` and its greatest as ``other``."""
+    """Each wanted ``token`` that is a stored key, with its least row as ``one`` and its greatest as ``other``.
+
+    ``stored_rows`` is the number of its rows, copies included.
+    """
     tables = (dataset[spec.name].selectExpr(_rows([_slot(spec.name)]), "*") for spec in specs)
     row = F.struct(*column_types(specs))
     by_key = _only_wanted(tables, wanted).groupBy(*_SLOT)
-    return _spelled(by_key.agg(F.min(row).alias("one"), F.max(row).alias("other")))
+    return _spelled(by_key.agg(F.min(row).alias("one"), F.max(row).alias("other"), F.count("*").alias("stored_rows")))
 
 
 def stored_tokens(dataset: Dataset, specs: Sequence[TableSpec], wanted: DataFrame) -> DataFrame:
@@ -137,6 +140,19 @@ def stored_blockers(dataset: Dataset, specs: Sequence[TableSpec], wanted: DataFr
     )
 
 
+def stored_needs(dataset: Dataset, wanted: DataFrame) -> DataFrame:
+    """Each wanted ``token`` with the ``count`` of stored references that keep it from being deleted.
+
+    They are counted where they lie, copies included, so no referring row is shuffled.
+    """
+    references = []
+    for child in ALL_TABLES:
+        if blocking := [_slot(key.parent, [key.name]) for key in child.foreign_keys if not key.cascade]:
+            references.append(dataset[child.name].selectExpr(_rows(blocking)))
+    slots = _slots_of(wanted)
+    return _spelled(sifted(union_all(references), slots).groupBy(*_SLOT).count().join(slots, _SLOT, "semi"))
+
+
 def _slot(kind: str, values: Sequence[str] = ()) -> str:
     """SQL for the slot of a key or unique value: by default, that of the row's own columns."""
     columns = _KINDS[kind]
@@ -156,20 +172,24 @@ def _rows(slots: Sequence[str]) -> str:
 
 
 def _only_wanted(tables: Iterable[DataFrame], wanted: DataFrame) -> DataFrame:
-    """Filter first: while the edits are few, the stored tables are scanned but never shuffled."""
+    """Filter first: the stored tables are scanned, but little more than their wanted rows is shuffled."""
+    rows, slots = union_all(tables), _slots_of(wanted)
+    return lookup(sifted(rows, slots), slots, _SLOT, "semi", keys_from=rows)
+
+
+def _slots_of(wanted: DataFrame) -> DataFrame:
     parts = ["split_part(rest, '/', 1)", "split_part(rest, '/', 2)"]
     cases = " ".join(
         f"WHEN '{kind}' THEN {_slot(kind, parts if len(columns) > 1 else ['rest'])}"
         for kind, columns in _KINDS.items()
     )
-    slots = (
+    return (
         wanted.select("token")
         .dropna()
         .distinct()
         .selectExpr("token", "substr(token, instr(token, '/') + 1) AS rest")
         .selectExpr(f"inline(array(CASE substring_index(token, '/', 1) {cases} END))")
     )
-    return lookup(union_all(tables), slots, _SLOT, "semi")
 
 
 def _spelled(found: DataFrame) -> DataFrame:

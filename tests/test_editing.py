@@ -11,7 +11,7 @@ from switchyard import TABLES, open_dataset
 from switchyard.operators.edits import replay
 from switchyard.operators.ids import LARGEST_ID
 from switchyard.plans.editing import deletes, duplicates, inserts, updates
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, rows_of, watching_writes
 from tests.one_at_a_time import Database
 
 JOBS = {
@@ -114,6 +114,35 @@ def test_edits_that_each_overturn_the_next_come_out_right_and_leave_the_rest_alo
     assert ledger_sizes[0] > 400 and max(ledger_sizes[2:]) < 100
 
 
+def test_a_replay_counts_the_rows_that_refer_to_a_station_without_storing_them(spark, export):
+    stops = [(1, number, 1) for number in range(500)]
+    edits = logged([("delete", "stations", {"station_id": "1"})])
+    folder = export(stations=[(1, "А")], route_data=stops, form_edits=edits)
+    written = []
+    with watching_writes(written.append):
+        outcomes = updates.replay_form_edits(spark, folder).select("outcome")
+    assert_same_rows(outcomes, [("refused",)])
+    assert max(rows.count() for rows in written if rows.columns[0] == "token") < 10
+
+
+def test_a_station_is_free_just_when_its_last_reference_goes_whatever_the_copies(spark, export, output):
+    removals = [
+        ("delete", "routes", {"route_id": "1"}),
+        ("delete", "route_data", {"route_id": "2", "stop_number": "1"}),
+        ("delete", "routes", {"route_id": "2"}),
+    ]
+    attempt = ("delete", "stations", {"station_id": "1"})
+    folder = export(
+        stations=[(1, "А"), (2, "Б")],
+        routes=[(1, 1, None, 1, 1)] * 2 + [(2, 2, None, 2, 2)],
+        route_data=[(2, 1, 1)] * 3 + [(2, 2, 1)] * 2 + [(2, None, 1)],
+        form_edits=logged([edit for removal in removals for edit in (removal, attempt)]),
+    )
+    database = Database(folder)
+    assert_same_rows(updates.replay_form_edits(spark, folder, output), database.replay())
+    assert_tables_match(spark, output, database)
+
+
 def test_an_id_that_was_merged_away_is_never_handed_out_again(spark, export, output):
     twins = [(1, "А", "0000000001"), (2, "Б", "0000000001")]
     folder = export(stations=twins, form_edits=logged([("insert", "stations", {"name": "В"})]))

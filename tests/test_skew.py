@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from switchyard.operators import skew
 from switchyard.operators.folding import busy_keys, fold_in_order
 from switchyard.operators.medians import exact_medians
 from switchyard.operators.ordering import is_descending, number_rows, rank_rows
@@ -117,3 +118,17 @@ def test_a_fold_that_never_forgets_is_still_exact(rows):
         states[key] = (states.get(key, 1) * 31 + value) % 1000003
         expected.append((number, states[key]))
     assert_same_rows(played.select("id", "after.h"), expected)
+
+
+@pytest.mark.parametrize("words", [1, 1 << 20])
+def test_a_sieve_loses_no_row_however_full_it_is(rows, monkeypatch, words):
+    monkeypatch.setattr(skew, "_SIEVE_WORDS", words)
+    keys = materialize(rows.where("id % 10 = 0").select("key", "value"))
+    for found, how in [(skew.rows_with_keys, "semi"), (skew.stored_rows_without_keys, "anti")]:
+        assert_same_rows(found(rows, keys), rows.join(keys, keys.columns, how).select(*rows.columns))
+
+
+def test_a_sieve_holds_back_other_rows_but_none_for_the_type_of_its_keys(spark, rows):
+    keys = spark.range(30)
+    assert skew.sifted(rows, keys).count() == 30
+    assert skew.rows_with_keys(rows, keys.selectExpr("int(id) AS id")).count() == 30
