@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from switchyard import open_dataset
+from switchyard.operators import skew
 from switchyard.operators.calls import stops_with
 from switchyard.operators.loading import judge_table, screen
 from switchyard.plans.browsing import searches
@@ -35,6 +36,18 @@ def hub_export(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("hub"), tables)
 
 
+@pytest.fixture(scope="module")
+def even_export(spark, tmp_path_factory):
+    """60 routes with four stops each, and no hub."""
+    times = [datetime(2025, 1, 1) + timedelta(hours=n) for n in range(10)]
+    tables = {
+        "stations": [(1, "А")],
+        "routes": [(n, n, n, n, n + 1, times[0], times[9], n) for n in range(60)],
+        "route_data": [(n, k, n, times[2 * k - 1], times[2 * k]) for n in range(60) for k in range(1, 5)],
+    }
+    return write_tables(tmp_path_factory.mktemp("even"), tables)
+
+
 @pytest.mark.parametrize(
     "job, shuffles",
     [
@@ -87,6 +100,19 @@ def test_a_hub_is_windowed_in_slices(spark, hub_export, as_if_large, job):
     assert all("[_slice" in join or "_hot" in join for join in re.findall(r"BroadcastHashJoin .*", plan))
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        journeys.leg_running_times,
+    ],
+)
+def test_more_stops_make_more_tasks_not_larger_ones(spark, even_export, as_if_large, monkeypatch, job):
+    monkeypatch.setattr(skew, "_CLUSTERED_TASK_ROWS", 10)
+    plans = "".join(all_plans(lambda: job(spark, even_export)))
+    tasks = re.findall(r"hashpartitioning\(route_id[^)]*, (\d+)\), REPARTITION_BY_NUM", plans)
+    assert max(map(int, tasks), default=0) >= 24
+
+
 def test_millions_of_copies_collapse_before_any_shuffle(spark, hub_export):
     stop = open_dataset(spark, hub_export)["route_data"].where("stop_number = 1")
     many = "explode(sequence(1, 2000))"
