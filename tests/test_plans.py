@@ -104,6 +104,7 @@ def test_a_hub_is_windowed_in_slices(spark, hub_export, as_if_large, job):
     "job",
     [
         journeys.leg_running_times,
+        checks.check_primary_key,
     ],
 )
 def test_more_stops_make_more_tasks_not_larger_ones(spark, even_export, as_if_large, monkeypatch, job):
