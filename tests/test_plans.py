@@ -14,6 +14,7 @@ from switchyard.operators.loading import judge_table, screen
 from switchyard.plans.browsing import searches
 from switchyard.plans.editing import updates
 from switchyard.plans.generation import datasets
+from switchyard.plans.network import reach
 from switchyard.plans.quality import checks
 from switchyard.plans.reports import counts, summaries, views
 from switchyard.plans.staffing import feed, head_counts
@@ -105,6 +106,7 @@ def test_a_hub_is_windowed_in_slices(spark, hub_export, as_if_large, job):
     [
         journeys.leg_running_times,
         checks.check_primary_key,
+        reach.shortest_running_time,
     ],
 )
 def test_more_stops_make_more_tasks_not_larger_ones(spark, even_export, as_if_large, monkeypatch, job):
