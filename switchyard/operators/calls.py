@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from switchyard.functions.times import exact_seconds
-from switchyard.operators.skew import clustered, lookup
+from switchyard.operators.skew import clustered, fits_broadcast, lookup
 from switchyard.operators.windows import Greatest, Nearest, ordered_groups
 
 # Stop numbers are 32-bit, so these positions come before and after every stop.
@@ -25,6 +25,9 @@ def timed_runs(routes: DataFrame, *columns: str) -> DataFrame:
 def stops_with(stops: DataFrame, per_route: DataFrame, how: str = "inner") -> DataFrame:
     """The distinct stops, joined to a table with one row per ``route_id``."""
     distinct = clustered(stops, ["route_id"]).distinct()
+    if not fits_broadcast(per_route):
+        # Otherwise Spark may shuffle the stops again, to match the partitions of the other side.
+        per_route = clustered(per_route, ["route_id"], keys_from=stops)
     return lookup(distinct, per_route, "route_id", how, keys_from=stops)
 
 

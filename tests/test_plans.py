@@ -107,6 +107,7 @@ def test_a_hub_is_windowed_in_slices(spark, hub_export, as_if_large, job):
         journeys.leg_running_times,
         checks.check_primary_key,
         reach.shortest_running_time,
+        upkeep.archive_old_routes,
     ],
 )
 def test_more_stops_make_more_tasks_not_larger_ones(spark, even_export, as_if_large, monkeypatch, job):
@@ -116,6 +117,14 @@ def test_more_stops_make_more_tasks_not_larger_ones(spark, even_export, as_if_la
     assert max(map(int, tasks), default=0) >= 24
 
 
+def test_routes_are_partitioned_like_their_stops(spark, even_export, as_if_large, monkeypatch):
+    monkeypatch.setattr(skew, "_CLUSTERED_TASK_ROWS", 10)
+    dataset = open_dataset(spark, even_export)
+    plan = physical_plan(stops_with(dataset["route_data"], dataset["routes"].select("route_id").distinct()))
+    tasks = re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan)
+    assert len(tasks) == 2 and tasks[0] == tasks[1]
+
+
 def test_millions_of_copies_collapse_before_any_shuffle(spark, hub_export):
     stop = open_dataset(spark, hub_export)["route_data"].where("stop_number = 1")
     many = "explode(sequence(1, 2000))"
