@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from switchyard.operators.edits.typed import read_edits
 from switchyard.operators.frames import union_all
-from switchyard.operators.skew import lookup
+from switchyard.operators.skew import lookup, sifted
 from switchyard.schema import ALL_TABLES, column_types, table_spec
 from switchyard.sources.dataset import Source, open_dataset
 from switchyard.sources.scratch import materialize
@@ -25,7 +25,10 @@ def fetch_rows(spark: SparkSession, source: Source, table: str, keys: str | Data
         raise ValueError(f"the keys of {table} need the columns {lacking}")
     typed = keys.select(*(F.col(name).try_cast(spec.column(name).type) for name in spec.key))
     wanted = typed.dropna().groupBy(*spec.key).agg(F.count("*").alias("requests"))
-    found = lookup(open_dataset(spark, source)[table], wanted, spec.key, "inner").distinct()
+    stored = open_dataset(spark, source)[table]
+    # Spark may give up a planned broadcast once it has counted the keys, and shuffle the table after all.
+    likely = sifted(stored, typed, always=True)
+    found = lookup(likely, wanted, spec.key, "inner", keys_from=stored).distinct()
     missing = wanted.join(found.select(*spec.key).distinct(), spec.key, "anti")
     both = union_all([found.withColumn("found", F.lit(True)), missing.withColumn("found", F.lit(False))])
     return both.select("found", "requests", *spec.names)

@@ -11,7 +11,7 @@ from switchyard import open_dataset
 from switchyard.operators import skew
 from switchyard.operators.calls import stops_with
 from switchyard.operators.loading import judge_table, screen
-from switchyard.plans.browsing import searches
+from switchyard.plans.browsing import keys, searches
 from switchyard.plans.editing import updates
 from switchyard.plans.generation import datasets
 from switchyard.plans.network import reach
@@ -22,7 +22,7 @@ from switchyard.plans.timetable import journeys, platforms, resources, upkeep
 from switchyard.schema import ROUTES, TABLES
 from switchyard.sources.scratch import materialize
 from tests.awkward import write_tables
-from tests.compare import all_plans, physical_plan
+from tests.compare import all_plans, assert_same_rows, physical_plan
 
 
 @pytest.fixture(scope="module")
@@ -164,6 +164,13 @@ def test_searches_scan_each_table_once_and_match_before_grouping(spark, awkward_
     assert answering.rindex("Aggregate") < answering.index("RLIKE")
 
 
+def test_a_table_is_sifted_before_it_is_shuffled_to_fetch_rows(spark, even_export, as_if_large):
+    fetched = keys.fetch_rows(spark, even_export, "routes", spark.range(58, 62).toDF("route_id"))
+    above_scans = re.split(r"FileScan.*", physical_plan(fetched))[:-1]
+    assert above_scans and all("_word" in steps.rpartition("Exchange")[2] for steps in above_scans)
+    assert_same_rows(fetched.select("route_id", "found"), [(58, True), (59, True), (60, False), (61, False)])
+
+
 def test_a_report_is_ranked_without_being_stored(spark, small_export):
     assert len(all_plans(lambda: counts.report_trains_per_station(spark, small_export))) == 1
 
