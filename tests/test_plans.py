@@ -108,6 +108,7 @@ def test_a_hub_is_windowed_in_slices(spark, hub_export, as_if_large, job):
         checks.check_primary_key,
         reach.shortest_running_time,
         upkeep.archive_old_routes,
+        upkeep.copy_timetable,
     ],
 )
 def test_more_stops_make_more_tasks_not_larger_ones(spark, even_export, as_if_large, monkeypatch, job):
