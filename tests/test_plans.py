@@ -14,6 +14,7 @@ from switchyard.operators.loading import judge_table, screen
 from switchyard.plans.browsing import keys, searches
 from switchyard.plans.editing import updates
 from switchyard.plans.generation import datasets
+from switchyard.plans.learning import durations
 from switchyard.plans.network import reach
 from switchyard.plans.quality import checks
 from switchyard.plans.reports import counts, summaries, views
@@ -110,6 +111,7 @@ def test_a_hub_is_windowed_in_slices(spark, hub_export, as_if_large, job):
         upkeep.archive_old_routes,
         upkeep.copy_timetable,
         upkeep.stop_sequence_audit,
+        durations.predict_stop_dwell,
     ],
 )
 def test_more_stops_make_more_tasks_not_larger_ones(spark, even_export, as_if_large, monkeypatch, job):
