@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from switchyard.operators.frames import literal_rows, union_all
 from switchyard.operators.ids import table_sizes
-from switchyard.operators.skew import clustered, lookup
+from switchyard.operators.skew import clustered_parts, lookup
 from switchyard.schema import ALL_TABLES, TableSpec, parents_of
 from switchyard.session import in_parallel
 from switchyard.sources.dataset import Dataset
@@ -92,8 +92,11 @@ def faulty_keys(rows: DataFrame, spec: TableSpec, count_versions: bool = False)
     whole rows instead of keys.
     """
     if count_versions:
-        copies = clustered(rows, spec.key).groupBy(*spec.names).count().groupBy(*spec.key)
-        keys = copies.agg(F.sum("count").alias("row_count"), F.count("*").alias("versions"))
+        counts = F.sum("count").alias("row_count"), F.count("*").alias("versions")
+        keys = union_all(
+            part.groupBy(*spec.names).count().groupBy(*spec.key).agg(*counts)
+            for part in clustered_parts(rows, spec.key)
+        )
     else:
         keys = rows.groupBy(*spec.key).agg(F.count("*").alias("row_count"))
     null_key = " OR ".join(f"{name} IS NULL" for name in spec.key)

@@ -50,6 +50,19 @@ def even_export(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("even"), tables)
 
 
+@pytest.fixture(scope="module")
+def hot_route_export(spark, tmp_path_factory):
+    """60 routes with four stops each, and 60 more copies of the very first stop."""
+    times = [datetime(2025, 1, 1) + timedelta(hours=n) for n in range(10)]
+    stops = [(n, k, n, times[2 * k - 1], times[2 * k]) for n in range(60) for k in range(1, 5)]
+    tables = {
+        "stations": [(1, "А")],
+        "routes": [(n, n, n, n, n + 1, times[0], times[9], n) for n in range(60)],
+        "route_data": stops + stops[:1] * 60,
+    }
+    return write_tables(tmp_path_factory.mktemp("hot_route"), tables)
+
+
 @pytest.mark.parametrize(
     "job, shuffles",
     [
@@ -121,6 +134,19 @@ def test_more_stops_make_more_tasks_not_larger_ones(spark, even_export, as_if_la
     assert max(map(int, tasks), default=0) >= 24
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        checks.check_primary_key,
+    ],
+)
+def test_a_hot_route_leaves_the_others_their_small_tasks(spark, hot_route_export, as_if_large, monkeypatch, job):
+    monkeypatch.setattr(skew, "_CLUSTERED_TASK_ROWS", 10)
+    plans = "".join(all_plans(lambda: job(spark, hot_route_export)))
+    tasks = re.findall(r"hashpartitioning\(route_id#\w+(?:, stop_number#\w+)?, (\d+)\), REPARTITION_BY_NUM", plans)
+    assert max(map(int, tasks), default=0) >= 24
+
+
 def test_routes_are_partitioned_like_their_stops(spark, even_export, as_if_large, monkeypatch):
     monkeypatch.setattr(skew, "_CLUSTERED_TASK_ROWS", 10)
     dataset = open_dataset(spark, even_export)

@@ -51,6 +51,16 @@ def test_several_lookups_are_each_salted_on_their_own_key(rows):
     assert_same_rows(found, rows.join(tables[0], "key", "left").join(tables[1], "value", "left"))
 
 
+def test_hot_keys_are_set_apart_and_the_others_clustered(rows, monkeypatch):
+    monkeypatch.setattr(skew, "_CLUSTERED_TASK_ROWS", 10)
+    hot, others = skew.clustered_parts(rows, ["key"])
+    hot_rows, other_rows = tuples_of(hot), tuples_of(others)
+    assert_same_rows(hot_rows + other_rows, rows)
+    apart = {key for key, _, _ in hot_rows}
+    assert {"hub", None} <= apart and apart.isdisjoint(key for key, _, _ in other_rows)
+    assert others.rdd.getNumPartitions() >= 60
+
+
 def test_no_slice_of_a_hot_group_is_large(rows):
     sliced = ordered_groups(rows, ["key"], ["id"]).rows_with_slices
     assert sliced.groupBy("key", SLICE).count().agg(F.max("count")).first()[0] <= 24
