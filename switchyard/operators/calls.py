@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from switchyard.functions.times import exact_seconds
-from switchyard.operators.skew import clustered, fits_broadcast, lookup
+from switchyard.operators.frames import union_all
+from switchyard.operators.skew import clustered, clustered_parts, fits_broadcast, lookup
 from switchyard.operators.windows import Greatest, Nearest, ordered_groups
 
 # Stop numbers are 32-bit, so these positions come before and after every stop.
@@ -64,11 +65,11 @@ def legs(routes: DataFrame, stops: DataFrame) -> DataFrame:
         for name in values
     )
     calls = _end_calls(routes).unionByName(_stop_calls(stops)).where("position IS NOT NULL")
-    unambiguous = (
-        clustered(calls, ["route_id"])
-        .groupBy("route_id", "position")
+    unambiguous = union_all(
+        part.groupBy("route_id", "position")
         .agg(F.expr(agreed).alias("agreed"), *(F.min(name).alias(name) for name in values))
         .where("agreed")
+        for part in clustered_parts(calls, ["route_id"])
     )
     followed = ordered_groups(unambiguous, ["route_id"], ["position"], keys_from=calls).before(
         previous=Nearest("struct(station_id, departure_time)"),
