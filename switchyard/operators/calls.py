@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from switchyard.functions.times import exact_seconds
 from switchyard.operators.frames import union_all
-from switchyard.operators.skew import clustered, clustered_parts, fits_broadcast, lookup
+from switchyard.operators.skew import clustered_parts, fits_broadcast, lookup
 from switchyard.operators.windows import Greatest, Nearest, ordered_groups
 
 # Stop numbers are 32-bit, so these positions come before and after every stop.
@@ -25,11 +25,11 @@ def timed_runs(routes: DataFrame, *columns: str) -> DataFrame:
 
 def stops_with(stops: DataFrame, per_route: DataFrame, how: str = "inner") -> DataFrame:
     """The distinct stops, joined to a table with one row per ``route_id``."""
-    distinct = clustered(stops, ["route_id"]).distinct()
-    if not fits_broadcast(per_route):
-        # Otherwise Spark may shuffle the stops again, to match the partitions of the other side.
-        per_route = clustered(per_route, ["route_id"], keys_from=stops)
-    return lookup(distinct, per_route, "route_id", how, keys_from=stops)
+    *hot, others = clustered_parts(stops, ["route_id"])
+    # Unless it is divided alike, Spark may shuffle the stops again to match the table's partitions.
+    tables = [per_route] if fits_broadcast(per_route) else clustered_parts(per_route, ["route_id"], keys_from=stops)
+    spread = [lookup(part.distinct(), tables[0], "route_id", how, keys_from=stops) for part in hot]
+    return union_all([*spread, others.distinct().join(tables[-1], "route_id", how)])
 
 
 def timed_stops(stops: DataFrame) -> DataFrame:
