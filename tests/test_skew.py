@@ -61,6 +61,12 @@ def test_hot_keys_are_set_apart_and_the_others_clustered(rows, monkeypatch):
     assert others.rdd.getNumPartitions() >= 60
 
 
+def test_more_slices_make_more_tasks_not_larger_ones(rows, monkeypatch):
+    monkeypatch.setattr(skew, "_CLUSTERED_TASK_ROWS", 10)
+    groups = ordered_groups(rows, ["key"], ["id"])
+    assert groups.sliced and groups.before(earlier=Total("1")).rows.rdd.getNumPartitions() >= 60
+
+
 def test_no_slice_of_a_hot_group_is_large(rows):
     sliced = ordered_groups(rows, ["key"], ["id"]).rows_with_slices
     assert sliced.groupBy("key", SLICE).count().agg(F.max("count")).first()[0] <= 24
