@@ -67,6 +67,14 @@ def test_more_slices_make_more_tasks_not_larger_ones(rows, monkeypatch):
     assert groups.sliced and groups.before(earlier=Total("1")).rows.rdd.getNumPartitions() >= 60
 
 
+def test_more_medians_make_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(skew, "_CLUSTERED_TASK_ROWS", 10)
+    medians = exact_medians(spark.range(300).selectExpr("id div 3 AS key", "id AS value"), ["key"], "value")
+    assert physical_plan(medians).count("Exchange") == 1
+    assert medians.rdd.getNumPartitions() >= 30
+    assert_same_rows(medians, [(key, 3, 3 * key, 3 * key + 1.0, 3 * key + 2) for key in range(100)])
+
+
 def test_no_slice_of_a_hot_group_is_large(rows):
     sliced = ordered_groups(rows, ["key"], ["id"]).rows_with_slices
     assert sliced.groupBy("key", SLICE).count().agg(F.max("count")).first()[0] <= 24
