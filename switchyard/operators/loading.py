@@ -7,12 +7,12 @@ from concurrent.futures import Future
 from dataclasses import dataclass
 from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from switchyard.operators.frames import union_all
 from switchyard.operators.rules import dangling, references, row_rules
-from switchyard.operators.skew import lookup
+from switchyard.operators.skew import clustered_parts, lookup
 from switchyard.schema import TableSpec, load_levels, parents_of
 from switchyard.session import side_by_side
 from switchyard.sources.dataset import Dataset
@@ -25,11 +25,13 @@ class JudgedTable:
 
     A row's reason is the first that fits: ``invalid`` (it breaks a rule on its own), ``orphans`` (it
     points to a row that was not loaded), or ``conflicts`` (it shares its key with another remaining
-    row, or a unique value with one of smaller id).
+    row, or a unique value with one of smaller id). Among the ``suspects`` are all screened rows that
+    are invalid or have copies.
     """
 
     spec: TableSpec
     screened: DataFrame
+    suspects: DataFrame
     set_aside: DataFrame
 
     @property
@@ -40,7 +42,7 @@ class JudgedTable:
     def rejected(self) -> DataFrame:
         """The rows that are not loaded and the surplus ``copies``, each with a ``row_count``."""
         reasons = "stack(2, 'invalid', bigint(NOT valid), 'copies', occurrences - 1) AS (reason, row_count)"
-        on_their_own = self.screened.where("NOT valid OR occurrences > 1").selectExpr(reasons, *self.spec.names)
+        on_their_own = self.suspects.where("NOT valid OR occurrences > 1").selectExpr(reasons, *self.spec.names)
         for_others = self.screened.join(self.set_aside, "row").selectExpr("reason", "1L", *self.spec.names)
         both = on_their_own.where("row_count > 0").union(for_others)
         return both.selectExpr(f"'{self.spec.name}' AS table_name", "*")
@@ -64,30 +66,54 @@ def judge_dataset(raw: Dataset) -> dict[str, JudgedTable]:
 
 
 def screen(raw: DataFrame, spec: TableSpec) -> DataFrame:
-    """The distinct rows, stored with their ``occurrences``, whether they are ``valid`` and a ``row`` number."""
+    """The distinct rows, stored with their ``occurrences``, whether they are ``valid`` and a ``row`` number.
+
+    The shuffle that finds the copies also tells which rows ``may_share_key`` with a different row.
+    The copies of a hot key collapse before they travel, and all its rows are taken to share it.
+    """
     broken = [f"{name} IS NULL" for name in spec.key] + [rule.broken for rule in row_rules(spec)]
-    rows = raw.groupBy(*spec.names).agg(F.count("*").alias("occurrences"))
+    *hot, others = clustered_parts(raw, spec.key)
+    collapsed = [part.groupBy(*spec.names).agg(F.count("*").alias("occurrences")) for part in hot]
+    rows = union_all(
+        [_distinct_by_key(others, spec), *(part.withColumn("may_share_key", F.lit(True)) for part in collapsed)]
+    )
     valid = f"({' OR '.join(broken)}) IS NOT TRUE AS valid"
-    return materialize(rows.selectExpr("*", valid, "monotonically_increasing_id() AS row"))
+    numbered = rows.selectExpr("*", valid, "monotonically_increasing_id() AS row")
+    screened, found = materialize_measured(numbered, sharers=F.count_if("may_share_key"))
+    # As a constant, the flag keeps the search for key conflicts out of the plans.
+    return screened if found["sharers"] else screened.withColumn("may_share_key", F.lit(False))
 
 
 def judge_table(screened: DataFrame, spec: TableSpec, loaded: Callable[[str], DataFrame]) -> JudgedTable:
     """Judge one table's screened rows. ``loaded`` gives those of a parent, and is called as late as can be."""
     valid = screened.where("valid")
     if not spec.foreign_keys:
-        return JudgedTable(spec, screened, materialize(_conflicts(valid, spec, valid)))
+        return JudgedTable(spec, screened, screened, materialize(_conflicts(valid, spec, valid)))
 
-    # Only rows that share a key or unique value can conflict, whichever of them turn out to be orphans.
-    claims = [spec.key, *([column.name] for column in spec.unique_columns)]
-    sharing = union_all(_contested(valid, spec, columns, valid) for columns in claims)
-    rivals, found = materialize_measured(sharing.select("row", *chain(*claims)).distinct(), rows=F.count("*"))
+    # One scan picks the rows that are rejected on their own and those whose key may conflict.
+    shares_key = F.expr("valid AND may_share_key")
+    suspects, found = materialize_measured(
+        screened.where("NOT valid OR occurrences > 1 OR may_share_key"), sharers=F.count_if(shares_key)
+    )
 
     parents = {parent.name: loaded(parent.name) for parent in parents_of([spec])}
     orphans = dangling(references(valid, spec, "row"), parents)
     set_aside = materialize(orphans.selectExpr("row", "'orphans' AS reason").distinct())
-    if found["rows"]:
+    if found["sharers"] or spec.unique_columns:
+        rivals = valid if spec.unique_columns else suspects.where(shares_key)
         set_aside = set_aside.union(materialize(_conflicts(rivals.join(set_aside, "row", "anti"), spec, rivals)))
-    return JudgedTable(spec, screened, set_aside)
+    return JudgedTable(spec, screened, suspects, set_aside)
+
+
+def _distinct_by_key(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """One sort of each key's rows counts both the copies of a row and the rows of its key."""
+    in_order = Window.partitionBy(*spec.key).orderBy(*spec.names[spec.key_size :])
+    first_copy, last_copy = F.rank().over(in_order), F.count("*").over(in_order)
+    copies = last_copy - first_copy + 1
+    holders = F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    is_first = F.row_number().over(in_order) == first_copy
+    counted = rows.withColumns({"occurrences": copies, "may_share_key": holders > copies, "is_first": is_first})
+    return counted.where("is_first").drop("is_first")
 
 
 def _conflicts(rows: DataFrame, spec: TableSpec, keys_from: DataFrame) -> DataFrame:
@@ -96,8 +122,8 @@ def _conflicts(rows: DataFrame, spec: TableSpec, keys_from: DataFrame) -> DataFr
         _contested(rows, spec, [column.name], keys_from).where(f"first < {spec.key[0]}")
         for column in spec.unique_columns
     )
-    conflicts = union_all([_contested(rows, spec, spec.key, keys_from), *beaten])
-    return conflicts.selectExpr("row", "'conflicts' AS reason").distinct()
+    sharing = _contested(rows.where("may_share_key"), spec, spec.key, keys_from.where("may_share_key"))
+    return union_all([sharing, *beaten]).selectExpr("row", "'conflicts' AS reason").distinct()
 
 
 def _contested(rows: DataFrame, spec: TableSpec, columns: Sequence[str], keys_from: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from switchyard.plans.quality import checks
 from switchyard.plans.reports import counts, summaries, views
 from switchyard.plans.staffing import feed, head_counts
 from switchyard.plans.timetable import journeys, platforms, resources, upkeep
-from switchyard.schema import ROUTES, TABLES
+from switchyard.schema import ROUTES, STOPS, TABLES
 from switchyard.sources.scratch import materialize
 from tests.awkward import write_tables
 from tests.compare import all_plans, assert_same_rows, physical_plan
@@ -180,6 +180,13 @@ def test_loading_shuffles_no_whole_row_per_reference(spark, hub_export, as_if_la
     assert joins and not any(key.name in join for key in ROUTES.foreign_keys for join in joins)
 
 
+def test_loading_finds_copies_and_shared_keys_in_one_shuffle(spark, even_export, as_if_large):
+    dataset = open_dataset(spark, even_export)
+    parents = {name: dataset[name] for name in TABLES}
+    plans = all_plans(lambda: judge_table(screen(dataset["route_data"], STOPS), STOPS, parents.get).rejected)
+    assert len(re.findall(r"Exchange hashpartitioning\(route_id#\w+, stop_number", "".join(plans))) == 1
+
+
 def test_route_updates_match_typed_keys_and_deduplicate_once(spark, small_export):
     plans = all_plans(lambda: updates.update_routes(spark, small_export))
     whole = "".join(plans)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from contextlib import nullcontext
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
@@ -26,6 +27,7 @@ from switchyard.sources.dataset import MissingTable
 from switchyard.sources.jdbc import DatabaseError, embedded_database
 from switchyard.sources.scratch import materialize, shared_root, short_lived_scratch
 from tests.compare import assert_same_rows, rows_of, tuples_of
+from tests.conftest import treated_as_large
 
 
 def test_a_failed_write_leaves_the_earlier_version_standing(spark, output):
@@ -103,6 +105,39 @@ def test_a_loaded_dataset_keeps_every_rule_and_accounts_for_every_row(spark, sma
     assert all(row["loaded"] == row["rows_read"] for row in rows_of(again))
 
 
+@pytest.mark.parametrize("hot_keys", [False, True])
+def test_loading_tells_copies_from_rows_that_only_share_a_key(spark, export, output, hot_keys):
+    stops = [
+        *[(1, 1, 1)] * 30,
+        *[(1, 2, 1), (1, 2, 1), (1, 2, 2)],
+        *[(1, 3, 1), (1, 3, 9), (1, 3, 9), (1, 3, None)],
+        *[(1, None, 1)] * 30,
+        *[(1, None, 2), (None,), (None,)],
+    ]
+    folder = export(
+        train_types=[(1, "скорый")],
+        crews=[(1, "А"), (1, "Б"), (2, "В"), (2, "В"), (3, "В"), (None, "Г")],
+        stations=[(1, "А"), (2, "Б")],
+        trains=[(1, 1, 1, "А")],
+        routes=[(1, 1, 1, 1, 2, datetime(2025, 1, 1), datetime(2025, 1, 2))],
+        route_data=stops,
+    )
+    with treated_as_large(spark) if hot_keys else nullcontext():
+        summary = {row[0]: row[1:] for row in tuples_of(refresh.reload_dataset(spark, folder, output))}
+    assert (summary["crews"], summary["staff"]) == ((6, 1, 1, 0, 3, 1), (0,) * 6)
+    assert summary["route_data"] == (70, 61, 4, 1, 2, 2)
+    published = open_dataset(spark, output)
+    assert_same_rows(published["route_data"], [(1, 1, 1, None, None), (1, 3, 1, None, None)])
+    rejected = published["rejected_rows"].where("stop_number IN (2, 3)")
+    assert_same_rows(
+        rejected.select("stop_number", "station_id", "reason", "row_count"),
+        [
+            *[(2, 1, "copies", 1), (2, 1, "conflicts", 1), (2, 2, "conflicts", 1)],
+            *[(3, 9, "copies", 1), (3, 9, "orphans", 1), (3, None, "invalid", 1)],
+        ],
+    )
+
+
 def test_strict_validation_fails_after_publishing_its_findings(spark, export, output):
     with pytest.raises(RulesBroken):
         validate_dataset(spark, export(crews=[(7, None)]), output, strict=True)
