@@ -123,11 +123,15 @@ def match_stops_stream(
 
     def update(current: Dataset, batch: DataFrame) -> Dataset:
         named = batch.select("route_id")
+        if current.tables["seen_routes"].paths or current.tables["waiting_stops"].paths:
+            # Every search of the stored tables reads these ids, so they are taken from the batch once.
+            named = materialize(named.distinct())
         new_routes = batch.where("is_route").select(*routes.columns)
         new_stops = batch.where("is_route IS NULL").select(*_CALL)
         known = rows_with_keys(current.near("seen_routes", named), named).union(new_routes)
-        waiting = rows_with_keys(current.near("waiting_stops", named), named).union(new_stops)
-        paired = materialize(lookup(waiting, known, "route_id"))
+        nearby = current.near("waiting_stops", named)
+        waiting = rows_with_keys(nearby, named).union(new_stops)
+        paired = materialize(lookup(waiting, known, "route_id", keys_from=nearby.union(new_stops)))
         matches = paired.where("arrival_time BETWEEN begins AND ends").select(
             *_CALL, "train_id", seconds_between("begins", "arrival_time").alias("seconds_from_start")
         )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -14,9 +15,10 @@ from pyspark.errors import StreamingQueryException
 
 from switchyard import TABLES, Dataset, open_dataset
 from switchyard.plans.equivalent_sql import equivalent_sql
+from switchyard.sources.layouts import Layout
 from switchyard.streaming import routes, runtime, staff, stations, stops
 from tests.awkward import write_file
-from tests.compare import assert_matches_sql, assert_same_rows, query
+from tests.compare import assert_matches_sql, assert_same_rows, physical_plan, query, tuples_of, watching_writes
 
 FEEDS = {
     staff.staff_count_stream: {"feed": "staff_changes"},
@@ -137,6 +139,55 @@ def test_the_stored_traffic_is_current_and_only_touched_days_are_rewritten(spark
     assert kept.endswith("2025-01-01")
 
 
+def match_batch(spark, source: str, folder: Path, number: int, **tables):
+    """Deliver one more file of routes and one of stops, and match them."""
+    for table in ("routes", "route_data"):
+        (folder / table).mkdir(exist_ok=True)
+        write_file(folder / table / f"{number}.parquet", table, tables.get(table, []))
+    feeds = (str(folder / name) for name in ("output", "routes", "route_data"))
+    return stops.match_stops_stream(spark, source, *feeds)
+
+
+def test_matching_searches_only_stored_tables_and_by_distinct_ids(spark, export, tmp_path, as_if_large, monkeypatch):
+    searched, plans, folders_of = [], [], Layout.folders_of
+
+    def watched(layout, ids):
+        searched.append(sorted(tuples_of(ids)))
+        return folders_of(layout, ids)
+
+    def match(number):
+        calls = [(number + 1, stop, 1, noon) for stop in range(3)]
+        return match_batch(spark, source, tmp_path, number, routes=[(number, 1, 1, 1, 1, noon, noon)], route_data=calls)
+
+    monkeypatch.setattr(Layout, "folders_of", watched)
+    source, noon = export(), datetime(2025, 1, 1, 12)
+    with watching_writes(lambda frame: plans.append(physical_plan(frame))):
+        match(0)
+    assert not searched and not re.search("LeftSemi|LeftAnti", "".join(plans))
+    assert match(1).count() == 3
+    assert searched and all(ids == [(1,), (2,)] for ids in searched)
+
+
+def test_matching_copes_with_nulls_copies_and_empty_batches(spark, export, tmp_path, as_if_large):
+    begins, noon, ends = (datetime(2025, 1, 1, hour) for hour in (11, 12, 13))
+    route, untimed = (1, 1, 7, 1, 1, begins, ends), (2, 1, 8, 1, 1, None, ends)
+    crowd = [(1, number, 5, noon) for number in range(30)]
+    early = [*crowd, *[(1, None, None, begins)] * 2, (1, 40, 5, None), (2, 1, 5, noon), (None, 1, 5, noon)]
+    batches = [
+        {},
+        {"route_data": early},
+        {"routes": [route, route, untimed, (None, 1, 9, 1, 1, begins, ends)]},
+        {"routes": [route], "route_data": [*early, (1, 41, 5, ends), (3, 1, 5, noon)]},
+    ]
+    source = export()
+    matched = [match_batch(spark, source, tmp_path, number, **tables) for number, tables in enumerate(batches)]
+    assert matched[0].isEmpty() and matched[1].isEmpty()
+    expected = [*((*stop, 7, 3600.0) for stop in crowd), (1, None, None, begins, 7, 0.0), (1, 41, 5, ends, 7, 7200.0)]
+    assert_same_rows(matched[-1], expected)
+    waiting = open_dataset(spark, str(tmp_path / "output"))["waiting_stops"]
+    assert_same_rows(waiting, [(None, 1, 5, noon), (3, 1, 5, noon)])
+
+
 def test_a_stream_removes_its_own_files_once_they_are_long_replaced(spark, export, tmp_path, monkeypatch):
     monkeypatch.setattr(runtime, "RETAINED_VERSIONS", 1)
     (tmp_path / "feed").mkdir()
