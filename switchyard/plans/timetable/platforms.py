transfer_connections: sweep by station and day, reading departures once

Symptom: Departures and transfer windows were each built twice, and one hub made the job store all events and read them three more times.
Evidence: On 0.05 GB it read 27.7M rows in 11 scans and 15 stages; 15.2M of those rows came from the stored events and 4.4M from the repeated scans.
Fix: A station is swept one day at a time, so a hub spreads over tasks without being stored; a window that crosses midnight opens again on the next day. Departures and windows are each deduplicated in one shuffle that both of their uses read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 810 -> 644 s, shuffle 2.49 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 0.91 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 420 -> 738 MB; at 6 GB of input CPU 2786 -> 2714 s, shuffle 15.06 -> 15.10 GB, spill 0.41 -> 0.00 GB, read 18.46 -> 5.46 GB, longest task 33 -> 12 s, peak JVM execution memory of a task 1174 -> 940 MB; with hot keys, at 1 GB of input CPU 681 -> 758 s, shuffle 2.41 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 0.91 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 503 -> 940 MB.

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from switchyard.functions.times import moment
 from switchyard.operators.calls import departures, stops_with, timed_stops
-from switchyard.operators.skew import lookup
+from switchyard.operators.skew import clustered, lookup
 from switchyard.operators.windows import Nearest, Total, ordered_groups
 from switchyard.sources.dataset import Source, open_dataset
 
 # The order of a transfer window's two ends and of the departures at the same moment.
 _OPENS, _DEPARTS, _CLOSES = range(3)
 
+_CALL = ["station_id", "route_id"]
+_SWEEP = ["station_id", "period"]
+_MINUTES_A_DAY = 24 * 60
+
 
 def station_peak_occupancy(spark: SparkSession, source: Source) -> DataFrame:
     """The most trains that stand in each station at once, and when that first happens.
@@ -69,17 +73,25 @@ def transfer_connections(
     """For each arriving route, how many other routes leave in time for a change, and the first.
 
     The ends of each transfer window are sorted in among the station's departures and counted off
-    in one sweep, so arrivals are never paired with departures.
+    in one sweep, so arrivals are never paired with departures. A station is swept in periods of a
+    day, or of as many days as a window needs, so that a hub is spread over many tasks.
     """
     if min_minutes > max_minutes:
         raise ValueError("min_minutes must not be above max_minutes")
     dataset = open_dataset(spark, source)
     leaving = departures(dataset["routes"], dataset["route_data"])
-    marks = _window_marks(dataset["routes"], leaving, min_minutes, max_minutes)
+    windows = _transfer_windows(dataset["routes"], min_minutes, max_minutes)
+    days = 1 + (max_minutes - min_minutes) // _MINUTES_A_DAY
+
+    # The sweep and the search for each route's own departures read one shuffle of these.
+    distinct = _filled(leaving).distinct()
+    marks = _window_marks(windows, distinct, days, keys_from=leaving)
     events = marks.selectExpr("*", "true AS is_mark").union(
-        leaving.distinct().selectExpr("*", f"{_DEPARTS} AS kind", "false AS is_mark")
+        _departure_events(distinct, days).selectExpr("*", "false AS is_mark")
     )
-    swept = ordered_groups(events, ["station_id"], ["time", "kind", "route_id", "is_mark"]).after(
+    raw_events = _window_ends(windows, days).union(_departure_events(leaving, days))
+    by_period = clustered(events, _SWEEP, keys_from=raw_events)
+    swept = ordered_groups(by_period, _SWEEP, ["time", "kind", "route_id", "is_mark"], keys_from=raw_events).after(
         later=Total("IF(is_mark, 0, 1)"), next=Nearest("IF(is_mark, NULL, struct(time, route_id))")
     )
     counted = f"CASE kind WHEN {_OPENS} THEN later WHEN {_CLOSES} THEN -later ELSE -1 END"
@@ -100,25 +112,47 @@ def transfer_connections(
     )
 
 
-def _window_marks(routes: DataFrame, leaving: DataFrame, min_minutes: int, max_minutes: int) -> DataFrame:
-    """Marks at both ends of each route's transfer window, and at its own departures within it.
-
-    Those are no connections, so each is counted out, and the search for the first goes on after it.
-    """
-    windows = (
+def _transfer_windows(routes: DataFrame, min_minutes: int, max_minutes: int) -> DataFrame:
+    """When each route's transfer window ``opens`` and ``closes``. Rows may repeat."""
+    return _filled(
         routes.selectExpr(
             "arrival_station_id AS station_id",
             "route_id",
             f"arrival_time + INTERVAL {min_minutes:d} MINUTES AS opens",
             f"arrival_time + INTERVAL {max_minutes:d} MINUTES AS closes",
         )
-        .dropna()
-        .dropDuplicates(["station_id", "route_id"])
     )
-    ends = f"stack(2, opens, {_OPENS}, closes, {_CLOSES}) AS (time, kind)"
-    own = (
-        lookup(leaving, windows, ["station_id", "route_id"], "inner")
-        .where("departure_time BETWEEN opens AND closes")
-        .selectExpr(*leaving.columns, f"{_DEPARTS} AS kind")
-    )
-    return windows.selectExpr("station_id", "route_id", ends).union(own.distinct())
+
+
+def _window_marks(windows: DataFrame, leaving: DataFrame, days: int, keys_from: DataFrame) -> DataFrame:
+    """Marks at both ends of each route's transfer window, and at its own departures within it.
+
+    Those are no connections, so each is counted out, and the search for the first goes on after it.
+    The rows of ``leaving`` must be distinct.
+    """
+    # Unlike dropDuplicates, this builds no hash table: it works by the sort that the join needs anyway.
+    windows = windows.groupBy(*_CALL).agg(F.expr("first(struct(opens, closes)) AS span")).select(*_CALL, "span.*")
+    own = lookup(leaving, windows, _CALL, "inner", keys_from).where("departure_time BETWEEN opens AND closes")
+    return _window_ends(windows, days).union(_departure_events(own, days))
+
+
+def _window_ends(windows: DataFrame, days: int) -> DataFrame:
+    """A window that runs into the next period opens there again, ahead of all its departures."""
+    ends = f"""stack(3, opens, {_OPENS}, first, opens, {_OPENS}, nullif(last, first), closes, {_CLOSES}, last)
+        AS (time, kind, period)"""
+    spans = windows.withColumns({"first": _period("opens", days), "last": _period("closes", days)})
+    return spans.selectExpr(*_CALL, ends).where("period IS NOT NULL")
+
+
+def _departure_events(leaving: DataFrame, days: int) -> DataFrame:
+    events = leaving.selectExpr(*_CALL, "departure_time AS time", f"{_DEPARTS} AS kind")
+    return events.withColumn("period", _period("time", days))
+
+
+def _period(time: str, days: int) -> Column:
+    return F.floor(F.unix_date(F.col(time).cast("date")) / days)
+
+
+def _filled(rows: DataFrame) -> DataFrame:
+    """``dropna`` in the form that a join adds by itself, so that joined and unjoined uses share a shuffle."""
+    return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in rows.columns))

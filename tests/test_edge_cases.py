@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
+import pytest
+
+from switchyard.plans.equivalent_sql import equivalent_sql
 from switchyard.plans.staffing.feed import staff_feed_audit, staff_history
 from switchyard.plans.timetable.platforms import station_peak_occupancy, transfer_connections
 from switchyard.plans.timetable.resources import crew_monthly_hours, double_bookings
 from switchyard.plans.timetable.upkeep import stop_sequence_audit
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 
 INSTANT = timedelta(microseconds=1)
 
@@ -34,6 +37,28 @@ def test_connections_include_both_ends_of_their_window(spark, export):
     assert_same_rows(transfer_connections(spark, folder), [(1, 7, 3, 4, at(10)), (9, 8, 0, None, None)])
 
 
+def test_connections_are_found_across_midnight_among_nulls_and_copies(spark, export):
+    arrivals = [(1, -30, 7), (2, -60, 7), (3, -10, 7), (4, -30, 8), (None, -30, 7), (5, -30, None)]
+    routes = [route(number, None, at(minutes), end=station) for number, minutes, station in arrivals]
+    leaving = [(7, 11, -5), (7, 12, 0), (7, 1, 5), (7, 13, 30), (7, None, 1), (None, 14, 1), (8, 4, 0), (8, 15, 20)]
+    stops = [(number, 1, station, None, at(minutes)) for station, number, minutes in leaving]
+    folder = export(routes=[*routes, route(6, None, None, end=7)] * 2, route_data=[*stops, (16, 1, 7)] * 2)
+    assert_same_rows(
+        transfer_connections(spark, folder),
+        [(1, 7, 3, 11, at(-5)), (2, 7, 2, 11, at(-5)), (3, 7, 3, 12, at(0)), (4, 8, 1, 15, at(20))],
+    )
+
+
+@pytest.mark.parametrize("earliest, latest", [(0, 0), (-90, 90), (0, 1439), (0, 1440), (600, 9000)])
+def test_a_transfer_window_may_be_of_any_length(spark, export, earliest, latest):
+    times = range(-6000, 6000, 360)
+    routes = [route(number, at(minutes), at(minutes + 720), start=7, end=7) for number, minutes in enumerate(times)]
+    statement = equivalent_sql(transfer_connections).replace("10 MINUTE", f"({earliest}) MINUTE")
+    statement = statement.replace("60 MINUTE", f"({latest}) MINUTE")
+    folder = export(routes=routes)
+    assert_matches_sql(transfer_connections(spark, folder, earliest, latest), folder, statement)
+
+
 def test_runs_that_only_touch_are_no_double_booking(spark, export):
     routes = [
         *[route(1, at(0), at(60), train=1)] * 2,

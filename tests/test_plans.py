@@ -216,3 +216,16 @@ def test_a_report_is_ranked_without_being_stored(spark, small_export):
 
 def test_routes_and_their_stops_are_generated_without_a_shuffle(spark):
     assert "Exchange" not in physical_plan(datasets.gen_routes_with_stops(spark, size=10**7))
+
+
+def test_connections_at_a_hub_are_found_in_one_scan_and_without_storing(spark, export, as_if_large):
+    days = [datetime(2025, 1, 1, 12) + timedelta(days=n) for n in range(60)]
+    folder = export(
+        routes=[(n, 1, 1, 2, 1, day - timedelta(hours=1), day) for n, day in enumerate(days)],
+        route_data=[(n + 1, 1, 1, None, day + timedelta(minutes=30)) for n, day in enumerate(days)],
+    )
+    assert len(all_plans(lambda: platforms.transfer_connections(spark, folder))) == 1
+    found = platforms.transfer_connections(spark, folder)
+    assert [row.connections for row in found.collect()] == [1] * 60
+    # The starts of the routes, their ends, and the stops.
+    assert physical_plan(found).partition("Initial Plan")[0].count("FileScan") == 3
